@@ -70,14 +70,12 @@ def days_until(holiday: Column) -> Column:
     return F.coalesce(F.datediff(holiday, "date"), F.lit(NO_HOLIDAY_AHEAD))
 
 
-def holiday_window(days: Column) -> Column:
+def holiday_window(days: str) -> Column:
     """Code the days until a holiday: 2 on the day, 3 on its eve, 4 within three days, else 5.
 
     Codes 0 and 1 are for days after a holiday; -1 is for anything outside the bins.
     """
     # Upper edges of the right-closed bins with the codes -1, 0, 1, ...
     edges = (-999, -3, -1, 0, 1, 3, 999)
-    window = F.when(days <= edges[0], -1)
-    for code, edge in enumerate(edges[1:]):
-        window = window.when(days <= edge, code)
-    return window.otherwise(-1)
+    bins = " ".join(f"WHEN {days} <= {edge} THEN {code}" for code, edge in enumerate(edges, -1))
+    return F.expr(f"CASE {bins} ELSE -1 END")

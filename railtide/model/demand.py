@@ -10,23 +10,26 @@ from functools import cached_property
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railtide.concurrency import side_by_side
 from railtide.defaults import SERIES, SLOT
 from railtide.functions.calendar import hour_index
 from railtide.functions.numbers import rounded_passengers
-from railtide.model.inputs import Input, input_layout
-from railtide.operators.counts import accepted, rejected, through
-from railtide.operators.encoding import OneHotEncoder, TargetEncoder, one_hot_vocabulary
+from railtide.model.inputs import Input, input_array, input_layout
+from railtide.operators.counts import accepted, rejected, reusable, station_names, through
+from railtide.operators.encoding import OneHotEncoder, TargetEncoder, category_counts, split_by_peak
 from railtide.operators.features import Network, describe_series, feature_table
 from railtide.operators.lookup import Lookup, attach
 from railtide.operators.panel import ObservedDates
 from railtide.operators.recent import RecentHistory, history_inputs
 from railtide.operators.requests import check_trip_requests
-from railtide.operators.skew import spread
-from railtide.operators.statistics import DemandStatistics
-from railtide.sources.workspace import checkpoint, stage
+from railtide.operators.skew import tasks_for
+from railtide.operators.statistics import DemandStatistics, series_sums
+from railtide.sources.tables import Tables
+from railtide.sources.workspace import checkpoint
 
 # Training rows are dealt to groups of tasks of about this size.
 _TASKS_PER_GROUP = 8
@@ -42,17 +45,6 @@ class FeatureModel:
     targets: TargetEncoder
     one_hot: OneHotEncoder
 
-    @classmethod
-    def fit(
-        cls, counts: DataFrame, dates: ObservedDates, network: Network
-    ) -> tuple[FeatureModel, DataFrame]:
-        """Fit to usable counts. Also returns their feature table."""
-        statistics = DemandStatistics.fit(counts, dates)
-        targets = TargetEncoder.fit(counts)
-        series = targets.transform(statistics.series.select(*SERIES))
-        table = feature_table(counts, dates, describe_series(series, network, statistics), network)
-        return cls(network, statistics, targets, OneHotEncoder.of(one_hot_vocabulary(table))), table
-
     @cached_property
     def layout(self) -> list[Input]:
         return input_layout(self.one_hot, self.network.modes)
@@ -63,12 +55,11 @@ class FeatureModel:
 
     def assemble(self, table: DataFrame, *keep: str) -> DataFrame:
         """The columns ``keep`` of a feature table, and its input as the array ``features``."""
-        return self.one_hot.transform(table).select(*keep, self._input_array)
+        return table.select(*keep, self._input_array)
 
     @cached_property
     def _input_array(self) -> Column:
-        values = ", ".join(f"double({position.value})" for position in self.layout)
-        return F.expr(f"array({values})").alias("features")
+        return input_array(self.one_hot, self.network.modes).alias("features")
 
 
 @dataclass(frozen=True)
@@ -112,11 +103,19 @@ class DemandModel:
 
     def describe(self, series: DataFrame) -> DataFrame:
         """Give distinct series all that ``predict_days`` needs apart from the date."""
-        return self.recent.attach_to(self.features.describe(checkpoint(spread(series))))
+        series = checkpoint(series)
+        described = self.features.describe(self.recent.attach_to(series))
+        return described.repartition(tasks_for(series), *SERIES)
 
     def predict(self, table: DataFrame, *keep: str) -> DataFrame:
         """The columns ``keep`` of a feature table, and its ``prediction``."""
-        return self.regressor.transform(_vectors(self.features, table, *keep)).drop("features")
+        scored = self.regressor.transform(_vectors(self.features, table, *keep))
+        prediction = F.col("prediction")
+        if isinstance(self.regressor, RandomForestRegressionModel):
+            # A forest averages labels, except that a tree whose sample came out empty says 0.
+            prediction = F.greatest(prediction, F.lit(self.summary.label_min))
+            prediction = F.least(prediction, F.lit(self.summary.label_max))
+        return scored.select(*keep, prediction.alias("prediction"))
 
     def predict_days(self, described: DataFrame, *keep: str) -> DataFrame:
         """Predict described series, each row for its ``date`` and from its own ``recent``."""
@@ -125,8 +124,10 @@ class DemandModel:
 
     def score(self, requests: DataFrame) -> DataFrame:
         """Add ``prediction`` to rows that name a slot. No row affects another."""
+        requests = checkpoint(requests)
         series = Lookup.computed(self.describe(requests.select(*SERIES).distinct()), *SERIES)
-        return self.predict_days(attach(spread(requests), series), *requests.columns)
+        dealt = requests.repartition(tasks_for(requests), *requests.columns)
+        return self.predict_days(attach(dealt, series), *requests.columns)
 
     def answer(self, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Split trip requests into predictions, in whole passengers too, and rejections."""
@@ -142,42 +143,76 @@ class DemandModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """A stored feature table, to which any number of regressors can be fitted."""
+    """The feature table of the usable counts, to which any number of regressors can be fitted."""
 
+    counts: DataFrame
+    dates: ObservedDates
     table: DataFrame
-    cutoff: date
-    summary: TrainingSummary
     features: FeatureModel
-    recent: RecentHistory
 
     @classmethod
-    def of(cls, counts: DataFrame, network: Network, cutoff: date) -> TrainingSet:
-        """Learn from all the usable ``counts``; requests will see those through ``cutoff``."""
-        counts = stage(counts)
-        summary = TrainingSummary.of(counts)
-        if summary.rows == 0:
-            raise ValueError("There are no usable counts to train on")
-        dates = ObservedDates.of(counts)
-        features, table = FeatureModel.fit(counts, dates, network)
-        if summary.last_date > cutoff:
-            counts = through(counts, cutoff)
-            dates = ObservedDates.of(counts)
-            features = replace(features, statistics=DemandStatistics.fit(counts, dates))
-        return cls(stage(table), cutoff, summary, features, RecentHistory.of(counts, dates))
+    def of(cls, tables: Tables, last_date: date | None = None, network: Network | None = None) -> TrainingSet:
+        """Build features and fit the encoders, optionally on the counts through ``last_date`` only.
+
+        Sets that are built from the same tables can share one ``network``.
+        """
+        offered = through(tables.ridership, last_date) if last_date else tables.ridership
+        counts = reusable(offered, station_names(tables.stations))
+
+        def summarise() -> tuple[DataFrame, TargetEncoder]:
+            sums = checkpoint(series_sums(counts))
+            return sums, TargetEncoder.fit(sums)
+
+        rail, dates, (sums, targets) = side_by_side(
+            tables.spark,
+            lambda: network or Network.of(tables),
+            lambda: ObservedDates.of(counts),
+            summarise,
+        )
+        statistics = DemandStatistics.fit(sums, dates)
+        series = targets.transform(sums.select(*SERIES, "rows", "peak_rows"))
+        described = Lookup.computed(describe_series(series, rail, statistics), *SERIES)
+        one_hot, table = side_by_side(
+            tables.spark,
+            lambda: OneHotEncoder.fit(category_counts(split_by_peak(described.table))),
+            lambda: feature_table(counts, dates, described, rail).drop("rows", "peak_rows"),
+        )
+        return cls(counts, dates, table, FeatureModel(rail, statistics, targets, one_hot))
 
-    def fit(self, learner: Estimator) -> DemandModel:
-        """Fit ``learner`` to every row.
+    @cached_property
+    def summary(self) -> TrainingSummary:
+        return TrainingSummary.of(self.counts)
+
+    @property
+    def dealt(self) -> DataFrame:
+        """The table in even partitions, each in a fixed order.
 
         MLlib draws its bootstrap samples by partition and position. Fixing both from the
-        rows alone gives the same forest on any cluster, and after a lost executor too.
+        rows alone gives the same trees on any cluster, and after a lost executor too.
         """
-        groups = math.ceil(self.summary.rows / (_TASKS_PER_GROUP * _ROWS_PER_TASK))
-        dealt = self.table.repartition(groups * _TASKS_PER_GROUP, "row_id")
-        ordered = dealt.sortWithinPartitions(*SLOT, "row_id")
-        regressor = learner.fit(_vectors(self.features, ordered, "ridership"))
-        return DemandModel(
-            uuid.uuid4().hex, self.cutoff, self.summary, self.features, self.recent, regressor
+        groups = max(1, math.ceil(self.summary.rows / (_TASKS_PER_GROUP * _ROWS_PER_TASK)))
+        partitions = self.table.repartition(groups * _TASKS_PER_GROUP, "row_id")
+        return partitions.sortWithinPartitions(*SLOT, "row_id")
+
+    def fit(self, learner: Estimator, cutoff: date) -> DemandModel:
+        """Fit ``learner`` to every row. Requests will see the counts through ``cutoff`` only."""
+        if self.summary.rows == 0:
+            raise ValueError("There are no usable counts to train on")
+        regressor, (features, recent) = side_by_side(
+            self.table.sparkSession, lambda: self._regressor(learner), lambda: self._as_of(cutoff)
         )
+        return DemandModel(uuid.uuid4().hex, cutoff, self.summary, features, recent, regressor)
+
+    def _regressor(self, learner: Estimator) -> Model:
+        return learner.fit(_vectors(self.features, self.dealt, "ridership"))
+
+    def _as_of(self, cutoff: date) -> tuple[FeatureModel, RecentHistory]:
+        if self.summary.last_date <= cutoff:
+            return self.features, RecentHistory.of(self.counts, self.dates)
+        past = through(self.counts, cutoff)
+        dates = ObservedDates.of(past)
+        statistics = DemandStatistics.fit(checkpoint(series_sums(past)), dates)
+        return replace(self.features, statistics=statistics), RecentHistory.of(past, dates)
 
 
 def _vectors(features: FeatureModel, table: DataFrame, *keep: str) -> DataFrame:

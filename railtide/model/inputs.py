@@ -3,6 +3,9 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from railtide.operators.encoding import TARGET_FEATURES, OneHotEncoder
 from railtide.operators.holidays import HOLIDAY_FLAGS
 from railtide.operators.network import connection_flag_names
@@ -45,11 +48,10 @@ MISSING = -1.0
 
 
 class Input(NamedTuple):
-    """One position of the input: its name, the feature it comes from, and its SQL value."""
+    """One position of the input: its name and the feature that it comes from."""
 
     name: str
     feature: str
-    value: str
 
 
 def flags(modes: Sequence[str]) -> list[str]:
@@ -73,17 +75,26 @@ def flags(modes: Sequence[str]) -> list[str]:
 
 
 def input_layout(one_hot: OneHotEncoder, modes: Sequence[str]) -> list[Input]:
-    """Measures, then one-hot columns, then target encodings, then flags."""
+    """The positions of ``input_array``."""
     return [
-        *(Input(name, name, f"coalesce({name}, {MISSING}D)") for name in MEASURES),
+        *(Input(name, name) for name in MEASURES),
         *(
-            Input(
-                f"{feature} is null" if category is None else f"{feature}={category}",
-                feature,
-                f"{feature}_position <=> {position}",
-            )
-            for position, (feature, category) in enumerate(one_hot.columns)
+            Input(f"{feature} is null" if category is None else f"{feature}={category}", feature)
+            for feature, category in one_hot.columns
         ),
-        *(Input(name, feature, name) for feature, name in TARGET_FEATURES.items()),
-        *(Input(name, name, f"`{name}`") for name in flags(modes)),
+        *(Input(name, feature) for feature, name in TARGET_FEATURES.items()),
+        *(Input(name, name) for name in flags(modes)),
     ]
+
+
+def input_array(one_hot: OneHotEncoder, modes: Sequence[str]) -> Column:
+    """Measures, then one-hot columns, then target encodings, then flags, all as doubles."""
+
+    def as_doubles(names: Sequence[str]) -> Column:
+        return F.expr("array({})".format(", ".join(f"double(`{name}`)" for name in names)))
+
+    # The lambda also keeps Spark from fusing this wide projection with the joins before it
+    # into a single generated method, which would be too long for the JVM to compile.
+    measures = F.transform(as_doubles(MEASURES), lambda value: F.coalesce(value, F.lit(MISSING)))
+    last = as_doubles([*TARGET_FEATURES.values(), *flags(modes)])
+    return F.concat(measures, one_hot.indicators(), last)

@@ -4,7 +4,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 SEED = 42
 FOREST_TREES = 200
-FOREST_DEPTH = 8
+FOREST_DEPTH = 6
 
 # Studies that fit several forests use smaller ones; accuracy levels off well before 200 trees.
 STUDY_TREES = 20

@@ -10,12 +10,14 @@ import logging
 from collections.abc import Callable
 from dataclasses import is_dataclass
 from datetime import date
+from functools import partial
 from typing import Any, TypeVar, get_type_hints
 
 from pyspark.ml import Model, regression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from railtide.concurrency import side_by_side
 from railtide.model.demand import DemandModel
 from railtide.sources.published import Versions
 
@@ -28,7 +30,7 @@ def save_fitted(spark: SparkSession, fitted: Any, path: str) -> None:
     """Make ``fitted`` the object that ``load_fitted`` finds at ``path``."""
     versions = Versions(spark, path)
     name = versions.next_name()
-    versions.commit(name, {"content": _save(fitted, type(fitted), f"{versions.root}/{name}")})
+    versions.commit(name, {"content": _save(spark, fitted, type(fitted), f"{versions.root}/{name}")})
 
 
 def load_fitted(spark: SparkSession, kind: type[Fitted], path: str) -> Fitted:
@@ -72,13 +74,15 @@ class ModelStore:
         return "rebuilt"
 
 
-def _save(value: Any, kind: type, path: str) -> Any:
+def _save(spark: SparkSession, value: Any, kind: type, path: str) -> Any:
     """Write what needs files under ``path`` and return what the manifest has to hold."""
     if is_dataclass(kind):
-        return {
-            name: _save(getattr(value, name), part, f"{path}/{name}")
-            for name, part in get_type_hints(kind).items()
-        }
+        parts = get_type_hints(kind)
+        steps = (
+            partial(_save, spark, getattr(value, name), part, f"{path}/{name}")
+            for name, part in parts.items()
+        )
+        return dict(zip(parts, side_by_side(spark, *steps), strict=True))
     if kind is DataFrame:
         value.write.parquet(path)
         return value.schema.json()

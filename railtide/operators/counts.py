@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from railtide.defaults import PAIR, SLOT
 from railtide.functions.text import any_null, first_reason, parse_day
 from railtide.operators.lookup import Lookup, attach
-from railtide.sources.workspace import checkpoint
+from railtide.sources.workspace import checkpoint, stage
 
 
 def coerce_types(rows: DataFrame) -> DataFrame:
@@ -60,6 +60,12 @@ def usable(counts: DataFrame, stations: Lookup) -> DataFrame:
     return between_known_stations(complete(counts), stations)
 
 
+def reusable(counts: DataFrame, stations: Lookup) -> DataFrame:
+    """``usable`` rows that will be read several times: stored, if finding them takes shuffles."""
+    rows = usable(counts, stations)
+    return rows if stations.fits_broadcast else stage(rows)
+
+
 def with_known_ends(rows: DataFrame, stations: Lookup, flag: str) -> DataFrame:
     """Add ``origin_<flag>`` and ``destination_<flag>``: whether the lookup has that end."""
     names = {end: f"{end}_{flag}" for end in PAIR}

@@ -7,11 +7,12 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from railtide.defaults import PAIR
-from railtide.functions.text import pair_key
+from railtide.functions.text import line_peak_combo, pair_key
 from railtide.operators.lookup import Lookup, attach
 from railtide.operators.ordering import number_rows
+from railtide.sources.literals import literal_array
 from railtide.sources.workspace import checkpoint
 
 ONE_HOT_FEATURES = (
@@ -30,25 +31,36 @@ TARGET_FEATURES = {
     "orig_dest_pair": "pair_encoded",
 }
 
-# Every one-hot column is an input of every row, so a wider vocabulary is refused as a mistake.
+# Every one-hot column is an input of every row, so a wider encoder is refused as a mistake.
 MAX_ONE_HOT_WIDTH = 10_000
 
 
-def one_hot_vocabulary(rows: DataFrame, weight: Column | None = None) -> DataFrame:
-    """Number the categories of the one-hot features: by feature, then by name, null last.
+def split_by_peak(sums: DataFrame) -> DataFrame:
+    """Divide sums with a ``line``, ``rows`` and ``peak_rows`` by their ``line_peak_combo``."""
+    peak = F.col("is_peak")
+    share = F.when(peak, F.col("peak_rows")).otherwise(F.col("rows") - F.col("peak_rows"))
+    return (
+        sums.withColumn("is_peak", F.explode(F.lit([True, False])))
+        .withColumns({"rows": share, "line_peak_combo": line_peak_combo(peak)})
+        .where(F.col("rows") > 0)
+    )
+
+
+def category_counts(groups: DataFrame) -> DataFrame:
+    """``feature, category, category_rows`` of the one-hot features.
 
-    ``weight`` is the number of training rows that a row stands for; by default one.
+    ``groups`` has the features, and in ``rows`` how many training rows have those values.
     """
-    weighted = rows.groupBy(*ONE_HOT_FEATURES).agg(
-        F.sum(F.lit(1) if weight is None else weight).alias("weight")
-    )
-    categories = checkpoint(
-        weighted.unpivot("weight", list(ONE_HOT_FEATURES), "feature", "category")
+    return (
+        groups.unpivot("rows", list(ONE_HOT_FEATURES), "feature", "category")
         .groupBy("feature", "category")
-        .agg(F.sum("weight").alias("category_rows"))
+        .agg(F.sum("rows").alias("category_rows"))
     )
-    order = [F.array_position(F.lit(list(ONE_HOT_FEATURES)), F.col("feature")), F.asc_nulls_last("category")]
-    numbered = number_rows(categories, order, "position", start=0)
+
+
+def one_hot_vocabulary(categories: DataFrame) -> DataFrame:
+    """Add to ``category_counts`` the ``position`` that the encoder gives each category."""
+    numbered = number_rows(checkpoint(categories), _column_order(), "position", start=0)
     return numbered.select(F.col("position").cast("int"), *categories.columns)
 
 
@@ -59,8 +71,9 @@ class OneHotEncoder:
     categories: dict[str, list[str | None]]
 
     @classmethod
-    def of(cls, vocabulary: DataFrame) -> OneHotEncoder:
-        entries = vocabulary.orderBy("position").take(MAX_ONE_HOT_WIDTH + 1)
+    def fit(cls, categories: DataFrame) -> OneHotEncoder:
+        """From ``category_counts`` or from a published vocabulary."""
+        entries = categories.orderBy(*_column_order()).take(MAX_ONE_HOT_WIDTH + 1)
         if len(entries) > MAX_ONE_HOT_WIDTH:
             raise ValueError(f"The one-hot features have over {MAX_ONE_HOT_WIDTH} categories")
         return cls({f: [e.category for e in entries if e.feature == f] for f in ONE_HOT_FEATURES})
@@ -70,25 +83,31 @@ class OneHotEncoder:
         """The feature and category of every position."""
         return [(feature, value) for feature, values in self.categories.items() for value in values]
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``<feature>_position``: the position that is 1, or null for an unseen value."""
-        return rows.withColumns(self._positions)
-
     def hot_positions(self) -> Column:
         """The positions that are 1, ascending."""
-        return F.array_compact(F.array(*self._positions.values()))
-
-    @cached_property
-    def _positions(self) -> dict[str, Column]:
-        positions, start = {}, 0
+        positions, start = [], 0
         for feature, values in self.categories.items():
-            named = F.lit([value for value in values if value is not None]).cast("array<string>")
-            place = F.nullif(F.array_position(named, F.col(feature)), F.lit(0))
-            if None in values:
-                place = F.when(F.col(feature).isNull(), len(values)).otherwise(place)
-            positions[f"{feature}_position"] = (place + (start - 1)).cast("int")
+            positions.append(F.nullif(self._place(feature), F.lit(0)) + (start - 1))
             start += len(values)
-        return positions
+        return F.array_compact(F.array(*positions))
+
+    def indicators(self) -> Column:
+        """All positions, as an array of 0 and 1."""
+
+        def block(feature: str, width: int) -> Column:
+            # Sliding a window over a single 1 puts it in any place, or for place 0 in none.
+            zeros = F.array_repeat(F.lit(0.0), width)
+            pattern = F.concat(zeros, F.array(F.lit(1.0)), zeros)
+            return F.slice(pattern, width + 2 - self._place(feature), width)
+
+        return F.concat(*(block(name, len(values)) for name, values in self.categories.items()))
+
+    def _place(self, feature: str) -> Column:
+        """Where the row's value stands among the feature's categories, from 1; 0 if unseen."""
+        values = self.categories[feature]
+        named = literal_array(values, StringType())
+        of_null = F.lit(len(values) if None in values else 0)
+        return F.coalesce(F.array_position(named, F.col(feature)).cast("int"), of_null)
 
 
 @dataclass(frozen=True)
@@ -103,23 +122,21 @@ class TargetEncoder:
     overall_mean: float | None
 
     @classmethod
-    def fit(cls, counts: DataFrame, midpoint: int = 50, smoothing: float = 10.0) -> TargetEncoder:
-        pairs = counts.groupBy(*PAIR).agg(
-            F.count("*").alias("rows"), F.sum("ridership").alias("passengers")
-        )
-        sums = checkpoint(
-            pairs.withColumn("orig_dest_pair", pair_key())
+    def fit(cls, sums: DataFrame, midpoint: int = 50, smoothing: float = 10.0) -> TargetEncoder:
+        """From the ``rows`` and ``passengers`` of pairs or of series."""
+        categories = checkpoint(
+            sums.withColumn("orig_dest_pair", pair_key())
             .unpivot(["rows", "passengers"], list(TARGET_FEATURES), "feature", "category")
             .groupBy("feature", "category")
             .agg(F.sum("rows").alias("category_rows"), F.sum("passengers").alias("passengers"))
         )
-        origins = sums.where(F.col("feature") == "origin")
+        origins = categories.where(F.col("feature") == "origin")
         overall = origins.agg(F.sum("passengers") / F.sum("category_rows")).first()[0]
         mean = F.col("passengers") / F.col("category_rows")
         weight = 1 / (1 + F.exp((midpoint - F.col("category_rows")) / smoothing))
         encoded = weight * mean + (1 - weight) * F.lit(overall).cast("double")
-        encodings = sums.withColumns({"category_mean": mean, "encoded": encoded}).drop("passengers")
-        return cls(encodings, overall)
+        encodings = categories.withColumns({"category_mean": mean, "encoded": encoded})
+        return cls(encodings.drop("passengers"), overall)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the three encodings; a null or unseen value gets the overall mean."""
@@ -129,9 +146,16 @@ class TargetEncoder:
 
     @cached_property
     def _lookups(self) -> list[Lookup]:
+        encodings = Lookup.of(self.encodings, "feature", "category")
         return [
-            Lookup.of(self.encodings.where(F.col("feature") == feature), "category").on(
+            encodings.reduced(self.encodings.where(F.col("feature") == feature), "category").on(
                 feature, **{name: "encoded"}
             )
             for feature, name in TARGET_FEATURES.items()
         ]
+
+
+def _column_order() -> list[Column]:
+    """By feature, then by category in code point order, null last."""
+    features = F.lit(list(ONE_HOT_FEATURES))
+    return [F.array_position(features, F.col("feature")), F.asc_nulls_last("category")]

@@ -8,12 +8,12 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 
-from railtide.defaults import PAIR, SERIES, TRANSPORT_MODES
+from railtide.concurrency import side_by_side
+from railtide.defaults import PAIR, TRANSPORT_MODES
 from railtide.functions.calendar import calendar_parts, cyclic_encoding, is_peak, weekend_hour
 from railtide.functions.text import line_peak_combo
 from railtide.operators import network, spatial
-from railtide.operators.counts import travelled_pairs
-from railtide.operators.holidays import NextHolidays, holiday_days, with_holiday_flags
+from railtide.operators.holidays import holiday_days, with_holiday_flags, with_next_holiday
 from railtide.operators.lookup import Lookup, attach
 from railtide.operators.panel import ObservedDates
 from railtide.operators.statistics import DemandStatistics
@@ -32,24 +32,28 @@ class Network:
     profiles: DataFrame
     stops: DataFrame
     holidays: DataFrame
+    holiday_dates: ObservedDates
     modes: list[str]
 
     @classmethod
     def of(cls, tables: Tables, modes: Sequence[str] = TRANSPORT_MODES) -> Network:
         points = network.station_points(tables.stations)
-        profiles = network.station_dimension(
-            tables.stations, tables.lines, tables.connections, tables.central, modes
+        connections, central = tables.connections, tables.central
+        holiday_dates, profiles, *measures = side_by_side(
+            tables.spark,
+            lambda: ObservedDates.of(tables.holidays),
+            lambda: network.station_dimension(tables.stations, tables.lines, connections, central, modes),
+            lambda: spatial.with_center_distance(points, central),
+            lambda: spatial.with_interchange_distance(points, connections),
+            lambda: spatial.with_density(points),
         )
-        for measure in (
-            spatial.with_center_distance(points, tables.central),
-            spatial.with_interchange_distance(points, tables.connections),
-            spatial.with_density(points),
-        ):
+        for measure in measures:
             profiles = profiles.join(measure.drop("station", "lat", "lon"), "stop_id")
         return cls(
             profiles=checkpoint(network.one_per_name(profiles.drop("line_count"))),
             stops=network.line_stops(tables.lines),
             holidays=holiday_days(tables.holidays),
+            holiday_dates=holiday_dates,
             modes=list(modes),
         )
 
@@ -59,24 +63,19 @@ class Network:
 
     def describe_pairs(self, pairs: DataFrame) -> DataFrame:
         """Add the features that depend only on the two ends to distinct pairs."""
-        trips = network.at_both_ends(pairs, self.stations)
-        trips = trips.join(network.pick_line(pairs, self.stops), list(PAIR))
-        trips = spatial.with_bearing(spatial.with_distance(trips))
-        return drop_working_columns(trips.withColumns(network.interaction_flags()))
+        trips = network.at_both_ends(network.pick_line(pairs, self.stops), self.stations)
+        trips = spatial.with_bearing(trips.withColumns(network.interaction_flags()))
+        return drop_working_columns(spatial.with_distance(trips))
 
     def with_day_features(self, rows: DataFrame) -> DataFrame:
         """Add the calendar and holiday features to dated rows of described pairs."""
-        dated = with_holiday_flags(self._next_holidays.attach_to(rows), self._holiday_days)
+        dated = with_holiday_flags(with_next_holiday(rows, self.holiday_dates), self._holiday_days)
         return drop_working_columns(dated.withColumns(self._calendar_features))
 
     @cached_property
     def _holiday_days(self) -> Lookup:
         return Lookup.of(self.holidays, "date")
 
-    @cached_property
-    def _next_holidays(self) -> NextHolidays:
-        return NextHolidays.of(self.holidays)
-
     @cached_property
     def _calendar_features(self) -> dict[str, Column]:
         peak = is_peak()
@@ -95,16 +94,15 @@ def drop_working_columns(rows: DataFrame) -> DataFrame:
 
 def describe_series(series: DataFrame, rail: Network, statistics: DemandStatistics) -> DataFrame:
     """Add every feature that does not depend on the date to distinct series."""
-    pairs = Lookup.computed(rail.describe_pairs(travelled_pairs(series)), *PAIR)
-    return attach(statistics.attach_to(series), pairs)
+    # A pair has one series per hour, so no key of this join is hot.
+    pairs = rail.describe_pairs(series.select(*PAIR).distinct())
+    return statistics.attach_to(series).join(pairs, list(PAIR), "left")
 
 
-def feature_table(
-    counts: DataFrame, dates: ObservedDates, described: DataFrame, rail: Network
-) -> DataFrame:
-    """One row of features per usable count, given its series as ``describe_series`` returns them.
+def feature_table(counts: DataFrame, dates: ObservedDates, series: Lookup, rail: Network) -> DataFrame:
+    """One row of features per usable count, given its ``series`` from ``describe_series``.
 
     The rows are ordered while they are still narrow and only then widened.
     """
     timed = Timeline.of(counts).with_lags().with_rolling_mean(dates).result()
-    return rail.with_day_features(attach(timed, Lookup.computed(described, *SERIES)))
+    return rail.with_day_features(attach(timed, series))

@@ -1,17 +1,13 @@
 """Holidays at either end of a trip, and the distance to the next one."""
 
-from __future__ import annotations
-
-from dataclasses import dataclass
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtide.functions.calendar import days_until, holiday_window
 from railtide.operators.lookup import Lookup, attach
-from railtide.operators.network import at_both_ends
-from railtide.sources.workspace import checkpoint
+from railtide.operators.network import at_both_ends, end_names
+from railtide.operators.panel import ObservedDates
+from railtide.sources.literals import one_row
 
 HOLIDAY_FLAGS = ("orig_holiday", "dest_holiday", "any_holiday", "is_holiday")
 
@@ -26,8 +22,8 @@ def holiday_days(holidays: DataFrame) -> DataFrame:
 def with_holiday_flags(rows: DataFrame, days: Lookup) -> DataFrame:
     """Flag national holidays and those of ``origin_state`` and ``destination_state``."""
     at_origin, at_destination = (
-        (F.col("national") | F.array_contains("states", F.col(state))).eqNullSafe(True)
-        for state in ("origin_state", "destination_state")
+        F.expr(f"(national OR array_contains(states, {state})) IS TRUE")
+        for state in end_names("state")
     )
     at_either = at_origin | at_destination
     flags = dict(zip(HOLIDAY_FLAGS, (at_origin, at_destination, at_either, at_either), strict=True))
@@ -41,33 +37,25 @@ def observed_holidays(counts: DataFrame, states: Lookup, days: Lookup) -> DataFr
     return flagged.where("is_holiday").groupBy("date").agg(F.count("*").alias("holiday_rows"))
 
 
-@dataclass(frozen=True)
-class NextHolidays:
-    """A forward as-of join to holiday dates, turned into an equi-join.
+def with_next_holiday(rows: DataFrame, holidays: ObservedDates) -> DataFrame:
+    """Add ``next_hol``, ``days_to_next_holiday`` and ``holiday_window`` to dated rows.
 
-    ``by_day`` names the next holiday for every day from the first holiday to the last.
-    With one row per calendar day at most, it is always small enough to broadcast.
+    The forward as-of join becomes an equi-join to a table that names the next holiday for
+    each day from the first holiday to the last. The calendar bounds that table.
     """
-
-    by_day: DataFrame
-    first: date | None
-
-    @classmethod
-    def of(cls, holidays: DataFrame) -> NextHolidays:
-        listed = holidays.select("date").distinct().agg(F.sort_array(F.collect_list("date")).alias("all"))
-        spans = listed.selectExpr("posexplode(all) AS (place, next_hol)", "all")
-        by_day = checkpoint(
-            spans.selectExpr(
-                "explode(sequence(coalesce(get(all, place - 1) + 1, next_hol), next_hol)) AS _day",
-                "next_hol",
-            )
-        )
-        return cls(by_day, by_day.agg(F.min("_day")).first()[0])
-
-    def attach_to(self, rows: DataFrame) -> DataFrame:
-        """Add ``next_hol``, ``days_to_next_holiday`` and ``holiday_window`` to dated rows."""
-        day = F.greatest("date", F.lit(self.first).cast("date"))
-        days = days_until(F.col("next_hol"))
-        return rows.join(F.broadcast(self.by_day), day == F.col("_day"), "left").drop("_day").withColumns(
-            {"days_to_next_holiday": days, "holiday_window": holiday_window(days)}
+    by_day = (
+        one_row(rows.sparkSession)
+        .select(holidays.as_array().alias("days"))
+        .selectExpr("days", "posexplode(days) AS (place, day)")
+        .selectExpr(
+            "explode(sequence(coalesce(get(days, place - 1) + 1, day), day)) AS _day",
+            "date_from_unix_date(day) AS next_hol",
         )
+    )
+    same_day = F.expr(f"_day = greatest(unix_date(date), {min(holidays.days, default=0)})")
+    return (
+        rows.join(F.broadcast(by_day), same_day, "left")
+        .drop("_day")
+        .withColumn("days_to_next_holiday", days_until(F.col("next_hol")))
+        .withColumn("holiday_window", holiday_window("days_to_next_holiday"))
+    )

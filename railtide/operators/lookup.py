@@ -43,6 +43,10 @@ class Lookup:
         table = checkpoint(table)
         return cls(table, keys, _measures_small(table))
 
+    def reduced(self, table: DataFrame, *keys: str) -> Lookup:
+        """A lookup of ``table``, which is no larger than this one and so shares its size check."""
+        return Lookup(table, keys, self.fits_broadcast)
+
     def on(self, *keys: str, **columns: str) -> Lookup:
         """The lookup with its keys renamed to ``keys``, giving only ``new_name=column``."""
         names = {**dict(zip(keys, self.keys, strict=True)), **columns}

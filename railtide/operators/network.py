@@ -162,8 +162,8 @@ def pick_line(pairs: DataFrame, stops: DataFrame) -> DataFrame:
     of the end that has fewer are tried, so a hub on many lines does not multiply its trips.
     """
     on_line = Lookup.of(stops, "station")
-    served = Lookup(stops.groupBy("station").count(), ["station"], on_line.fits_broadcast)
-    calls = Lookup(stops, ["station", "line_order"], on_line.fits_broadcast)
+    served = on_line.reduced(stops.groupBy("station").count(), "station")
+    calls = on_line.reduced(stops, "station", "line_order")
 
     ends = attach(pairs, served.on("origin", from_lines="count"), served.on("destination", to_lines="count"))
     ends = ends.selectExpr(

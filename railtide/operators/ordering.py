@@ -7,9 +7,11 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from railtide.operators.lookup import Lookup, attach
 from railtide.operators.skew import HotKeys, find_hot_keys
+from railtide.sources.literals import literal_array
 from railtide.sources.workspace import checkpoint
 
 _BLOCK = "_block"
@@ -94,20 +96,18 @@ def last_rows(
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int) -> DataFrame:
     """Number a whole table in ``order`` with a distributed sort.
 
-    The sorted partitions are numbered separately; only their sizes, one row for each
-    shuffle partition, come together in one task and are broadcast.
+    The sorted partitions are numbered separately. Only their sizes are brought together,
+    one number for each shuffle partition.
     """
-    placed = checkpoint(
-        rows.orderBy(*order).withColumns(
-            {"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
-    sizes = placed.groupBy("_part").agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
-    before = F.sum("size").over(Window.orderBy("_part")) - F.col("size")
-    shifts = sizes.select("_part", (before - F.col("first") + start).alias("_shift"))
-    return placed.join(F.broadcast(shifts), "_part").select(
-        *rows.columns, (F.col("_serial") + F.col("_shift")).alias(name)
-    )
+    marks = {"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    placed = checkpoint(rows.orderBy(*order).withColumns(marks))
+    parts = sorted(placed.groupBy("_part").agg(F.count("*"), F.min("_serial")).collect())
+    shifts = [0] * (parts[-1][0] + 1 if parts else 0)
+    for part, size, first_serial in parts:
+        shifts[part] = start - first_serial
+        start += size
+    number = F.col("_serial") + F.get(literal_array(shifts, LongType()), "_part")
+    return placed.select(*rows.columns, number.alias(name))
 
 
 def _block_ends(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Lookup:

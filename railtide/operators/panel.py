@@ -6,51 +6,63 @@ Windows here run over totals, so one series brings at most one row per date to i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
-from functools import cached_property
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from railtide.defaults import ROLLING_DATES, SERIES, SLOT
 from railtide.functions.numbers import total_of
-from railtide.sources.workspace import checkpoint
+from railtide.sources.literals import literal_array, one_row
+
+_EPOCH = date(1970, 1, 1)
 
 
 @dataclass(frozen=True)
 class ObservedDates:
-    """The distinct dates with their ``date_rank``, from 1.
+    """The distinct dates of a table in order, as days since 1970.
 
-    The calendar bounds this table (366 rows a year), so it is safe to rank in one task
-    and to broadcast.
+    The calendar bounds them at 366 a year however large the table is, so they are safe
+    to hold in a list and to broadcast.
     """
 
-    ranks: DataFrame
+    days: list[int]
 
     @classmethod
     def of(cls, rows: DataFrame) -> ObservedDates:
-        dates = rows.select("date").distinct().agg(F.sort_array(F.collect_list("date")).alias("all"))
-        ranks = dates.selectExpr("posexplode(all) AS (place, date)")
-        return cls(checkpoint(ranks.selectExpr("date", "place + 1 AS date_rank")))
+        distinct = rows.select("date").distinct().select(F.unix_date("date"))
+        return cls(sorted(day for (day,) in distinct.collect() if day is not None))
 
     @classmethod
-    def listed(cls, spark: SparkSession, dates: Sequence[date]) -> ObservedDates:
-        """From dates that are known already, such as the folders of a published table."""
-        days = F.split(F.lit(" ".join(str(day) for day in sorted(dates))), " ").cast("array<date>")
-        ranks = spark.tvf.posexplode(days)
-        return cls(ranks.selectExpr("col AS date", "pos + 1 AS date_rank"))
+    def listed(cls, dates: Iterable[date]) -> ObservedDates:
+        return cls(sorted({(day - _EPOCH).days for day in dates}))
 
-    @cached_property
+    @property
     def count(self) -> int:
-        return self.ranks.count()
+        return len(self.days)
+
+    def as_dates(self) -> list[date]:
+        return [_EPOCH + timedelta(day) for day in self.days]
+
+    def last(self, count: int) -> ObservedDates:
+        return ObservedDates(self.days[-count:])
+
+    def as_array(self) -> Column:
+        return literal_array(self.days, IntegerType())
 
     def with_rank(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.ranks), "date")
+        """The rows on these dates, with each date's ``date_rank``, from 1."""
+        return rows.join(self._ranks(rows.sparkSession), "date")
 
     def with_date(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.ranks), "date_rank")
+        return rows.join(self._ranks(rows.sparkSession), "date_rank")
+
+    def _ranks(self, spark: SparkSession) -> DataFrame:
+        listed = one_row(spark).select(F.posexplode(self.as_array()))
+        return F.broadcast(listed.selectExpr("date_from_unix_date(col) AS date", "pos + 1 AS date_rank"))
 
 
 def count_dates(rows: DataFrame) -> Column:

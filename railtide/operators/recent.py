@@ -8,11 +8,12 @@ on itself only has to push its predictions onto that struct.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railtide.concurrency import side_by_side
 from railtide.defaults import LAG_ROWS, PAIR, ROLLING_DATES, SERIES
 from railtide.functions.calendar import hour_index
 from railtide.operators.lookup import Lookup, attach
@@ -45,10 +46,12 @@ class RecentHistory:
             .groupBy(*PAIR)
             .agg(F.max("hour_index").alias("last_hour"), newest_first.alias("last_counts"))
         )
-        kept = min(dates.count, ROLLING_DATES)
-        totals = F.array(*(f"back_{n + 1}" for n in range(kept))).cast("array<long>")
-        series = recent_totals(counts, dates).select(*SERIES, totals.alias("last_totals"))
-        return cls(checkpoint(pairs), checkpoint(series), kept)
+        kept = dates.last(ROLLING_DATES)
+        lately = counts.where(F.col("date") >= F.date_from_unix_date(F.lit(min(kept.days, default=0))))
+        totals = F.array(*(f"back_{n + 1}" for n in range(kept.count))).cast("array<long>")
+        series = recent_totals(lately, kept).select(*SERIES, totals.alias("last_totals"))
+        stored = side_by_side(counts.sparkSession, partial(checkpoint, pairs), partial(checkpoint, series))
+        return cls(*stored, kept.count)
 
     def attach_to(self, rows: DataFrame) -> DataFrame:
         """Add ``recent`` to rows that name a series. An unseen series gets an empty past."""

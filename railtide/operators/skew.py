@@ -1,5 +1,6 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Keeping tasks even: finding keys with too many rows, and dealing out heavy work."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,12 @@ from railtide.sources.workspace import checkpoint
 MIN_PIECE_ROWS_SETTING = "spark.railtide.minPieceRows"
 _MIN_PIECE_ROWS = 10_000
 
+# Several pieces to a shuffle partition even out the luck of hashing.
+_PIECES_PER_PARTITION = 8
+
+# Enough predictions to be worth a task of their own.
+_HEAVY_ROWS_PER_TASK = 2_000
+
 PIECES = "_pieces"
 
 
@@ -19,8 +26,8 @@ PIECES = "_pieces"
 class HotKeys:
     """The keys with more than ``piece_rows`` rows, and how many pieces each needs.
 
-    ``piece_rows`` is at least half an even share of a shuffle partition, so there are at
-    most twice as many hot keys as shuffle partitions, however large the data is.
+    ``piece_rows`` grows with the table, so there are at most eight hot keys for each shuffle
+    partition however large the data is. That makes ``table`` safe to broadcast.
     """
 
     table: DataFrame
@@ -47,7 +54,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
     piece_rows = max(
         int(conf.get(MIN_PIECE_ROWS_SETTING, str(_MIN_PIECE_ROWS))),
-        (total or 0) // (2 * int(conf.get("spark.sql.shuffle.partitions"))),
+        (total or 0) // (_PIECES_PER_PARTITION * _shuffle_partitions(rows)),
     )
     if (largest or 0) <= piece_rows:
         return None
@@ -56,7 +63,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys(checkpoint(hot), keys, piece_rows)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal narrow, distinct rows evenly over all tasks, ahead of work that is heavy per row."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, F.xxhash64(*rows.columns))
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks to deal ``rows`` to ahead of work that is heavy per row.
+
+    Spark sizes tasks by bytes, which would leave millions of narrow rows to a single core.
+    """
+    wanted = math.ceil(rows.count() / _HEAVY_ROWS_PER_TASK)
+    return max(1, min(wanted, _shuffle_partitions(rows)))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -8,30 +8,44 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtide.defaults import PAIR, SERIES
+from railtide.defaults import PAIR, SERIES, SLOT
+from railtide.functions.calendar import is_peak
 from railtide.functions.numbers import exact_square, population_std, total_of
 from railtide.functions.text import pair_key
 from railtide.operators.lookup import Lookup, attach
-from railtide.operators.panel import ObservedDates, daily_totals
-from railtide.sources.workspace import checkpoint
+from railtide.operators.panel import ObservedDates
 
 ORIGIN_HOUR = ("origin", "hour")
 
 
-def pair_frequency(counts: DataFrame) -> DataFrame:
-    """Each pair key's number of rows, and its share of all rows."""
-    pairs = counts.groupBy(*PAIR).count()
-    keys = pairs.groupBy(pair_key().alias("orig_dest_pair")).agg(F.sum("count").alias("pair_rows"))
-    return keys.withColumn("pair_freq", F.col("pair_rows") / pairs.agg(F.sum("count")).scalar())
+def pair_sums(counts: DataFrame) -> DataFrame:
+    """Each pair's number of ``rows`` and its ``passengers``."""
+    return counts.groupBy(*PAIR).agg(
+        F.count("*").alias("rows"), total_of("ridership").alias("passengers")
+    )
+
 
+def series_sums(counts: DataFrame) -> DataFrame:
+    """All that statistics and encoders need to know of the counts, from one pass over them.
 
-def series_sums(totals: DataFrame) -> DataFrame:
-    """Each series' ``passengers`` and the sum of the ``squares`` of its daily totals."""
-    return totals.groupBy(*SERIES).agg(
-        F.sum("total").alias("passengers"), F.sum(exact_square(F.col("total"))).alias("squares")
+    Each series has its number of ``rows`` and ``peak_rows``, its ``passengers``, and the
+    sum of the ``squares`` of its daily totals.
+    """
+    slots = counts.groupBy(*SLOT).agg(F.count("*").alias("rows"), total_of("ridership").alias("total"))
+    return slots.groupBy(*SERIES).agg(
+        F.sum("rows").alias("rows"),
+        F.sum(F.when(is_peak(), F.col("rows")).otherwise(0)).alias("peak_rows"),
+        F.sum("total").alias("passengers"),
+        F.sum(exact_square(F.col("total"))).alias("squares"),
     )
 
 
+def pair_frequency(sums: DataFrame) -> DataFrame:
+    """From pair or series sums: each pair key's number of rows, and its share of all rows."""
+    keys = sums.groupBy(pair_key().alias("orig_dest_pair")).agg(F.sum("rows").alias("pair_rows"))
+    return keys.withColumn("pair_freq", F.col("pair_rows") / sums.agg(F.sum("rows")).scalar())
+
+
 def daily_std(date_count: Column) -> Column:
     """From ``series_sums``: the standard deviation over all observed dates, zeros included."""
     return population_std(F.col("passengers"), F.col("squares"), date_count).alias("weekly_pattern_std")
@@ -64,10 +78,10 @@ class DemandStatistics:
     origin_hours: DataFrame
 
     @classmethod
-    def fit(cls, counts: DataFrame, dates: ObservedDates) -> DemandStatistics:
-        sums = checkpoint(series_sums(daily_totals(counts)))
+    def fit(cls, sums: DataFrame, dates: ObservedDates) -> DemandStatistics:
+        """From ``series_sums`` that have been computed already."""
         return cls(
-            pairs=checkpoint(pair_frequency(counts).drop("pair_rows")),
+            pairs=pair_frequency(sums).drop("pair_rows"),
             series=sums.select(*SERIES, daily_std(F.lit(dates.count))),
             origin_hours=origin_hour_average(sums, "passengers", F.lit(dates.count)),
         )

@@ -10,6 +10,7 @@ from railtide.functions.text import any_null
 from railtide.operators import holidays
 from railtide.operators.lookup import Lookup
 from railtide.operators.network import at_both_ends, station_states
+from railtide.operators.panel import ObservedDates
 from railtide.sources.tables import Tables
 
 _NEXT_HOLIDAY = ("next_hol", "days_to_next_holiday", "holiday_window")
@@ -49,15 +50,17 @@ def observed_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_holiday_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each count the next holiday observed in the counts, the days until it and their code."""
     tables = Tables(spark, data_dir)
-    upcoming = holidays.NextHolidays.of(_observed(tables))
-    return upcoming.attach_to(tables.ridership.where(~any_null("date"))).select("row_id", *_NEXT_HOLIDAY)
+    dated = tables.ridership.where(~any_null("date"))
+    observed = ObservedDates.of(_observed(tables))
+    return holidays.with_next_holiday(dated, observed).select("row_id", *_NEXT_HOLIDAY)
 
 
 def days_to_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each trip request its distance to the next holiday in the whole calendar."""
     tables = Tables(spark, data_dir)
     dated = tables.trip_requests.where(~any_null("date"))
-    return holidays.NextHolidays.of(tables.holidays).attach_to(dated).select("request_id", *_NEXT_HOLIDAY)
+    listed = ObservedDates.of(tables.holidays)
+    return holidays.with_next_holiday(dated, listed).select("request_id", *_NEXT_HOLIDAY)
 
 
 def _of_timed_counts(spark: SparkSession, data_dir: str, columns: dict[str, Column]) -> DataFrame:

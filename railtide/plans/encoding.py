@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtide.defaults import PAIR, SERIES, SLOT
+from railtide.defaults import PAIR, SLOT
 from railtide.functions.calendar import is_peak
 from railtide.functions.text import any_null, line_peak_combo
 from railtide.model import inputs
-from railtide.model.demand import FeatureModel
+from railtide.model.demand import TrainingSet
 from railtide.model.store import load_fitted, save_fitted
-from railtide.operators import encoding, features, network
+from railtide.operators import encoding, network
 from railtide.operators.counts import station_names, travelled_pairs, usable
 from railtide.operators.encoding import OneHotEncoder, TargetEncoder
 from railtide.operators.lookup import Lookup, attach
-from railtide.operators.panel import ObservedDates
-from railtide.operators.statistics import DemandStatistics
+from railtide.operators.statistics import pair_sums
 from railtide.sources import schemas
+from railtide.sources.literals import literal_table
 from railtide.sources.published import publish
 from railtide.sources.tables import Tables
 from railtide.sources.workspace import checkpoint, output_folder
@@ -23,19 +23,13 @@ from railtide.sources.workspace import checkpoint, output_folder
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every usable count its calendar, network, spatial and history features."""
-    tables = Tables(spark, data_dir)
-    rail = features.Network.of(tables)
-    rows = _training_rows(tables)
-    dates = ObservedDates.of(rows)
-    statistics = DemandStatistics.fit(rows, dates)
-    series = features.describe_series(statistics.series.select(*SERIES), rail, statistics)
-    table = features.feature_table(rows, dates, series, rail)
-    return table.select(
+    training = TrainingSet.of(Tables(spark, data_dir))
+    return training.table.select(
         *schemas.RIDERSHIP.names,
         "orig_dest_pair",
         *encoding.ONE_HOT_FEATURES,
         *inputs.MEASURES,
-        *inputs.flags(rail.modes),
+        *inputs.flags(training.features.network.modes),
         "delta_vs_yday",
     )
 
@@ -44,26 +38,26 @@ def assemble_features(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Assemble the numeric input of every usable count, and publish its ``input_names``."""
-    tables = Tables(spark, data_dir)
-    rows = _training_rows(tables)
-    fitted, table = FeatureModel.fit(rows, ObservedDates.of(rows), features.Network.of(tables))
-    names = spark.tvf.posexplode(F.lit([position.name for position in fitted.layout]))
-    publish(names.toDF("position", "name"), f"{output_folder(spark, output_dir)}/input_names")
-    return fitted.assemble(table.withColumn("label", F.col("ridership").cast("double")), "row_id", "label")
+    training = TrainingSet.of(Tables(spark, data_dir))
+    names = [(place, position.name) for place, position in enumerate(training.features.layout)]
+    layout = literal_table(spark, names, "position int, name string")
+    publish(layout, f"{output_folder(spark, output_dir)}/input_names")
+    labelled = training.table.withColumn("label", F.col("ridership").cast("double"))
+    return training.features.assemble(labelled, "row_id", "label")
 
 
 def one_hot_vocabulary(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Give every category of the one-hot features its column, and publish the ``vocabulary``."""
-    vocabulary = _vocabulary(Tables(spark, data_dir))
+    vocabulary = encoding.one_hot_vocabulary(_categories(Tables(spark, data_dir)))
     return publish(vocabulary, f"{output_folder(spark, output_dir)}/vocabulary")
 
 
 def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the fitted one-hot encoder to trip requests; an unseen category sets no position."""
     tables = Tables(spark, data_dir)
-    encoder = OneHotEncoder.of(_vocabulary(tables))
+    encoder = OneHotEncoder.fit(_categories(tables))
     requests = tables.trip_requests.where(~any_null(*SLOT)).withColumn("is_peak", is_peak())
     return _with_categories(requests, tables).select(
         "request_id",
@@ -101,12 +95,13 @@ def _with_categories(rows: DataFrame, tables: Tables) -> DataFrame:
     return described.withColumn("line_peak_combo", line_peak_combo(F.col("is_peak")))
 
 
-def _vocabulary(tables: Tables) -> DataFrame:
-    groups = checkpoint(_training_rows(tables).groupBy(*PAIR, is_peak().alias("is_peak")).count())
-    return encoding.one_hot_vocabulary(_with_categories(groups, tables), weight=F.col("count"))
+def _categories(tables: Tables) -> DataFrame:
+    groups = _training_rows(tables).groupBy(*PAIR, is_peak().alias("is_peak"))
+    sizes = checkpoint(groups.agg(F.count("*").alias("rows")))
+    return encoding.category_counts(_with_categories(sizes, tables))
 
 
 def _saved_target_encoder(tables: Tables, output_dir: str | None) -> TargetEncoder:
     path = f"{output_folder(tables.spark, output_dir)}/target_encoder"
-    save_fitted(tables.spark, TargetEncoder.fit(_training_rows(tables)), path)
+    save_fitted(tables.spark, TargetEncoder.fit(pair_sums(_training_rows(tables))), path)
     return load_fitted(tables.spark, TargetEncoder, path)

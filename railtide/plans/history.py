@@ -21,7 +21,8 @@ from railtide.sources.workspace import checkpoint, output_folder
 
 def pair_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the pair key and encode each pair by its share of all count rows."""
-    return statistics.pair_frequency(Tables(spark, data_dir).ridership.where(~any_null(*PAIR)))
+    named = Tables(spark, data_dir).ridership.where(~any_null(*PAIR))
+    return statistics.pair_frequency(statistics.pair_sums(named))
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def dense_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_std(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much each series varies from day to day, days without passengers included."""
     rows = _keyed_counts(spark, data_dir)
-    sums = statistics.series_sums(panel.daily_totals(rows))
+    sums = statistics.series_sums(rows)
     return sums.select(*SERIES, statistics.daily_std(panel.count_dates(rows)))
 
 
@@ -70,7 +71,7 @@ def attach_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the trailing mean, series deviation and origin-hour average to every count."""
     rows = _keyed_counts(spark, data_dir)
     dates = ObservedDates.of(rows)
-    sums = checkpoint(statistics.series_sums(panel.daily_totals(rows)))
+    sums = checkpoint(statistics.series_sums(rows))
     series = Lookup.computed(statistics.series_statistics(sums, F.lit(dates.count)), *SERIES)
     return attach(Timeline.of(rows).with_rolling_mean(dates).result(), series).select(
         "row_id", "roll7_mean_od", "weekly_pattern_std", "avg_ridership_origin_hour"

@@ -10,6 +10,7 @@ from railtide.operators.incremental import Quarantine, append_new
 from railtide.operators.ordering import number_rows
 from railtide.sources import schemas
 from railtide.sources.published import PublishedTable, publish
+from railtide.sources.station_csv import read_station_csv
 from railtide.sources.tables import Tables
 from railtide.sources.workspace import checkpoint, output_folder
 
@@ -70,6 +71,14 @@ def ingest_feed(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     )
 
 
+def import_stations(
+    spark: SparkSession, data_dir: str, *, csv_path: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Load ``stations.csv``, refusing repeated names, and publish it as ``station_positions``."""
+    stations = read_station_csv(spark, csv_path or f"{data_dir}/stations.csv")
+    return publish(stations, f"{output_folder(spark, output_dir)}/station_positions")
+
+
 def unknown_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the names in the counts that the station list lacks, and how many rows each affects."""
     tables = Tables(spark, data_dir)

@@ -18,7 +18,7 @@ from railtide.functions.numbers import (
 from railtide.functions.text import any_null
 from railtide.operators import network, panel
 from railtide.operators.counts import complete, keyed, travelled_pairs
-from railtide.operators.holidays import NextHolidays
+from railtide.operators.holidays import with_next_holiday
 from railtide.operators.lookup import Lookup, attach
 from railtide.operators.panel import ObservedDates
 from railtide.operators.spatial import with_distance
@@ -99,7 +99,7 @@ def baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each origin's daily demand on holidays, just before them and on ordinary days."""
     tables = Tables(spark, data_dir)
-    rows = NextHolidays.of(tables.holidays).attach_to(complete(tables.ridership))
+    rows = with_next_holiday(complete(tables.ridership), ObservedDates.of(tables.holidays))
     # There are at most seven window codes.
     windows = rows.groupBy("holiday_window").agg(F.count_distinct("date").alias("window_dates"))
     return (

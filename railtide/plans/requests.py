@@ -5,16 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railtide.concurrency import side_by_side
 from railtide.defaults import CUTOFF, HORIZON_DAYS, PAIR, SERIES, WEEK_DAYS
 from railtide.functions.calendar import hour_index, is_clock_hour
 from railtide.operators import counts, requests
 from railtide.operators.panel import ObservedDates
 from railtide.operators.recent import RecentHistory, history_inputs
-from railtide.operators.statistics import DemandStatistics
+from railtide.operators.statistics import DemandStatistics, series_sums
 from railtide.sources import schemas
 from railtide.sources.published import publish
 from railtide.sources.tables import Tables
-from railtide.sources.workspace import output_folder
+from railtide.sources.workspace import checkpoint, output_folder
 
 
 def validate_requests(
@@ -75,12 +76,16 @@ def request_features(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOF
     """Compute the history inputs of future trip requests from the counts up to the cutoff."""
     tables = Tables(spark, data_dir)
     stations = counts.station_names(tables.stations)
-    history = counts.usable(counts.through(tables.ridership, cutoff), stations)
+    history = counts.reusable(counts.through(tables.ridership, cutoff), stations)
     dates = ObservedDates.of(history)
     rows = counts.after(tables.trip_requests, cutoff).where(is_clock_hour())
     rows = counts.between_known_stations(rows, stations)
-    rows = DemandStatistics.fit(history, dates).attach_to(rows)
-    rows = RecentHistory.of(history, dates).attach_to(rows)
+    statistics, recent = side_by_side(
+        spark,
+        lambda: DemandStatistics.fit(checkpoint(series_sums(history)), dates),
+        lambda: RecentHistory.of(history, dates),
+    )
+    rows = recent.attach_to(statistics.attach_to(rows))
     return rows.withColumns(history_inputs(F.col("recent"), hour_index())).select(
         "request_id",
         "time_diff_hours",

@@ -11,8 +11,7 @@ from railtide.model.demand import DemandModel, TrainingSet
 from railtide.model.evaluation import rank_features
 from railtide.model.learners import FOREST_DEPTH, FOREST_TREES, random_forest
 from railtide.model.store import ModelStore
-from railtide.operators.counts import check_counts, rejected, usable
-from railtide.operators.features import Network
+from railtide.operators.counts import check_counts, rejected
 from railtide.sources import files
 from railtide.sources.published import publish
 from railtide.sources.tables import Tables
@@ -44,17 +43,20 @@ def train_demand_model(
     prediction from the fitted model and from the model as it loads again.
     """
     tables = Tables(spark, data_dir)
-    training = training_set(tables, cutoff)
+    training = TrainingSet.of(tables)
     checked = check_counts(tables.ridership, training.features.network.stations)
     publish(rejected(checked), f"{output_folder(spark, output_dir)}/quarantine")
 
-    model = training.fit(random_forest(trees, depth))
+    model = training.fit(random_forest(trees, depth), cutoff)
     store = model_store(tables, model_dir, cutoff, trees, depth)
     store.save(model)
 
-    fitted = model.predict(training.table, "row_id", "ridership")
-    reloaded = store.load().predict(training.table, "row_id")
-    return fitted.join(reloaded.withColumnRenamed("prediction", "reloaded_prediction"), "row_id")
+    fitted = model.predict(training.dealt, *training.table.columns)
+    return (
+        store.load()
+        .predict(fitted.withColumnRenamed("prediction", "fitted"), "row_id", "ridership", "fitted")
+        .toDF("row_id", "ridership", "prediction", "reloaded_prediction")
+    )
 
 
 def ensure_model(
@@ -73,7 +75,7 @@ def ensure_model(
     """
 
     def train() -> DemandModel:
-        return training_set(Tables(spark, data_dir), cutoff).fit(random_forest(trees, depth))
+        return TrainingSet.of(Tables(spark, data_dir)).fit(random_forest(trees, depth), cutoff)
 
     store = ModelStore(spark, model_dir)
     action = store.rebuild(train) if rebuild else store.ensure(train)
@@ -89,15 +91,10 @@ def feature_importance(
     return rank_features(spark, saved_model(Tables(spark, data_dir), model_dir, cutoff))
 
 
-def training_set(tables: Tables, cutoff: date) -> TrainingSet:
-    network = Network.of(tables)
-    return TrainingSet.of(usable(tables.ridership, network.stations), network, cutoff)
-
-
 def saved_model(tables: Tables, model_dir: str | None, cutoff: date) -> DemandModel:
     """Load the saved model, training it first if it is missing."""
     store = model_store(tables, model_dir, cutoff, FOREST_TREES, FOREST_DEPTH)
-    store.ensure(lambda: training_set(tables, cutoff).fit(random_forest()))
+    store.ensure(lambda: TrainingSet.of(tables).fit(random_forest(), cutoff))
     return store.load()
 
 

@@ -11,10 +11,10 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railtide.sources import files
+from railtide.sources.literals import literal_table
 
 _VERSION = "version="
 _MANIFEST = "_manifest.json"
@@ -99,7 +99,7 @@ class PublishedTable:
             wanted = set(dates)
             folders = [folder for folder in folders if _date_of(folder) in wanted]
         if not folders:
-            return self._spark.createDataFrame([], schema).limit(0)
+            return literal_table(self._spark, [], schema)
         reader = self._spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(schema.names)
 

@@ -7,9 +7,10 @@ from railtide.defaults import PAIR
 from railtide.functions.calendar import hour_timestamp, is_peak
 from railtide.operators import feed, network
 from railtide.operators.counts import rejected, travelled_pairs
-from railtide.operators.holidays import NextHolidays
+from railtide.operators.holidays import with_next_holiday
 from railtide.operators.incremental import Quarantine, append_new, dates_of
 from railtide.operators.lookup import Lookup, attach
+from railtide.operators.panel import ObservedDates
 from railtide.operators.spatial import with_distance
 from railtide.sources.published import PublishedTable
 from railtide.sources.tables import Tables
@@ -52,7 +53,7 @@ def stream_enrich_counts(
     table = PublishedTable(spark, f"{output}/enriched_counts", by_date=True)
     quarantine = Quarantine(spark, f"{output}/enrich_quarantine")
     positions = network.station_positions(tables.stations)
-    holidays = NextHolidays.of(tables.holidays)
+    holidays = ObservedDates.of(tables.holidays)
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         parsed = feed.parse_feed(batch)
@@ -64,7 +65,7 @@ def stream_enrich_counts(
         records = feed.accepted_records(checked)
         trips = with_distance(network.located_trips(travelled_pairs(records), positions))
         rows = attach(records, Lookup.computed(trips.drop(*network.COORDINATES), *PAIR))
-        rows = holidays.attach_to(rows).withColumns({"ts": hour_timestamp(), "is_peak": is_peak()})
+        rows = with_next_holiday(rows, holidays).withColumns({"ts": hour_timestamp(), "is_peak": is_peak()})
         append_new(table, rows, "record_id", batch=batch_id)
 
     consume(tables, "ridership_feed", enrich, table, interval)

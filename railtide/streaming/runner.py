@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from railtide.sources import files, schemas
+from railtide.sources.literals import literal_table
 from railtide.sources.published import PublishedTable
 from railtide.sources.tables import Tables
 
@@ -56,4 +57,4 @@ def consume(
     finally:
         query.stop()
     if not table.exists():
-        handle(spark.createDataFrame([], schema), -1)
+        handle(literal_table(spark, [], schema), -1)
