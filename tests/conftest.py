@@ -3,7 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from railtide.operators.skew import MIN_PIECE_ROWS_SETTING
 from railtide.session import build_session
+from tests import odd_network
+from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +40,15 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_network.tables())
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Take the paths meant for large data: nothing is broadcast, and small keys count as hot."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, MIN_PIECE_ROWS_SETTING: 50}):
+        yield
