@@ -71,7 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--data-dir", default=".", help="folder of the input tables")
-        command.add_argument("--result", help="new folder for the result; else a few rows are shown")
+        command.add_argument("--result", help="write the whole result to this new folder")
         for option in list(inspect.signature(job).parameters.values())[2:]:
             if (reading := _how_to_read(option)) is not None:
                 command.add_argument(f"--{option.name.replace('_', '-')}", **reading)

@@ -61,7 +61,7 @@ def bearing(lat1: str, lon1: str, lat2: str, lon2: str) -> dict[str, Column]:
 
 
 def earth_centred(lat: str, lon: str) -> dict[str, Column]:
-    """Cartesian ``x, y, z`` of a surface point. They have no seam at the poles or at 180 degrees."""
+    """Cartesian ``x, y, z`` of a surface point, which have no seam at a pole or 180 degrees."""
     beta, turn = F.expr(_reduced_latitude(lat)), F.radians(lon)
     return {
         "x": F.cos(beta) * F.cos(turn) * EQUATOR_RADIUS,
@@ -133,7 +133,7 @@ def _length() -> str:
     }
     shortening = """_series.b * _arc.sin * (_path.mid + _series.b / 4D * (
         _arc.cos * (2D * _series.mid2 - 1D)
-        - _series.b / 6D * _path.mid * (4D * _arc.sin * _arc.sin - 3D) * (4D * _series.mid2 - 3D)))"""
+        - _series.b / 6D * _path.mid * (4D * pow(_arc.sin, 2D) - 3D) * (4D * _series.mid2 - 3D)))"""
     length = f"""{POLE_RADIUS}D * _series.a * (_path.sigma - {shortening})
                  + {EQUATOR_RADIUS}D * _path.sin_alpha * {_MISSED_LONGITUDE}"""
     return _let("_series", series, length)

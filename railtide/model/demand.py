@@ -2,39 +2,30 @@
 
 from __future__ import annotations
 
-import math
-import uuid
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtide.concurrency import side_by_side
-from railtide.defaults import SERIES, SLOT
+from railtide.defaults import SERIES
 from railtide.functions.calendar import hour_index
 from railtide.functions.numbers import rounded_passengers
 from railtide.model.inputs import Input, input_array, input_layout
-from railtide.operators.counts import accepted, rejected, reusable, station_names, through
-from railtide.operators.encoding import OneHotEncoder, TargetEncoder, category_counts, split_by_peak
-from railtide.operators.features import Network, describe_series, feature_table
+from railtide.operators.counts import accepted, rejected
+from railtide.operators.encoding import OneHotEncoder, TargetEncoder
+from railtide.operators.features import Network, describe_series
 from railtide.operators.lookup import Lookup, attach
-from railtide.operators.panel import ObservedDates
 from railtide.operators.recent import RecentHistory, history_inputs
 from railtide.operators.requests import check_trip_requests
 from railtide.operators.skew import tasks_for
-from railtide.operators.statistics import DemandStatistics, series_sums
-from railtide.sources.tables import Tables
+from railtide.operators.statistics import DemandStatistics
 from railtide.sources.workspace import checkpoint
 
-# Training rows are dealt to groups of tasks of about this size.
-_TASKS_PER_GROUP = 8
-_ROWS_PER_TASK = 250_000
-
 
 @dataclass(frozen=True)
 class FeatureModel:
@@ -49,18 +40,16 @@ class FeatureModel:
     def layout(self) -> list[Input]:
         return input_layout(self.one_hot, self.network.modes)
 
-    def describe(self, series: DataFrame) -> DataFrame:
-        """Add every feature that does not depend on the date to distinct series."""
-        return describe_series(self.targets.transform(series), self.network, self.statistics)
-
-    def assemble(self, table: DataFrame, *keep: str) -> DataFrame:
-        """The columns ``keep`` of a feature table, and its input as the array ``features``."""
-        return table.select(*keep, self._input_array)
-
     @cached_property
-    def _input_array(self) -> Column:
+    def array(self) -> Column:
+        """The input of a row of a feature table, as the array ``features``."""
         return input_array(self.one_hot, self.network.modes).alias("features")
 
+    @cached_property
+    def vector(self) -> Column:
+        """``array`` as MLlib takes it."""
+        return array_to_vector(self.array).alias("features")
+
 
 @dataclass(frozen=True)
 class TrainingSummary:
@@ -75,8 +64,8 @@ class TrainingSummary:
     @classmethod
     def of(cls, counts: DataFrame) -> TrainingSummary:
         label = F.col("ridership")
-        mean = F.sum(label) / F.count(label)
-        return cls(*counts.agg(F.count("*"), F.max("date"), mean, F.min(label), F.max(label)).first())
+        labels = (F.sum(label) / F.count(label), F.min(label), F.max(label))
+        return cls(*counts.agg(F.count("*"), F.max("date"), *labels).first())
 
     def columns(self) -> list[Column]:
         return [
@@ -101,119 +90,42 @@ class DemandModel:
         """The same model, taking gaps, lags and rolling means from another history."""
         return replace(self, recent=recent, cutoff=cutoff)
 
+    def answer(self, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Split trip requests into predictions, in whole passengers too, and rejections."""
+        checked = check_trip_requests(requests, self.features.network.stations, self.cutoff)
+        scored = self.score(accepted(checked))
+        whole = rounded_passengers("prediction")
+        return scored.withColumn("predicted_ridership", whole), rejected(checked)
+
+    def score(self, requests: DataFrame) -> DataFrame:
+        """Add ``prediction`` to rows that name a slot. No row affects another."""
+        requests = checkpoint(requests)
+        series = Lookup.computed(self.describe(requests.select(*SERIES).distinct()), *SERIES)
+        dealt = requests.repartition(tasks_for(requests), *requests.columns)
+        return self.predict_days(attach(dealt, series), *requests.columns)
+
     def describe(self, series: DataFrame) -> DataFrame:
         """Give distinct series all that ``predict_days`` needs apart from the date."""
-        series = checkpoint(series)
-        described = self.features.describe(self.recent.attach_to(series))
+        series, fitted = checkpoint(series), self.features
+        additions = (fitted.targets.transform, fitted.statistics.attach_to, self.recent.attach_to)
+        described = describe_series(series, fitted.network, *additions)
         return described.repartition(tasks_for(series), *SERIES)
 
-    def predict(self, table: DataFrame, *keep: str) -> DataFrame:
-        """The columns ``keep`` of a feature table, and its ``prediction``."""
-        scored = self.regressor.transform(_vectors(self.features, table, *keep))
-        prediction = F.col("prediction")
-        if isinstance(self.regressor, RandomForestRegressionModel):
-            # A forest averages labels, except that a tree whose sample came out empty says 0.
-            prediction = F.greatest(prediction, F.lit(self.summary.label_min))
-            prediction = F.least(prediction, F.lit(self.summary.label_max))
-        return scored.select(*keep, prediction.alias("prediction"))
-
     def predict_days(self, described: DataFrame, *keep: str) -> DataFrame:
         """Predict described series, each row for its ``date`` and from its own ``recent``."""
         table = self.features.network.with_day_features(described)
         return self.predict(table.withColumns(self._history_inputs), *keep)
 
-    def score(self, requests: DataFrame) -> DataFrame:
-        """Add ``prediction`` to rows that name a slot. No row affects another."""
-        requests = checkpoint(requests)
-        series = Lookup.computed(self.describe(requests.select(*SERIES).distinct()), *SERIES)
-        dealt = requests.repartition(tasks_for(requests), *requests.columns)
-        return self.predict_days(attach(dealt, series), *requests.columns)
-
-    def answer(self, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Split trip requests into predictions, in whole passengers too, and rejections."""
-        checked = check_trip_requests(requests, self.features.network.stations, self.cutoff)
-        scored = self.score(accepted(checked))
-        whole = rounded_passengers("prediction")
-        return scored.withColumn("predicted_ridership", whole), rejected(checked)
+    def predict(self, table: DataFrame, *keep: str) -> DataFrame:
+        """The columns ``keep`` of a feature table, and its ``prediction``."""
+        scored = self.regressor.transform(table.select("*", self.features.vector))
+        prediction = "prediction"
+        if isinstance(self.regressor, RandomForestRegressionModel):
+            # A forest averages labels, except that a tree whose sample came out empty says 0.
+            low, high = self.summary.label_min, self.summary.label_max
+            prediction = f"least(greatest(prediction, {low}), {high}) AS prediction"
+        return scored.selectExpr(*(f"`{name}`" for name in keep), prediction)
 
     @cached_property
     def _history_inputs(self) -> dict[str, Column]:
         return history_inputs(F.col("recent"), hour_index())
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """The feature table of the usable counts, to which any number of regressors can be fitted."""
-
-    counts: DataFrame
-    dates: ObservedDates
-    table: DataFrame
-    features: FeatureModel
-
-    @classmethod
-    def of(cls, tables: Tables, last_date: date | None = None, network: Network | None = None) -> TrainingSet:
-        """Build features and fit the encoders, optionally on the counts through ``last_date`` only.
-
-        Sets that are built from the same tables can share one ``network``.
-        """
-        offered = through(tables.ridership, last_date) if last_date else tables.ridership
-        counts = reusable(offered, station_names(tables.stations))
-
-        def summarise() -> tuple[DataFrame, TargetEncoder]:
-            sums = checkpoint(series_sums(counts))
-            return sums, TargetEncoder.fit(sums)
-
-        rail, dates, (sums, targets) = side_by_side(
-            tables.spark,
-            lambda: network or Network.of(tables),
-            lambda: ObservedDates.of(counts),
-            summarise,
-        )
-        statistics = DemandStatistics.fit(sums, dates)
-        series = targets.transform(sums.select(*SERIES, "rows", "peak_rows"))
-        described = Lookup.computed(describe_series(series, rail, statistics), *SERIES)
-        one_hot, table = side_by_side(
-            tables.spark,
-            lambda: OneHotEncoder.fit(category_counts(split_by_peak(described.table))),
-            lambda: feature_table(counts, dates, described, rail).drop("rows", "peak_rows"),
-        )
-        return cls(counts, dates, table, FeatureModel(rail, statistics, targets, one_hot))
-
-    @cached_property
-    def summary(self) -> TrainingSummary:
-        return TrainingSummary.of(self.counts)
-
-    @property
-    def dealt(self) -> DataFrame:
-        """The table in even partitions, each in a fixed order.
-
-        MLlib draws its bootstrap samples by partition and position. Fixing both from the
-        rows alone gives the same trees on any cluster, and after a lost executor too.
-        """
-        groups = max(1, math.ceil(self.summary.rows / (_TASKS_PER_GROUP * _ROWS_PER_TASK)))
-        partitions = self.table.repartition(groups * _TASKS_PER_GROUP, "row_id")
-        return partitions.sortWithinPartitions(*SLOT, "row_id")
-
-    def fit(self, learner: Estimator, cutoff: date) -> DemandModel:
-        """Fit ``learner`` to every row. Requests will see the counts through ``cutoff`` only."""
-        if self.summary.rows == 0:
-            raise ValueError("There are no usable counts to train on")
-        regressor, (features, recent) = side_by_side(
-            self.table.sparkSession, lambda: self._regressor(learner), lambda: self._as_of(cutoff)
-        )
-        return DemandModel(uuid.uuid4().hex, cutoff, self.summary, features, recent, regressor)
-
-    def _regressor(self, learner: Estimator) -> Model:
-        return learner.fit(_vectors(self.features, self.dealt, "ridership"))
-
-    def _as_of(self, cutoff: date) -> tuple[FeatureModel, RecentHistory]:
-        if self.summary.last_date <= cutoff:
-            return self.features, RecentHistory.of(self.counts, self.dates)
-        past = through(self.counts, cutoff)
-        dates = ObservedDates.of(past)
-        statistics = DemandStatistics.fit(checkpoint(series_sums(past)), dates)
-        return replace(self.features, statistics=statistics), RecentHistory.of(past, dates)
-
-
-def _vectors(features: FeatureModel, table: DataFrame, *keep: str) -> DataFrame:
-    return features.assemble(table, *keep).withColumn("features", array_to_vector(F.col("features")))

@@ -7,7 +7,7 @@ FOREST_TREES = 200
 FOREST_DEPTH = 6
 
 # Studies that fit several forests use smaller ones; accuracy levels off well before 200 trees.
-STUDY_TREES = 20
+STUDY_TREES = 10
 
 
 def random_forest(trees: int = FOREST_TREES, depth: int = FOREST_DEPTH) -> RandomForestRegressor:
@@ -19,6 +19,9 @@ def random_forest(trees: int = FOREST_TREES, depth: int = FOREST_DEPTH) -> Rando
         bootstrap=True,
         featureSubsetStrategy="all",
         seed=SEED,
+        # Every task holds this many megabytes of split statistics at a time. Less than the
+        # default takes more passes, but they stay closer to the processor's cache.
+        maxMemoryInMB=16 if depth <= FOREST_DEPTH else 64,
     )
 
 

@@ -5,7 +5,6 @@ dataclasses. Tables go to Parquet and plain values to the manifest. Each save is
 version that counts only when it is whole, so a failed one leaves the last model in use.
 """
 
-import json
 import logging
 from collections.abc import Callable
 from dataclasses import is_dataclass
@@ -30,7 +29,8 @@ def save_fitted(spark: SparkSession, fitted: Any, path: str) -> None:
     """Make ``fitted`` the object that ``load_fitted`` finds at ``path``."""
     versions = Versions(spark, path)
     name = versions.next_name()
-    versions.commit(name, {"content": _save(spark, fitted, type(fitted), f"{versions.root}/{name}")})
+    content = _save(spark, fitted, type(fitted), f"{versions.root}/{name}")
+    versions.commit(name, {"content": content})
 
 
 def load_fitted(spark: SparkSession, kind: type[Fitted], path: str) -> Fitted:
@@ -85,7 +85,7 @@ def _save(spark: SparkSession, value: Any, kind: type, path: str) -> Any:
         return dict(zip(parts, side_by_side(spark, *steps), strict=True))
     if kind is DataFrame:
         value.write.parquet(path)
-        return value.schema.json()
+        return value.schema.jsonValue()
     if kind is Model:
         value.save(path)
         return type(value).__name__
@@ -94,10 +94,13 @@ def _save(spark: SparkSession, value: Any, kind: type, path: str) -> Any:
 
 def _load(spark: SparkSession, saved: Any, kind: type, path: str) -> Any:
     if is_dataclass(kind):
-        parts = get_type_hints(kind).items()
-        return kind(**{name: _load(spark, saved[name], part, f"{path}/{name}") for name, part in parts})
+        parts = {
+            name: _load(spark, saved[name], part, f"{path}/{name}")
+            for name, part in get_type_hints(kind).items()
+        }
+        return kind(**parts)
     if kind is DataFrame:
-        return spark.read.schema(StructType.fromJson(json.loads(saved))).parquet(path)
+        return spark.read.schema(StructType.fromJson(saved)).parquet(path)
     if kind is Model:
         return getattr(regression, saved).load(path)
     return date.fromisoformat(saved) if kind is date else saved

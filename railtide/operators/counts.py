@@ -18,7 +18,7 @@ def coerce_types(rows: DataFrame) -> DataFrame:
         day = parse_day("date")
     typed = {"date": day, "hour": F.col("hour").try_cast("int")}
     for name, value in typed.items():
-        complaint = F.raise_error(F.concat(F.lit(f"Malformed {name}: "), F.col(name).cast("string")))
+        complaint = F.raise_error(F.concat(F.lit(f"Malformed {name}: "), F.expr(f"string({name})")))
         typed[name] = F.when(F.col(name).isNotNull(), F.coalesce(value, complaint))
     return rows.withColumns(typed)
 

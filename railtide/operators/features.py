@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,7 +16,6 @@ from railtide.operators import network, spatial
 from railtide.operators.holidays import holiday_days, with_holiday_flags, with_next_holiday
 from railtide.operators.lookup import Lookup, attach
 from railtide.operators.panel import ObservedDates
-from railtide.operators.statistics import DemandStatistics
 from railtide.operators.timeline import Timeline
 from railtide.sources.tables import Tables
 from railtide.sources.workspace import checkpoint
@@ -38,11 +37,11 @@ class Network:
     @classmethod
     def of(cls, tables: Tables, modes: Sequence[str] = TRANSPORT_MODES) -> Network:
         points = network.station_points(tables.stations)
-        connections, central = tables.connections, tables.central
+        lines, connections, central = tables.lines, tables.connections, tables.central
         holiday_dates, profiles, *measures = side_by_side(
             tables.spark,
             lambda: ObservedDates.of(tables.holidays),
-            lambda: network.station_dimension(tables.stations, tables.lines, connections, central, modes),
+            lambda: network.station_dimension(tables.stations, lines, connections, central, modes),
             lambda: spatial.with_center_distance(points, central),
             lambda: spatial.with_interchange_distance(points, connections),
             lambda: spatial.with_density(points),
@@ -51,7 +50,7 @@ class Network:
             profiles = profiles.join(measure.drop("station", "lat", "lon"), "stop_id")
         return cls(
             profiles=checkpoint(network.one_per_name(profiles.drop("line_count"))),
-            stops=network.line_stops(tables.lines),
+            stops=network.line_stops(lines),
             holidays=holiday_days(tables.holidays),
             holiday_dates=holiday_dates,
             modes=list(modes),
@@ -92,14 +91,20 @@ def drop_working_columns(rows: DataFrame) -> DataFrame:
     return rows.drop(*WORKING_COLUMNS)
 
 
-def describe_series(series: DataFrame, rail: Network, statistics: DemandStatistics) -> DataFrame:
-    """Add every feature that does not depend on the date to distinct series."""
-    # A pair has one series per hour, so no key of this join is hot.
+def describe_series(
+    series: DataFrame, rail: Network, *additions: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Give distinct series the features of their pair, and the fitted ones of ``additions``."""
     pairs = rail.describe_pairs(series.select(*PAIR).distinct())
-    return statistics.attach_to(series).join(pairs, list(PAIR), "left")
+    for add in additions:
+        series = add(series)
+    # A pair has one series per hour, so no key of this join is hot.
+    return series.join(pairs, list(PAIR), "left")
 
 
-def feature_table(counts: DataFrame, dates: ObservedDates, series: Lookup, rail: Network) -> DataFrame:
+def feature_table(
+    counts: DataFrame, dates: ObservedDates, series: Lookup, rail: Network
+) -> DataFrame:
     """One row of features per usable count, given its ``series`` from ``describe_series``.
 
     The rows are ordered while they are still narrow and only then widened.

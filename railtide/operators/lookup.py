@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from railtide.concurrency import side_by_side
 from railtide.operators.skew import PIECES, HotKeys, find_hot_keys
 from railtide.sources.workspace import checkpoint
 
@@ -56,15 +58,18 @@ class Lookup:
 
 def attach(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     """Join each lookup to ``rows``, which must already hold all the key columns."""
+    shuffled = list({tuple(lookup.keys) for lookup in lookups if not lookup.fits_broadcast})
+    searches = (partial(find_hot_keys, rows, keys) for keys in shuffled)
+    hot_keys = dict(zip(shuffled, side_by_side(rows.sparkSession, *searches), strict=True))
+
     joined = rows
     for lookup in lookups:
-        keys = list(lookup.keys)
         if lookup.fits_broadcast:
-            joined = joined.join(F.broadcast(lookup.table), keys, how)
-        elif hot := find_hot_keys(rows, keys):
+            joined = joined.join(F.broadcast(lookup.table), list(lookup.keys), how)
+        elif hot := hot_keys[tuple(lookup.keys)]:
             joined = _salted_join(joined, lookup.table, hot, how, salt_from=rows.columns)
         else:
-            joined = joined.join(lookup.table.hint("merge"), keys, how)
+            joined = joined.join(lookup.table.hint("merge"), list(lookup.keys), how)
     return joined
 
 

@@ -56,7 +56,9 @@ def at_both_ends(rows: DataFrame, *tables: Lookup) -> DataFrame:
 
 def station_points(stations: DataFrame) -> DataFrame:
     """The station list as ``stop_id, station, lat, lon``."""
-    return stations.selectExpr("stop_id", "stop_name AS station", "stop_lat AS lat", "stop_lon AS lon")
+    return stations.selectExpr(
+        "stop_id", "stop_name AS station", "stop_lat AS lat", "stop_lon AS lon"
+    )
 
 
 def one_per_name(stations: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ def located_trips(rows: DataFrame, positions: Lookup) -> DataFrame:
 
 
 def station_line_index(lines: DataFrame) -> DataFrame:
-    """Each station's ``line_ids``, one per mention in the order of definition, and its ``state``."""
+    """Each station's ``line_ids``, one per mention in definition order, and its ``state``."""
     in_order = F.sort_array(F.collect_list(F.struct("line_order", "place", "line_id")))
     return _mentions(lines).groupBy("station").agg(in_order["line_id"].alias("line_ids"), _state())
 
@@ -165,15 +167,16 @@ def pick_line(pairs: DataFrame, stops: DataFrame) -> DataFrame:
     served = on_line.reduced(stops.groupBy("station").count(), "station")
     calls = on_line.reduced(stops, "station", "line_order")
 
-    ends = attach(pairs, served.on("origin", from_lines="count"), served.on("destination", to_lines="count"))
-    ends = ends.selectExpr(
+    sizes = (served.on("origin", from_lines="count"), served.on("destination", to_lines="count"))
+    ends = attach(pairs, *sizes).selectExpr(
         *PAIR,
         "IF(from_lines <= to_lines, origin, destination) AS quiet_end",
         "IF(from_lines <= to_lines, destination, origin) AS busy_end",
         "IF(from_lines IS NULL OR to_lines IS NULL, 'unknown', 'transfer') AS fallback",
     )
     candidates = attach(ends, on_line.on("quiet_end", line_order="line_order"))
-    shared = attach(candidates, calls.on("busy_end", "line_order", line_id="line_id", rank="line_order"))
+    at_busy_end = calls.on("busy_end", "line_order", line_id="line_id", rank="line_order")
+    shared = attach(candidates, at_busy_end)
     first = F.coalesce(F.min_by("line_id", "rank"), "fallback")
     return shared.groupBy(*PAIR, "fallback").agg(first.alias("line")).drop("fallback")
 

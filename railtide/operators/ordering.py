@@ -57,10 +57,8 @@ class OrderedGroups:
         reach = max(n for _, n in lags.values())
         if reach > _MARKS_PER_BLOCK:
             raise ValueError(f"A lag can reach back {_MARKS_PER_BLOCK} rows at most")
-        borrowed = (
-            last_rows(self.cut_rows, self.partition, self.order, reach, rank="_borrowed")
-            .withColumn(_BLOCK, F.col(_BLOCK) + 1)
-        )
+        tails = last_rows(self.cut_rows, self.partition, self.order, reach, rank="_borrowed")
+        borrowed = tails.withColumn(_BLOCK, F.col(_BLOCK) + 1)
         rows = self.rows.unionByName(borrowed, allowMissingColumns=True).withColumns(lagged)
         return replace(self, rows=rows.where(F.col("_borrowed").isNull()).drop("_borrowed"))
 
@@ -71,8 +69,8 @@ class OrderedGroups:
         if self.cut_rows is None:
             return replace(self, rows=rows)
         sizes = self.cut_rows.groupBy(*self.partition).count()
-        before = F.sum("count").over(Window.partitionBy(*self.keys).orderBy(_BLOCK)) - F.col("count")
-        offsets = sizes.select(*self.partition, before.alias("_before"))
+        so_far = F.sum("count").over(Window.partitionBy(*self.keys).orderBy(_BLOCK))
+        offsets = sizes.select(*self.partition, (so_far - F.col("count")).alias("_before"))
         rows = rows.join(offsets, self.partition, "left")
         position = F.col(name) + F.coalesce("_before", F.lit(0))
         return replace(self, rows=rows.withColumn(name, position).drop("_before"))
@@ -118,8 +116,9 @@ def _block_ends(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Lookup:
     """
     spacing = max(1, hot.piece_rows // _MARKS_PER_BLOCK)
     marks = hot.rows_of(rows.where(F.pmod(F.xxhash64(*order), F.lit(spacing)) == 0))
+    in_order = Window.partitionBy(*hot.keys).orderBy(*order)
     ends = (
-        marks.withColumn("_mark", F.row_number().over(Window.partitionBy(*hot.keys).orderBy(*order)))
+        marks.withColumn("_mark", F.row_number().over(in_order))
         .where(F.col("_mark") % _MARKS_PER_BLOCK == 0)
         .groupBy(*hot.keys)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_ends"))

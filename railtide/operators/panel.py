@@ -62,7 +62,8 @@ class ObservedDates:
 
     def _ranks(self, spark: SparkSession) -> DataFrame:
         listed = one_row(spark).select(F.posexplode(self.as_array()))
-        return F.broadcast(listed.selectExpr("date_from_unix_date(col) AS date", "pos + 1 AS date_rank"))
+        ranks = listed.selectExpr("date_from_unix_date(col) AS date", "pos + 1 AS date_rank")
+        return F.broadcast(ranks)
 
 
 def count_dates(rows: DataFrame) -> Column:
@@ -92,7 +93,8 @@ def trailing_mean(value: str, series: Sequence[str] = SERIES) -> Column:
 
 def with_rolling_mean(totals: DataFrame, dates: ObservedDates, value: str = "total") -> DataFrame:
     """Add ``roll7_mean_od`` to rows that have one row per slot."""
-    return dates.with_rank(totals).withColumn("roll7_mean_od", trailing_mean(value)).drop("date_rank")
+    ranked = dates.with_rank(totals)
+    return ranked.withColumn("roll7_mean_od", trailing_mean(value)).drop("date_rank")
 
 
 def fill_gaps(ranked: DataFrame, last_rank: int, reach: int | None = None) -> DataFrame:

@@ -47,7 +47,7 @@ def count_within(stations: DataFrame, targets: DataFrame, radius_km: float) -> D
         return touched.withColumn("settled", geodesic_at_most(_chord_to_far_corner()) <= radius_km)
 
     cells = grid.search(_cover(_in_space(stations), f"{float(radius_km)}D", str(level)), narrow)
-    members = cells.withColumn("target", F.explode_outer(F.when(~F.col("settled"), F.col("members"))))
+    members = cells.selectExpr("*", "explode_outer(IF(settled, NULL, members)) AS target")
     chord = _chord_to("target")
     neighbours = (
         F.when(F.col("settled"), F.col("weight"))
@@ -74,8 +74,12 @@ def nearest_distance(stations: DataFrame, targets: DataFrame) -> DataFrame:
         return kept.withColumn("settled", F.lit(False))
 
     # Any target in a cell around the station bounds the radius that has to be searched.
-    around = attach(grid.file(_in_space(stations)), grid.cells.on("cell", sample="sample"), how="inner")
-    bounded = around.groupBy(*_STATION).agg(F.min(geodesic_at_most(_chord_to("sample"))).alias("reach"))
+    samples = grid.cells.on("cell", sample="sample")
+    bounded = (
+        attach(grid.file(_in_space(stations)), samples, how="inner")
+        .groupBy(*_STATION)
+        .agg(F.min(geodesic_at_most(_chord_to("sample"))).alias("reach"))
+    )
     level = f"greatest(0, least({grid.last_level}, int(log(4, {_TOP_EDGE_KM / 2}D / reach))))"
     cells = grid.search(_cover(bounded, "reach", level), narrow)
 
@@ -102,8 +106,8 @@ class _Grid:
             .select(*_AXES, "at.*", "weight")
         )
         self.first_level, self.last_level = first_level, _LAST_LEVEL
-        crowded = self.file(positions).groupBy("cell").count().where(F.col("count") > _CELL_CAPACITY)
-        deepest = crowded.agg(F.max("cell.level")).first()[0]
+        sizes = self.file(positions).groupBy("cell").count()
+        deepest = sizes.where(F.col("count") > _CELL_CAPACITY).agg(F.max("cell.level")).first()[0]
         self.last_level = first_level if deepest is None else deepest + 1
 
         filed = self.file(positions.withColumn("target", F.struct(*positions.columns)))
@@ -122,12 +126,14 @@ class _Grid:
             .agg(F.collect_list("target").alias("members"))
         )
         members = F.when(~F.col("crowded"), F.col("members"))
-        self.cells = Lookup.computed(summaries.join(lists, "cell").withColumn("members", members), "cell")
+        cells = summaries.join(lists, "cell").withColumn("members", members)
+        self.cells = Lookup.computed(cells, "cell")
 
     def file(self, points: DataFrame) -> DataFrame:
         """One row per point and level, with the ``cell`` that holds the point."""
         levels = F.explode(F.sequence(F.lit(self.first_level), F.lit(self.last_level)))
-        return points.withColumn("level", levels).select(*points.columns, _cell_at("level").alias("cell"))
+        cell = _cell_at("level").alias("cell")
+        return points.withColumn("level", levels).select(*points.columns, cell)
 
     def search(self, probes: DataFrame, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Follow ``probes`` of stations and cells down to cells that are settled or uncrowded.

@@ -47,20 +47,21 @@ class RecentHistory:
             .agg(F.max("hour_index").alias("last_hour"), newest_first.alias("last_counts"))
         )
         kept = dates.last(ROLLING_DATES)
-        lately = counts.where(F.col("date") >= F.date_from_unix_date(F.lit(min(kept.days, default=0))))
+        lately = counts.where(F.col("date").isin(kept.as_dates()))
         totals = F.array(*(f"back_{n + 1}" for n in range(kept.count))).cast("array<long>")
         series = recent_totals(lately, kept).select(*SERIES, totals.alias("last_totals"))
-        stored = side_by_side(counts.sparkSession, partial(checkpoint, pairs), partial(checkpoint, series))
-        return cls(*stored, kept.count)
+        storing = (partial(checkpoint, table) for table in (pairs, series))
+        return cls(*side_by_side(counts.sparkSession, *storing), kept.count)
 
     def attach_to(self, rows: DataFrame) -> DataFrame:
         """Add ``recent`` to rows that name a series. An unseen series gets an empty past."""
+        zeros = f"array_repeat(0L, {self.dates})"
         return attach(rows, *self._lookups).selectExpr(
             "* EXCEPT (last_hour, last_counts, last_totals)",
             f"""named_struct(
                 'hour', last_hour,
                 'counts', CAST(coalesce(last_counts, array()) AS array<double>),
-                'totals', CAST(coalesce(last_totals, array_repeat(0L, {self.dates})) AS array<double>)
+                'totals', CAST(coalesce(last_totals, {zeros}) AS array<double>)
             ) AS recent""",
         )
 

@@ -35,7 +35,7 @@ class HotKeys:
     piece_rows: int
 
     def mark(self, rows: DataFrame) -> DataFrame:
-        """Add the ``PIECES`` column, which is 1 for an ordinary key. Null is a key like any other."""
+        """Add the ``PIECES`` column, which is 1 for an ordinary key. Null can be a hot key."""
         hot = self.table.withColumnsRenamed({key: f"_hot_{key}" for key in self.keys})
         same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
         return rows.join(F.broadcast(hot), same_key, "left").select(

@@ -15,7 +15,9 @@ def with_distance(trips: DataFrame) -> DataFrame:
 
 
 def trip_minutes(speed_kmh: float = TRAIN_SPEED_KMH) -> Column:
-    return (F.col("straight_line_distance_km") * (60 / speed_kmh)).alias("trip_duration_estimate_min")
+    """How long the straight line takes at a constant speed."""
+    minutes = F.col("straight_line_distance_km") * (60 / speed_kmh)
+    return minutes.alias("trip_duration_estimate_min")
 
 
 def with_bearing(trips: DataFrame) -> DataFrame:
@@ -26,7 +28,8 @@ def with_center_distance(stations: DataFrame, central: DataFrame) -> DataFrame:
     """Add ``dist_center_km``, to the mean position of the central stations; null without any."""
     corridor = stations.join(central, "station", "left_semi")
     # Decimal sums do not depend on the order of the rows, so neither does the centre.
-    lat, lon = corridor.agg(*(F.avg(F.col(c).cast("decimal(20, 14)")) for c in ("lat", "lon"))).first()
+    means = (F.avg(F.col(name).cast("decimal(20, 14)")) for name in ("lat", "lon"))
+    lat, lon = corridor.agg(*means).first()
     center = {"center_lat": F.lit(lat).cast("double"), "center_lon": F.lit(lon).cast("double")}
     distance = geodesic_km("lat", "lon", *center)
     return stations.withColumns(center).select(*stations.columns, distance.alias("dist_center_km"))

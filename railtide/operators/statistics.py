@@ -31,7 +31,9 @@ def series_sums(counts: DataFrame) -> DataFrame:
     Each series has its number of ``rows`` and ``peak_rows``, its ``passengers``, and the
     sum of the ``squares`` of its daily totals.
     """
-    slots = counts.groupBy(*SLOT).agg(F.count("*").alias("rows"), total_of("ridership").alias("total"))
+    slots = counts.groupBy(*SLOT).agg(
+        F.count("*").alias("rows"), total_of("ridership").alias("total")
+    )
     return slots.groupBy(*SERIES).agg(
         F.sum("rows").alias("rows"),
         F.sum(F.when(is_peak(), F.col("rows")).otherwise(0)).alias("peak_rows"),
@@ -48,7 +50,8 @@ def pair_frequency(sums: DataFrame) -> DataFrame:
 
 def daily_std(date_count: Column) -> Column:
     """From ``series_sums``: the standard deviation over all observed dates, zeros included."""
-    return population_std(F.col("passengers"), F.col("squares"), date_count).alias("weekly_pattern_std")
+    std = population_std(F.col("passengers"), F.col("squares"), date_count)
+    return std.alias("weekly_pattern_std")
 
 
 def origin_hour_average(rows: DataFrame, value: str, date_count: Column) -> DataFrame:
@@ -71,7 +74,7 @@ def series_statistics(sums: DataFrame, date_count: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class DemandStatistics:
-    """``pair_freq``, ``weekly_pattern_std`` and ``avg_ridership_origin_hour``, each at its grain."""
+    """``pair_freq``, ``weekly_pattern_std`` and ``avg_ridership_origin_hour``, a table each."""
 
     pairs: DataFrame
     series: DataFrame

@@ -26,7 +26,8 @@ class Timeline:
 
     @classmethod
     def of(cls, counts: DataFrame) -> Timeline:
-        return cls(OrderedGroups.of(counts.withColumn("hour_index", hour_index()), PAIR, TIME_ORDER))
+        timed = counts.withColumn("hour_index", hour_index())
+        return cls(OrderedGroups.of(timed, PAIR, TIME_ORDER))
 
     def with_lags(self) -> Timeline:
         """Add the hours since the pair's previous row, and its counts 1 and 24 rows earlier."""
@@ -57,8 +58,11 @@ class Timeline:
         rows = dates.with_rank(groups.rows).withColumn("roll7_mean_od", mean).drop("date_rank")
         if groups.cut_rows is not None:
             means = Lookup.computed(with_rolling_mean(daily_totals(groups.cut_rows), dates), *SLOT)
-            rows = attach(rows, means.on(*SLOT, _mean="roll7_mean_od"))
-            rows = rows.withColumn("roll7_mean_od", F.coalesce("_mean", "roll7_mean_od")).drop("_mean")
+            rows = (
+                attach(rows, means.on(*SLOT, _mean="roll7_mean_od"))
+                .withColumn("roll7_mean_od", F.coalesce("_mean", "roll7_mean_od"))
+                .drop("_mean")
+            )
         return Timeline(replace(groups, rows=rows))
 
     def result(self) -> DataFrame:

@@ -39,7 +39,8 @@ def holiday_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag counts that fall on a national holiday or on a holiday of either end's state."""
     tables = Tables(spark, data_dir)
     rows = at_both_ends(tables.ridership, station_states(tables.lines))
-    return holidays.with_holiday_flags(rows, _days(tables)).select("row_id", *holidays.HOLIDAY_FLAGS)
+    flagged = holidays.with_holiday_flags(rows, _days(tables))
+    return flagged.select("row_id", *holidays.HOLIDAY_FLAGS)
 
 
 def observed_holidays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from railtide.defaults import PAIR, SLOT
 from railtide.functions.calendar import is_peak
 from railtide.functions.text import any_null, line_peak_combo
 from railtide.model import inputs
-from railtide.model.demand import TrainingSet
 from railtide.model.store import load_fitted, save_fitted
+from railtide.model.training import TrainingSet
 from railtide.operators import encoding, network
 from railtide.operators.counts import station_names, travelled_pairs, usable
 from railtide.operators.encoding import OneHotEncoder, TargetEncoder
@@ -42,8 +42,8 @@ def assemble_features(
     names = [(place, position.name) for place, position in enumerate(training.features.layout)]
     layout = literal_table(spark, names, "position int, name string")
     publish(layout, f"{output_folder(spark, output_dir)}/input_names")
-    labelled = training.table.withColumn("label", F.col("ridership").cast("double"))
-    return training.features.assemble(labelled, "row_id", "label")
+    label = F.col("ridership").cast("double").alias("label")
+    return training.table.select("row_id", label, training.features.array)
 
 
 def one_hot_vocabulary(
@@ -66,7 +66,9 @@ def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def target_encoding(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def target_encoding(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Fit and save the ``target_encoder``: a smoothed mean per origin, destination and pair."""
     return _saved_target_encoder(Tables(spark, data_dir), output_dir).encodings
 

@@ -38,7 +38,8 @@ _MEASURES = """straight_line_distance_km, year, day_of_mon, quarter, week_of_yr,
     hour_sin, hour_cos, dow_sin, dow_cos, month_sin, month_cos, pair_freq, days_to_next_holiday,
     roll7_mean_od, weekly_pattern_std, avg_ridership_origin_hour, lag1_ridership, lag24_ridership,
     hour_weekend, dist_orig_center, dist_dest_center, orig_dist_to_interchange,
-    dest_dist_to_interchange, orig_station_density, dest_station_density, bearing_sin, bearing_cos"""
+    dest_dist_to_interchange, orig_station_density, dest_station_density,
+    bearing_sin, bearing_cos"""
 
 _FLAGS = f"""is_first_record, day_of_week, month, orig_holiday, dest_holiday, any_holiday,
     is_holiday, is_origin_central, is_dest_central, origin_is_interch, dest_is_interch,
@@ -85,7 +86,8 @@ GROUP BY request_id
 
 TARGET_ENCODING = f"""
 SELECT feature, category, category_rows, category_mean,
-       weight * category_mean + (1 - weight) * (SELECT avg(ridership) FROM {USABLE_COUNTS}) AS encoded
+       weight * category_mean
+       + (1 - weight) * (SELECT avg(ridership) FROM {USABLE_COUNTS}) AS encoded
 FROM (SELECT feature, category, count(*) AS category_rows, avg(ridership) AS category_mean,
              1 / (1 + exp(-(count(*) - 50) / 10)) AS weight
       FROM (SELECT ridership, unnest(['origin', 'destination', 'orig_dest_pair']) AS feature,
@@ -105,7 +107,8 @@ def _with_targets(rows: str) -> str:
     FROM {rows} r
     LEFT JOIN targets o ON o.feature = 'origin' AND o.category = origin
     LEFT JOIN targets d ON d.feature = 'destination' AND d.category = destination
-    LEFT JOIN targets p ON p.feature = 'orig_dest_pair' AND p.category = origin || '_' || destination)"""
+    LEFT JOIN targets p ON p.feature = 'orig_dest_pair'
+                       AND p.category = origin || '_' || destination)"""
 
 
 TARGET_ENCODE_REQUESTS = f"""
@@ -117,7 +120,8 @@ ASSEMBLE_FEATURES = f"""
 WITH vocabulary AS MATERIALIZED ({ONE_HOT_VOCABULARY}),
 features AS MATERIALIZED ({FEATURE_TABLE}),
 one_hot AS (
-    SELECT row_id, list((v.category IS NOT DISTINCT FROM c.category)::DOUBLE ORDER BY position) AS hot
+    SELECT row_id,
+           list((v.category IS NOT DISTINCT FROM c.category)::DOUBLE ORDER BY position) AS hot
     FROM {_categories(USABLE_COUNTS, "row_id")} c JOIN vocabulary v USING (feature) GROUP BY row_id)
 SELECT row_id, ridership::DOUBLE AS label,
        [coalesce(x, -1) FOR x IN [{_MEASURES}]::DOUBLE[]] || hot

@@ -49,7 +49,8 @@ FROM {KEYED_COUNTS} JOIN {_PANEL} USING (origin, destination, hour, date)
 
 CLOCK_LAGS = f"""
 WITH totals AS (SELECT origin, destination, {TIME} AS ts,
-                       coalesce(sum(ridership), 0)::BIGINT AS total FROM {KEYED_COUNTS} GROUP BY ALL)
+                       coalesce(sum(ridership), 0)::BIGINT AS total
+                FROM {KEYED_COUNTS} GROUP BY ALL)
 SELECT t.*, coalesce(h.total, 0) AS hour_before, coalesce(d.total, 0) AS day_before,
        coalesce(w.total, 0) AS week_before
 FROM totals t

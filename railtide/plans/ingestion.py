@@ -48,7 +48,7 @@ def load_history(
 def validate_ridership(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the usable counts as ``training_rows`` and the rest, with reasons, as ``quarantine``."""
+    """Publish the usable counts as ``training_rows``; the rest go to ``quarantine``."""
     tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
     checked = counts.check_counts(tables.ridership, counts.station_names(tables.stations))
     kept = publish(counts.accepted(checked), f"{output}/training_rows")
@@ -72,7 +72,11 @@ def ingest_feed(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
 
 def import_stations(
-    spark: SparkSession, data_dir: str, *, csv_path: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_path: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Load ``stations.csv``, refusing repeated names, and publish it as ``station_positions``."""
     stations = read_station_csv(spark, csv_path or f"{data_dir}/stations.csv")

@@ -1,6 +1,6 @@
 """What the maintenance jobs return, stated in DuckDB SQL."""
 
-from railtide.plans.shared_sql import KEYED_HISTORY, LATEST_FEED, panel
+from railtide.plans.shared_sql import KEYED_COUNTS, KEYED_HISTORY, LATEST_FEED, panel
 
 UPSERT_HISTORY = f"""
 SELECT origin, destination, date, hour, coalesce(f.ridership, h.stored) AS ridership,
@@ -15,3 +15,10 @@ REFRESH_ROLLING_MEANS = f"""
 SELECT origin, destination, hour, date, total, roll7_mean_od
 FROM {panel(f"({UPSERT_HISTORY})")} WHERE present
 """
+
+INCREMENTAL_STATISTICS = f"""
+SELECT *, sum(daily_mean) OVER (PARTITION BY origin, hour) AS avg_ridership_origin_hour
+FROM (SELECT origin, destination, hour, count(*) AS observed_dates, avg(total) AS daily_mean,
+             stddev_pop(total) AS weekly_pattern_std
+      FROM {panel(KEYED_COUNTS)} GROUP BY ALL)
+"""

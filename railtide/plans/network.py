@@ -18,7 +18,7 @@ from railtide.sources.workspace import output_folder
 def station_dimension(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Combine the station list, lines, connections and corridor, and publish them as ``stations``."""
+    """Combine the station list, lines, connections and corridor; publish them as ``stations``."""
     tables = Tables(spark, data_dir)
     stations = network.station_dimension(
         tables.stations, tables.lines, tables.connections, tables.central
@@ -34,7 +34,8 @@ def station_line_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_coordinates(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Attach both ends' coordinates to every count; with ``strict``, fail on an unknown station."""
     tables = Tables(spark, data_dir)
-    rows = network.with_coordinates(tables.ridership, network.station_positions(tables.stations), strict)
+    positions = network.station_positions(tables.stations)
+    rows = network.with_coordinates(tables.ridership, positions, strict)
     return rows.select("row_id", *network.COORDINATES, "unknown_station")
 
 
@@ -90,7 +91,8 @@ def line_peak_cross(
     """Cross each count's line with its peak flag into one category."""
     tables = Tables(spark, data_dir)
     rows = attach(keyed(tables.ridership), Lookup.computed(_lines_of_pairs(tables), *PAIR))
-    return rows.select("row_id", "line", line_peak_combo(is_peak(peak_hours)).alias("line_peak_combo"))
+    combo = line_peak_combo(is_peak(peak_hours))
+    return rows.select("row_id", "line", combo.alias("line_peak_combo"))
 
 
 def _interchanges(tables: Tables, modes: Sequence[str] = ()) -> Lookup:

@@ -13,7 +13,8 @@ from railtide.plans.shared_sql import (
 
 STATION_DIMENSION = f"""
 SELECT stop_name AS station, stop_lat AS lat, stop_lon AS lon, s.state,
-       (SELECT count(DISTINCT line_order) FROM {MENTIONS} m WHERE m.station = stop_name) AS line_count,
+       (SELECT count(DISTINCT line_order) FROM {MENTIONS} m WHERE m.station = stop_name)
+           AS line_count,
        stop_name IN (FROM central_stations) AS is_central,
        c.station IS NOT NULL AS is_interchange,
        coalesce(c.interchange_type, 'none') AS interchange_type

@@ -37,8 +37,8 @@ def demand_vs_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each hour's demand with its trailing mean and with the pair's previous record."""
     rows = keyed(Tables(spark, data_dir).ridership)
     # Totals have one row per hour, and the pair's shuffle also serves the series' window.
-    in_time = Window.partitionBy(*PAIR).orderBy("date", "hour")
-    totals = panel.daily_totals(rows).withColumn("previous_total", F.lag("total", 1, 0).over(in_time))
+    previous = F.lag("total", 1, 0).over(Window.partitionBy(*PAIR).orderBy("date", "hour"))
+    totals = panel.daily_totals(rows).withColumn("previous_total", previous)
     return panel.with_rolling_mean(totals, ObservedDates.of(rows)).select(
         *SLOT,
         "total",
@@ -58,10 +58,10 @@ def demand_anomalies(spark: SparkSession, data_dir: str, *, threshold: float = 3
     rows = complete(Tables(spark, data_dir).ridership)
     dates = ObservedDates.of(rows)
     size, total, series = F.lit(dates.count), F.col("total"), Window.partitionBy(*SERIES)
-    variance = scaled_variance(F.sum(total).over(series), F.sum(exact_square(total)).over(series), size)
+    passengers, squares = F.sum(total).over(series), F.sum(exact_square(total)).over(series)
     varying = (
         dates.with_rank(panel.daily_totals(rows))
-        .withColumn("spread", F.sqrt(variance))
+        .withColumn("spread", F.sqrt(scaled_variance(passengers, squares, size)))
         .where(F.col("spread") > 0)
     )
     # Numerator and denominator stay whole numbers, so a z of exactly 3 is not nudged over it.
@@ -116,7 +116,8 @@ def line_peak_demand(
     """Report monthly passengers and passenger-kilometres per line, in and outside the peak."""
     tables = Tables(spark, data_dir)
     periods = {"month_start": F.trunc("date", "month"), "is_peak": is_peak(peak_hours)}
-    demand = checkpoint(_passengers(complete(tables.ridership).withColumns(periods), *PAIR, *periods))
+    rows = complete(tables.ridership).withColumns(periods)
+    demand = checkpoint(_passengers(rows, *PAIR, *periods))
     pairs = network.pick_line(travelled_pairs(demand), network.line_stops(tables.lines))
     trips = with_distance(network.located_trips(pairs, network.station_positions(tables.stations)))
     return (

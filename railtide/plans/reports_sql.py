@@ -16,7 +16,8 @@ from railtide.plans.shared_sql import (
 DEMAND_VS_RECENT = f"""
 SELECT origin, destination, hour, date, total, roll7_mean_od,
        total / nullif(roll7_mean_od, 0) AS ratio_to_mean,
-       lag(total, 1, 0) OVER (PARTITION BY origin, destination ORDER BY date, hour) AS previous_total,
+       lag(total, 1, 0) OVER (PARTITION BY origin, destination ORDER BY date, hour)
+           AS previous_total,
        total - previous_total AS change
 FROM {panel(KEYED_COUNTS)} WHERE present
 """

@@ -31,7 +31,8 @@ checked AS (
                    WHEN origin NOT IN (FROM offered) OR destination NOT IN (FROM offered)
                        THEN 'no_history' END AS reject_reason
     FROM series_requests)
-SELECT request_id, n::INT AS step, origin, destination, hour, {CUTOFF} + n::INT AS date, reject_reason
+SELECT request_id, n::INT AS step, origin, destination, hour, {CUTOFF} + n::INT AS date,
+       reject_reason
 FROM checked, range(1, 15) days(n) WHERE reject_reason IS NULL AND {CUTOFF} + n::INT <= end_date
 UNION ALL
 SELECT request_id, 0, origin, destination, hour, NULL, reject_reason

@@ -6,7 +6,8 @@ the jobs against something that shares none of their shortcuts. Spark never runs
 
 CUTOFF = "DATE '2025-05-12'"
 
-_HAS_KEY = "origin IS NOT NULL AND destination IS NOT NULL AND date IS NOT NULL AND hour IS NOT NULL"
+_HAS_KEY = """origin IS NOT NULL AND destination IS NOT NULL
+    AND date IS NOT NULL AND hour IS NOT NULL"""
 
 BOTH_ENDS_KNOWN = """(origin IN (SELECT stop_name FROM stations)
     AND destination IN (SELECT stop_name FROM stations))"""
@@ -66,7 +67,8 @@ def with_interchanges(rows: str) -> str:
         for end in ("orig", "dest")
     )
     return f"""(
-    SELECT r.*, o.station IS NOT NULL AS origin_is_interch, d.station IS NOT NULL AS dest_is_interch,
+    SELECT r.*, o.station IS NOT NULL AS origin_is_interch,
+           d.station IS NOT NULL AS dest_is_interch,
            coalesce(o.interchange_type, 'none') AS origin_interch_type,
            coalesce(d.interchange_type, 'none') AS dest_interch_type, {flags}
     FROM {rows} r LEFT JOIN station_connections o ON o.station = r.origin
@@ -98,7 +100,8 @@ def with_line(rows: str) -> str:
 def with_holidays(rows: str) -> str:
     """``rows`` must have both states."""
     return f"""(
-    SELECT *, orig_holiday OR dest_holiday AS any_holiday, orig_holiday OR dest_holiday AS is_holiday
+    SELECT *, orig_holiday OR dest_holiday AS any_holiday,
+           orig_holiday OR dest_holiday AS is_holiday
     FROM (SELECT r.*,
                  EXISTS (FROM holidays h WHERE h.date = r.date
                          AND (h.state IS NULL OR h.state = r.origin_state)) AS orig_holiday,
@@ -137,7 +140,8 @@ def with_km(rows: str) -> str:
         1 + uu / 16384 * (4096 + uu * (-768 + uu * (320 - 175 * uu))) AS big_a,
         uu / 1024 * (256 + uu * (-128 + uu * (74 - 47 * uu))) AS big_b,
         6378.137 * (1 - f) * big_a * (atan2(ss7, cs7) - big_b * ss7 * (m7 + big_b / 4 * (
-            cs7 * (2 * m7 * m7 - 1) - big_b / 6 * m7 * (4 * ss7 * ss7 - 3) * (4 * m7 * m7 - 3)))) AS km
+            cs7 * (2 * m7 * m7 - 1)
+            - big_b / 6 * m7 * (4 * ss7 * ss7 - 3) * (4 * m7 * m7 - 3)))) AS km
         FROM {rows})"""
 
 

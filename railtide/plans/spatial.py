@@ -33,7 +33,8 @@ def distance_to_center(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_interchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the distance from each station to its nearest interchange."""
     tables = Tables(spark, data_dir)
-    stations = spatial.with_interchange_distance(station_points(tables.stations), tables.connections)
+    points = station_points(tables.stations)
+    stations = spatial.with_interchange_distance(points, tables.connections)
     return stations.select("station", "dist_to_interchange_km")
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtide.defaults import CUTOFF
-from railtide.model.demand import DemandModel, TrainingSet
+from railtide.model.demand import DemandModel
 from railtide.model.evaluation import rank_features
 from railtide.model.learners import FOREST_DEPTH, FOREST_TREES, random_forest
 from railtide.model.store import ModelStore
+from railtide.model.training import TrainingSet
 from railtide.operators.counts import check_counts, rejected
 from railtide.sources import files
 from railtide.sources.published import publish

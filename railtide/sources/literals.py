@@ -17,7 +17,9 @@ def literal_array(values: Sequence[Any], element: DataType) -> Column:
     return F.from_json(F.lit(json.dumps(list(values), default=str)), ArrayType(element))
 
 
-def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+def literal_table(
+    spark: SparkSession, rows: Sequence[tuple], schema: StructType | str
+) -> DataFrame:
     """A table of a few tuples, such as the lines of a report."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -19,7 +19,11 @@ from railtide.streaming.runner import consume
 
 
 def stream_daily_totals(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep ``daily_totals`` per series and date current while history files arrive."""
     table = PublishedTable(spark, f"{output_folder(spark, output_dir)}/daily_totals", by_date=True)
@@ -67,7 +71,11 @@ def stream_origin_load(
 
 
 def stream_pair_lags(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep ``pair_lags``, each pair's latest time and lag values, as counts arrive out of order.
 
@@ -79,11 +87,9 @@ def stream_pair_lags(
     def add(batch: DataFrame, batch_id: int) -> None:
         rows = complete(as_days(batch))
         entry = F.struct(hour_timestamp().alias("ts"), "row_id", "ridership")
-        parts = (
-            pair_tails(rows)
-            .select(*PAIR, F.array(entry).alias("tail"))
-            .unionByName(rows.groupBy(*PAIR).agg(F.count("*").alias("pair_rows")), True)
-        )
+        tails = pair_tails(rows).select(*PAIR, F.array(entry).alias("tail"))
+        sizes = rows.groupBy(*PAIR).agg(F.count("*").alias("pair_rows"))
+        parts = tails.unionByName(sizes, allowMissingColumns=True)
         if table.exists():
             parts = parts.unionByName(table.read().select(parts.columns))
         newest_first = F.sort_array(F.flatten(F.collect_list("tail")), asc=False)

@@ -19,7 +19,11 @@ from railtide.streaming.runner import consume
 
 
 def stream_latest_counts(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep ``latest_counts``, the newest count per pair, date and hour of the feed.
 
@@ -43,7 +47,11 @@ def stream_latest_counts(
 
 
 def stream_enrich_counts(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Append each feed record once to ``enriched_counts``, with distance and calendar features.
 
@@ -65,10 +73,9 @@ def stream_enrich_counts(
         records = feed.accepted_records(checked)
         trips = with_distance(network.located_trips(travelled_pairs(records), positions))
         rows = attach(records, Lookup.computed(trips.drop(*network.COORDINATES), *PAIR))
-        rows = with_next_holiday(rows, holidays).withColumns({"ts": hour_timestamp(), "is_peak": is_peak()})
-        append_new(table, rows, "record_id", batch=batch_id)
+        rows = rows.withColumns({"ts": hour_timestamp(), "is_peak": is_peak()})
+        append_new(table, with_next_holiday(rows, holidays), "record_id", batch=batch_id)
 
     consume(tables, "ridership_feed", enrich, table, interval)
-    return table.read().select(
-        "record_id", "ts", "ridership", "straight_line_distance_km", "is_peak", "days_to_next_holiday"
-    )
+    features = ("straight_line_distance_km", "is_peak", "days_to_next_holiday")
+    return table.read().select("record_id", "ts", "ridership", *features)

@@ -16,5 +16,6 @@ SELECT origin, destination, date, hour, record_id, ridership, versions FROM {LAT
 STREAM_ENRICH_COUNTS = f"""
 SELECT record_id, {TIME} AS ts, ridership, km AS straight_line_distance_km, {IS_PEAK} AS is_peak,
        days_to_next_holiday
-FROM {with_next_holiday(ACCEPTED_FEED)} JOIN {distances("ridership_feed")} USING (origin, destination)
+FROM {with_next_holiday(ACCEPTED_FEED)}
+JOIN {distances("ridership_feed")} USING (origin, destination)
 """

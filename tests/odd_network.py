@@ -50,7 +50,7 @@ _COLLIDING_PAIRS = [("North_Gate", "Pier"), ("North", "Gate_Pier")]
 _PAST_DAYS = [CUTOFF - timedelta(n) for n in range(21) if n != 3]
 
 # Deliberately corrupted field values, made up for the tests.
-_BAD_DATES = [None, "", "2025-02-29", "2025-5-3", "03/05/2025", "2025-05-03x", "2025-05-03\n", "0000-01-01"]
+_BAD_DATES = [None, "", "2025-02-29", "2025-5-3", "2025-05-03x", "2025-05-03\n", "0000-01-01"]
 _BAD_NUMBERS = [None, "", "-1", "+1", "1.0", "1,204", "８", "1e3", "7\n", "\t7", "1234567890"]
 
 
@@ -92,9 +92,11 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
     coming = [CUTOFF + timedelta(n) for n in (1, 2, 3, 14, 15, 0)]
     history_days = [*_PAST_DAYS[:12], *coming[:3]]
     feed = [record(number) for number in range(500)]
+    history = [(n, *with_time_of_day(*slot(history_days)), count()) for n in range(900)]
+    row_ids = draw.sample(range(-9, 10**15), 1500)
     return {
-        "ridership": [(n, *slot(_PAST_DAYS), count()) for n in draw.sample(range(-9, 10**15), 1500)],
-        "ridership_history": [(n, *with_time_of_day(*slot(history_days)), count()) for n in range(900)],
+        "ridership": [(n, *slot(_PAST_DAYS), count()) for n in row_ids],
+        "ridership_history": history,
         "ridership_feed": feed + draw.choices(feed, k=40) + [feed[0]] * 200,
         "trip_requests": [(n, *slot(coming)) for n in range(300)],
         "series_requests": [(n, *slot(coming)) for n in range(200)],

@@ -95,5 +95,5 @@ def _assert_same_column(actual: pa.ChunkedArray, expected: pa.ChunkedArray, name
         np.testing.assert_allclose(
             actual.to_numpy(), expected.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name
         )
-    else:
+    elif not actual.equals(expected):
         assert actual.to_pylist() == expected.to_pylist(), name

@@ -110,15 +110,17 @@ def test_history_features_matter_most(results):
     assert ranked == sorted(ranked, key=lambda row: (-row[1], row[0]))
     assert set(MEASURES) < set(shares) and "delta_vs_yday" not in shares
     assert min(shares.values()) >= 0 and sum(shares.values()) == pytest.approx(1)
-    past = "roll7_mean_od weekly_pattern_std avg_ridership_origin_hour lag1_ridership lag24_ridership"
-    assert sum(shares[name] for name in past.split()) > 0.5
+    statistics = ("roll7_mean_od", "weekly_pattern_std", "avg_ridership_origin_hour")
+    assert sum(shares[name] for name in (*statistics, "lag1_ridership", "lag24_ridership")) > 0.5
 
 
 def test_every_trip_request_gets_a_prediction_or_a_reason(results):
     table = results.run(forecasting.score_requests)
-    assert results.same(f"request_id, {SERIES}, date, reject_reason", table, f"({VALIDATE_REQUESTS})")
+    checked = f"({VALIDATE_REQUESTS})"
+    assert results.same(f"request_id, {SERIES}, date, reject_reason", table, checked)
     assert results.holds(table, "(prediction IS NULL) = (reject_reason IS NOT NULL)")
-    assert results.holds(table, "predicted_ridership IS NOT DISTINCT FROM round_even(prediction, 0)")
+    whole = "round_even(prediction, 0)"
+    assert results.holds(table, f"predicted_ridership IS NOT DISTINCT FROM {whole}")
     assert results.within_labels(f"(FROM {table} WHERE reject_reason IS NULL)")
     assert results.equal_slots_agree(table)
     assert results.correlation(table) >= 0.7
@@ -126,7 +128,8 @@ def test_every_trip_request_gets_a_prediction_or_a_reason(results):
 
 def test_streamed_answers_equal_the_batch_answers(results):
     streamed, batch = results.run(stream_score_requests), results.run(forecasting.score_requests)
-    assert results.same("request_id, reject_reason, prediction, predicted_ridership", streamed, batch)
+    columns = "request_id, reject_reason, prediction, predicted_ridership"
+    assert results.same(columns, streamed, batch)
 
 
 def test_the_horizon_forecast_covers_every_requested_day(results):
@@ -150,8 +153,8 @@ def test_the_recursive_forecast_feeds_on_its_own_predictions(results):
     first_day = "WHERE date = '2025-05-13'"
     assert results.same("request_id, prediction", f"{table} {first_day}", f"{horizon} {first_day}")
     fed = f"""(
-        SELECT lag1_ridership, lag(f.prediction) OVER (PARTITION BY request_id ORDER BY date) AS fed,
-               (direct - 1.75) * 2 AS last_count
+        SELECT lag1_ridership, (direct - 1.75) * 2 AS last_count,
+               lag(f.prediction) OVER (PARTITION BY request_id ORDER BY date) AS fed
         FROM {table} f JOIN ({RECURSIVE_LINEAR_FORECAST}) USING (request_id, date))"""
     assert results.holds(fed, "lag1_ridership = coalesce(fed, last_count)")
     assert results.within_labels(table) and results.equal_slots_agree(table)
@@ -159,7 +162,8 @@ def test_the_recursive_forecast_feeds_on_its_own_predictions(results):
 
 def test_the_network_forecast_is_quieter_on_sunday(results):
     table = results.run(forecasting.network_forecast)
-    week = f"(SELECT *, DATE '{CUTOFF}' + n::INT AS date FROM means, range(1, 8) r(n) WHERE hour < 24)"
+    week = f"""(SELECT *, DATE '{CUTOFF}' + n::INT AS date
+                FROM means, range(1, 8) r(n) WHERE hour < 24)"""
     assert results.same(f"{SERIES}, date", table, week)
     assert results.within_labels(table) and results.correlation(table) >= 0.7
     totals = dict(results.rows(f"SELECT date, sum(prediction) FROM {table} GROUP BY date"))
@@ -191,7 +195,8 @@ def test_the_forest_beats_the_mean_on_later_days(spark, results, tmp_path):
     later = f"(SELECT *, date - DATE '{CUTOFF}' AS days_ahead FROM later)"
     assert results.same("row_id, days_ahead, ridership", table, later)
     assert results.within_labels(table) and results.error_ratio(table) <= 0.8
-    errors = {row.days_ahead: row for row in read_published(spark, f"{tmp_path}/holdout_errors").collect()}
+    published = read_published(spark, f"{tmp_path}/holdout_errors")
+    errors = {row.days_ahead: row for row in published.collect()}
     assert set(errors) == {None, *range(1, 15)}
     overall = results.value(f"SELECT avg(abs(prediction - ridership)) FROM {table}")
     assert errors[None].mae == pytest.approx(overall)
@@ -199,9 +204,11 @@ def test_the_forest_beats_the_mean_on_later_days(spark, results, tmp_path):
 
 def test_feedback_makes_no_difference_on_the_first_day(results):
     table = results.run(evaluation.feedback_accuracy)
-    sizes = f"(SELECT date - DATE '{CUTOFF}' AS days_ahead, count(*) AS test_rows FROM later GROUP BY 1)"
+    sizes = f"""(SELECT date - DATE '{CUTOFF}' AS days_ahead, count(*) AS test_rows
+                 FROM later GROUP BY 1)"""
     assert results.same("days_ahead, test_rows", table, sizes)
-    assert results.holds(f"{table} WHERE days_ahead = 1", "abs(direct_rmse - recursive_rmse) < 1e-9")
+    first_day = f"{table} WHERE days_ahead = 1"
+    assert results.holds(first_day, "abs(direct_rmse - recursive_rmse) < 1e-9")
     assert results.value(f"SELECT avg(direct_rmse) < avg(baseline_rmse) FROM {table}")
 
 
@@ -238,7 +245,8 @@ def test_intervals_hold_about_four_counts_in_five(results):
     table = results.run(evaluation.forecast_intervals)
     assert results.same("row_id, ridership", table, "later")
     assert results.holds(table, "0 <= low AND low <= prediction AND prediction <= high")
-    assert 0.70 <= results.value(f"SELECT avg((ridership BETWEEN low AND high)::INT) FROM {table}") <= 0.92
+    covered = results.value(f"SELECT avg((ridership BETWEEN low AND high)::INT) FROM {table}")
+    assert 0.70 <= covered <= 0.92
     busy = f"prediction > (SELECT median(prediction) FROM {table})"
     widths = dict(results.rows(f"SELECT {busy}, avg(high - low) FROM {table} GROUP BY 1"))
     assert widths[True] > widths[False]

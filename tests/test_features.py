@@ -92,11 +92,13 @@ def test_dates_that_were_never_observed_are_null_in_the_matrix(spark, bare_dir):
 
 def test_a_formula_is_fed_its_unrounded_predictions(spark, bare_dir):
     days = tuples(forecasting.recursive_linear_forecast(spark, bare_dir))
-    assert [day[2:] for day in days] == [(16.75, 16.75, 16), (16.75, 10.125, 10), (16.75, 6.8125, 6)]
+    expected = [(16.75, 16.75, 16), (16.75, 10.125, 10), (16.75, 6.8125, 6)]
+    assert [day[2:] for day in days] == expected
 
 
 def test_feedback_moves_the_gap_and_the_long_lag(spark):
-    counts = frame(spark, [(hour, "A", "B", CUTOFF, hour, hour + 1) for hour in range(24)], schemas.RIDERSHIP)
+    last_day = [(hour, "A", "B", CUTOFF, hour, hour + 1) for hour in range(24)]
+    counts = frame(spark, last_day, schemas.RIDERSHIP)
     series = frame(
         spark,
         [("A", "B", 5, CUTOFF + timedelta(26)), ("A", "B", 6, CUTOFF)],
@@ -126,14 +128,16 @@ def test_strict_coordinates_name_the_unknown_station(spark, bare_dir, tmp_path):
 
 def test_a_repeated_station_name_does_not_multiply_counts(spark, tmp_path):
     folder = write_tables(tmp_path, ridership=COUNTS, stations=[(9, "A", 50.0, 8.0), *STATIONS])
-    assert tuples(network.station_coordinates(spark, folder), "origin_lat") == [(3.0,)] * len(COUNTS)
+    located = network.station_coordinates(spark, folder)
+    assert tuples(located, "origin_lat") == [(3.0,)] * len(COUNTS)
 
 
 def test_target_encoding_pulls_rare_categories_to_the_mean(spark):
     schema = "origin string, destination string, ridership long"
     counts = frame(spark, [("a", "z", 20), ("a", "z", 40), ("b", "z", 10), ("c", "z", 50)], schema)
     asked = frame(spark, [(name, "z", 0) for name in (None, "a", "b", "c", "unseen")], schema)
-    found = tuples(TargetEncoder.fit(pair_sums(counts)).transform(asked), "origin", "origin_encoded")
+    encoder = TargetEncoder.fit(pair_sums(counts))
+    found = tuples(encoder.transform(asked), "origin", "origin_encoded")
     assert [value for _, value in found] == pytest.approx([30, 30, 29.852169, 30.147831, 30])
 
 
@@ -143,7 +147,8 @@ def with_every_feature(spark, values):
 
 
 def test_null_has_a_one_hot_column_and_an_unseen_value_has_none(spark):
-    encoder = OneHotEncoder.fit(encoding.category_counts(with_every_feature(spark, ["a", None, "B"])))
+    seen = with_every_feature(spark, ["a", None, "B"])
+    encoder = OneHotEncoder.fit(encoding.category_counts(seen))
     asked = with_every_feature(spark, ["B", "a", None, "unseen"])
     assert asked.select(encoder.indicators(), encoder.hot_positions()).collect() == [
         ([1, 0, 0] * 6, list(range(0, 18, 3))),

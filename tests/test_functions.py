@@ -36,8 +36,9 @@ def test_holiday_windows_are_closed_on_the_right(spark):
 
 def test_whole_passengers(spark):
     estimates = [2.5, 2.7, 3.5, -0.5, -1.7]
-    assert evaluate(spark, estimates, "double", numbers.rounded_passengers("value")) == [2, 3, 4, 0, -2]
-    assert evaluate(spark, estimates, "double", numbers.truncated_passengers("value")) == [2, 2, 3, 0, -1]
+    rounded, truncated = numbers.rounded_passengers("value"), numbers.truncated_passengers("value")
+    assert evaluate(spark, estimates, "double", rounded) == [2, 3, 4, 0, -2]
+    assert evaluate(spark, estimates, "double", truncated) == [2, 2, 3, 0, -1]
 
 
 def test_the_deviation_of_huge_counts_does_not_cancel_out(spark):
@@ -48,17 +49,20 @@ def test_the_deviation_of_huge_counts_does_not_cancel_out(spark):
 
 def test_days_must_be_real_and_written_in_full(spark):
     # Deliberately malformed text, made up for the test.
-    bad = ["2025-02-29", "2025-6-3", "2025-06", "2024-02-29x", "2024-02-29\n", "0000-01-01", "", None]
+    bad = ["2025-02-29", "2025-6-3", "2024-02-29x", "2024-02-29\n", "0000-01-01", "", None]
     good = ["2024-02-29", " 2024-02-29 ", "2024-02-29T", "2024-02-29 any\nrest"]
-    assert evaluate(spark, bad, "string", text.parse_day("value")) == [None] * len(bad)
-    assert evaluate(spark, good, "string", text.parse_day("value")) == [date(2024, 2, 29)] * len(good)
+    day = text.parse_day("value")
+    assert evaluate(spark, bad, "string", day) == [None] * len(bad)
+    assert evaluate(spark, ["2025-06", "03/06/2025"], "string", day) == [None, None]
+    assert evaluate(spark, good, "string", day) == [date(2024, 2, 29)] * len(good)
 
 
 def test_numbers_must_be_plain_ascii_digits(spark):
     # Deliberately malformed text, made up for the test.
     bad = ["-1", "+1", "1.0", "1,204", "８", "7\n", "\t7", "1234567890", "", None]
-    assert evaluate(spark, bad, "string", text.parse_count("value")) == [None] * len(bad)
-    assert evaluate(spark, [" 007 ", "999999999"], "string", text.parse_count("value")) == [7, 999999999]
+    count = text.parse_count("value")
+    assert evaluate(spark, bad, "string", count) == [None] * len(bad)
+    assert evaluate(spark, [" 007 ", "999999999"], "string", count) == [7, 999999999]
     assert evaluate(spark, ["023", "24"], "string", text.parse_hour("value")) == [23, None]
 
 
@@ -69,7 +73,10 @@ def test_coercion_types_text_and_keeps_nulls(spark):
 
 @pytest.mark.parametrize(
     ("row", "complaint"),
-    [(("2025-05", "8"), "Malformed date: 2025-05"), (("2025-05-12", "noon"), "Malformed hour: noon")],
+    [
+        (("2025-05", "8"), "Malformed date: 2025-05"),
+        (("2025-05-12", "noon"), "Malformed hour: noon"),
+    ],
 )
 def test_coercion_names_a_malformed_value(spark, row, complaint):
     with pytest.raises(PySparkException, match=complaint):

@@ -82,13 +82,17 @@ def test_a_chord_brackets_the_distance(spark):
     draw = random.Random(2)
     lines = []
     for _ in range(500):
-        lat, lon, spread = draw.uniform(-90, 90), draw.uniform(-180, 180), 10 ** draw.uniform(-4, 2.5)
+        lat, lon = draw.uniform(-90, 90), draw.uniform(-180, 180)
+        spread = 10 ** draw.uniform(-4, 2.5)
         lat2 = max(-90.0, min(90.0, lat + draw.uniform(-spread, spread)))
-        lines += [(lat, lon, lat2, lon + draw.uniform(-spread, spread)), (lat, lon, -lat2, lon + 180)]
+        lines.append((lat, lon, lat2, lon + draw.uniform(-spread, spread)))
+        lines.append((lat, lon, -lat2, lon + 180))
     a, b = geodesy.earth_centred("lat1", "lon1"), geodesy.earth_centred("lat2", "lon2")
     chord = F.sqrt(sum((a[axis] - b[axis]) ** 2 for axis in a))
     bounds = frame(spark, lines, SCHEMA).select(
-        geodesy.geodesic_at_least(chord), geodesy.geodesic_km(*ENDS), geodesy.geodesic_at_most(chord)
+        geodesy.geodesic_at_least(chord),
+        geodesy.geodesic_km(*ENDS),
+        geodesy.geodesic_at_most(chord),
     )
     assert all(low <= km <= high for low, km, high in bounds.collect())
 

@@ -32,7 +32,8 @@ def test_the_feed_can_come_in_overlapping_pieces(spark, odd_dir, tmp_path, job,
 def test_the_quarantine_keeps_the_original_text(spark, tmp_path):
     # A deliberately malformed record, made up for the test.
     feed = [(1, datetime(2025, 5, 27), "A", "B", "2025-02-29", " 08", "1,204")]
-    ingestion.ingest_feed(spark, write_tables(tmp_path, ridership_feed=feed), output_dir=str(tmp_path))
+    folder = write_tables(tmp_path, ridership_feed=feed)
+    ingestion.ingest_feed(spark, folder, output_dir=folder)
     kept = read_published(spark, f"{tmp_path}/feed_quarantine")
     assert tuples(kept, "date_text", "hour_text", "ridership_text", "reject_reason") == [
         ("2025-02-29", " 08", "1,204", "bad_date")
@@ -55,11 +56,11 @@ def test_a_correction_rewrites_only_the_dates_it_affects(spark, tmp_path):
 
 def test_statistics_take_in_late_rows_and_ignore_a_repeated_load(spark, odd_dir, tmp_path):
     counts = odd_network.tables()["ridership"]
-    loads = [("a", counts[:700]), ("b", counts[700:1200]), ("a", counts[:700]), ("c", counts[1200:])]
-    for load_id, rows in loads:
+    loads, output = {"a": counts[:700], "b": counts[700:1200], "c": counts[1200:]}, str(tmp_path)
+    for load_id in "abac":
         # Each load takes the place of the one before, so earlier counts cannot be read again.
-        folder = write_tables(tmp_path / "inbox", ridership=rows)
-        result = maintenance.update_statistics(spark, folder, load_id=load_id, output_dir=str(tmp_path))
+        folder = write_tables(tmp_path / "inbox", ridership=loads[load_id])
+        result = maintenance.update_statistics(spark, folder, load_id=load_id, output_dir=output)
     deviations = result.select("origin", "destination", "hour", "weekly_pattern_std")
     assert_matches_sql(deviations, history_sql.SERIES_STD, odd_dir)
     averages = result.select("origin", "hour", "avg_ridership_origin_hour").distinct()

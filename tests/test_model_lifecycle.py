@@ -8,9 +8,10 @@ from pyspark.errors import AnalysisException
 
 from railtide import cli
 from railtide.defaults import CUTOFF
-from railtide.model.demand import DemandModel, TrainingSet
+from railtide.model.demand import DemandModel
 from railtide.model.learners import random_forest
 from railtide.model.store import ModelStore
+from railtide.model.training import TrainingSet
 from railtide.operators.counts import accepted
 from railtide.operators.requests import check_trip_requests
 from railtide.plans import evaluation, forecasting, training
@@ -26,7 +27,8 @@ SMALL_FOREST = {"trees": 3, "depth": 4}
 @pytest.fixture(scope="module")
 def model_dir(spark, odd_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("model"))
-    cli.main(f"train_demand_model --data-dir {odd_dir} --model-dir {folder} --trees 3 --depth 4".split())
+    line = f"train_demand_model --data-dir {odd_dir} --model-dir {folder} --trees 3 --depth 4"
+    cli.main(line.split())
     return folder
 
 
@@ -35,7 +37,7 @@ def model(spark, model_dir):
     return ModelStore(spark, model_dir).load()
 
 
-def test_scoring_needs_nothing_but_the_model_and_the_requests(spark, model, model_dir, odd_dir, tmp_path):
+def test_scoring_needs_only_the_model_and_the_requests(spark, model, model_dir, odd_dir, tmp_path):
     some = odd_network.tables()["trip_requests"][:40]
     requests = f"{write_tables(tmp_path / 'inbox', trip_requests=some)}/trip_requests.parquet"
     cli.main(
@@ -66,11 +68,13 @@ def test_requests_see_no_statistics_from_after_the_cutoff(spark, model, odd_dir)
 def test_a_fit_ignores_row_order_partitioning_and_later_counts(spark, model, odd_dir, tmp_path):
     def trees(folder):
         rows = TrainingSet.of(Tables(spark, folder), CUTOFF, model.features.network)
-        return rows.fit(random_forest(**SMALL_FOREST), CUTOFF).regressor.toDebugString.splitlines()[1:]
+        forest = rows.fit(random_forest(**SMALL_FOREST), CUTOFF).regressor
+        return forest.toDebugString.splitlines()[1:]
 
     tables = odd_network.tables()
     tables["ridership"] = [
-        (*row[:5], 5000) if row[3] and row[3] > CUTOFF else row for row in reversed(tables["ridership"])
+        (*row[:5], 5000) if row[3] and row[3] > CUTOFF else row
+        for row in reversed(tables["ridership"])
     ]
     with settings(spark, {"spark.sql.shuffle.partitions": 3}):
         rearranged = trees(write_tables(tmp_path, **tables))
@@ -95,7 +99,9 @@ def test_a_rebuild_replaces_the_model_even_after_a_stopped_one(spark, model, tmp
 
     one_count = [(1, "Hub", "Pier", date(2025, 5, 1), 8, 12)]
     folder = write_tables(tmp_path / "input", **{**odd_network.tables(), "ridership": one_count})
-    report = training.ensure_model(spark, folder, model_dir=store.path, rebuild=True, **SMALL_FOREST)
+    report = training.ensure_model(
+        spark, folder, model_dir=store.path, rebuild=True, **SMALL_FOREST
+    )
     assert report.collect() == [("rebuilt", 1, date(2025, 5, 1), 12.0)]
     answers = forecasting.score_requests(spark, folder, model_dir=store.path)
     assert set(tuples(answers, "prediction")) == {(None,), (12.0,)}

@@ -23,11 +23,13 @@ def shuffles(plan):
 
 
 def test_the_cutoff_reaches_the_scan(plan_of):
-    assert re.search(r"PushedFilters: .*LessThan\(date,2025-05-13", plan_of(ingestion.history_cutoff))
+    plan = plan_of(ingestion.history_cutoff)
+    assert re.search(r"PushedFilters: .*LessThan\(date,2025-05-13", plan)
 
 
 def test_only_the_needed_columns_are_read(plan_of):
-    assert "ReadSchema: struct<row_id:bigint,date:date,hour:int>" in plan_of(calendar.cyclic_encoding)
+    plan = plan_of(calendar.cyclic_encoding)
+    assert "ReadSchema: struct<row_id:bigint,date:date,hour:int>" in plan
 
 
 def test_counts_are_not_shuffled_to_meet_a_small_lookup(plan_of):
@@ -44,7 +46,12 @@ def test_a_ranking_is_cut_before_its_shuffle(plan_of):
 
 @pytest.mark.parametrize(
     "job",
-    [history.dense_panel, requests.build_requests, calendar.days_to_holiday, spatial.station_density],
+    [
+        history.dense_panel,
+        requests.build_requests,
+        calendar.days_to_holiday,
+        spatial.station_density,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_grids_and_searches_need_no_cross_join_and_no_python(plan_of, job):

@@ -53,7 +53,7 @@ def test_neighbour_counts(spark, points, apart, radius):
     assert dict(count_within(stations, stations, radius).collect()) == expected
 
 
-@pytest.mark.parametrize("chosen", [slice(0, None, 2), slice(0, 250, 2)], ids=["spread", "one_city"])
+@pytest.mark.parametrize("chosen", [slice(0, None, 2), slice(0, 250, 2)], ids=["world", "city"])
 def test_nearest_distances(spark, points, apart, chosen):
     targets = points[chosen]
     found = nearest_distance(frame(spark, points, SCHEMA), frame(spark, targets, SCHEMA))

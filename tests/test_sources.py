@@ -28,7 +28,8 @@ def test_a_missing_column_is_an_error(spark, small_dir, tmp_path):
 
 
 def test_station_names_survive_csv(spark, tmp_path):
-    names = ["", " padded ", "a,b", 'say "hi"', "back\\", '\\"', "two\nlines", "x\r\ny", "#1", "null", "北口"]
+    names = ["", " padded ", "a,b", 'say "hi"', "back\\", '\\"', "two\nlines", "x\r\ny"]
+    names += ["#1", "null", "北口"]
     stations = [(number, name, 0.1 + 0.2, -135.000001) for number, name in enumerate(names)]
     write_station_csv(frame(spark, stations, schemas.STATIONS), f"{tmp_path}/csv")
     assert tuples(read_station_csv(spark, f"{tmp_path}/csv")) == sorted(row[1:] for row in stations)

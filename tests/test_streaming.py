@@ -50,7 +50,10 @@ def test_shuffled_files_and_restarts(spark, odd_dir, tmp_path, monkeypatch, job)
         for batch, published in enumerate([True, False]):
             piece = arrow_table(rows[batch::2], schemas.BY_TABLE[source])
             pq.write_table(piece, inbox / f"part-{batch}.parquet")
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
+            with (
+                monkeypatch.context() as patch,
+                pytest.raises(StreamingQueryException, match="on purpose"),
+            ):
                 stop_at(patch, batch, published)
                 job(spark, folder, output_dir=f"{tmp_path}/output")
         result = job(spark, folder, output_dir=f"{tmp_path}/output")
