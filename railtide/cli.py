@@ -21,6 +21,7 @@ from railtide.plans import (
     ingestion,
     maintenance,
     network,
+    quality,
     reports,
     requests,
     spatial,
@@ -42,6 +43,7 @@ _JOB_MODULES = (
     encoding,
     maintenance,
     reports,
+    quality,
     counts,
     feed,
     scoring,

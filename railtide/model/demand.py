@@ -99,22 +99,25 @@ class DemandModel:
 
     def score(self, requests: DataFrame) -> DataFrame:
         """Add ``prediction`` to rows that name a slot. No row affects another."""
+        return self.predict(self.request_features(requests), *requests.columns)
+
+    def request_features(self, requests: DataFrame) -> DataFrame:
+        """The feature table of rows that name a slot. Each series is described only once."""
         requests = checkpoint(requests)
         series = Lookup.computed(self.describe(requests.select(*SERIES).distinct()), *SERIES)
         dealt = requests.repartition(tasks_for(requests), *requests.columns)
-        return self.predict_days(attach(dealt, series), *requests.columns)
+        return self.with_day_features(attach(dealt, series))
 
     def describe(self, series: DataFrame) -> DataFrame:
-        """Give distinct series all that ``predict_days`` needs apart from the date."""
+        """Give distinct series their ``recent`` history and every feature that needs no date."""
         series, fitted = checkpoint(series), self.features
         additions = (fitted.targets.transform, fitted.statistics.attach_to, self.recent.attach_to)
         described = describe_series(series, fitted.network, *additions)
         return described.repartition(tasks_for(series), *SERIES)
 
-    def predict_days(self, described: DataFrame, *keep: str) -> DataFrame:
-        """Predict described series, each row for its ``date`` and from its own ``recent``."""
-        table = self.features.network.with_day_features(described)
-        return self.predict(table.withColumns(self._history_inputs), *keep)
+    def with_day_features(self, described: DataFrame) -> DataFrame:
+        """Complete the features of described series, each row from its ``date`` and ``recent``."""
+        return self.features.network.with_day_features(described).withColumns(self._history_inputs)
 
     def predict(self, table: DataFrame, *keep: str) -> DataFrame:
         """The columns ``keep`` of a feature table, and its ``prediction``."""

@@ -91,11 +91,14 @@ class TrainingSet:
         if self.summary.rows == 0:
             raise ValueError("There are no usable counts to train on")
         regressor, (features, recent) = side_by_side(
-            self.table.sparkSession, lambda: self._regressor(learner), lambda: self._as_of(cutoff)
+            self.table.sparkSession,
+            lambda: self.fit_regressor(learner),
+            lambda: self._as_of(cutoff),
         )
         return DemandModel(uuid.uuid4().hex, cutoff, self.summary, features, recent, regressor)
 
-    def _regressor(self, learner: Estimator) -> Model:
+    def fit_regressor(self, learner: Estimator) -> Model:
+        """The regressor alone, for trying several within one model."""
         return learner.fit(self.dealt.select("ridership", self.features.vector))
 
     def _as_of(self, cutoff: date) -> tuple[FeatureModel, RecentHistory]:

@@ -4,6 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Fixed when the session starts. The cleaner keeps a long stream from piling up checkpoints.
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 # Applied only where the cluster or the caller has not chosen a value.
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -16,13 +24,8 @@ def build_session(
     name: str = "railtide", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or return the running one. ``master`` defaults to spark-submit's."""
-    builder = (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "1000")
-        .config(map=dict(settings or {}))
-    )
+    chosen = {**_STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName(name).config(map=chosen)
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in _SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:

@@ -11,6 +11,7 @@ from railtide.operators import encoding
 from railtide.operators.encoding import ONE_HOT_FEATURES, OneHotEncoder, TargetEncoder
 from railtide.operators.panel import ObservedDates
 from railtide.operators.recent import RecentHistory
+from railtide.operators.spelling import suggest_stations
 from railtide.operators.statistics import pair_sums
 from railtide.plans import calendar, forecasting, history, network, requests
 from railtide.plans.encoding import assemble_features
@@ -132,6 +133,21 @@ def test_a_repeated_station_name_does_not_multiply_counts(spark, tmp_path):
     assert tuples(located, "origin_lat") == [(3.0,)] * len(COUNTS)
 
 
+def test_a_misspelt_name_gets_a_suggestion_only_if_one_station_fits_best(spark):
+    listed = frame(spark, [("Pier",), ("Piers",), ("Gate 1",), ("Gate 2",)], "station string")
+    # Deliberately misspelt names, made up for the test.
+    expected = [
+        (" PIER ", "same_letters", "Pier"),
+        ("Gat 1", "one_edit", "Gate 1"),
+        ("Gate 3", "ambiguous", None),
+        ("Gatte 2", "one_edit", "Gate 2"),
+        ("Peir", "no_match", None),
+        ("Pièr", "one_edit", "Pier"),
+    ]
+    unknown = frame(spark, [row[:1] for row in expected], "station string")
+    assert tuples(suggest_stations(unknown, listed)) == expected
+
+
 def test_target_encoding_pulls_rare_categories_to_the_mean(spark):
     schema = "origin string, destination string, ridership long"
     counts = frame(spark, [("a", "z", 20), ("a", "z", 40), ("b", "z", 10), ("c", "z", 50)], schema)

@@ -52,6 +52,23 @@ def test_scoring_needs_only_the_model_and_the_requests(spark, model, model_dir,
     assert tuples(alone) == tuples(among_all.where(f"request_id < {len(some)}"))
 
 
+def test_predictions_are_the_same_without_broadcasts(spark, model_dir, odd_dir, request):
+    def answers():
+        return tuples(forecasting.score_requests(spark, odd_dir, model_dir=model_dir))
+
+    with_broadcasts = answers()
+    request.getfixturevalue("as_if_large")
+    assert answers() == with_broadcasts
+
+
+def test_one_trip_is_predicted_even_at_an_hour_without_counts(spark, model, model_dir):
+    trip = {"origin": "Far Halt", "destination": "北口", "day": date(2026, 1, 1), "hour": 3}
+    (answer,) = forecasting.predict_trip(spark, "unused", model_dir=model_dir, **trip).collect()
+    assert answer.reject_reason is None
+    assert model.summary.label_min <= answer.prediction <= model.summary.label_max
+    assert answer.predicted_ridership == round(answer.prediction)
+
+
 def test_requests_see_no_statistics_from_after_the_cutoff(spark, model, odd_dir):
     assert model.summary.last_date > CUTOFF
     stations = model.features.network.stations
@@ -118,15 +135,15 @@ def test_a_stopped_recursive_forecast_resumes_and_ignores_later_history(
 
     undisturbed = forecast(odd_dir, "first")
 
-    predict_days, attempts = DemandModel.predict_days, []
+    predict, attempts = DemandModel.predict, []
 
     def fail_once_on_the_third_day(self, *arguments):
         attempts.append(len(attempts) + 1)
         if len(attempts) == 3:
             raise OSError("stopped on purpose")
-        return predict_days(self, *arguments)
+        return predict(self, *arguments)
 
-    monkeypatch.setattr(DemandModel, "predict_days", fail_once_on_the_third_day)
+    monkeypatch.setattr(DemandModel, "predict", fail_once_on_the_third_day)
     with pytest.raises(OSError, match="on purpose"):
         forecast(odd_dir, "second")
 
