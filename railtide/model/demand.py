@@ -18,7 +18,7 @@ from railtide.functions.numbers import rounded_passengers
 from railtide.model.inputs import Input, input_array, input_layout
 from railtide.operators.counts import accepted, rejected
 from railtide.operators.encoding import OneHotEncoder, TargetEncoder
-from railtide.operators.features import Network, describe_series
+from railtide.operators.features import Network
 from railtide.operators.lookup import Lookup, attach
 from railtide.operators.recent import RecentHistory, history_inputs
 from railtide.operators.requests import check_trip_requests
@@ -111,8 +111,8 @@ class DemandModel:
     def describe(self, series: DataFrame) -> DataFrame:
         """Give distinct series their ``recent`` history and every feature that needs no date."""
         series, fitted = checkpoint(series), self.features
-        additions = (fitted.targets.transform, fitted.statistics.attach_to, self.recent.attach_to)
-        described = describe_series(series, fitted.network, *additions)
+        known = self.recent.attach_to(fitted.statistics.attach_to(fitted.targets.transform(series)))
+        described = fitted.network.with_pair_features(known, pairs_of=series)
         return described.repartition(tasks_for(series), *SERIES)
 
     def with_day_features(self, described: DataFrame) -> DataFrame:

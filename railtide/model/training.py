@@ -7,6 +7,7 @@ import uuid
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
@@ -16,11 +17,12 @@ from railtide.defaults import SERIES, SLOT
 from railtide.model.demand import DemandModel, FeatureModel, TrainingSummary
 from railtide.operators.counts import reusable, station_names, through
 from railtide.operators.encoding import OneHotEncoder, TargetEncoder, category_counts, split_by_peak
-from railtide.operators.features import Network, describe_series, feature_table
-from railtide.operators.lookup import Lookup
+from railtide.operators.features import Network
+from railtide.operators.lookup import Lookup, attach
 from railtide.operators.panel import ObservedDates
 from railtide.operators.recent import RecentHistory
 from railtide.operators.statistics import DemandStatistics, series_sums
+from railtide.operators.timeline import Timeline
 from railtide.sources.tables import Tables
 from railtide.sources.workspace import checkpoint
 
@@ -48,28 +50,15 @@ class TrainingSet:
         """
         offered = through(tables.ridership, last_date) if last_date else tables.ridership
         counts = reusable(offered, station_names(tables.stations))
-
-        def summarise() -> tuple[DataFrame, TargetEncoder]:
-            sums = checkpoint(series_sums(counts))
-            return sums, TargetEncoder.fit(sums)
-
-        rail, dates, (sums, targets) = side_by_side(
-            tables.spark,
-            lambda: network or Network.of(tables),
-            lambda: ObservedDates.of(counts),
-            summarise,
-        )
-        statistics = DemandStatistics.fit(sums, dates)
-        series = sums.select(*SERIES, "rows", "peak_rows")
-        described = Lookup.computed(
-            describe_series(series, rail, targets.transform, statistics.attach_to), *SERIES
-        )
-        one_hot, table = side_by_side(
-            tables.spark,
-            lambda: OneHotEncoder.fit(category_counts(split_by_peak(described.table))),
-            lambda: feature_table(counts, dates, described, rail).drop("rows", "peak_rows"),
+        rail, past = side_by_side(
+            tables.spark, lambda: network or Network.of(tables), lambda: _learn_from(counts)
         )
-        return cls(counts, dates, table, FeatureModel(rail, statistics, targets, one_hot))
+        series = Lookup.computed(rail.with_pair_features(past.series, pairs_of=past.sums), *SERIES)
+        one_hot = OneHotEncoder.fit(category_counts(split_by_peak(series.table)))
+        # The rows have been ordered while they were still narrow, and are only now widened.
+        table = rail.with_day_features(attach(past.rows, series)).drop("rows", "peak_rows")
+        features = FeatureModel(rail, past.statistics, past.targets, one_hot)
+        return cls(counts, past.dates, table, features)
 
     @cached_property
     def summary(self) -> TrainingSummary:
@@ -108,3 +97,27 @@ class TrainingSet:
         dates = ObservedDates.of(past)
         statistics = DemandStatistics.fit(checkpoint(series_sums(past)), dates)
         return replace(self.features, statistics=statistics), RecentHistory.of(past, dates)
+
+
+class _Past(NamedTuple):
+    """What the counts alone give: fitted tables, and the features of rows and of series."""
+
+    dates: ObservedDates
+    sums: DataFrame
+    statistics: DemandStatistics
+    targets: TargetEncoder
+    rows: DataFrame
+    series: DataFrame
+
+
+def _learn_from(counts: DataFrame) -> _Past:
+    dates, sums, timeline = side_by_side(
+        counts.sparkSession,
+        lambda: ObservedDates.of(counts),
+        lambda: checkpoint(series_sums(counts)),
+        lambda: Timeline.of(counts),
+    )
+    statistics, targets = DemandStatistics.fit(sums, dates), TargetEncoder.fit(sums)
+    rows = timeline.with_lags().with_rolling_mean(dates).result()
+    series = statistics.attach_to(targets.transform(sums.select(*SERIES, "rows", "peak_rows")))
+    return _Past(dates, sums, statistics, targets, rows, series)

@@ -1,8 +1,8 @@
-"""The feature table. Each feature is computed once at its own grain, then joined to the rows."""
+"""The features that need no counts, each computed at its own grain: station, pair or day."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,9 +14,8 @@ from railtide.functions.calendar import calendar_parts, cyclic_encoding, is_peak
 from railtide.functions.text import line_peak_combo
 from railtide.operators import network, spatial
 from railtide.operators.holidays import holiday_days, with_holiday_flags, with_next_holiday
-from railtide.operators.lookup import Lookup, attach
+from railtide.operators.lookup import Lookup
 from railtide.operators.panel import ObservedDates
-from railtide.operators.timeline import Timeline
 from railtide.sources.tables import Tables
 from railtide.sources.workspace import checkpoint
 
@@ -38,16 +37,23 @@ class Network:
     def of(cls, tables: Tables, modes: Sequence[str] = TRANSPORT_MODES) -> Network:
         points = network.station_points(tables.stations)
         lines, connections, central = tables.lines, tables.connections, tables.central
-        holiday_dates, profiles, *measures = side_by_side(
+
+        def measured(stations: DataFrame) -> DataFrame:
+            return checkpoint(stations.drop("station", "lat", "lon"))
+
+        def described() -> DataFrame:
+            roles = network.station_dimension(tables.stations, lines, connections, central, modes)
+            middle = spatial.center_of(points, central)
+            return checkpoint(spatial.with_center_distance(roles, middle))
+
+        holiday_dates, profiles, nearest, density = side_by_side(
             tables.spark,
             lambda: ObservedDates.of(tables.holidays),
-            lambda: network.station_dimension(tables.stations, lines, connections, central, modes),
-            lambda: spatial.with_center_distance(points, central),
-            lambda: spatial.with_interchange_distance(points, connections),
-            lambda: spatial.with_density(points),
+            described,
+            lambda: measured(spatial.with_interchange_distance(points, connections)),
+            lambda: measured(spatial.with_density(points)),
         )
-        for measure in measures:
-            profiles = profiles.join(measure.drop("station", "lat", "lon"), "stop_id")
+        profiles = profiles.join(nearest, "stop_id").join(density, "stop_id")
         return cls(
             profiles=checkpoint(network.one_per_name(profiles.drop("line_count"))),
             stops=network.line_stops(lines),
@@ -60,11 +66,16 @@ class Network:
     def stations(self) -> Lookup:
         return Lookup.of(self.profiles, "station")
 
-    def describe_pairs(self, pairs: DataFrame) -> DataFrame:
-        """Add the features that depend only on the two ends to distinct pairs."""
-        trips = network.at_both_ends(network.pick_line(pairs, self.stops), self.stations)
-        trips = spatial.with_bearing(trips.withColumns(network.interaction_flags()))
-        return drop_working_columns(spatial.with_distance(trips))
+    def with_pair_features(self, series: DataFrame, pairs_of: DataFrame) -> DataFrame:
+        """Add the features that depend only on the two ends to distinct series.
+
+        ``pairs_of`` is any table with the same pairs that is cheap to read.
+        """
+        lines = network.pick_line(pairs_of.select(*PAIR).distinct(), self.stops)
+        trips = network.at_both_ends(lines, self.stations).withColumns(network.interaction_flags())
+        trips = drop_working_columns(spatial.with_distance(spatial.with_bearing(trips)))
+        # A pair has one series per hour, so no key of this join is hot.
+        return series.join(trips, list(PAIR), "left")
 
     def with_day_features(self, rows: DataFrame) -> DataFrame:
         """Add the calendar and holiday features to dated rows of described pairs."""
@@ -89,25 +100,3 @@ class Network:
 
 def drop_working_columns(rows: DataFrame) -> DataFrame:
     return rows.drop(*WORKING_COLUMNS)
-
-
-def describe_series(
-    series: DataFrame, rail: Network, *additions: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Give distinct series the features of their pair, and the fitted ones of ``additions``."""
-    pairs = rail.describe_pairs(series.select(*PAIR).distinct())
-    for add in additions:
-        series = add(series)
-    # A pair has one series per hour, so no key of this join is hot.
-    return series.join(pairs, list(PAIR), "left")
-
-
-def feature_table(
-    counts: DataFrame, dates: ObservedDates, series: Lookup, rail: Network
-) -> DataFrame:
-    """One row of features per usable count, given its ``series`` from ``describe_series``.
-
-    The rows are ordered while they are still narrow and only then widened.
-    """
-    timed = Timeline.of(counts).with_lags().with_rolling_mean(dates).result()
-    return rail.with_day_features(attach(timed, series))

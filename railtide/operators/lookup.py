@@ -46,8 +46,8 @@ class Lookup:
         return cls(table, keys, _measures_small(table))
 
     def reduced(self, table: DataFrame, *keys: str) -> Lookup:
-        """A lookup of ``table``, which is no larger than this one and so shares its size check."""
-        return Lookup(table, keys, self.fits_broadcast)
+        """A lookup of ``table``, which is no larger than this one and so fits if this does."""
+        return Lookup(table, keys, True) if self.fits_broadcast else Lookup.of(table, *keys)
 
     def on(self, *keys: str, **columns: str) -> Lookup:
         """The lookup with its keys renamed to ``keys``, giving only ``new_name=column``."""

@@ -34,13 +34,15 @@ _LAST_LEVEL = 22
 _MICROMETRES_PER_KM = 1e9
 
 # A cell with more distinct positions than this is crowded.
-_CELL_CAPACITY = 32
+_CELL_CAPACITY = 128
 
 
-def count_within(stations: DataFrame, targets: DataFrame, radius_km: float) -> DataFrame:
+def count_within(
+    stations: DataFrame, targets: DataFrame, radius_km: float, capacity: int = _CELL_CAPACITY
+) -> DataFrame:
     """``stop_id, neighbours``: how many targets lie within the radius. No row means none."""
     level = max((n for n in range(_LAST_LEVEL) if _TOP_EDGE_KM / 4**n >= 2 * radius_km), default=0)
-    grid = _Grid(targets, first_level=level)
+    grid = _Grid(targets, level, capacity)
 
     def narrow(met: DataFrame) -> DataFrame:
         touched = met.where(geodesic_at_least(_chord_to_nearest_side()) <= radius_km)
@@ -48,7 +50,7 @@ def count_within(stations: DataFrame, targets: DataFrame, radius_km: float) -> D
 
     cells = grid.search(_cover(_in_space(stations), f"{float(radius_km)}D", str(level)), narrow)
     members = cells.selectExpr("*", "explode_outer(IF(settled, NULL, members)) AS target")
-    chord = _chord_to("target")
+    chord = F.expr(_chord("target"))
     neighbours = (
         F.when(F.col("settled"), F.col("weight"))
         .when(geodesic_at_least(chord) > radius_km, 0)
@@ -60,31 +62,35 @@ def count_within(stations: DataFrame, targets: DataFrame, radius_km: float) -> D
     return counted.groupBy("stop_id").agg(F.sum("neighbours").alias("neighbours"))
 
 
-def nearest_distance(stations: DataFrame, targets: DataFrame) -> DataFrame:
+def nearest_distance(
+    stations: DataFrame, targets: DataFrame, capacity: int = _CELL_CAPACITY
+) -> DataFrame:
     """``stop_id, distance_km`` to the nearest target, however far. No rows if there is none."""
-    grid = _Grid(targets, first_level=0)
-    of_station = Window.partitionBy("stop_id")
+    grid = _Grid(targets, 0, capacity)
 
-    def could_be_nearest(rows: DataFrame, least: Column, some: Column) -> DataFrame:
-        bounded = rows.withColumn("reach", F.min(geodesic_at_most(some)).over(of_station))
-        return bounded.where(geodesic_at_least(least) <= F.col("reach")).drop("reach")
+    def with_reach(cells: DataFrame) -> DataFrame:
+        """Add the distance within which a station is now sure to have a target."""
+        closest = f"array_min(transform(members, target -> {_chord('target')}))"
+        known = cells.withColumn("chord", F.expr(f"coalesce({closest}, {_chord('sample')})"))
+        least = known.withColumn("chord", F.min("chord").over(Window.partitionBy("stop_id")))
+        return least.withColumn("reach", geodesic_at_most(F.col("chord")))
 
     def narrow(met: DataFrame) -> DataFrame:
-        kept = could_be_nearest(met, _chord_to_nearest_side(), _chord_to("sample"))
-        return kept.withColumn("settled", F.lit(False))
+        in_reach = geodesic_at_least(_chord_to_nearest_side()) <= F.col("reach")
+        return with_reach(met).where(in_reach).withColumn("settled", F.lit(False))
 
     # Any target in a cell around the station bounds the radius that has to be searched.
     samples = grid.cells.on("cell", sample="sample")
     bounded = (
         attach(grid.file(_in_space(stations)), samples, how="inner")
         .groupBy(*_STATION)
-        .agg(F.min(geodesic_at_most(_chord_to("sample"))).alias("reach"))
+        .agg(F.min(geodesic_at_most(F.expr(_chord("sample")))).alias("reach"))
     )
     level = f"greatest(0, least({grid.last_level}, int(log(4, {_TOP_EDGE_KM / 2}D / reach))))"
     cells = grid.search(_cover(bounded, "reach", level), narrow)
 
-    members = cells.select(*_STATION, F.explode("members").alias("target"))
-    finalists = could_be_nearest(members, _chord_to("target"), _chord_to("target"))
+    members = cells.select(*_STATION, "reach", F.explode("members").alias("target"))
+    finalists = members.where(geodesic_at_least(F.expr(_chord("target"))) <= F.col("reach"))
     measured = finalists.select("stop_id", _distance_to_target().alias("distance_km"))
     return measured.groupBy("stop_id").agg(F.min("distance_km").alias("distance_km"))
 
@@ -96,7 +102,7 @@ class _Grid:
     ``children``, and, unless it is crowded, its ``members``.
     """
 
-    def __init__(self, targets: DataFrame, first_level: int):
+    def __init__(self, targets: DataFrame, first_level: int, capacity: int):
         snapped = {a: F.rint(F.col(a) * _MICROMETRES_PER_KM) / _MICROMETRES_PER_KM for a in _AXES}
         positions = checkpoint(
             _in_space(targets)
@@ -107,12 +113,12 @@ class _Grid:
         )
         self.first_level, self.last_level = first_level, _LAST_LEVEL
         sizes = self.file(positions).groupBy("cell").count()
-        deepest = sizes.where(F.col("count") > _CELL_CAPACITY).agg(F.max("cell.level")).first()[0]
+        deepest = sizes.where(F.col("count") > capacity).agg(F.max("cell.level")).first()[0]
         self.last_level = first_level if deepest is None else deepest + 1
 
         filed = self.file(positions.withColumn("target", F.struct(*positions.columns)))
         summaries = filed.groupBy("cell").agg(
-            (F.count("*") > _CELL_CAPACITY).alias("crowded"),
+            (F.count("*") > capacity).alias("crowded"),
             F.sum("weight").alias("weight"),
             *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
             *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
@@ -121,7 +127,7 @@ class _Grid:
         )
         # The limit takes every member of an uncrowded cell; a crowded cell's list is not used.
         lists = (
-            last_rows(filed, ["cell"], _AXES, _CELL_CAPACITY, rank="place")
+            last_rows(filed, ["cell"], _AXES, capacity, rank="place")
             .groupBy("cell")
             .agg(F.collect_list("target").alias("members"))
         )
@@ -182,21 +188,22 @@ def _cover(stations: DataFrame, radius: str, level: str) -> DataFrame:
     return stations.selectExpr("*", *spans).select(*_STATION, cell.alias("cell"))
 
 
-def _length(template: str) -> Column:
+def _length(template: str) -> str:
     squares = " + ".join(f"pow({template.format(a=axis)}, 2)" for axis in _AXES)
-    return F.expr(f"sqrt({squares})")
+    return f"sqrt({squares})"
 
 
-def _chord_to(target: str) -> Column:
+def _chord(target: str) -> str:
+    """SQL for the straight line from the station to the point in the struct ``target``."""
     return _length("{a} - " + target + ".{a}")
 
 
 def _chord_to_nearest_side() -> Column:
-    return _length("greatest(low_{a} - {a}, {a} - high_{a}, 0D)")
+    return F.expr(_length("greatest(low_{a} - {a}, {a} - high_{a}, 0D)"))
 
 
 def _chord_to_far_corner() -> Column:
-    return _length("greatest({a} - low_{a}, high_{a} - {a})")
+    return F.expr(_length("greatest({a} - low_{a}, high_{a} - {a})"))
 
 
 def _distance_to_target() -> Column:

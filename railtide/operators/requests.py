@@ -5,11 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtide.defaults import SERIES, SLOT
+from railtide.defaults import PAIR, SERIES, SLOT
 from railtide.functions.calendar import is_clock_hour
 from railtide.functions.text import any_null, first_reason
 from railtide.operators.counts import origins, through, with_known_ends
 from railtide.operators.lookup import Lookup
+from railtide.operators.skew import tasks_for
 
 
 def check_trip_requests(
@@ -70,5 +71,8 @@ def all_series(counts: DataFrame, end_date: date) -> DataFrame:
 
 def request_grid(pairs: DataFrame, cutoff: date, days: int) -> DataFrame:
     """Every pair at every hour of the ``days`` days after the cutoff."""
-    dated = pairs.withColumn("date", F.explode(days_after(cutoff, F.lit(cutoff + timedelta(days)))))
-    return dated.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    return (
+        pairs.repartition(tasks_for(pairs), *PAIR)
+        .withColumn("date", F.explode(days_after(cutoff, F.lit(cutoff + timedelta(days)))))
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    )

@@ -1,6 +1,6 @@
 """Where stations lie relative to each other, and how long and in what direction trips are."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from railtide.defaults import DENSITY_RADIUS_KM, TRAIN_SPEED_KMH
@@ -24,13 +24,16 @@ def with_bearing(trips: DataFrame) -> DataFrame:
     return trips.withColumns(bearing(*COORDINATES))
 
 
-def with_center_distance(stations: DataFrame, central: DataFrame) -> DataFrame:
-    """Add ``dist_center_km``, to the mean position of the central stations; null without any."""
-    corridor = stations.join(central, "station", "left_semi")
+def center_of(stations: DataFrame, central: DataFrame) -> Row:
+    """The mean ``lat`` and ``lon`` of the central stations; nulls if there are none."""
     # Decimal sums do not depend on the order of the rows, so neither does the centre.
-    means = (F.avg(F.col(name).cast("decimal(20, 14)")) for name in ("lat", "lon"))
-    lat, lon = corridor.agg(*means).first()
-    center = {"center_lat": F.lit(lat).cast("double"), "center_lon": F.lit(lon).cast("double")}
+    means = (F.avg(F.col(name).cast("decimal(20, 14)")).alias(name) for name in ("lat", "lon"))
+    return stations.join(central, "station", "left_semi").agg(*means).first()
+
+
+def with_center_distance(stations: DataFrame, middle: Row) -> DataFrame:
+    """Add ``dist_center_km``, the distance to the point that ``center_of`` gives."""
+    center = {f"center_{name}": F.lit(middle[name]).cast("double") for name in ("lat", "lon")}
     distance = geodesic_km("lat", "lon", *center)
     return stations.withColumns(center).select(*stations.columns, distance.alias("dist_center_km"))
 

@@ -96,8 +96,6 @@ class DemandStatistics:
 
     @cached_property
     def _lookups(self) -> list[Lookup]:
-        return [
-            Lookup.of(self.pairs, "orig_dest_pair"),
-            Lookup.of(self.series, *SERIES),
-            Lookup.of(self.origin_hours, *ORIGIN_HOUR),
-        ]
+        series = Lookup.of(self.series, *SERIES)
+        pairs = series.reduced(self.pairs, "orig_dest_pair")
+        return [pairs, series, series.reduced(self.origin_hours, *ORIGIN_HOUR)]

@@ -26,7 +26,8 @@ def trip_bearing(spark: SparkSession, data_dir: str) -> DataFrame:
 def distance_to_center(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each station lies from the centre of the central corridor."""
     tables = Tables(spark, data_dir)
-    stations = spatial.with_center_distance(station_points(tables.stations), tables.central)
+    points = station_points(tables.stations)
+    stations = spatial.with_center_distance(points, spatial.center_of(points, tables.central))
     return stations.select("station", "dist_center_km")
 
 

@@ -19,7 +19,7 @@ from railtide.plans.requests_sql import REQUEST_FEATURES
 from railtide.sources.published import PublishedTable, read_published
 from railtide.sources.tables import Tables
 from tests import odd_network
-from tests.support import assert_matches_sql, settings, tuples, write_tables
+from tests.support import assert_matches_sql, database, settings, tuples, write_tables
 
 SMALL_FOREST = {"trees": 3, "depth": 4}
 
@@ -69,17 +69,15 @@ def test_one_trip_is_predicted_even_at_an_hour_without_counts(spark, model, mode
     assert answer.predicted_ridership == round(answer.prediction)
 
 
-def test_requests_see_no_statistics_from_after_the_cutoff(spark, model, odd_dir):
+def test_the_saved_model_gives_requests_the_history_through_the_cutoff(spark, model, odd_dir):
     assert model.summary.last_date > CUTOFF
     stations = model.features.network.stations
     valid = accepted(check_trip_requests(Tables(spark, odd_dir).trip_requests, stations, CUTOFF))
-    columns = "request_id, pair_freq, weekly_pattern_std, avg_ridership_origin_hour"
-    assert_matches_sql(
-        model.features.statistics.attach_to(valid).select(columns.split(", ")),
-        f"""SELECT {columns} FROM ({REQUEST_FEATURES}) JOIN trip_requests USING (request_id)
-            WHERE origin <> '' AND destination <> ''""",
-        odd_dir,
-    )
+    expected = f"""SELECT f.* FROM ({REQUEST_FEATURES}) f JOIN trip_requests USING (request_id)
+                   WHERE origin <> '' AND destination <> ''"""
+    with database(odd_dir) as tables:
+        columns = tables.sql(expected).columns
+    assert_matches_sql(model.request_features(valid).select(columns), expected, odd_dir)
 
 
 def test_a_fit_ignores_row_order_partitioning_and_later_counts(spark, model, odd_dir, tmp_path):

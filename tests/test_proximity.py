@@ -46,17 +46,21 @@ def apart(spark, points):
     return {(station, other): km for station, other, km in rows}
 
 
-@pytest.mark.parametrize("radius", [5.0, 0.01])
-def test_neighbour_counts(spark, points, apart, radius):
+@pytest.mark.parametrize(("radius", "capacity"), [(5.0, 128), (5.0, 32), (0.01, 32)])
+def test_neighbour_counts(spark, points, apart, radius, capacity):
     stations = frame(spark, points, SCHEMA)
     expected = {a: sum(apart[a, b] <= radius for b, _, _ in points) for a, _, _ in points}
-    assert dict(count_within(stations, stations, radius).collect()) == expected
+    assert dict(count_within(stations, stations, radius, capacity).collect()) == expected
 
 
-@pytest.mark.parametrize("chosen", [slice(0, None, 2), slice(0, 250, 2)], ids=["world", "city"])
-def test_nearest_distances(spark, points, apart, chosen):
+@pytest.mark.parametrize(
+    ("chosen", "capacity"),
+    [(slice(0, None, 2), 128), (slice(0, None, 2), 32), (slice(0, 250, 2), 32)],
+    ids=["world", "world_small_cells", "one_city"],
+)
+def test_nearest_distances(spark, points, apart, chosen, capacity):
     targets = points[chosen]
-    found = nearest_distance(frame(spark, points, SCHEMA), frame(spark, targets, SCHEMA))
+    found = nearest_distance(frame(spark, points, SCHEMA), frame(spark, targets, SCHEMA), capacity)
     expected = {a: min(apart[a, b] for b, _, _ in targets) for a, _, _ in points}
     assert dict(found.collect()) == pytest.approx(expected, abs=1e-8)
 
