@@ -67,12 +67,12 @@ def demand_anomalies(spark: SparkSession, data_dir: str, *, threshold: float = 3
     # Numerator and denominator stay whole numbers, so a z of exactly 3 is not nudged over it.
     earlier = panel.trailing_sum("total")
     z = F.try_divide((total * ROLLING_DATES - earlier) * size, F.col("spread") * ROLLING_DATES)
-    judged = (
+    outliers = (
         panel.fill_gaps(varying, dates.count, reach=ROLLING_DATES)
         .withColumns({"roll7_mean_od": earlier / ROLLING_DATES, "z": z})
         .where((F.col("date_rank") > ROLLING_DATES) & (F.abs("z") > threshold))
     )
-    return dates.with_date(judged).select(*SLOT, "total", "roll7_mean_od", "z")
+    return dates.with_date(outliers).select(*SLOT, "total", "roll7_mean_od", "z")
 
 
 def baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
-"""The approximate reports stay within their error bounds."""
+"""The approximate reports and the prediction intervals stay within their bounds."""
+
+import random
 
 import pytest
 
+from railtide.model.evaluation import PredictionIntervals
 from railtide.plans import reports
 from railtide.plans.shared_sql import KEYED_COUNTS
-from tests.support import database
+from tests.support import database, frame, tuples
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir"])
@@ -36,3 +39,20 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
                        AND abs(any_value({column}) - {exact}) <= greatest(3, 0.05 * {exact})
                 FROM {KEYED_COUNTS} FULL JOIN estimates USING (date) GROUP BY date""")
             assert set(verdicts.fetchall()) == {(True,)}
+
+
+def test_intervals_cover_the_stated_share_whatever_the_row_order(spark):
+    draw = random.Random(8)
+    levels = [draw.choice([0.0, draw.expovariate(1 / 200)]) for _ in range(20_000)]
+    rows = [(int(level * draw.uniform(0.5, 1.5)), level) for level in levels]
+
+    def bounded(calibration):
+        intervals = PredictionIntervals.fit(calibration, coverage=0.8)
+        return tuples(intervals.transform(scored).where("prediction > 0"))
+
+    scored = frame(spark, rows, "ridership long, prediction double")
+    found = bounded(scored)
+    covered = sum(low <= count <= high for count, _, low, high in found)
+    assert covered / len(found) == pytest.approx(0.8, abs=0.02)
+    assert bounded(scored.repartition(5, "ridership")) == found
+    assert all(0 <= low <= level <= high for _, level, low, high in bounded(scored.limit(3)))
