@@ -36,7 +36,8 @@ def count_up_to(ordered: Column, value: Column) -> Column:
         def advance(found: Column, step: Column) -> Column:
             return F.when(F.get(ordered, found + step - 1) <= wanted, found + step).otherwise(found)
 
-        return F.aggregate(F.expr(_SEARCH_STEPS), F.lit(0), advance)
+        needed = F.ceil(F.log2(F.size(ordered) + 2)).cast("int")
+        return F.aggregate(F.slice(F.expr(_SEARCH_STEPS), -needed, needed), F.lit(0), advance)
 
     return let(value, search)
 

@@ -3,17 +3,20 @@
 import os
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
 
+T = TypeVar("T")
+
 
 class Words(NamedTuple):
     """The words of several texts. Text ``i`` is ``distinct[ids[bounds[i]:bounds[i + 1]]]``."""
@@ -28,6 +31,46 @@ class Words(NamedTuple):
         return np.diff(self.bounds)
 
 
+class WordMemory:
+    """Keeps what was computed for the first words met, the frequent ones, up to ``room`` bytes."""
+
+    _ENTRY_BYTES = 150
+
+    def __init__(self, compute: Callable[[list[str]], list[bytes]], room: int = 96 << 20):
+        self._compute = compute
+        self._room = room
+        self._known: dict[str, bytes] = {}
+
+    def values(self, distinct: pa.Array) -> list[bytes]:
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
+        values = list(map(self._known.get, words))
+        gaps = [place for place, value in enumerate(values) if value is None]
+        new_words = [words[place] for place in gaps]
+        computed = self._compute(new_words)
+        for place, value in zip(gaps, computed, strict=True):
+            values[place] = value
+        if self._room > 0:
+            self._known.update(zip(new_words, computed))
+            self._room -= sum(map(len, new_words + computed)) + self._ENTRY_BYTES * len(gaps)
+        return values
+
+
+def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """A function for tasks that calls ``build`` once in each Python worker and keeps the result.
+
+    ``build`` is broadcast with all that it refers to, which must be of bounded size.
+    """
+    shared = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
+
+    def instance() -> T:
+        held = shared.value
+        if "built" not in held:
+            held["built"] = cloudpickle.loads(held["build"])()
+        return held["built"]
+
+    return instance
+
+
 def tokenizer_file(path: str | None, default_name: str) -> Path:
     """``path``, or else the named file in the folder that ``TOKENIZER_DIR`` gives."""
     if path is None and "TOKENIZER_DIR" not in os.environ:
@@ -135,3 +178,11 @@ def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     """Start and stop of each run of equal neighbours."""
     bounds = run_bounds(values).tolist()
     return zip(bounds, bounds[1:])
+
+
+def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default) -> np.ndarray:
+    """The values of ``wanted`` among sorted ``keys``, and ``default`` where there is none."""
+    if not len(keys):
+        return np.broadcast_to(default, wanted.shape)
+    found = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[found] == wanted, values[found], default)

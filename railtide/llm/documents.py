@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from railtide.sources.workspace import stage
+
 WHITESPACE = " \t\n\v\f\r"
 
 
@@ -35,13 +37,35 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows, drawn by ``doc_id``; all of them if there are no more."""
+    draw = uniform(F.lit("sample"), F.col("doc_id").cast("long"))
+    thinned = rows.where(draw * rows.count() < 1.2 * limit + 100)
+    return stage(thinned.orderBy(draw, *rows.columns).limit(limit))
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Attach an aggregate with one row per ``key``, where null is a key like any other.
+
+    The null-safe condition also gives both sides a shuffle of their own. Only then can adaptive
+    execution split the partition of a hot key; it cannot if the aggregate's shuffle is reused.
+    """
+    totals = totals.withColumnRenamed(key, "totals_key")
+    return rows.join(totals, F.col(key).eqNullSafe(F.col("totals_key")), how).drop("totals_key")
+
+
+def row_key() -> Column:
+    """What identifies a document among the rows of ``texts_of`` and of an operator's result."""
+    return F.struct("doc_id", "text_hash")
+
+
 def keep_rows(docs: DataFrame, verdicts: DataFrame, once: bool = False) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``verdicts`` marks as ``kept``.
 
     With ``once``, rows that agree in both id and text leave a single row.
     """
     rows = texts_of(docs, F.struct("*").alias("row"))
-    key = F.struct("doc_id", "text_hash").alias("key")
+    key = row_key().alias("key")
     kept = rows.select(key, "row").join(verdicts.where("kept").select(key), "key", "left_semi")
     if once:
         repeats = Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string"))

@@ -49,12 +49,15 @@ def source_rates(
     return sources.select("source", "size", share.alias("target_weight"), rate.alias("rate"))
 
 
-def mix_sources(docs: DataFrame, rates: DataFrame | None = None, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, rates: DataFrame | None = None, seed: int = 0, annotate: bool = True
+) -> DataFrame:
     """Repeat each document by its source's rate and put all copies in one random order.
 
     ``rates`` comes from ``source_rates``, by default with its defaults. Returns the columns of
-    ``docs`` and ``copy`` (from 0), ``target_weight``, ``rate`` and ``shuffle_key``, which replace
-    input columns of those names. The partitions, and the rows in them, rise in ``shuffle_key``.
+    ``docs`` and, with ``annotate``, ``copy`` (from 0), ``target_weight``, ``rate`` and
+    ``shuffle_key``, which replace input columns of those names. The partitions, and the rows in
+    them, rise in ``shuffle_key``.
 
     A null source is a source of its own, and a null text is an empty one. The draw depends on id
     and text, so null ids are drawn independently and repeated rows get equal counts. A source
@@ -72,11 +75,11 @@ def mix_sources(docs: DataFrame, rates: DataFrame | None = None, seed: int = 0)
     ).withColumn("copies", poisson_quantile(F.col("rate"), uniform("draw")))
     has_steep_rate = not rates.where(F.col("rate") > _COPIES_PER_TASK).isEmpty()
     partitions = shuffle_partitions(docs.sparkSession)
-    added = ["copy", "target_weight", "rate", "shuffle_key"]
+    added = ["copy", "target_weight", "rate", "shuffle_key"] if annotate else []
     carried = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
     return (
         _replicated(counted, has_steep_rate)
-        .select("row", *added[:-1], uniform("draw", "copy").alias("shuffle_key"))
+        .select("row", "target_weight", "rate", uniform("draw", "copy").alias("shuffle_key"))
         # The keys are uniform, so their ranges are known without a sampling pass.
         .repartitionById(partitions, F.floor(F.col("shuffle_key") * partitions).cast("int"))
         .sortWithinPartitions("shuffle_key")
