@@ -21,14 +21,17 @@ WITH RECURSIVE split AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
-), sets AS (
-    SELECT doc_id, list_distinct(list_transform(
-        range(greatest(len(words) - 4, least(len(words), 1))),
-        lambda i: array_to_string(words[i + 1 : i + 5], ' '))) AS shingles
+), placed AS (
+    SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place
     FROM split
-), members AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
-), links AS (
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER text, lead(word, 2) OVER text,
+                                      lead(word, 3) OVER text, lead(word, 4) OVER text) AS shingle
+    FROM placed WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place < greatest(n - 4, 1)
+), members AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS MATERIALIZED (
     SELECT a.doc_id, b.doc_id AS partner
     FROM members a JOIN members b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
@@ -38,7 +41,8 @@ WITH RECURSIVE split AS (
     UNION
     SELECT reachable.doc_id, partner FROM reachable JOIN links ON links.doc_id = reached
 )
-SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
-FROM reachable JOIN (SELECT doc_id, len(shingles) AS n_shingles FROM sets) USING (doc_id)
-GROUP BY doc_id, n_shingles
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(reached) AS component_id,
+       doc_id = min(reached) AS kept
+FROM reachable LEFT JOIN (SELECT DISTINCT doc_id, size FROM members) USING (doc_id)
+GROUP BY doc_id, size
 """

@@ -79,7 +79,7 @@ def mix_sources(
     carried = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
     return (
         _replicated(counted, has_steep_rate)
-        .select("row", "target_weight", "rate", uniform("draw", "copy").alias("shuffle_key"))
+        .withColumn("shuffle_key", uniform("draw", "copy"))
         # The keys are uniform, so their ranges are known without a sampling pass.
         .repartitionById(partitions, F.floor(F.col("shuffle_key") * partitions).cast("int"))
         .sortWithinPartitions("shuffle_key")
