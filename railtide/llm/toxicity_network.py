@@ -24,6 +24,9 @@ from railtide.llm.word_inputs import (
 )
 
 _WINDOWS_AT_ONCE = 512
+# A feature over twenty times as common in toxic texts starts with a small embedding, others at 0.
+_TELLING_LOG_ODDS = 3.0
+_HEAD_START = 0.1
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,7 @@ class Schedule:
     texts_per_class: int = 16
     worst_windows: int = 3
     rate: float = 0.02
-    embedding_rate: float = 0.3
+    embedding_rate: float = 0.1
     seed: int = 0
 
 
@@ -65,7 +68,7 @@ class ToxicityNetwork:
     tables: dict[str, np.ndarray]
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """For each text ``score``, ``n_windows`` and the ``worst_word`` at which its worst starts."""
+        """Each text's ``score``, ``n_windows`` and the ``worst_word`` that opens its worst."""
         words = read_words(texts)
         windows = self.windows(words)
         logits = self.logits(words, self.vectors(self.embed(words)), windows)
@@ -139,14 +142,11 @@ def _initial_network(
     buckets, tables = {}, {}
     for kind, direction in zip(KINDS, directions):
         buckets[kind], odds = select_features(words, labels, kind, architecture.max_features)
-        length = INIT * np.maximum(odds - FLOOR, 0)
+        length = _HEAD_START * np.maximum(odds - _TELLING_LOG_ODDS, 0)
         tables[kind] = np.outer(length, direction / np.linalg.norm(direction)).astype(np.float32)
     return ToxicityNetwork(architecture, weights, buckets, tables)
 
 
-INIT, FLOOR = 0.1, 2.0
-
-
 def _some_texts(words: Words, chosen: np.ndarray) -> Words:
     counts = words.counts[chosen]
     used, ids = np.unique(words.ids[places(counts, words.bounds[chosen])], return_inverse=True)

@@ -19,7 +19,8 @@ KINDS = ("word", "characters")
 _BUCKET_BITS = 22
 _GRAM_BYTES = (4, 6, 8)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_SPACE = " "
+# One in two thousand features that have nothing to do with the label reaches this by chance.
+_MIN_STATISTIC = 12.1
 
 
 class Windows(NamedTuple):
@@ -56,7 +57,7 @@ def features(words: pa.Array, kind: str) -> Iterator[tuple[np.ndarray, np.ndarra
     if kind == "word":
         yield (hash_strings(words) >> shift).view(np.int64), np.arange(len(words))
         return
-    framed = pc.binary_join_element_wise(_SPACE, words.cast(pa.string()), _SPACE, "")
+    framed = pc.binary_join_element_wise(" ", words.cast(pa.string()), " ", "")
     content, bounds = bytes_of(framed)
     word = owners(np.diff(bounds))
     left = bounds[1:][word] - np.arange(len(content))
@@ -68,8 +69,10 @@ def features(words: pa.Array, kind: str) -> Iterator[tuple[np.ndarray, np.ndarra
         yield ((grams ^ grams >> 29) * _MULTIPLIER >> shift).view(np.int64), word[fits]
 
 
-def select_features(words: Words, labels: np.ndarray, kind: str, most: int) -> tuple:
-    """The buckets worth an embedding, and for each how much likelier toxic texts are to have it.
+def select_features(
+    words: Words, labels: np.ndarray, kind: str, most: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets worth an embedding, and the log of how much likelier toxic texts have each.
 
     Those are chosen whose presence is most surely tied to the label, by the likelihood-ratio
     statistic. Rare features would only let the network memorise its few toxic examples.
@@ -83,14 +86,10 @@ def select_features(words: Words, labels: np.ndarray, kind: str, most: int) -> t
     statistic = 2 * (_fit(having, texts).sum(axis=0) - _fit(having.sum(axis=0), texts.sum()))
     shares = (having + texts / texts.sum()) / texts
     best = np.argsort(-statistic, kind="stable")[:most]
-    best = best[statistic[best] > MIN_STATISTIC]
+    best = best[statistic[best] > _MIN_STATISTIC]
     return buckets[best], np.log(shares[1] / shares[0])[best]
 
 
-# One in ten thousand features that have nothing to do with the label reaches this by chance.
-MIN_STATISTIC = 15.1
-
-
 def _fit(having: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """The best log likelihood of ``having`` successes in ``texts`` trials."""
     return sum(n * np.log(np.maximum(n, 1) / texts) for n in (having, texts - having))
