@@ -1,6 +1,7 @@
 """Listings and small JSON files on whichever Hadoop file system a path names."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -47,7 +48,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a JSON file that readers see whole or not at all. An existing file is an error."""
     system, location = _locate(spark, path)
-    draft = location.suffix(".draft")
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(json.dumps(content, indent=1).encode())

@@ -1,11 +1,15 @@
 """Outputs that are replaced in one step, so a stopped job never leaves half a result.
 
-Every write goes to a new folder ``version=N`` and counts only once a manifest is put
-beside its files. Nothing is overwritten or deleted: readers of an earlier version are
-not disturbed, and a merge can read the table that it is about to replace. One writer
-at a time is assumed.
+Every write goes to a new folder under ``_data`` and counts only once a numbered manifest in
+``_log`` names it. Nothing is overwritten or deleted: readers of an earlier version are not
+disturbed, and a merge can read the table that it is about to replace. Parquet readers pass over
+names that start with an underscore, so a plain read of the table's folder cannot mix versions.
+One writer at a time is assumed.
 """
 
+import uuid
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Iterable
 from datetime import date
 from typing import Any
@@ -16,36 +20,46 @@ from pyspark.sql.types import StructType
 from railtide.sources import files
 from railtide.sources.literals import literal_table
 
-_VERSION = "version="
-_MANIFEST = "_manifest.json"
+# So many appended folders of one generation are merged into one of the next.
+MERGE_FOLDERS = 8
+
+Manifest = dict[str, Any]
 
 
 class Versions:
-    """The numbered folders under ``root``."""
+    """The manifests under ``root``. They are numbered from 1 without gaps."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
 
-    def names(self) -> list[str]:
-        """All version folders, finished or not, newest first."""
-        return sorted(files.list_names(self.spark, self.root, _VERSION), key=_number, reverse=True)
+    def latest(self) -> int:
+        """The number of the current version, or 0. It is bisected for, so nothing is listed."""
+
+        def is_free(number: int) -> bool:
+            return not files.is_file(self.spark, self._manifest_path(number))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
 
     def next_name(self) -> str:
-        return f"{_VERSION}{max(map(_number, self.names()), default=0) + 1}"
+        """A folder for the next version, apart from whatever a stopped attempt has left."""
+        return f"_data/version={self.latest() + 1}-{uuid.uuid4().hex[:12]}"
 
-    def commit(self, name: str, manifest: dict[str, Any]) -> None:
+    def commit(self, name: str, manifest: Manifest) -> None:
         """Make the folder ``name`` the current version."""
-        path = f"{self.root}/{name}/{_MANIFEST}"
+        path = self._manifest_path(version_of(name))
         files.write_json(self.spark, path, {**manifest, "version": name})
 
-    def current(self) -> dict[str, Any] | None:
-        """The manifest of the newest finished version; its ``version`` is the folder's name."""
-        for name in self.names():
-            path = f"{self.root}/{name}/{_MANIFEST}"
-            if files.is_file(self.spark, path):
-                return files.read_json(self.spark, path)
-        return None
+    def current(self) -> Manifest | None:
+        """The manifest of the current version; its ``version`` is the folder's name."""
+        number = self.latest()
+        return files.read_json(self.spark, self._manifest_path(number)) if number else None
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.root}/_log/{number}.json"
 
 
 class PublishedTable:
@@ -63,64 +77,87 @@ class PublishedTable:
         self.path = self._versions.root
 
     def exists(self) -> bool:
-        return self._versions.current() is not None
+        return self._versions.latest() > 0
 
     def notes(self) -> dict[str, Any]:
         return (self._versions.current() or {}).get("notes", {})
 
-    def folders(self) -> list[str]:
-        """The folders that hold the table's rows, relative to its path."""
-        return (self._versions.current() or {}).get("folders", [])
+    def folders(self) -> dict[str, int]:
+        """The folders that hold the rows, relative to the table, and how often each was merged."""
+        return (self._versions.current() or {}).get("folders", {})
 
     def dates(self) -> list[date]:
-        return sorted({_date_of(folder) for folder in self.folders()})
+        return sorted({date_of(folder) for folder in self.folders()})
 
     def superseded(self) -> list[str]:
         """Paths that the table no longer needs, for whoever looks after retention."""
-        manifest = self._versions.current()
-        if manifest is None:
-            return []
-        live, newest = set(manifest["folders"]), _number(manifest["version"])
+        live, latest = self.folders(), self._versions.latest()
+        names = files.list_names(self._spark, f"{self.path}/_data", "version=")
         return [
             f"{self.path}/{folder}"
-            for name in self._versions.names()
-            if _number(name) < newest
-            for folder in self._date_folders(name) or [name]
+            for name in names
+            if version_of(name) < latest
+            for folder in self._date_folders(f"_data/{name}") or [f"_data/{name}"]
             if folder not in live
         ]
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The current rows, optionally of some dates only."""
-        manifest = self._versions.current()
-        if manifest is None:
-            raise FileNotFoundError(f"No table has been published at {self.path}")
-        schema, folders = StructType.fromJson(manifest["schema"]), manifest["folders"]
-        if dates is not None:
-            wanted = set(dates)
-            folders = [folder for folder in folders if _date_of(folder) in wanted]
-        if not folders:
-            return literal_table(self._spark, [], schema)
-        reader = self._spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(schema.names)
+        wanted = None if dates is None else set(dates)
+        return self._read(lambda folder: wanted is None or date_of(folder) in wanted)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(rows, notes, keep=lambda written: [])
-
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        self._publish(rows, notes, keep=lambda written: self.folders())
+        self._publish(rows, notes, keep=lambda folder, new_dates: False)
 
     def replace_dates(self, rows: DataFrame, **notes: Any) -> None:
         """Replace the dates that occur in ``rows`` and leave the others' files as they are."""
+        self._publish(rows, notes, keep=lambda folder, new_dates: date_of(folder) not in new_dates)
 
-        def other_dates(written: list[str]) -> list[str]:
-            replaced = set(map(_date_of, written))
-            return [folder for folder in self.folders() if _date_of(folder) not in replaced]
-
-        self._publish(rows, notes, keep=other_dates)
+    def append(
+        self,
+        rows: DataFrame,
+        condense: Callable[[DataFrame], DataFrame] = lambda merged: merged,
+        **notes: Any,
+    ) -> None:
+        """Add ``rows``, and merge small folders so that their number grows only logarithmically.
+
+        ``condense`` may drop from the merged rows those that others among them have outdated.
+        """
+        self._publish(rows, notes, keep=lambda folder, new_dates: True)
+        while crowded := self._crowded_folders():
+            self._publish(
+                condense(self._read(crowded.__contains__)),
+                notes,
+                keep=lambda folder, new_dates: folder not in crowded,
+                generation=max(crowded.values()) + 1,
+            )
+
+    def _crowded_folders(self) -> dict[str, int]:
+        """The folders that are due to be merged, of the youngest generation that has any."""
+        kinds = {folder: (merges, date_of(folder)) for folder, merges in self.folders().items()}
+        sizes = Counter(kinds.values())
+        due = {folder: kind[0] for folder, kind in kinds.items() if sizes[kind] >= MERGE_FOLDERS}
+        youngest = min(due.values(), default=0)
+        return {folder: merges for folder, merges in due.items() if merges == youngest}
+
+    def _read(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        manifest = self._versions.current()
+        if manifest is None:
+            raise FileNotFoundError(f"No table has been published at {self.path}")
+        schema = StructType.fromJson(manifest["schema"])
+        paths = [f"{self.path}/{folder}" for folder in manifest["folders"] if is_wanted(folder)]
+        if not paths:
+            return literal_table(self._spark, [], schema)
+        reader = self._spark.read.schema(schema).option("basePath", f"{self.path}/_data")
+        return reader.parquet(*paths).select(schema.names)
 
     def _publish(
-        self, rows: DataFrame, notes: dict[str, Any], keep: Callable[[list[str]], list[str]]
+        self,
+        rows: DataFrame,
+        notes: dict[str, Any],
+        keep: Callable[[str, set[date | None]], bool],
+        generation: int = 0,
     ) -> None:
         name = self._versions.next_name()
         if self._by_date:
@@ -130,9 +167,11 @@ class PublishedTable:
         else:
             rows.write.parquet(f"{self.path}/{name}")
             written = [name]
+        new_dates = set(map(date_of, written))
+        kept = {f: merges for f, merges in self.folders().items() if keep(f, new_dates)}
         manifest = {
             "schema": rows.schema.jsonValue(),
-            "folders": keep(written) + written,
+            "folders": kept | dict.fromkeys(written, generation),
             "notes": notes,
         }
         self._versions.commit(name, manifest)
@@ -154,9 +193,11 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return PublishedTable(spark, path).read()
 
 
-def _number(version: str) -> int:
-    return int(version.removeprefix(_VERSION))
+def version_of(folder: str) -> int:
+    """The number of the version that wrote a folder."""
+    return int(folder.rpartition("version=")[2].partition("-")[0])
 
 
-def _date_of(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("date=")[2])
+def date_of(folder: str) -> date | None:
+    _, dated, day = folder.rpartition("date=")
+    return date.fromisoformat(day) if dated else None

@@ -3,18 +3,9 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from railtide.sources import schemas
-
-
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet with a declared schema, failing where Spark would fill a column with nulls."""
-    stored = spark.read.parquet(path).columns
-    missing = [name for name in schema.names if name not in stored]
-    if missing:
-        raise ValueError(f"{path} lacks the column(s) {', '.join(missing)}")
-    return spark.read.schema(schema).parquet(path)
+from railtide.sources.parquet import read_parquet
 
 
 class Tables:

@@ -3,11 +3,14 @@
 Nothing here lives on an executor's own disk, so a job survives the loss of any executor.
 """
 
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder in the checkpoint directory.
@@ -31,7 +34,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job publishes: the folder it was given, or else a new one."""
-    return str(output_dir).rstrip("/") if output_dir else new_folder(spark, "output")
+    folder = str(output_dir).rstrip("/") if output_dir else new_folder(spark, "output")
+    _log.info("Publishing in %s", folder)
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -2,16 +2,19 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from railtide.sources import schemas
+from railtide.sources import files, published, schemas
+from railtide.sources.parquet import read_parquet
 from railtide.sources.published import PublishedTable, publish, read_published
 from railtide.sources.station_csv import read_station_csv, write_station_csv
 from railtide.sources.tables import Tables
 from railtide.sources.workspace import shared_folder
-from tests.support import frame, tuples
+from tests import odd_network
+from tests.support import arrow_table, frame, tuples
 
 MAY = [date(2025, 5, day) for day in range(1, 5)]
 HEADER = "stop_id,stop_name,stop_lat,stop_lon\n"
@@ -27,6 +30,35 @@ def test_a_missing_column_is_an_error(spark, small_dir, tmp_path):
         Tables(spark, str(tmp_path)).ridership
 
 
+@pytest.mark.parametrize(
+    ("table", "column"),
+    [
+        ("ridership", "ridership"),
+        ("ridership", "origin"),
+        ("ridership", "date"),
+        ("ridership_history", "date"),
+        ("ridership_history", "hour"),
+        ("stations", "stop_lat"),
+        ("rail_lines", "stations"),
+    ],
+)
+def test_any_file_of_a_folder_that_lacks_a_column_is_named(spark, tmp_path, table, column):
+    schema = schemas.BY_TABLE[table]
+    whole = arrow_table(odd_network.tables()[table], schema)
+    for name in ("a", "c"):
+        pq.write_table(whole, tmp_path / f"{name}.parquet")
+    assert read_parquet(spark, str(tmp_path), schema).count() == 2 * whole.num_rows
+    pq.write_table(whole.drop_columns(column), tmp_path / "b 2.parquet")
+    with pytest.raises(ValueError, match=f"b 2.parquet lacks the column.* {column}"):
+        read_parquet(spark, str(tmp_path), schema)
+
+
+def test_nulls_and_values_that_look_like_markers_are_no_missing_column(spark, tmp_path):
+    rows = [(date(9999, 11, 23), None)]
+    pq.write_table(arrow_table(rows, schemas.HOLIDAYS), tmp_path / "a.parquet")
+    assert tuples(read_parquet(spark, str(tmp_path), schemas.HOLIDAYS)) == rows
+
+
 def test_station_names_survive_csv(spark, tmp_path):
     names = ["", " padded ", "a,b", 'say "hi"', "back\\", '\\"', "two\nlines", "x\r\ny"]
     names += ["#1", "null", "北口"]
@@ -56,8 +88,29 @@ def test_dates_are_replaced_and_appended_one_by_one(spark, tmp_path):
     assert tuples(table.read()) == [(MAY[0], 1), (MAY[1], 3), (MAY[2], 4), (MAY[2], 5)]
     assert tuples(table.read([MAY[1], MAY[3]])) == [(MAY[1], 3)]
     assert (table.dates(), table.notes()) == (MAY[:3], {"batch": 7})
-    assert table.superseded() == [f"{tmp_path}/version=1/date=2025-05-02"]
-    assert Path(table.superseded()[0]).is_dir()
+    (outdated,) = map(Path, table.superseded())
+    assert outdated.match("version=1-*/date=2025-05-02") and outdated.is_dir()
+
+
+@pytest.mark.parametrize("by_date", [False, True])
+def test_a_plain_read_cannot_mix_versions(spark, tmp_path, by_date):
+    for value in (1, 2):
+        publish(dated(spark, (MAY[0], value)), str(tmp_path), by_date)
+    for recursive in (False, True):
+        with pytest.raises(AnalysisException):
+            spark.read.parquet(str(tmp_path), recursiveFileLookup=recursive)
+
+
+@pytest.mark.parametrize("by_date", [False, True])
+def test_many_appends_leave_few_folders_and_need_no_listing(spark, tmp_path, monkeypatch, by_date):
+    monkeypatch.setattr(published, "MERGE_FOLDERS", 3)
+    table, rows = PublishedTable(spark, str(tmp_path), by_date), []
+    for batch in range(10):
+        rows += (added := [(day, batch) for day in MAY[: 1 + batch % 2]])
+        table.append(dated(spark, *added), batch=batch)
+    monkeypatch.delattr(files, "list_names")
+    assert len(table.folders()) == (5 if by_date else 2)
+    assert (tuples(table.read()), table.notes()) == (sorted(rows), {"batch": 9})
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -66,7 +119,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     with pytest.raises(PySparkException, match="disk full"):
         table.replace(spark.range(1).select(F.raise_error("disk full").cast("long").alias("id")))
     # What a killed job leaves behind: files, but no manifest.
-    spark.range(50).write.parquet(f"{tmp_path}/version=5")
+    spark.range(50).write.parquet(f"{tmp_path}/_data/version=2-killed")
     assert table.read().count() == 3
     table.replace(spark.range(4))
     assert table.read().count() == 4
