@@ -7,6 +7,7 @@ otherwise it is shuffled, with the rows of each hot key salted over several task
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -19,9 +20,8 @@ from railtide.concurrency import side_by_side
 from railtide.operators.skew import PIECES, HotKeys, find_hot_keys
 from railtide.sources.workspace import checkpoint
 
-# Spark estimates sizes from compressed files. Within this factor of the limit, measure.
-_COMPRESSION_ALLOWANCE = 10
 _FIELD_BYTES = 8
+_BYTE_SIZE = re.compile(r"(-?\d+)\s*([kmgtp]?)b?")
 
 
 @dataclass(frozen=True)
@@ -34,16 +34,16 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, *keys: str) -> Lookup:
-        """For a stored table or a reduction of one. Plainly tiny files are not measured."""
-        estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-        tiny = estimate * _COMPRESSION_ALLOWANCE <= _broadcast_limit(table)
-        return cls(table, keys, tiny or _measures_small(table))
+        """For a stored table or a reduction of one.
+
+        Its rows are measured, because the size of compressed files does not bound theirs.
+        """
+        return cls(table, keys, _measures_small(table))
 
     @classmethod
     def computed(cls, table: DataFrame, *keys: str) -> Lookup:
         """For a table that is costly to derive: compute it once, then measure it."""
-        table = checkpoint(table)
-        return cls(table, keys, _measures_small(table))
+        return cls.of(checkpoint(table), *keys)
 
     def reduced(self, table: DataFrame, *keys: str) -> Lookup:
         """A lookup of ``table``, which is no larger than this one and so fits if this does."""
@@ -56,10 +56,17 @@ class Lookup:
         return replace(self, table=table, keys=keys)
 
 
-def attach(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
-    """Join each lookup to ``rows``, which must already hold all the key columns."""
+def attach(
+    rows: DataFrame, *lookups: Lookup, how: str = "left", sums: DataFrame | None = None
+) -> DataFrame:
+    """Join each lookup to ``rows``, which must already hold all the key columns.
+
+    A shuffled lookup needs the hot keys. They are counted from ``rows``, unless ``sums`` has the
+    key columns and their number of ``rows``, which spares computing costly rows a second time.
+    """
     shuffled = list({tuple(lookup.keys) for lookup in lookups if not lookup.fits_broadcast})
-    searches = (partial(find_hot_keys, rows, keys) for keys in shuffled)
+    counted, size = (rows, None) if sums is None else (sums, "rows")
+    searches = (partial(find_hot_keys, counted, keys, size) for keys in shuffled)
     hot_keys = dict(zip(shuffled, side_by_side(rows.sparkSession, *searches), strict=True))
 
     joined = rows
@@ -87,7 +94,9 @@ def _salted_join(
 
 
 def _broadcast_limit(table: DataFrame) -> int:
-    return table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = _BYTE_SIZE.fullmatch(setting.strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)
 
 
 def _measures_small(table: DataFrame) -> bool:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -12,11 +13,11 @@ from pyspark.sql.types import LongType
 from railtide.operators.lookup import Lookup, attach
 from railtide.operators.skew import HotKeys, find_hot_keys
 from railtide.sources.literals import literal_array
-from railtide.sources.workspace import checkpoint
+from railtide.sources.workspace import checkpoint, stage
 
 _BLOCK = "_block"
 
-# Every block but a key's last holds at least this many rows, which is how far a lag can reach.
+# Every block but a key's last holds at least this many rows.
 _MARKS_PER_BLOCK = 32
 
 
@@ -35,13 +36,21 @@ class OrderedGroups:
     cut_rows: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        hot = find_hot_keys(rows, keys)
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        sums: DataFrame | None = None,
+    ) -> OrderedGroups:
+        """``sums``, with the keys and their number of ``rows``, spares a pass to count them."""
+        hot = find_hot_keys(rows, keys) if sums is None else find_hot_keys(sums, keys, "rows")
         if hot is None:
             return cls(rows, keys, order)
-        blocked = _with_block(rows, _block_ends(rows, hot, order), order)
-        cut_rows = blocked.where(F.col("_ends").isNotNull())
-        return cls(blocked.drop("_ends"), keys, order, cut_rows.drop("_ends"))
+        hot_rows = stage(hot.rows_of(rows))
+        cut_rows = _with_block(hot_rows, _block_ends(hot_rows, hot, order), order)
+        whole_rows = hot.other_rows(rows).withColumn(_BLOCK, F.lit(0))
+        return cls(whole_rows.unionByName(cut_rows), keys, order, cut_rows)
 
     @property
     def partition(self) -> list[str]:
@@ -55,10 +64,10 @@ class OrderedGroups:
         if self.cut_rows is None:
             return replace(self, rows=self.rows.withColumns(lagged))
         reach = max(n for _, n in lags.values())
-        if reach > _MARKS_PER_BLOCK:
-            raise ValueError(f"A lag can reach back {_MARKS_PER_BLOCK} rows at most")
         tails = last_rows(self.cut_rows, self.partition, self.order, reach, rank="_borrowed")
-        borrowed = tails.withColumn(_BLOCK, F.col(_BLOCK) + 1)
+        blocks_reached = math.ceil(reach / _MARKS_PER_BLOCK)
+        borrowers = F.sequence(F.col(_BLOCK) + 1, F.col(_BLOCK) + blocks_reached)
+        borrowed = tails.withColumn(_BLOCK, F.explode(borrowers))
         rows = self.rows.unionByName(borrowed, allowMissingColumns=True).withColumns(lagged)
         return replace(self, rows=rows.where(F.col("_borrowed").isNull()).drop("_borrowed"))
 
@@ -108,14 +117,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     return placed.select(*rows.columns, number.alias(name))
 
 
-def _block_ends(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Lookup:
+def _block_ends(hot_rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Lookup:
     """For each hot key, the sorted places at which its blocks end.
 
     Rows are marked by hash, evenly however they bunch in time, and a block ends at every
     ``_MARKS_PER_BLOCK``-th mark. The marks only steer the cuts; no row is left out.
     """
     spacing = max(1, hot.piece_rows // _MARKS_PER_BLOCK)
-    marks = hot.rows_of(rows.where(F.pmod(F.xxhash64(*order), F.lit(spacing)) == 0))
+    marks = hot_rows.where(F.pmod(F.xxhash64(*order), F.lit(spacing)) == 0)
     in_order = Window.partitionBy(*hot.keys).orderBy(*order)
     ends = (
         marks.withColumn("_mark", F.row_number().over(in_order))
@@ -134,4 +143,4 @@ def _with_block(rows: DataFrame, ends: Lookup, order: Sequence[str]) -> DataFram
         ahead = F.col(_BLOCK) + 2**power
         passed = F.get("_ends", ahead - 1) < F.struct(*order)
         rows = rows.withColumn(_BLOCK, F.when(passed, ahead).otherwise(F.col(_BLOCK)))
-    return rows
+    return rows.drop("_ends")

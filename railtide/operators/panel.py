@@ -76,6 +76,16 @@ def daily_totals(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*SLOT).agg(total_of("ridership").alias("total"))
 
 
+def slot_sums(counts: DataFrame) -> DataFrame:
+    """``daily_totals`` with each slot's number of ``rows`` and its extreme counts."""
+    return counts.groupBy(*SLOT).agg(
+        total_of("ridership").alias("total"),
+        F.count("*").alias("rows"),
+        F.min("ridership").alias("lowest"),
+        F.max("ridership").alias("highest"),
+    )
+
+
 def trailing_sum(value: str, series: Sequence[str] = SERIES) -> Column:
     """Sum of ``value`` over the seven observed dates before the row's.
 

@@ -46,21 +46,27 @@ class HotKeys:
         """Only the rows that have a hot key."""
         return self.mark(rows).where(F.col(PIECES) > 1).drop(PIECES)
 
+    def other_rows(self, rows: DataFrame) -> DataFrame:
+        return self.mark(rows).where(F.col(PIECES) == 1).drop(PIECES)
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Count rows per key in one pass over the key columns; None if no key is hot."""
-    conf = rows.sparkSession.conf
-    sizes = rows.groupBy(*keys).count()
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    piece_rows = max(
-        int(conf.get(MIN_PIECE_ROWS_SETTING, str(_MIN_PIECE_ROWS))),
-        (total or 0) // (_PIECES_PER_PARTITION * _shuffle_partitions(rows)),
-    )
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], size: str | None = None) -> HotKeys | None:
+    """Count rows per key in one pass over the key columns; None if no key is hot.
+
+    With ``size``, ``rows`` is a summary in which that column says how many rows each stands for.
+    """
+    least = int(rows.sparkSession.conf.get(MIN_PIECE_ROWS_SETTING, str(_MIN_PIECE_ROWS)))
+    sizes = rows.groupBy(*keys).agg((F.sum(size) if size else F.count("*")).alias("count"))
+    # All keys that are too small to split become a single row, which only adds to the total.
+    key = F.when(F.col("count") > least, F.struct(*keys)).alias("key")
+    large = checkpoint(sizes.groupBy(key).agg(F.sum("count").alias("count")))
+    own_count = F.when(F.col("key").isNotNull(), F.col("count"))
+    total, largest = large.agg(F.sum("count"), F.max(own_count)).first()
+    piece_rows = max(least, (total or 0) // (_PIECES_PER_PARTITION * _shuffle_partitions(rows)))
     if (largest or 0) <= piece_rows:
         return None
     pieces = F.ceil(F.col("count") / piece_rows).alias(PIECES)
-    hot = sizes.where(F.col("count") > piece_rows).select(*keys, pieces)
-    return HotKeys(checkpoint(hot), keys, piece_rows)
+    return HotKeys(large.where(own_count > piece_rows).select("key.*", pieces), keys, piece_rows)
 
 
 def tasks_for(rows: DataFrame) -> int:

@@ -8,12 +8,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtide.defaults import PAIR, SERIES, SLOT
+from railtide.defaults import PAIR, SERIES
 from railtide.functions.calendar import is_peak
 from railtide.functions.numbers import exact_square, population_std, total_of
 from railtide.functions.text import pair_key
 from railtide.operators.lookup import Lookup, attach
-from railtide.operators.panel import ObservedDates
+from railtide.operators.panel import ObservedDates, slot_sums
 
 ORIGIN_HOUR = ("origin", "hour")
 
@@ -25,20 +25,18 @@ def pair_sums(counts: DataFrame) -> DataFrame:
     )
 
 
-def series_sums(counts: DataFrame) -> DataFrame:
+def series_sums(counts: DataFrame, *more: Column) -> DataFrame:
     """All that statistics and encoders need to know of the counts, from one pass over them.
 
     Each series has its number of ``rows`` and ``peak_rows``, its ``passengers``, and the
-    sum of the ``squares`` of its daily totals.
+    sum of the ``squares`` of its daily totals. ``more`` are aggregates over ``slot_sums``.
     """
-    slots = counts.groupBy(*SLOT).agg(
-        F.count("*").alias("rows"), total_of("ridership").alias("total")
-    )
-    return slots.groupBy(*SERIES).agg(
+    return slot_sums(counts).groupBy(*SERIES).agg(
         F.sum("rows").alias("rows"),
         F.sum(F.when(is_peak(), F.col("rows")).otherwise(0)).alias("peak_rows"),
         F.sum("total").alias("passengers"),
         F.sum(exact_square(F.col("total"))).alias("squares"),
+        *more,
     )
 
 

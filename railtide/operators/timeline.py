@@ -12,7 +12,7 @@ from railtide.functions.calendar import hour_index, hour_timestamp
 from railtide.functions.numbers import total_of
 from railtide.operators.lookup import Lookup, attach
 from railtide.operators.ordering import OrderedGroups
-from railtide.operators.panel import ObservedDates, daily_totals, trailing_mean, with_rolling_mean
+from railtide.operators.panel import ObservedDates, slot_sums, trailing_mean, with_rolling_mean
 
 # Rows that share an hour keep the order in which they were loaded.
 TIME_ORDER = ("hour_index", "row_id")
@@ -25,9 +25,10 @@ class Timeline:
     groups: OrderedGroups
 
     @classmethod
-    def of(cls, counts: DataFrame) -> Timeline:
+    def of(cls, counts: DataFrame, sums: DataFrame | None = None) -> Timeline:
+        """``sums`` of the pairs or series, if they are at hand, spare a pass to count the rows."""
         timed = counts.withColumn("hour_index", hour_index())
-        return cls(OrderedGroups.of(timed, PAIR, TIME_ORDER))
+        return cls(OrderedGroups.of(timed, PAIR, TIME_ORDER, sums))
 
     def with_lags(self) -> Timeline:
         """Add the hours since the pair's previous row, and its counts 1 and 24 rows earlier."""
@@ -57,9 +58,9 @@ class Timeline:
         mean = trailing_mean("ridership", [*groups.partition, "hour"])
         rows = dates.with_rank(groups.rows).withColumn("roll7_mean_od", mean).drop("date_rank")
         if groups.cut_rows is not None:
-            means = Lookup.computed(with_rolling_mean(daily_totals(groups.cut_rows), dates), *SLOT)
+            means = Lookup.computed(with_rolling_mean(slot_sums(groups.cut_rows), dates), *SLOT)
             rows = (
-                attach(rows, means.on(*SLOT, _mean="roll7_mean_od"))
+                attach(rows, means.on(*SLOT, _mean="roll7_mean_od"), sums=means.table)
                 .withColumn("roll7_mean_od", F.coalesce("_mean", "roll7_mean_od"))
                 .drop("_mean")
             )

@@ -73,7 +73,8 @@ def attach_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     dates = ObservedDates.of(rows)
     sums = checkpoint(statistics.series_sums(rows))
     series = Lookup.computed(statistics.series_statistics(sums, F.lit(dates.count)), *SERIES)
-    return attach(Timeline.of(rows).with_rolling_mean(dates).result(), series).select(
+    means = Timeline.of(rows, sums).with_rolling_mean(dates).result()
+    return attach(means, series, sums=sums).select(
         "row_id", "roll7_mean_od", "weekly_pattern_std", "avg_ridership_origin_hour"
     )
 

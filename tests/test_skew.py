@@ -63,25 +63,33 @@ def test_a_lookup_is_broadcast_only_while_it_measures_small(spark):
         assert not lookup(1000).fits_broadcast
 
 
-def test_blocks_give_the_lags_and_positions_of_one_window(spark, rows, as_if_large):
+def test_a_lookup_that_compresses_well_is_still_measured(spark, tmp_path):
+    names = spark.range(5000, numPartitions=1).selectExpr("repeat('x', 2000) AS name")
+    names.write.parquet(f"{tmp_path}/names")
+    assert sum(file.stat().st_size for file in tmp_path.glob("names/*.parquet")) < 20_000
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
+        assert not Lookup.of(spark.read.parquet(f"{tmp_path}/names"), "name").fits_broadcast
+
+
+def test_hot_keys_can_be_taken_from_sums(rows, as_if_large):
+    sums = rows.groupBy("key", "moment").agg(F.count("*").alias("rows"))
+    from_sums, from_rows = find_hot_keys(sums, ["key"], "rows"), find_hot_keys(rows, ["key"])
+    assert tuples(from_sums.table) == tuples(from_rows.table)
+
+
+@pytest.mark.parametrize("reach", [24, 100, 700])
+def test_blocks_give_the_lags_and_positions_of_one_window(spark, rows, as_if_large, reach):
     keyed = rows.where("key IS NOT NULL")
     groups = OrderedGroups.of(keyed, ["key"], ["moment", "row_id"])
-    found = groups.with_lags(near=("value", 1), far=("value", 24)).with_position("place")
+    found = groups.with_lags(near=("value", 1), far=("value", reach)).with_position("place")
 
     window = Window.partitionBy("key").orderBy("moment", "row_id")
-    expected = keyed.select(
-        "row_id", *(f.over(window) for f in (F.lag("value"), F.lag("value", 24), F.row_number()))
-    )
+    plain = (F.lag("value"), F.lag("value", reach), F.row_number())
+    expected = keyed.select("row_id", *(function.over(window) for function in plain))
     assert tuples(found.result(), "row_id", "near", "far", "place") == tuples(expected)
     assert groups.rows.groupBy(groups.partition).count().agg(F.max("count")).first()[0] < ROWS / 30
 
 
-def test_a_lag_beyond_the_block_overlap_is_refused(rows, as_if_large):
-    groups = OrderedGroups.of(rows, ["key"], ["moment", "row_id"])
-    with pytest.raises(ValueError, match="reach back"):
-        groups.with_lags(distant=("value", 100))
-
-
 def test_numbering_runs_across_partitions(spark, rows):
     with settings(spark, SEPARATE_PARTITIONS):
         numbered = number_rows(rows.select("row_id"), ["row_id"], "number", start=1)
