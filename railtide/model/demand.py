@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import cached_property
 
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
@@ -12,45 +11,16 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtide.defaults import SERIES
-from railtide.functions.calendar import hour_index
 from railtide.functions.numbers import rounded_passengers
-from railtide.model.inputs import Input, input_array, input_layout
+from railtide.model.features import CountFeatures, RequestFeatures
+from railtide.model.inputs import Encoders
 from railtide.operators.counts import accepted, rejected
-from railtide.operators.encoding import OneHotEncoder, TargetEncoder
-from railtide.operators.features import Network
-from railtide.operators.lookup import Lookup, attach
-from railtide.operators.recent import RecentHistory, history_inputs
+from railtide.operators.lookup import Lookup
+from railtide.operators.recent import RecentHistory
 from railtide.operators.requests import check_trip_requests
-from railtide.operators.skew import tasks_for
-from railtide.operators.statistics import DemandStatistics
 from railtide.sources.workspace import checkpoint
 
 
-@dataclass(frozen=True)
-class FeatureModel:
-    """What turns a series and a date into model input, without the training rows."""
-
-    network: Network
-    statistics: DemandStatistics
-    targets: TargetEncoder
-    one_hot: OneHotEncoder
-
-    @cached_property
-    def layout(self) -> list[Input]:
-        return input_layout(self.one_hot, self.network.modes)
-
-    @cached_property
-    def array(self) -> Column:
-        """The input of a row of a feature table, as the array ``features``."""
-        return input_array(self.one_hot, self.network.modes).alias("features")
-
-    @cached_property
-    def vector(self) -> Column:
-        """``array`` as MLlib takes it."""
-        return array_to_vector(self.array).alias("features")
-
-
 @dataclass(frozen=True)
 class TrainingSummary:
     """The rows that a model was fitted on."""
@@ -62,10 +32,11 @@ class TrainingSummary:
     label_max: int
 
     @classmethod
-    def of(cls, counts: DataFrame) -> TrainingSummary:
-        label = F.col("ridership")
-        labels = (F.sum(label) / F.count(label), F.min(label), F.max(label))
-        return cls(*counts.agg(F.count("*"), F.max("date"), *labels).first())
+    def of(cls, features: CountFeatures) -> TrainingSummary:
+        mean = F.sum("passengers") / F.sum("rows")
+        totals = features.sums.agg(F.sum("rows"), mean, F.min("lowest"), F.max("highest"))
+        rows, *labels = totals.first()
+        return cls(rows or 0, max(features.dates.as_dates(), default=None), *labels)
 
     def columns(self) -> list[Column]:
         return [
@@ -82,17 +53,21 @@ class DemandModel:
     model_id: str
     cutoff: date
     summary: TrainingSummary
-    features: FeatureModel
-    recent: RecentHistory
+    features: RequestFeatures
+    encoders: Encoders
     regressor: Model
 
+    @property
+    def stations(self) -> Lookup:
+        return self.features.network.stations
+
     def with_history(self, recent: RecentHistory, cutoff: date) -> DemandModel:
         """The same model, taking gaps, lags and rolling means from another history."""
-        return replace(self, recent=recent, cutoff=cutoff)
+        return replace(self, features=replace(self.features, recent=recent), cutoff=cutoff)
 
     def answer(self, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Split trip requests into predictions, in whole passengers too, and rejections."""
-        checked = check_trip_requests(requests, self.features.network.stations, self.cutoff)
+        checked = check_trip_requests(requests, self.stations, self.cutoff)
         scored = self.score(accepted(checked))
         whole = rounded_passengers("prediction")
         return scored.withColumn("predicted_ridership", whole), rejected(checked)
@@ -102,33 +77,28 @@ class DemandModel:
         return self.predict(self.request_features(requests), *requests.columns)
 
     def request_features(self, requests: DataFrame) -> DataFrame:
-        """The feature table of rows that name a slot. Each series is described only once."""
-        requests = checkpoint(requests)
-        series = Lookup.computed(self.describe(requests.select(*SERIES).distinct()), *SERIES)
-        dealt = requests.repartition(tasks_for(requests), *requests.columns)
-        return self.with_day_features(attach(dealt, series))
+        """The feature table of rows that name a slot, with the model's input as ``features``."""
+        table = self.features.table(requests, self.encoders.transform)
+        return table.select("*", self.encoders.array)
 
     def describe(self, series: DataFrame) -> DataFrame:
         """Give distinct series their ``recent`` history and every feature that needs no date."""
-        series, fitted = checkpoint(series), self.features
-        known = self.recent.attach_to(fitted.statistics.attach_to(fitted.targets.transform(series)))
-        described = fitted.network.with_pair_features(known, pairs_of=series)
-        return described.repartition(tasks_for(series), *SERIES)
+        return self.features.describe(checkpoint(series), self.encoders.transform)
 
     def with_day_features(self, described: DataFrame) -> DataFrame:
-        """Complete the features of described series, each row from its ``date`` and ``recent``."""
-        return self.features.network.with_day_features(described).withColumns(self._history_inputs)
+        """As ``request_features``, for described series that have been given a ``date``."""
+        return self.features.with_day_features(described).select("*", self.encoders.array)
+
+    def raw_predictions(self, table: DataFrame) -> DataFrame:
+        """Add the regressor's own ``prediction`` to rows that have ``features``."""
+        return self.regressor.transform(table.withColumn("features", array_to_vector("features")))
 
     def predict(self, table: DataFrame, *keep: str) -> DataFrame:
-        """The columns ``keep`` of a feature table, and its ``prediction``."""
-        scored = self.regressor.transform(table.select("*", self.features.vector))
-        prediction = "prediction"
+        """The columns ``keep`` and the ``prediction``. One that is null or NaN is an error."""
+        value = "prediction"
         if isinstance(self.regressor, RandomForestRegressionModel):
             # A forest averages labels, except that a tree whose sample came out empty says 0.
-            low, high = self.summary.label_min, self.summary.label_max
-            prediction = f"least(greatest(prediction, {low}), {high}) AS prediction"
-        return scored.selectExpr(*(f"`{name}`" for name in keep), prediction)
-
-    @cached_property
-    def _history_inputs(self) -> dict[str, Column]:
-        return history_inputs(F.col("recent"), hour_index())
+            value = f"least(greatest({value}, {self.summary.label_min}), {self.summary.label_max})"
+        checked = f"""IF(prediction IS NULL OR isnan(prediction),
+            raise_error('The regressor predicted null or NaN'), {value}) AS prediction"""
+        return self.raw_predictions(table).selectExpr(*(f"`{name}`" for name in keep), checked)

@@ -1,14 +1,16 @@
 """The numeric input of the regressors: which features it holds, and in what order."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtide.operators.encoding import TARGET_FEATURES, OneHotEncoder
+from railtide.operators.encoding import TARGET_FEATURES, OneHotEncoder, TargetEncoder, indicators
 from railtide.operators.holidays import HOLIDAY_FLAGS
 from railtide.operators.network import connection_flag_names
+from railtide.sources.literals import literal_table
 
 # The measured features. delta_vs_yday is left out on purpose: added to lag24_ridership
 # it is the label itself.
@@ -47,13 +49,6 @@ MEASURES = (
 MISSING = -1.0
 
 
-class Input(NamedTuple):
-    """One position of the input: its name and the feature that it comes from."""
-
-    name: str
-    feature: str
-
-
 def flags(modes: Sequence[str]) -> list[str]:
     """The features that are flags or small codes."""
     return [
@@ -74,27 +69,46 @@ def flags(modes: Sequence[str]) -> list[str]:
     ]
 
 
-def input_layout(one_hot: OneHotEncoder, modes: Sequence[str]) -> list[Input]:
-    """The positions of ``input_array``."""
-    return [
-        *(Input(name, name) for name in MEASURES),
-        *(
-            Input(f"{feature} is null" if category is None else f"{feature}={category}", feature)
-            for feature, category in one_hot.columns
-        ),
-        *(Input(name, feature) for feature, name in TARGET_FEATURES.items()),
-        *(Input(name, name) for name in flags(modes)),
-    ]
+@dataclass(frozen=True)
+class Encoders:
+    """What turns a row of a feature table into numbers."""
 
+    targets: TargetEncoder
+    one_hot: OneHotEncoder
+    modes: list[str]
 
-def input_array(one_hot: OneHotEncoder, modes: Sequence[str]) -> Column:
-    """Measures, then one-hot columns, then target encodings, then flags, all as doubles."""
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the encodings. They depend on the pair alone, so apply this to pairs or series."""
+        return self.targets.transform(self.one_hot.transform(rows))
+
+    @cached_property
+    def array(self) -> Column:
+        """The input of an encoded row, as the array ``features``."""
+        return input_array(indicators(self.one_hot.width), self.modes).alias("features")
 
-    def as_doubles(names: Sequence[str]) -> Column:
-        return F.expr("array({})".format(", ".join(f"double(`{name}`)" for name in names)))
+    def layout(self) -> DataFrame:
+        """Each ``position`` of ``array``, its ``name`` and the ``feature`` that it comes from."""
+        last = [(name, feature) for feature, name in TARGET_FEATURES.items()]
+        last += [(name, name) for name in flags(self.modes)]
+        fixed = [
+            *((place, name, name) for place, name in enumerate(MEASURES)),
+            *((at, *entry) for at, entry in enumerate(last, len(MEASURES) + self.one_hot.width)),
+        ]
+        one_hot = self.one_hot.columns.withColumn("position", F.col("position") + len(MEASURES))
+        return literal_table(one_hot.sparkSession, fixed, one_hot.schema).union(one_hot)
 
+
+def measures() -> Column:
+    """The ``MEASURES`` as an array of doubles without nulls."""
     # The lambda also keeps Spark from fusing this wide projection with the joins before it
     # into a single generated method, which would be too long for the JVM to compile.
-    measures = F.transform(as_doubles(MEASURES), lambda value: F.coalesce(value, F.lit(MISSING)))
-    last = as_doubles([*TARGET_FEATURES.values(), *flags(modes)])
-    return F.concat(measures, one_hot.indicators(), last)
+    return F.transform(_as_doubles(MEASURES), lambda value: F.coalesce(value, F.lit(MISSING)))
+
+
+def input_array(one_hot: Column, modes: Sequence[str]) -> Column:
+    """Measures, then one-hot columns, then target encodings, then flags, all as doubles."""
+    return F.concat(measures(), one_hot, _as_doubles([*TARGET_FEATURES.values(), *flags(modes)]))
+
+
+def _as_doubles(names: Sequence[str]) -> Column:
+    return F.expr("array({})".format(", ".join(f"double(`{name}`)" for name in names)))

@@ -1,10 +1,15 @@
 """The regressors that can be fitted to the assembled features."""
 
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml import Estimator, Model, Pipeline
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SEED = 42
 FOREST_TREES = 200
 FOREST_DEPTH = 6
+BOOSTED_TREES = 20
 
 # Studies that fit several forests use smaller ones; accuracy levels off well before 200 trees.
 STUDY_TREES = 10
@@ -19,13 +24,34 @@ def random_forest(trees: int = FOREST_TREES, depth: int = FOREST_DEPTH) -> Rando
         bootstrap=True,
         featureSubsetStrategy="all",
         seed=SEED,
-        # Every task holds this many megabytes of split statistics at a time. Less than the
-        # default takes more passes, but they stay closer to the processor's cache.
-        maxMemoryInMB=16 if depth <= FOREST_DEPTH else 64,
     )
 
 
-def boosted_trees(trees: int = 20, depth: int = 4, learning_rate: float = 0.2) -> GBTRegressor:
+def boosted_trees(
+    trees: int = BOOSTED_TREES, depth: int = 4, learning_rate: float = 0.2
+) -> GBTRegressor:
     return GBTRegressor(
         labelCol="ridership", maxIter=trees, maxDepth=depth, stepSize=learning_rate, seed=SEED
     )
+
+
+def ridge_regression(penalty: float = 0.1) -> Pipeline:
+    """Minimises the mean squared error plus ``penalty`` times the sum of squared coefficients.
+
+    The coefficients are those of inputs scaled to variance 1, and the intercept is free.
+    """
+    # Centring makes a constant input exactly 0, so that rounding cannot give it a variance.
+    centre = StandardScaler(withMean=True, withStd=False, inputCol="features", outputCol="centred")
+    return Pipeline(stages=[centre, _Ridge(penalty)])
+
+
+class _Ridge(Estimator):
+    def __init__(self, penalty: float):
+        super().__init__()
+        self._penalty = penalty
+
+    def _fit(self, dataset: DataFrame) -> Model:
+        # MLlib divides its penalty by the deviation of the label.
+        strength = self._penalty * dataset.agg(F.stddev_pop("ridership")).first()[0]
+        learner = LinearRegression(featuresCol="centred", labelCol="ridership", regParam=strength)
+        return learner.fit(dataset)

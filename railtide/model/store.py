@@ -53,10 +53,18 @@ class ModelStore:
 
     def save(self, model: DemandModel) -> None:
         save_fitted(self._spark, model, self.path)
+        _log.info("Saved the model in %s", self.path)
 
     def load(self) -> DemandModel:
+        _log.info("Using the model saved in %s", self.path)
         return load_fitted(self._spark, DemandModel, self.path)
 
+    def tree_nodes(self) -> DataFrame:
+        """One row for each node of the saved trees, as MLlib has written them."""
+        versions = Versions(self._spark, self.path)
+        folder = f"{versions.root}/{versions.current()['version']}/regressor/data"
+        return self._spark.read.parquet(folder).select("treeID", "nodeData.*")
+
     def ensure(self, train: Callable[[], DemandModel]) -> str:
         """Train only if no model is saved. Returns ``trained`` or ``reused``."""
         if self.exists():

@@ -4,120 +4,95 @@ from __future__ import annotations
 
 import math
 import uuid
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from railtide.concurrency import side_by_side
-from railtide.defaults import SERIES, SLOT
-from railtide.model.demand import DemandModel, FeatureModel, TrainingSummary
-from railtide.operators.counts import reusable, station_names, through
+from railtide.defaults import PAIR, SERIES, SLOT
+from railtide.model.demand import DemandModel, TrainingSummary
+from railtide.model.features import CountFeatures
+from railtide.model.inputs import Encoders
 from railtide.operators.encoding import OneHotEncoder, TargetEncoder, category_counts, split_by_peak
 from railtide.operators.features import Network
-from railtide.operators.lookup import Lookup, attach
-from railtide.operators.panel import ObservedDates
-from railtide.operators.recent import RecentHistory
-from railtide.operators.statistics import DemandStatistics, series_sums
-from railtide.operators.timeline import Timeline
 from railtide.sources.tables import Tables
-from railtide.sources.workspace import checkpoint
+from railtide.sources.workspace import stage
 
 # Training rows are dealt to groups of tasks of at most this size.
 _TASKS_PER_GROUP = 8
-_ROWS_PER_TASK = 250_000
+_ROWS_PER_TASK = 100_000
+# Rows of one series pass through the same tree nodes, which suits the processor's cache.
+_SERIES_ROWS_TOGETHER = 32
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The feature table of the usable counts, to which any number of regressors can be fitted."""
+    """The encoded features of the usable counts, for any number of regressors to learn from."""
 
-    counts: DataFrame
-    dates: ObservedDates
-    table: DataFrame
-    features: FeatureModel
+    features: CountFeatures
+    encoders: Encoders
+    summary: TrainingSummary
 
     @classmethod
     def of(
-        cls, tables: Tables, last_date: date | None = None, network: Network | None = None
+        cls, tables: Tables, counts: DataFrame | None = None, network: Network | None = None
     ) -> TrainingSet:
-        """Build features and fit the encoders, optionally on the counts through ``last_date`` only.
+        """Build features and fit the encoders on ``counts``, by default the whole ``ridership``.
 
         Sets that are built from the same tables can share one ``network``.
         """
-        offered = through(tables.ridership, last_date) if last_date else tables.ridership
-        counts = reusable(offered, station_names(tables.stations))
-        rail, past = side_by_side(
-            tables.spark, lambda: network or Network.of(tables), lambda: _learn_from(counts)
+        features = CountFeatures.of(tables, tables.ridership if counts is None else counts, network)
+        row_counts = (F.sum(name).alias(name) for name in ("rows", "peak_rows"))
+        sizes = features.sums.groupBy(*PAIR).agg(*row_counts)
+        categories = category_counts(split_by_peak(features.pairs.join(sizes, list(PAIR))))
+        targets, one_hot, summary = side_by_side(
+            tables.spark,
+            lambda: TargetEncoder.fit(features.sums),
+            lambda: OneHotEncoder.fit(categories),
+            lambda: TrainingSummary.of(features),
         )
-        series = Lookup.computed(rail.with_pair_features(past.series, pairs_of=past.sums), *SERIES)
-        one_hot = OneHotEncoder.fit(category_counts(split_by_peak(series.table)))
-        # The rows have been ordered while they were still narrow, and are only now widened.
-        table = rail.with_day_features(attach(past.rows, series)).drop("rows", "peak_rows")
-        features = FeatureModel(rail, past.statistics, past.targets, one_hot)
-        return cls(counts, past.dates, table, features)
+        return cls(features, Encoders(targets, one_hot, features.network.modes), summary)
+
+    def table(self) -> DataFrame:
+        """The feature table with each row's model input as ``features``."""
+        return self.features.table(self.encoders.transform).select("*", self.encoders.array)
 
     @cached_property
-    def summary(self) -> TrainingSummary:
-        return TrainingSummary.of(self.counts)
+    def examples(self) -> DataFrame:
+        """Key, label and ``features`` of every row, computed once for all fits and predictions."""
+        pieces = F.ceil(F.col("series_rows") / _SERIES_ROWS_TOGETHER)
+        piece = F.pmod(F.xxhash64("row_id", "date"), pieces).alias("piece")
+        return stage(self.table().select("row_id", *SLOT, piece, "ridership", "features"))
 
     @property
     def dealt(self) -> DataFrame:
-        """The table in even partitions, each in a fixed order.
+        """The examples in even partitions, each in a fixed order.
 
         MLlib draws its bootstrap samples by partition and position. Fixing both from the
         rows alone gives the same trees on any cluster, and after a lost executor too.
         """
         groups = max(1, math.ceil(self.summary.rows / (_TASKS_PER_GROUP * _ROWS_PER_TASK)))
-        partitions = self.table.repartition(groups * _TASKS_PER_GROUP, "row_id")
+        partitions = self.examples.repartition(groups * _TASKS_PER_GROUP, *SERIES, "piece")
         return partitions.sortWithinPartitions(*SLOT, "row_id")
 
     def fit(self, learner: Estimator, cutoff: date) -> DemandModel:
         """Fit ``learner`` to every row. Requests will see the counts through ``cutoff``."""
         if self.summary.rows == 0:
             raise ValueError("There are no usable counts to train on")
-        regressor, (features, recent) = side_by_side(
-            self.table.sparkSession,
+        regressor, features = side_by_side(
+            self.features.sums.sparkSession,
             lambda: self.fit_regressor(learner),
-            lambda: self._as_of(cutoff),
+            lambda: self.features.for_requests(cutoff),
         )
-        return DemandModel(uuid.uuid4().hex, cutoff, self.summary, features, recent, regressor)
+        model_id = uuid.uuid4().hex
+        return DemandModel(model_id, cutoff, self.summary, features, self.encoders, regressor)
 
     def fit_regressor(self, learner: Estimator) -> Model:
         """The regressor alone, for trying several within one model."""
-        return learner.fit(self.dealt.select("ridership", self.features.vector))
-
-    def _as_of(self, cutoff: date) -> tuple[FeatureModel, RecentHistory]:
-        if self.summary.last_date <= cutoff:
-            return self.features, RecentHistory.of(self.counts, self.dates)
-        past = through(self.counts, cutoff)
-        dates = ObservedDates.of(past)
-        statistics = DemandStatistics.fit(checkpoint(series_sums(past)), dates)
-        return replace(self.features, statistics=statistics), RecentHistory.of(past, dates)
-
-
-class _Past(NamedTuple):
-    """What the counts alone give: fitted tables, and the features of rows and of series."""
-
-    dates: ObservedDates
-    sums: DataFrame
-    statistics: DemandStatistics
-    targets: TargetEncoder
-    rows: DataFrame
-    series: DataFrame
-
-
-def _learn_from(counts: DataFrame) -> _Past:
-    dates, sums, timeline = side_by_side(
-        counts.sparkSession,
-        lambda: ObservedDates.of(counts),
-        lambda: checkpoint(series_sums(counts)),
-        lambda: Timeline.of(counts),
-    )
-    statistics, targets = DemandStatistics.fit(sums, dates), TargetEncoder.fit(sums)
-    rows = timeline.with_lags().with_rolling_mean(dates).result()
-    series = statistics.attach_to(targets.transform(sums.select(*SERIES, "rows", "peak_rows")))
-    return _Past(dates, sums, statistics, targets, rows, series)
+        vector = array_to_vector("features").alias("features")
+        return learner.fit(self.dealt.select("ridership", vector))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtide.defaults import PAIR, SLOT
@@ -37,6 +37,21 @@ def after(counts: DataFrame, cutoff: date) -> DataFrame:
     return counts.where(F.col("date") > cutoff)
 
 
+def latest_share(counts: DataFrame, share: float) -> Column:
+    """A condition that holds for about ``share`` of the rows, the latest, but never for all.
+
+    The date on which the boundary falls is divided by ``row_id``.
+    """
+    days = counts.groupBy("date").agg(F.count("*"), F.min("row_id"), F.max("row_id")).collect()
+    earlier = (1 - share) * sum(rows for _, rows, _, _ in days)
+    for day, rows, first, last in sorted(days):
+        if earlier <= rows:
+            boundary = min(first + int((last - first) * earlier / rows), last)
+            return (F.col("date") > day) | ((F.col("date") == day) & (F.col("row_id") > boundary))
+        earlier -= rows
+    return F.lit(False)
+
+
 def keyed(counts: DataFrame) -> DataFrame:
     """Rows that say where and when they were counted; the count itself may be null."""
     return counts.where(~any_null(*SLOT))
@@ -85,6 +100,12 @@ def check_counts(counts: DataFrame, stations: Lookup) -> DataFrame:
     return flagged.select(*counts.columns, reason.alias("reject_reason"))
 
 
+def split_checked(checked: DataFrame, stations: Lookup) -> tuple[DataFrame, DataFrame]:
+    """The accepted and the rejected rows. A check that takes shuffles is made once, and stored."""
+    checked = checked if stations.fits_broadcast else stage(checked)
+    return accepted(checked), rejected(checked)
+
+
 def accepted(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
 

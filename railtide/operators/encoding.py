@@ -7,12 +7,10 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from railtide.functions.text import line_peak_combo, pair_key
 from railtide.operators.lookup import Lookup, attach
 from railtide.operators.ordering import number_rows
-from railtide.sources.literals import literal_array
 from railtide.sources.workspace import checkpoint
 
 ONE_HOT_FEATURES = (
@@ -31,9 +29,6 @@ TARGET_FEATURES = {
     "orig_dest_pair": "pair_encoded",
 }
 
-# Every one-hot column is an input of every row, so a wider encoder is refused as a mistake.
-MAX_ONE_HOT_WIDTH = 10_000
-
 
 def split_by_peak(sums: DataFrame) -> DataFrame:
     """Divide sums with a ``line``, ``rows`` and ``peak_rows`` by their ``line_peak_combo``."""
@@ -66,48 +61,65 @@ def one_hot_vocabulary(categories: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class OneHotEncoder:
-    """Each feature's categories in column order. Null is a category; an unseen value has none."""
+    """A column for each category of the one-hot features. Null is one; an unseen value has none.
+
+    The vocabulary stays a table, so there is no limit to the number of categories.
+    """
 
-    categories: dict[str, list[str | None]]
+    vocabulary: DataFrame
+    width: int
 
     @classmethod
     def fit(cls, categories: DataFrame) -> OneHotEncoder:
-        """From ``category_counts`` or from a published vocabulary."""
-        entries = categories.orderBy(*_column_order()).take(MAX_ONE_HOT_WIDTH + 1)
-        if len(entries) > MAX_ONE_HOT_WIDTH:
-            raise ValueError(f"The one-hot features have over {MAX_ONE_HOT_WIDTH} categories")
-        return cls({f: [e.category for e in entries if e.feature == f] for f in ONE_HOT_FEATURES})
+        """From ``category_counts``."""
+        vocabulary = one_hot_vocabulary(categories)
+        return cls(vocabulary, vocabulary.count())
 
     @property
-    def columns(self) -> list[tuple[str, str | None]]:
-        """The feature and category of every position."""
-        return [(feature, value) for feature, values in self.categories.items() for value in values]
+    def columns(self) -> DataFrame:
+        """The ``position, name, feature`` of every column."""
+        name = _column_name(F.col("feature"), F.col("category"))
+        return self.vocabulary.select("position", name.alias("name"), "feature")
 
-    def hot_positions(self) -> Column:
-        """The positions that are 1, ascending."""
-        positions, start = [], 0
-        for feature, values in self.categories.items():
-            positions.append(F.nullif(self._place(feature), F.lit(0)) + (start - 1))
-            start += len(values)
-        return F.array_compact(F.array(*positions))
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``category_positions`` for ``hot_positions`` to read.
+
+        Only the features of the pair are needed, so the rows may be pairs or series: the line is
+        looked up both in and outside the peak.
+        """
+        values = {feature: (feature, F.col(feature)) for feature in ONE_HOT_FEATURES[:-1]}
+        for slot, peak in {"in_peak": True, "off_peak": False}.items():
+            values[slot] = (ONE_HOT_FEATURES[-1], line_peak_combo(F.lit(peak)))
+        names = {f"_name_{slot}": _column_name(F.lit(f), v) for slot, (f, v) in values.items()}
+        lookups = (self._lookup.on(f"_name_{s}", **{f"_at_{s}": "position"}) for s in values)
+        positions = F.struct(*(F.col(f"_at_{slot}").alias(slot) for slot in values))
+        found = attach(rows.withColumns(names), *lookups)
+        return found.select(*rows.columns, positions.alias("category_positions"))
+
+    @cached_property
+    def _lookup(self) -> Lookup:
+        return Lookup.of(self.columns, "name")
 
-    def indicators(self) -> Column:
-        """All positions, as an array of 0 and 1."""
 
-        def block(feature: str, width: int) -> Column:
-            # Sliding a window over a single 1 puts it in any place, or for place 0 in none.
-            zeros = F.array_repeat(F.lit(0.0), width)
-            pattern = F.concat(zeros, F.array(F.lit(1.0)), zeros)
-            return F.slice(pattern, width + 2 - self._place(feature), width)
+def hot_positions() -> Column:
+    """From ``category_positions`` and ``is_peak``: the positions that are 1, ascending."""
+    at = F.col("category_positions")
+    combo = F.when(F.col("is_peak"), at["in_peak"]).otherwise(at["off_peak"])
+    return F.array_compact(F.array(*(at[feature] for feature in ONE_HOT_FEATURES[:-1]), combo))
 
-        return F.concat(*(block(name, len(values)) for name, values in self.categories.items()))
 
-    def _place(self, feature: str) -> Column:
-        """Where the row's value stands among the feature's categories, from 1; 0 if unseen."""
-        values = self.categories[feature]
-        named = literal_array(values, StringType())
-        of_null = F.lit(len(values) if None in values else 0)
-        return F.coalesce(F.array_position(named, F.col(feature)).cast("int"), of_null)
+def indicators(width: int) -> Column:
+    """An array of ``width`` numbers that is 1 at the ``hot_positions`` and 0 elsewhere."""
+
+    def padded(so_far: Column, size: Column) -> Column:
+        return F.concat(so_far, F.array_repeat(F.lit(0.0), size - F.size(so_far)))
+
+    return F.aggregate(
+        hot_positions(),
+        F.array().cast("array<double>"),
+        lambda so_far, position: F.concat(padded(so_far, position), F.array(F.lit(1.0))),
+        lambda so_far: padded(so_far, F.lit(width)),
+    )
 
 
 @dataclass(frozen=True)
@@ -155,6 +167,10 @@ class TargetEncoder:
         ]
 
 
+def _column_name(feature: Column, category: Column) -> Column:
+    return F.concat(feature, F.coalesce(F.concat(F.lit("="), category), F.lit(" is null")))
+
+
 def _column_order() -> list[Column]:
     """By feature, then by category in code point order, null last."""
     features = F.lit(list(ONE_HOT_FEATURES))

@@ -66,16 +66,11 @@ class Network:
     def stations(self) -> Lookup:
         return Lookup.of(self.profiles, "station")
 
-    def with_pair_features(self, series: DataFrame, pairs_of: DataFrame) -> DataFrame:
-        """Add the features that depend only on the two ends to distinct series.
-
-        ``pairs_of`` is any table with the same pairs that is cheap to read.
-        """
-        lines = network.pick_line(pairs_of.select(*PAIR).distinct(), self.stops)
+    def pair_features(self, rows: DataFrame) -> DataFrame:
+        """Each distinct pair of ``rows`` with the features that depend only on its two ends."""
+        lines = network.pick_line(rows.select(*PAIR).distinct(), self.stops)
         trips = network.at_both_ends(lines, self.stations).withColumns(network.interaction_flags())
-        trips = drop_working_columns(spatial.with_distance(spatial.with_bearing(trips)))
-        # A pair has one series per hour, so no key of this join is hot.
-        return series.join(trips, list(PAIR), "left")
+        return drop_working_columns(spatial.with_distance(spatial.with_bearing(trips)))
 
     def with_day_features(self, rows: DataFrame) -> DataFrame:
         """Add the calendar and holiday features to dated rows of described pairs."""

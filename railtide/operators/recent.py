@@ -84,10 +84,10 @@ def history_inputs(recent: Column, now: Column) -> dict[str, Column]:
     }
 
 
-def extended(recent: Column, now: Column, value: Column) -> Column:
-    """``recent`` after one more day, on which ``value`` was counted at the hour index ``now``."""
+def extended(recent: Column, now: Column, values: Column) -> Column:
+    """``recent`` after a day for each of ``values``, whose first was counted last, at ``now``."""
     return F.struct(
         now.alias("hour"),
-        F.slice(F.concat(F.array(value), recent["counts"]), 1, LAG_ROWS).alias("counts"),
-        F.slice(F.concat(F.array(value), recent["totals"]), 1, ROLLING_DATES).alias("totals"),
+        F.slice(F.concat(values, recent["counts"]), 1, LAG_ROWS).alias("counts"),
+        F.slice(F.concat(values, recent["totals"]), 1, ROLLING_DATES).alias("totals"),
     )

@@ -7,6 +7,7 @@ from railtide.defaults import PAIR, SLOT
 from railtide.functions.calendar import is_peak
 from railtide.functions.text import any_null, line_peak_combo
 from railtide.model import inputs
+from railtide.model.features import CountFeatures
 from railtide.model.store import load_fitted, save_fitted
 from railtide.model.training import TrainingSet
 from railtide.operators import encoding, network
@@ -15,7 +16,6 @@ from railtide.operators.encoding import OneHotEncoder, TargetEncoder
 from railtide.operators.lookup import Lookup, attach
 from railtide.operators.statistics import pair_sums
 from railtide.sources import schemas
-from railtide.sources.literals import literal_table
 from railtide.sources.published import publish
 from railtide.sources.tables import Tables
 from railtide.sources.workspace import checkpoint, output_folder
@@ -23,13 +23,14 @@ from railtide.sources.workspace import checkpoint, output_folder
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every usable count its calendar, network, spatial and history features."""
-    training = TrainingSet.of(Tables(spark, data_dir))
-    return training.table.select(
+    tables = Tables(spark, data_dir)
+    features = CountFeatures.of(tables, tables.ridership)
+    return features.table().select(
         *schemas.RIDERSHIP.names,
         "orig_dest_pair",
         *encoding.ONE_HOT_FEATURES,
         *inputs.MEASURES,
-        *inputs.flags(training.features.network.modes),
+        *inputs.flags(features.network.modes),
         "delta_vs_yday",
     )
 
@@ -39,11 +40,9 @@ def assemble_features(
 ) -> DataFrame:
     """Assemble the numeric input of every usable count, and publish its ``input_names``."""
     training = TrainingSet.of(Tables(spark, data_dir))
-    names = [(place, position.name) for place, position in enumerate(training.features.layout)]
-    layout = literal_table(spark, names, "position int, name string")
-    publish(layout, f"{output_folder(spark, output_dir)}/input_names")
+    publish(training.encoders.layout(), f"{output_folder(spark, output_dir)}/input_names")
     label = F.col("ridership").cast("double").alias("label")
-    return training.table.select("row_id", label, training.features.array)
+    return training.table().select("row_id", label, "features")
 
 
 def one_hot_vocabulary(
@@ -59,10 +58,11 @@ def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     encoder = OneHotEncoder.fit(_categories(tables))
     requests = tables.trip_requests.where(~any_null(*SLOT)).withColumn("is_peak", is_peak())
-    return _with_categories(requests, tables).select(
+    pairs = Lookup.computed(encoder.transform(_pair_categories(requests, tables)), *PAIR)
+    return attach(requests, pairs).select(
         "request_id",
-        F.lit(len(encoder.columns)).alias("width"),
-        encoder.hot_positions().alias("hot_positions"),
+        F.lit(encoder.width).alias("width"),
+        encoding.hot_positions().alias("hot_positions"),
     )
 
 
@@ -86,21 +86,22 @@ def _training_rows(tables: Tables) -> DataFrame:
     return usable(tables.ridership, station_names(tables.stations))
 
 
-def _with_categories(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Add the one-hot features alone to rows that have a pair and ``is_peak``."""
+def _pair_categories(rows: DataFrame, tables: Tables) -> DataFrame:
+    """The pairs of ``rows`` with their line, states and interchange types."""
     pairs = network.at_both_ends(
         network.pick_line(travelled_pairs(rows), network.line_stops(tables.lines)),
         network.station_states(tables.lines),
         Lookup.of(network.interchanges(tables.connections), "station"),
     )
-    described = attach(rows, Lookup.computed(pairs, *PAIR))
-    return described.withColumn("line_peak_combo", line_peak_combo(F.col("is_peak")))
+    return checkpoint(pairs)
 
 
 def _categories(tables: Tables) -> DataFrame:
     groups = _training_rows(tables).groupBy(*PAIR, is_peak().alias("is_peak"))
     sizes = checkpoint(groups.agg(F.count("*").alias("rows")))
-    return encoding.category_counts(_with_categories(sizes, tables))
+    described = sizes.join(_pair_categories(sizes, tables), list(PAIR))
+    combo = line_peak_combo(F.col("is_peak"))
+    return encoding.category_counts(described.withColumn("line_peak_combo", combo))
 
 
 def _saved_target_encoder(tables: Tables, output_dir: str | None) -> TargetEncoder:

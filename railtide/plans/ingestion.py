@@ -12,7 +12,7 @@ from railtide.sources import schemas
 from railtide.sources.published import PublishedTable, publish
 from railtide.sources.station_csv import read_station_csv
 from railtide.sources.tables import Tables
-from railtide.sources.workspace import checkpoint, output_folder
+from railtide.sources.workspace import checkpoint, output_folder, stage
 
 
 def scan_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +50,9 @@ def validate_ridership(
 ) -> DataFrame:
     """Publish the usable counts as ``training_rows``; the rest go to ``quarantine``."""
     tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
-    checked = counts.check_counts(tables.ridership, counts.station_names(tables.stations))
-    kept = publish(counts.accepted(checked), f"{output}/training_rows")
-    refused = publish(counts.rejected(checked), f"{output}/quarantine")
+    stations = counts.station_names(tables.stations)
+    good, bad = counts.split_checked(counts.check_counts(tables.ridership, stations), stations)
+    kept, refused = publish(good, f"{output}/training_rows"), publish(bad, f"{output}/quarantine")
     return kept.unionByName(refused, allowMissingColumns=True)
 
 
@@ -61,7 +61,7 @@ def ingest_feed(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     output = output_folder(spark, output_dir)
     records = PublishedTable(spark, f"{output}/feed_records", by_date=True)
     quarantine = Quarantine(spark, f"{output}/feed_quarantine")
-    parsed = checkpoint(feed.parse_feed(Tables(spark, data_dir).feed))
+    parsed = stage(feed.parse_feed(Tables(spark, data_dir).feed))
     append_new(records, feed.accepted_records(parsed), "record_id")
     quarantine.add(counts.rejected(parsed))
     return (

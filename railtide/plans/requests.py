@@ -30,8 +30,9 @@ def validate_requests(
     tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
     stations = counts.station_names(tables.stations)
     checked = requests.check_trip_requests(tables.trip_requests, stations, cutoff, last_date)
-    kept = publish(counts.accepted(checked), f"{output}/accepted_requests")
-    refused = publish(counts.rejected(checked), f"{output}/rejected_requests")
+    good, bad = counts.split_checked(checked, stations)
+    kept = publish(good, f"{output}/accepted_requests")
+    refused = publish(bad, f"{output}/rejected_requests")
     return kept.unionByName(refused, allowMissingColumns=True)
 
 

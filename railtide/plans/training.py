@@ -52,12 +52,11 @@ def train_demand_model(
     store = model_store(tables, model_dir, cutoff, trees, depth)
     store.save(model)
 
-    fitted = model.predict(training.dealt, *training.table.columns)
-    return (
-        store.load()
-        .predict(fitted.withColumnRenamed("prediction", "fitted"), "row_id", "ridership", "fitted")
-        .toDF("row_id", "ridership", "prediction", "reloaded_prediction")
-    )
+    examples = training.examples.withColumn("inputs", F.col("features"))
+    fitted = model.predict(examples, "row_id", "ridership", "inputs")
+    again = fitted.withColumnsRenamed({"inputs": "features", "prediction": "fitted"})
+    both = store.load().predict(again, "row_id", "ridership", "fitted")
+    return both.toDF("row_id", "ridership", "prediction", "reloaded_prediction")
 
 
 def ensure_model(
@@ -89,14 +88,19 @@ def feature_importance(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Rank the inputs of the saved forest by how much they contribute to its fit."""
-    return rank_features(spark, saved_model(Tables(spark, data_dir), model_dir, cutoff))
+    store = _ensured_store(Tables(spark, data_dir), model_dir, cutoff)
+    return rank_features(store.load(), store.tree_nodes())
 
 
 def saved_model(tables: Tables, model_dir: str | None, cutoff: date) -> DemandModel:
     """Load the saved model, training it first if it is missing."""
+    return _ensured_store(tables, model_dir, cutoff).load()
+
+
+def _ensured_store(tables: Tables, model_dir: str | None, cutoff: date) -> ModelStore:
     store = model_store(tables, model_dir, cutoff, FOREST_TREES, FOREST_DEPTH)
     store.ensure(lambda: TrainingSet.of(tables).fit(random_forest(), cutoff))
-    return store.load()
+    return store
 
 
 def model_store(tables: Tables, model_dir: str | None, *settings: object) -> ModelStore:

@@ -6,11 +6,14 @@ import pytest
 
 from railtide.defaults import CUTOFF
 from railtide.model.inputs import MEASURES
+from railtide.operators.counts import accepted
+from railtide.operators.requests import check_trip_requests
 from railtide.plans import evaluation, forecasting, training
 from railtide.plans.forecasting_sql import RECURSIVE_LINEAR_FORECAST
 from railtide.plans.requests_sql import EXPAND_SERIES_REQUESTS, VALIDATE_REQUESTS
 from railtide.plans.shared_sql import BOTH_ENDS_KNOWN, KEYED_HISTORY, USABLE_COUNTS
-from railtide.sources.published import PublishedTable, read_published
+from railtide.sources import schemas
+from railtide.sources.published import PublishedTable, date_of, read_published, version_of
 from railtide.sources.tables import Tables
 from railtide.streaming.scoring import stream_score_requests
 from tests.support import database
@@ -98,10 +101,19 @@ def test_the_saved_forest_has_the_stated_shape(spark, results, medium_dir):
     forest = model.regressor
     assert (forest.getNumTrees, forest.getSeed(), forest.getBootstrap()) == (200, 42, True)
     assert forest.getFeatureSubsetStrategy() == "all"
-    assert forest.numFeatures == len(model.features.layout)
+    assert forest.numFeatures == model.encoders.layout().count()
     assert model.summary.rows == results.value("SELECT count(*) FROM usable")
 
 
+def test_the_forest_itself_stays_within_the_labels(spark, results, medium_dir):
+    tables = Tables(spark, medium_dir)
+    model = training.saved_model(tables, None, CUTOFF)
+    valid = accepted(check_trip_requests(tables.trip_requests, model.stations, CUTOFF))
+    raw = model.raw_predictions(model.request_features(valid)).select("prediction")
+    results.connection.from_arrow(raw.toArrow()).create("unclamped")
+    assert results.within_labels("unclamped")
+
+
 def test_history_features_matter_most(results):
     table = results.run(training.feature_importance)
     ranked = results.rows(f"SELECT feature, importance FROM {table} ORDER BY position")
@@ -180,9 +192,8 @@ def test_the_later_issue_wins_and_reissuing_changes_nothing(spark, results, medi
     assert results.same(f"{SERIES}, date, cutoff", table, expected)
     assert results.within_labels(table, "predicted_ridership")
     folders = PublishedTable(spark, f"{tmp_path}/issued_forecast").folders()
-    assert [name for name in folders if name.startswith("version=1/")] == [
-        f"version=1/date=2025-05-{day}" for day in (13, 14, 15)
-    ]
+    untouched = [date_of(folder) for folder in folders if version_of(folder) == 1]
+    assert untouched == [date(2025, 5, day) for day in (13, 14, 15)]
 
     again = forecasting.refresh_forecast_table(
         spark, medium_dir, output_dir=str(tmp_path), issue_cutoffs=[CUTOFF]
@@ -250,3 +261,15 @@ def test_intervals_hold_about_four_counts_in_five(results):
     busy = f"prediction > (SELECT median(prediction) FROM {table})"
     widths = dict(results.rows(f"SELECT {busy}, avg(high - low) FROM {table} GROUP BY 1"))
     assert widths[True] > widths[False]
+
+
+def test_one_stray_date_does_not_starve_the_forest_behind_the_intervals(spark, results, tmp_path):
+    recent = f"""SELECT * FROM usable WHERE date > DATE '{CUTOFF}' - 14
+                 UNION ALL (FROM usable WHERE date = '2020-01-01' ORDER BY row_id LIMIT 1)"""
+    for name in schemas.BY_TABLE:
+        rows = results.connection.sql(recent if name == "ridership" else f"FROM {name}")
+        rows.write_parquet(f"{tmp_path}/{name}.parquet")
+    short = Results(spark, str(tmp_path))
+    assert short.value("SELECT min(date) FROM usable") == date(2020, 1, 1)
+    table = short.run(evaluation.forecast_intervals)
+    assert short.error_ratio(f"{table}, (SELECT avg(ridership) AS baseline FROM usable)") < 0.7
