@@ -9,13 +9,13 @@ from railtide.defaults import LAG_ROWS, PAIR, SLOT
 from railtide.functions.calendar import hour_timestamp
 from railtide.functions.numbers import total_of
 from railtide.functions.text import any_null
-from railtide.operators.counts import as_days, complete, keyed
+from railtide.operators.counts import as_days, complete, keyed, of_pairs
 from railtide.operators.incremental import merge_by_date
 from railtide.operators.recent import pair_tails
-from railtide.sources.published import PublishedTable
+from railtide.sources.published import PublishedTable, read_published
 from railtide.sources.tables import Tables
-from railtide.sources.workspace import output_folder
-from railtide.streaming.runner import consume
+from railtide.sources.workspace import output_folder, stage
+from railtide.streaming.runner import Progress, consume
 
 
 def stream_daily_totals(
@@ -28,13 +28,13 @@ def stream_daily_totals(
     """Keep ``daily_totals`` per series and date current while history files arrive."""
     table = PublishedTable(spark, f"{output_folder(spark, output_dir)}/daily_totals", by_date=True)
 
-    def add(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, progress: Progress) -> None:
         totals = (
             keyed(as_days(batch))
             .groupBy(*SLOT)
             .agg(total_of("ridership").alias("total"), F.count("*").alias("source_rows"))
         )
-        merge_by_date(table, totals, _adding("total", "source_rows"), batch=batch_id)
+        merge_by_date(table, totals, _adding("total", "source_rows"), **progress)
 
     consume(Tables(spark, data_dir), "ridership_history", add, table, interval)
     return table.read()
@@ -51,7 +51,7 @@ def stream_origin_load(
     """Keep ``origin_load``, the passengers leaving each station in windows that slide hourly."""
     table = PublishedTable(spark, f"{output_folder(spark, output_dir)}/origin_load", by_date=True)
 
-    def add(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, progress: Progress) -> None:
         hours = (
             as_days(batch)
             .where(~any_null("origin", "date", "hour", "ridership"))
@@ -64,7 +64,7 @@ def stream_origin_load(
             .agg(F.sum("passengers").alias("passengers"))
             .withColumn("date", F.to_date("window_start"))
         )
-        merge_by_date(table, windows, _adding("passengers"), batch=batch_id)
+        merge_by_date(table, windows, _adding("passengers"), **progress)
 
     consume(Tables(spark, data_dir), "ridership_history", add, table, interval)
     return table.read().drop("date")
@@ -80,18 +80,20 @@ def stream_pair_lags(
     """Keep ``pair_lags``, each pair's latest time and lag values, as counts arrive out of order.
 
     A pair's last 24 rows are all the state there is: a late row either finds its place
-    among them or is too old to be a lag.
+    among them or is too old to be a lag. A batch appends only the pairs that it touches;
+    ``read_pair_lags`` gives each pair's newest entry.
     """
     table = PublishedTable(spark, f"{output_folder(spark, output_dir)}/pair_lags")
 
-    def add(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, progress: Progress) -> None:
         rows = complete(as_days(batch))
         entry = F.struct(hour_timestamp().alias("ts"), "row_id", "ridership")
         tails = pair_tails(rows).select(*PAIR, F.array(entry).alias("tail"))
-        sizes = rows.groupBy(*PAIR).agg(F.count("*").alias("pair_rows"))
+        sizes = stage(rows.groupBy(*PAIR).agg(F.count("*").alias("pair_rows")))
         parts = tails.unionByName(sizes, allowMissingColumns=True)
         if table.exists():
-            parts = parts.unionByName(table.read().select(parts.columns))
+            stored = _newest_entries(of_pairs(table.read(), sizes))
+            parts = parts.unionByName(stored.select(parts.columns))
         newest_first = F.sort_array(F.flatten(F.collect_list("tail")), asc=False)
         pairs = parts.groupBy(*PAIR).agg(
             F.sum("pair_rows").alias("pair_rows"), F.slice(newest_first, 1, LAG_ROWS).alias("tail")
@@ -101,11 +103,23 @@ def stream_pair_lags(
             "tail[0].ts AS last_ts",
             "double(tail[0].ridership) AS lag1_ridership",
             f"double(coalesce(get(tail, {LAG_ROWS - 1}).ridership, 0)) AS lag24_ridership",
+            f"{progress['batch']}L AS batch",
         )
-        table.replace(latest, batch=batch_id)
+        table.append(latest, condense=_newest_entries, **progress)
 
     consume(Tables(spark, data_dir), "ridership_history", add, table, interval)
-    return table.read().drop("tail")
+    return read_pair_lags(spark, table.path)
+
+
+def read_pair_lags(spark: SparkSession, path: str) -> DataFrame:
+    """The current values in the table that ``stream_pair_lags`` keeps, one row per pair."""
+    return _newest_entries(read_published(spark, path).drop("tail")).drop("batch")
+
+
+def _newest_entries(entries: DataFrame) -> DataFrame:
+    values = F.struct(*(name for name in entries.columns if name not in PAIR))
+    newest = entries.groupBy(*PAIR).agg(F.max_by(values, "batch").alias("newest"))
+    return newest.select(*PAIR, "newest.*")
 
 
 def _adding(*sums: str) -> Callable[[DataFrame, DataFrame], DataFrame]:

@@ -1,7 +1,6 @@
 """Streams over the untyped feed, with its redeliveries and late corrections."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from railtide.defaults import PAIR
 from railtide.functions.calendar import hour_timestamp, is_peak
@@ -14,8 +13,8 @@ from railtide.operators.panel import ObservedDates
 from railtide.operators.spatial import with_distance
 from railtide.sources.published import PublishedTable
 from railtide.sources.tables import Tables
-from railtide.sources.workspace import checkpoint, output_folder
-from railtide.streaming.runner import consume
+from railtide.sources.workspace import output_folder, stage
+from railtide.streaming.runner import Progress, consume
 
 
 def stream_latest_counts(
@@ -35,12 +34,12 @@ def stream_latest_counts(
     ledger = PublishedTable(spark, f"{output}/feed_records", by_date=True)
     quarantine = Quarantine(spark, f"{output}/feed_quarantine")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        parsed = checkpoint(feed.parse_feed(batch))
+    def upsert(batch: DataFrame, progress: Progress) -> None:
+        parsed = stage(feed.parse_feed(batch))
         records = feed.accepted_records(parsed)
         quarantine.add(rejected(parsed))
         append_new(ledger, records, "record_id")
-        table.replace_dates(feed.latest_records(ledger.read(dates_of(records))), batch=batch_id)
+        table.replace_dates(feed.latest_records(ledger.read(dates_of(records))), **progress)
 
     consume(Tables(spark, data_dir), "ridership_feed", upsert, table, interval)
     return table.read().select(*PAIR, "date", "hour", "record_id", "ridership", "versions")
@@ -63,18 +62,15 @@ def stream_enrich_counts(
     positions = network.station_positions(tables.stations)
     holidays = ObservedDates.of(tables.holidays)
 
-    def enrich(batch: DataFrame, batch_id: int) -> None:
-        parsed = feed.parse_feed(batch)
-        reason = F.coalesce("reject_reason", F.when(F.col("unknown_station"), "unknown_station"))
-        located = network.with_coordinates(parsed, positions).withColumn("reject_reason", reason)
-        checked = checkpoint(located.select(parsed.columns))
+    def enrich(batch: DataFrame, progress: Progress) -> None:
+        checked = stage(feed.check_stations(feed.parse_feed(batch), positions))
         quarantine.add(rejected(checked))
 
         records = feed.accepted_records(checked)
         trips = with_distance(network.located_trips(travelled_pairs(records), positions))
         rows = attach(records, Lookup.computed(trips.drop(*network.COORDINATES), *PAIR))
         rows = rows.withColumns({"ts": hour_timestamp(), "is_peak": is_peak()})
-        append_new(table, with_next_holiday(rows, holidays), "record_id", batch=batch_id)
+        append_new(table, with_next_holiday(rows, holidays), "record_id", **progress)
 
     consume(tables, "ridership_feed", enrich, table, interval)
     features = ("straight_line_distance_km", "is_peak", "days_to_next_holiday")

@@ -6,10 +6,11 @@ instead, where a batch touches only the dates that it brings.
 """
 
 from collections.abc import Callable
+from typing import TypedDict
 
 from pyspark.sql import DataFrame
 
-from railtide.sources import files, schemas
+from railtide.sources import files, parquet, schemas
 from railtide.sources.literals import literal_table
 from railtide.sources.published import PublishedTable
 from railtide.sources.tables import Tables
@@ -18,37 +19,58 @@ FILES_PER_BATCH_SETTING = "spark.railtide.filesPerBatch"
 _FILES_PER_BATCH = 1000
 
 
+class Progress(TypedDict):
+    """Which batch a table has taken in last, and from the stream of which checkpoint."""
+
+    stream: str
+    batch: int
+
+
 def consume(
     tables: Tables,
     name: str,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, Progress], None],
     table: PublishedTable,
     interval: str | None,
 ) -> None:
     """Pass the files of the input ``name`` to ``handle``, a batch at a time.
 
-    ``handle`` must end by publishing to ``table`` with the note ``batch``. A batch that
-    Spark replays after a stop is recognised by that note and skipped. Without an
-    ``interval`` such as ``"1 minute"``, the stream ends when the present files are done.
+    ``handle`` must end by publishing to ``table`` with the progress as its notes. A batch that
+    Spark replays after a stop is recognised by them and skipped. Without an ``interval`` such as
+    ``"1 minute"``, the stream ends when the present files are done.
+
+    The stream fails, before it publishes anything of the batch, on a file that lacks a column, and
+    if its checkpoint has been lost: batch numbers would then start again and mean other files.
     """
     spark, path, schema = tables.spark, tables.path(name), schemas.BY_TABLE[name]
+    checkpoint = f"{table.path}/_stream"
     if files.is_file(spark, path):
         # A stream takes a folder or a pattern, so a single file is given as a pattern.
         folder, _, file = path.rpartition("/")
         path = f"{folder or '.'}/{{{file}}}"
 
     def handle_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > table.notes().get("batch", -1):
-            handle(batch, batch_id)
+        stream, done = files.read_json(spark, f"{checkpoint}/metadata")["id"], table.notes()
+        if done.get("stream", stream) != stream:
+            raise RuntimeError(
+                f"{checkpoint} is not the checkpoint that {table.path} was built with; "
+                "restore that one, or start again in a new output folder"
+            )
+        if "batch" not in done or batch_id > done["batch"]:
+            handle(batch, Progress(stream=stream, batch=batch_id))
+
+    def check_and_handle(batch: DataFrame, batch_id: int) -> None:
+        handle_once(parquet.require_columns(batch, schema), batch_id)
 
     limit = spark.conf.get(FILES_PER_BATCH_SETTING, str(_FILES_PER_BATCH))
     query = (
-        spark.readStream.schema(schema)
+        spark.readStream.schema(parquet.marking(schema))
         .option("maxFilesPerTrigger", limit)
         .option("maxFileAge", "36500d")
         .parquet(path)
-        .writeStream.foreachBatch(handle_once)
-        .option("checkpointLocation", f"{table.path}/_stream")
+        .transform(parquet.with_source_file)
+        .writeStream.foreachBatch(check_and_handle)
+        .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .start()
     )
@@ -57,4 +79,4 @@ def consume(
     finally:
         query.stop()
     if not table.exists():
-        handle(literal_table(spark, [], schema), -1)
+        handle_once(literal_table(spark, [], schema), -1)

@@ -1,15 +1,20 @@
-"""Answering trip requests as they arrive."""
+"""Streams that apply the saved model: to requests as they arrive, and to the counts that follow."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from railtide.defaults import CUTOFF
+from railtide.defaults import CUTOFF, SLOT
+from railtide.model.evaluation import error_measures, score_against_baseline
+from railtide.operators import feed
+from railtide.operators.counts import after, rejected
+from railtide.operators.incremental import Quarantine, append_new, dates_of
 from railtide.plans.training import saved_model
 from railtide.sources.published import PublishedTable
 from railtide.sources.tables import Tables
-from railtide.sources.workspace import output_folder
-from railtide.streaming.runner import consume
+from railtide.sources.workspace import output_folder, stage
+from railtide.streaming.runner import Progress, consume
 
 
 def stream_score_requests(
@@ -27,9 +32,50 @@ def stream_score_requests(
     table = PublishedTable(spark, f"{output_folder(spark, output_dir)}/answers")
     model = saved_model(tables, model_dir, cutoff)
 
-    def answer(batch: DataFrame, batch_id: int) -> None:
+    def answer(batch: DataFrame, progress: Progress) -> None:
         predictions, rejections = model.answer(batch)
-        table.append(predictions.unionByName(rejections, allowMissingColumns=True), batch=batch_id)
+        table.append(predictions.unionByName(rejections, allowMissingColumns=True), **progress)
 
     consume(tables, "trip_requests", answer, table, interval)
     return table.read().select("request_id", "reject_reason", "prediction", "predicted_ridership")
+
+
+def monitor_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    feed_path: str | None = None,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    cutoff: date = CUTOFF,
+) -> DataFrame:
+    """Keep ``model_errors``, the saved model's error per origin and day, as real counts arrive.
+
+    The latest count of each slot after the cutoff is scored like a request, so no count affects a
+    prediction. A batch restates the days that it touches from ``monitored_records``. Malformed
+    records and those that name an unknown station go to ``monitor_quarantine``.
+    """
+    tables = Tables(spark, data_dir, ridership_feed=feed_path)
+    output = output_folder(spark, output_dir)
+    table = PublishedTable(spark, f"{output}/model_errors", by_date=True)
+    ledger = PublishedTable(spark, f"{output}/monitored_records", by_date=True)
+    quarantine = Quarantine(spark, f"{output}/monitor_quarantine")
+    model = saved_model(tables, model_dir, cutoff)
+
+    def restate(batch: DataFrame, progress: Progress) -> None:
+        checked = stage(feed.check_stations(feed.parse_feed(batch), model.stations))
+        quarantine.add(rejected(checked))
+        records = after(feed.accepted_records(checked), model.cutoff)
+        append_new(ledger, records, "record_id")
+        actuals = feed.latest_records(ledger.read(dates_of(records))).select(*SLOT, "ridership")
+        errors = score_against_baseline(model, actuals).groupBy("origin", "date").agg(
+            F.count("*").alias("actual_rows"),
+            F.sum("ridership").alias("passengers"),
+            F.sum("prediction").alias("predicted_passengers"),
+            *error_measures(),
+        )
+        table.replace_dates(errors.drop("test_rows"), **progress)
+
+    consume(tables, "ridership_feed", restate, table, interval)
+    return table.read()

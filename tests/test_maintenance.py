@@ -1,14 +1,23 @@
 """Stored tables come out the same however their updates are split, ordered or repeated."""
 
 import random
+import re
 from datetime import date, datetime
 
 import pytest
 
+from railtide.operators.incremental import SeriesLedger
 from railtide.plans import history_sql, ingestion, ingestion_sql, maintenance, maintenance_sql
-from railtide.sources.published import PublishedTable, read_published
+from railtide.sources import schemas
+from railtide.sources.published import (
+    PublishedTable,
+    Versions,
+    date_of,
+    read_published,
+    version_of,
+)
 from tests import odd_network
-from tests.support import assert_matches_sql, tuples, write_tables
+from tests.support import assert_matches_sql, frame, tuples, write_tables
 
 
 @pytest.mark.parametrize(
@@ -27,6 +36,10 @@ def test_the_feed_can_come_in_overlapping_pieces(spark, odd_dir, tmp_path, job,
         folder = write_tables(tmp_path / f"piece{number}", **{**tables, "ridership_feed": piece})
         result = job(spark, folder, output_dir=f"{tmp_path}/output")
     assert_matches_sql(result, sql, odd_dir)
+    set_aside = read_published(spark, f"{tmp_path}/output/feed_quarantine")
+    malformed = f"""SELECT record_id, reject_reason FROM ({ingestion_sql.INGEST_FEED})
+                    WHERE reject_reason IS NOT NULL"""
+    assert_matches_sql(set_aside.select("record_id", "reject_reason"), malformed, odd_dir)
 
 
 def test_the_quarantine_keeps_the_original_text(spark, tmp_path):
@@ -49,8 +62,8 @@ def test_a_correction_rewrites_only_the_dates_it_affects(spark, tmp_path):
     table = PublishedTable(spark, f"{tmp_path}/rolling_means")
     for _ in range(2):
         result = maintenance.refresh_rolling_means(spark, folder, output_dir=str(tmp_path))
-        rewritten = [name for name in table.folders() if not name.startswith("version=1/")]
-        assert rewritten == [f"version=2/date={date(2025, 4, day)}" for day in range(12, 20)]
+        rewritten = [(version_of(f), date_of(f)) for f in table.folders() if version_of(f) > 1]
+        assert rewritten == [(2, date(2025, 4, day)) for day in range(12, 20)]
     assert_matches_sql(result, maintenance_sql.REFRESH_ROLLING_MEANS, folder)
 
 
@@ -65,3 +78,31 @@ def test_statistics_take_in_late_rows_and_ignore_a_repeated_load(spark, odd_dir,
     assert_matches_sql(deviations, history_sql.SERIES_STD, odd_dir)
     averages = result.select("origin", "hour", "avg_ridership_origin_hour").distinct()
     assert_matches_sql(averages, history_sql.ORIGIN_HOUR_AVERAGE, odd_dir)
+
+
+def test_a_load_opens_only_its_own_dates_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    def load(*days):
+        rows = [(day, "A", "B", date(2025, 4, day), 8, 6) for day in days]
+        return frame(spark, rows, schemas.RIDERSHIP)
+
+    ledger, opened = SeriesLedger(spark, str(tmp_path)), set()
+    ledger.apply("first", load(1, 2, 3))
+    read, commit = PublishedTable.read, Versions.commit
+
+    def noting_files(self, *dates):
+        rows = read(self, *dates)
+        opened.update(re.findall(r"date=2025-04-(\d+)", " ".join(rows.inputFiles())))
+        return rows
+
+    def stop_before_the_sums(self, name, manifest):
+        if self.root.endswith("series_sums"):
+            raise OSError("stopped on purpose")
+        commit(self, name, manifest)
+
+    monkeypatch.setattr(PublishedTable, "read", noting_files)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr(Versions, "commit", stop_before_the_sums)
+        ledger.apply("second", load(1, 4))
+    assert not ledger.apply("second", load(1, 4))
+    assert tuples(ledger.statistics(), "daily_mean", "weekly_pattern_std") == [(7.5, 6.75**0.5)]
+    assert opened == {"01", "04"}

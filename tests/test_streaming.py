@@ -1,17 +1,16 @@
 """Streams end with the batch answer whatever the arrival order, and after a stop at any point."""
 
-import random
+import shutil
+from datetime import datetime
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from railtide.sources import schemas
-from railtide.sources.published import Versions
+from railtide.sources import published
+from railtide.sources.published import PublishedTable
 from railtide.streaming import counts, counts_sql, feed, feed_sql
-from railtide.streaming.runner import FILES_PER_BATCH_SETTING
-from tests import odd_network
-from tests.support import arrow_table, assert_matches_sql, settings, write_tables
+from tests.restarts import deliver, run_with_restarts
+from tests.support import assert_matches_sql, tuples
 
 STREAMS = {
     counts.stream_daily_totals: ("ridership_history", counts_sql.STREAM_DAILY_TOTALS),
@@ -22,42 +21,42 @@ STREAMS = {
 }
 
 
-def stop_at(patch, batch: int, published: bool):
-    """Make the stream fail in ``batch``, just before or just after it publishes its result."""
-    commit = Versions.commit
-
-    def stopping(self, name, manifest):
-        is_due = manifest["notes"].get("batch") == batch
-        if published or not is_due:
-            commit(self, name, manifest)
-        if is_due:
-            raise OSError("stopped on purpose")
-
-    patch.setattr(Versions, "commit", stopping)
+def count(number, origin="A"):
+    return number, origin, "B", datetime(2025, 5, 1), number, 10 + number
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_shuffled_files_and_restarts(spark, odd_dir, tmp_path, monkeypatch, job):
+def test_shuffled_files_and_restarts(spark, odd_dir, tmp_path, job):
     source, sql = STREAMS[job]
-    tables = odd_network.tables()
-    rows = tables.pop(source)
-    random.Random(6).shuffle(rows)
-    folder = write_tables(tmp_path / "input", **tables)
-    inbox = tmp_path / "input" / f"{source}.parquet"
-    inbox.mkdir()
-
-    with settings(spark, {FILES_PER_BATCH_SETTING: 1}):
-        for batch, published in enumerate([True, False]):
-            piece = arrow_table(rows[batch::2], schemas.BY_TABLE[source])
-            pq.write_table(piece, inbox / f"part-{batch}.parquet")
-            with (
-                monkeypatch.context() as patch,
-                pytest.raises(StreamingQueryException, match="on purpose"),
-            ):
-                stop_at(patch, batch, published)
-                job(spark, folder, output_dir=f"{tmp_path}/output")
-        result = job(spark, folder, output_dir=f"{tmp_path}/output")
-    assert_matches_sql(result, sql, odd_dir)
+    assert_matches_sql(run_with_restarts(spark, job, source, tmp_path), sql, odd_dir)
+
+
+def test_a_file_without_a_column_stops_the_stream_before_it_publishes(spark, tmp_path):
+    deliver(tmp_path, "ridership_history", "a", [count(1)])
+    deliver(tmp_path, "ridership_history", "b", [count(2)], without=("ridership",))
+    with pytest.raises(StreamingQueryException, match="b.parquet lacks the column.* ridership"):
+        counts.stream_daily_totals(spark, str(tmp_path), output_dir=str(tmp_path))
+    assert not PublishedTable(spark, f"{tmp_path}/daily_totals").exists()
+
+
+def test_a_table_without_its_checkpoint_is_not_continued(spark, tmp_path):
+    deliver(tmp_path, "ridership_history", "a", [count(1)])
+    counts.stream_daily_totals(spark, str(tmp_path), output_dir=f"{tmp_path}/whole")
+    shutil.copytree(tmp_path / "whole", tmp_path / "lost", ignore=shutil.ignore_patterns("_stream"))
+    deliver(tmp_path, "ridership_history", "b", [count(2)])
+    with pytest.raises(StreamingQueryException, match="not the checkpoint"):
+        counts.stream_daily_totals(spark, str(tmp_path), output_dir=f"{tmp_path}/lost")
+
+
+def test_a_batch_writes_only_the_pairs_that_it_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(published, "MERGE_FOLDERS", 3)
+    table, entries = PublishedTable(spark, f"{tmp_path}/pair_lags"), []
+    for batch, rows in enumerate([[count(0), count(1, "C")], [count(5)], [count(3)]]):
+        deliver(tmp_path, "ridership_history", str(batch), rows)
+        result = counts.stream_pair_lags(spark, str(tmp_path), output_dir=str(tmp_path))
+        entries.append(tuples(table.read(), "origin", "batch"))
+    assert entries[1:] == [[("A", 0), ("A", 1), ("C", 0)], [("A", 2), ("C", 0)]]
+    assert tuples(result, "origin", "pair_rows", "lag1_ridership") == [("A", 3, 15), ("C", 1, 11)]
 
 
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
