@@ -1,14 +1,20 @@
 """Jobs that show where the counts are wrong or incomplete before a model learns from them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railtide.defaults import SLOT
+from railtide.defaults import CUTOFF, PAIR, SLOT
 from railtide.operators import counts, feed
 from railtide.operators.panel import ObservedDates
 from railtide.operators.spelling import suggest_stations
+from railtide.sources.published import publish
 from railtide.sources.tables import Tables
-from railtide.sources.workspace import checkpoint
+from railtide.sources.workspace import checkpoint, output_folder
+
+# The first day that both the training counts and the history should cover.
+OVERLAP_START = date(2025, 3, 18)
 
 
 def station_name_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,25 +30,67 @@ def station_name_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the runs of observed dates on which an origin fell silent and then came back.
+    """Find the runs of observed dates on which an origin has no rows.
 
     Rolling means and deviations take such dates for days without passengers, so an outage
-    at a busy station distorts them. ``usual_passengers`` is its mean on the other dates.
+    at a busy station distorts them. A run before the origin's first report has no ``last_report``,
+    and one that is still going on has no ``next_report``. ``usual_passengers`` is the origin's mean
+    on the other dates.
     """
     rows = counts.complete(Tables(spark, data_dir).ridership)
-    days = rows.groupBy("origin", "date").agg(F.sum("ridership").alias("passengers"))
+    days = checkpoint(rows.groupBy("origin", "date").agg(F.sum("ridership").alias("passengers")))
+    dates = ObservedDates.of(days)
+    # A report without a date, just after the last one, closes the run that is still going on.
+    closing = days.select("origin").distinct().withColumn("date_rank", F.lit(dates.count + 1))
     origin = Window.partitionBy("origin")
     in_order = origin.orderBy("date_rank")
-    gaps = ObservedDates.of(rows).with_rank(days).select(
+    gaps = dates.with_rank(days).unionByName(closing, allowMissingColumns=True).select(
         "origin",
         F.lag("date").over(in_order).alias("last_report"),
         F.col("date").alias("next_report"),
-        (F.col("date_rank") - F.lag("date_rank").over(in_order) - 1).alias("silent_dates"),
+        (F.col("date_rank") - F.lag("date_rank", 1, 0).over(in_order) - 1).alias("silent_dates"),
         F.avg("passengers").over(origin).alias("usual_passengers"),
     )
     return gaps.where(F.col("silent_dates") > 0)
 
 
+def reconcile_counts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    first_date: date = OVERLAP_START,
+    last_date: date = CUTOFF,
+) -> DataFrame:
+    """Find the slots on which the training counts and the history disagree, as ``disagreements``.
+
+    Forecasts mix the two, so they should agree on the days that both cover. A total is null where
+    its table has no row, and ``difference`` is the history's less the training counts'.
+    """
+    tables = Tables(spark, data_dir)
+    training, history = F.col("training_total"), F.col("history_total")
+
+    def side(rows: DataFrame, total: str) -> DataFrame:
+        within = counts.keyed(rows).where(F.col("date").between(first_date, last_date))
+        return within.select(*SLOT, F.coalesce("ridership", F.lit(0)).alias(total))
+
+    status = (
+        F.when(history.isNull(), "training_only")
+        .when(training.isNull(), "history_only")
+        .otherwise("different")
+    )
+    disagreements = (
+        side(tables.ridership, "training_total")
+        .unionByName(side(counts.as_days(tables.history), "history_total"), True)
+        .groupBy(*PAIR, "date", "hour")
+        .agg(F.sum(training).alias("training_total"), F.sum(history).alias("history_total"))
+        .where(~training.eqNullSafe(history))
+        .withColumn("difference", F.zeroifnull(history) - F.zeroifnull(training))
+        .withColumn("status", status)
+    )
+    return publish(disagreements, f"{output_folder(spark, output_dir)}/disagreements")
+
+
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the slots first reported, and last corrected, each number of days after travel.
 

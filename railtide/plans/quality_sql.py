@@ -1,7 +1,13 @@
 """What the data quality jobs return, stated in DuckDB SQL."""
 
 from railtide.plans.ingestion_sql import UNKNOWN_STATIONS
-from railtide.plans.shared_sql import ACCEPTED_FEED, COMPLETE_COUNTS
+from railtide.plans.shared_sql import (
+    ACCEPTED_FEED,
+    COMPLETE_COUNTS,
+    CUTOFF,
+    KEYED_COUNTS,
+    KEYED_HISTORY,
+)
 
 # DuckDB's own edit distance counts bytes, so one edit is spelt out here in characters.
 STATION_NAME_REPAIRS = f"""
@@ -24,12 +30,31 @@ FROM strays LEFT JOIN compared USING (station) GROUP BY 1, 2
 
 REPORTING_GAPS = f"""
 WITH days AS (SELECT origin, date, sum(ridership) AS total FROM {COMPLETE_COUNTS} GROUP BY ALL),
-steps AS (SELECT origin, lag(date) OVER (PARTITION BY origin ORDER BY date) AS last_report,
-                 date AS next_report, avg(total) OVER (PARTITION BY origin) AS usual_passengers
-          FROM days)
+silent AS (
+    SELECT o.*,
+           (SELECT max(date) FROM days WHERE origin = o.origin AND date < d.date) AS last_report,
+           (SELECT min(date) FROM days WHERE origin = o.origin AND date > d.date) AS next_report
+    FROM (SELECT origin, avg(total) AS usual_passengers FROM days GROUP BY origin) o
+    CROSS JOIN (SELECT DISTINCT date FROM days) d ANTI JOIN days USING (origin, date))
 SELECT origin, last_report, next_report, count(*)::INT AS silent_dates, usual_passengers
-FROM steps JOIN (SELECT DISTINCT date FROM days) ON date > last_report AND date < next_report
-GROUP BY ALL
+FROM silent GROUP BY ALL
+"""
+
+
+def _totals_in_overlap(rows: str, name: str) -> str:
+    return f"""(
+    SELECT origin, destination, date, hour, coalesce(sum(ridership), 0)::BIGINT AS {name}
+    FROM {rows} WHERE date BETWEEN DATE '2025-03-18' AND {CUTOFF} GROUP BY ALL)"""
+
+
+RECONCILE_COUNTS = f"""
+SELECT *, coalesce(history_total, 0) - coalesce(training_total, 0) AS difference,
+       CASE WHEN history_total IS NULL THEN 'training_only'
+            WHEN training_total IS NULL THEN 'history_only' ELSE 'different' END AS status
+FROM {_totals_in_overlap(KEYED_COUNTS, "training_total")}
+FULL JOIN {_totals_in_overlap(KEYED_HISTORY, "history_total")}
+     USING (origin, destination, date, hour)
+WHERE training_total IS DISTINCT FROM history_total
 """
 
 FEED_LATENESS = f"""

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railtide.defaults import CUTOFF
+from railtide.functions.text import line_peak_combo
 from railtide.model.forecast import forecast_by_formula
 from railtide.operators import encoding
 from railtide.operators.encoding import ONE_HOT_FEATURES, OneHotEncoder, TargetEncoder
@@ -13,7 +14,7 @@ from railtide.operators.panel import ObservedDates
 from railtide.operators.recent import RecentHistory
 from railtide.operators.spelling import suggest_stations
 from railtide.operators.statistics import pair_sums
-from railtide.plans import calendar, forecasting, history, network, requests
+from railtide.plans import calendar, forecasting, history, network, quality, requests
 from railtide.plans.encoding import assemble_features
 from railtide.sources import schemas
 from railtide.sources.published import read_published
@@ -56,7 +57,7 @@ def bare_dir(tmp_path_factory):
 
 def test_the_model_input_of_a_bare_network(spark, bare_dir, tmp_path):
     rows = tuples(assemble_features(spark, bare_dir, output_dir=str(tmp_path)))
-    names = [name for _, name in tuples(read_published(spark, f"{tmp_path}/input_names"))]
+    names = [name for _, name, _ in tuples(read_published(spark, f"{tmp_path}/input_names"))]
     found = dict(zip(names, zip(*(features for _, _, features in rows)), strict=True))
     expected = {
         "time_diff_hours": [0, 1, 23, 72, 0, 0, 48],
@@ -158,23 +159,38 @@ def test_target_encoding_pulls_rare_categories_to_the_mean(spark):
 
 
 def with_every_feature(spark, values):
-    rows = frame(spark, [(value, 1) for value in values], "value string, rows long")
-    return rows.withColumns(dict.fromkeys(ONE_HOT_FEATURES, F.col("value")))
+    schema = "value string, rows long, is_peak boolean"
+    rows = frame(spark, [(value, 1, True) for value in values], schema)
+    rows = rows.withColumns(dict.fromkeys(ONE_HOT_FEATURES, F.col("value")))
+    return rows.withColumn("line_peak_combo", line_peak_combo(F.col("is_peak")))
 
 
 def test_null_has_a_one_hot_column_and_an_unseen_value_has_none(spark):
     seen = with_every_feature(spark, ["a", None, "B"])
     encoder = OneHotEncoder.fit(encoding.category_counts(seen))
-    asked = with_every_feature(spark, ["B", "a", None, "unseen"])
-    assert asked.select(encoder.indicators(), encoder.hot_positions()).collect() == [
-        ([1, 0, 0] * 6, list(range(0, 18, 3))),
-        ([0, 1, 0] * 6, list(range(1, 18, 3))),
-        ([0, 0, 1] * 6, list(range(2, 18, 3))),
-        ([0, 0, 0] * 6, []),
+    asked = encoder.transform(with_every_feature(spark, ["B", "a", None, "unseen"]))
+    assert tuples(asked, "value", encoding.indicators(encoder.width), encoding.hot_positions()) == [
+        (None, [0, 0, 1] * 6, list(range(2, 18, 3))),
+        ("B", [1, 0, 0] * 6, list(range(0, 18, 3))),
+        ("a", [0, 1, 0] * 6, list(range(1, 18, 3))),
+        ("unseen", [0, 0, 0] * 6, []),
     ]
 
 
-def test_an_overly_wide_one_hot_encoder_is_refused(spark):
-    many = with_every_feature(spark, [str(n) for n in range(encoding.MAX_ONE_HOT_WIDTH // 5)])
-    with pytest.raises(ValueError, match="categories"):
-        OneHotEncoder.fit(encoding.category_counts(many))
+def test_a_one_hot_encoder_takes_any_number_of_categories(spark, as_if_large):
+    many = with_every_feature(spark, [f"{n:05}" for n in range(11_000)])
+    encoder = OneHotEncoder.fit(encoding.category_counts(many))
+    assert encoder.width == 66_000
+    found = tuples(encoder.transform(many), "value", encoding.hot_positions())
+    assert [hot for _, hot in found] == [list(range(n, 66_000, 11_000)) for n in range(11_000)]
+
+
+def test_outages_are_reported_at_both_ends_of_the_counts_and_between(spark, tmp_path):
+    days = [date(2025, 5, day) for day in (1, 2, 3, 5, 6, 7)]
+    reports = [*(("A", day, 1) for day in days), ("Hub", days[1], 10), ("Hub", days[3], 30)]
+    rows = [(n, origin, "B", day, 8, count) for n, (origin, day, count) in enumerate(reports)]
+    assert tuples(quality.reporting_gaps(spark, write_tables(tmp_path, ridership=rows))) == [
+        ("Hub", None, days[1], 1, 20),
+        ("Hub", days[1], days[3], 1, 20),
+        ("Hub", days[3], None, 2, 20),
+    ]
