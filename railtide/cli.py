@@ -5,20 +5,24 @@ A job's options are the keyword arguments of its function, and its help is its d
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
+import railtide
 from railtide.plans import (
     calendar,
+    capacity,
     encoding,
     evaluation,
     forecasting,
     history,
     ingestion,
+    lifecycle,
     maintenance,
     network,
     quality,
@@ -34,6 +38,7 @@ _JOB_MODULES = (
     training,
     forecasting,
     evaluation,
+    lifecycle,
     ingestion,
     requests,
     network,
@@ -43,6 +48,7 @@ _JOB_MODULES = (
     encoding,
     maintenance,
     reports,
+    capacity,
     quality,
     counts,
     feed,
@@ -52,11 +58,11 @@ _JOB_MODULES = (
 _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function that starts with the parameters ``spark, data_dir``, by name."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
@@ -64,12 +70,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="railtide", description="Demand features and forecasts for rail networks."
-    )
+def build_parser(
+    modules: Sequence[ModuleType] = _JOB_MODULES, package: ModuleType = railtide
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=package.__name__, description=package.__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--data-dir", default=".", help="folder of the input tables")
@@ -80,10 +86,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    modules: Sequence[ModuleType] = _JOB_MODULES,
+    package: ModuleType = railtide,
+) -> None:
+    options = vars(build_parser(modules, package).parse_args(arguments))
     name, data_dir, result_dir = (options.pop(key) for key in ("job", "data_dir", "result"))
-    result = jobs()[name](build_session(f"railtide {name}"), data_dir, **options)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger(railtide.__name__).setLevel(logging.INFO)
+    result = jobs(modules)[name](build_session(f"railtide {name}"), data_dir, **options)
     if result_dir:
         result.write.parquet(result_dir)
     else:
@@ -101,7 +113,8 @@ def _how_to_read(option: inspect.Parameter) -> dict[str, Any] | None:
         (kind,) = set(get_args(kind)) - {NoneType}
     if kind not in _PARSERS:
         return None
-    if option.default is option.empty:
+    # A model without a folder lasts only as long as its application, so no later command finds it.
+    if option.default is option.empty or option.name == "model_dir":
         return {**reading, "type": _PARSERS[kind], "required": True}
     shown = " ".join(map(str, option.default)) if "nargs" in reading else option.default
     about = None if shown is None else f"default: {shown}"

@@ -1,25 +1,41 @@
 """Saving, rebuilding, resuming and the command line, with a small forest on dirty tables."""
 
 from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import functions as F
 
 from railtide import cli
+from railtide.concurrency import side_by_side
 from railtide.defaults import CUTOFF
 from railtide.model.demand import DemandModel
 from railtide.model.learners import random_forest
 from railtide.model.store import ModelStore
 from railtide.model.training import TrainingSet
-from railtide.operators.counts import accepted
+from railtide.operators.counts import accepted, through
 from railtide.operators.requests import check_trip_requests
-from railtide.plans import evaluation, forecasting, training
+from railtide.plans import evaluation, forecasting, lifecycle, training
+from railtide.plans.requests import expand_series_requests
 from railtide.plans.requests_sql import REQUEST_FEATURES
+from railtide.plans.shared_sql import BOTH_ENDS_KNOWN, LATEST_FEED
 from railtide.sources.published import PublishedTable, read_published
 from railtide.sources.tables import Tables
+from railtide.streaming import scoring
 from tests import odd_network
-from tests.support import assert_matches_sql, database, settings, tuples, write_tables
+from tests.restarts import run_with_restarts
+from tests.support import (
+    assert_matches_sql,
+    assert_same_table,
+    database,
+    settings,
+    tuples,
+    write_tables,
+)
 
 SMALL_FOREST = {"trees": 3, "depth": 4}
 
@@ -71,8 +87,8 @@ def test_one_trip_is_predicted_even_at_an_hour_without_counts(spark, model, mode
 
 def test_the_saved_model_gives_requests_the_history_through_the_cutoff(spark, model, odd_dir):
     assert model.summary.last_date > CUTOFF
-    stations = model.features.network.stations
-    valid = accepted(check_trip_requests(Tables(spark, odd_dir).trip_requests, stations, CUTOFF))
+    requests = Tables(spark, odd_dir).trip_requests
+    valid = accepted(check_trip_requests(requests, model.stations, CUTOFF))
     expected = f"""SELECT f.* FROM ({REQUEST_FEATURES}) f JOIN trip_requests USING (request_id)
                    WHERE origin <> '' AND destination <> ''"""
     with database(odd_dir) as tables:
@@ -82,7 +98,8 @@ def test_the_saved_model_gives_requests_the_history_through_the_cutoff(spark, mo
 
 def test_a_fit_ignores_row_order_partitioning_and_later_counts(spark, model, odd_dir, tmp_path):
     def trees(folder):
-        rows = TrainingSet.of(Tables(spark, folder), CUTOFF, model.features.network)
+        given = Tables(spark, folder)
+        rows = TrainingSet.of(given, through(given.ridership, CUTOFF), model.features.network)
         forest = rows.fit(random_forest(**SMALL_FOREST), CUTOFF).regressor
         return forest.toDebugString.splitlines()[1:]
 
@@ -109,15 +126,18 @@ def test_a_model_is_reused_and_outlives_a_failed_rebuild(spark, model, model_dir
 def test_a_rebuild_replaces_the_model_even_after_a_stopped_one(spark, model, tmp_path):
     store = ModelStore(spark, f"{tmp_path}/model")
     assert store.ensure(lambda: model) == "trained"
-    Path(store.path, "version=2", "regressor").mkdir(parents=True)
+    Path(store.path, "_data", "version=2-stopped", "regressor").mkdir(parents=True)
     assert store.load().model_id == model.model_id
 
     one_count = [(1, "Hub", "Pier", date(2025, 5, 1), 8, 12)]
-    folder = write_tables(tmp_path / "input", **{**odd_network.tables(), "ridership": one_count})
+    stations = [(1, "Hub", 4.0, 100.0), (2, "Pier", 4.1, 100.0), (3, "New Halt", 4.2, 100.0)]
+    changed = {**odd_network.tables(), "ridership": one_count, "stations": stations}
+    folder = write_tables(tmp_path / "input", **changed)
     report = training.ensure_model(
         spark, folder, model_dir=store.path, rebuild=True, **SMALL_FOREST
     )
     assert report.collect() == [("rebuilt", 1, date(2025, 5, 1), 12.0)]
+    assert tuples(store.load().stations.table, "station", "lat") == sorted(s[1:3] for s in stations)
     answers = forecasting.score_requests(spark, folder, model_dir=store.path)
     assert set(tuples(answers, "prediction")) == {(None,), (12.0,)}
     importances = training.feature_importance(spark, folder, model_dir=store.path)
@@ -150,7 +170,123 @@ def test_a_stopped_recursive_forecast_resumes_and_ignores_later_history(
     assert forecast(write_tables(tmp_path / "input", **tables), "second") == undisturbed
     assert len(attempts) == 4
     days = [CUTOFF + timedelta(n) for n in (1, 2, 3)]
-    assert PublishedTable(spark, f"{tmp_path}/second/forecast").dates() == days
+    assert PublishedTable(spark, f"{tmp_path}/second/recursive_forecast").dates() == days
+
+
+def test_forecasts_share_a_folder_and_keep_their_rejections(spark, model_dir, odd_dir, tmp_path):
+    options = {"model_dir": model_dir, "output_dir": str(tmp_path)}
+    by_request = ("single_day_forecast", "horizon_forecast", "recursive_forecast")
+    results = {
+        name: getattr(forecasting, name)(spark, odd_dir, horizon_days=2, **options)
+        for name in by_request
+    }
+    results["network_forecast"] = forecasting.network_forecast(spark, odd_dir, days=1, **options)
+    for name, result in results.items():
+        assert tuples(read_published(spark, f"{tmp_path}/{name}")) == tuples(result) != []
+    invalid = expand_series_requests(spark, odd_dir, horizon_days=2).where("step = 0")
+    expected = tuples(invalid, "request_id", "reject_reason")
+    for name in by_request:
+        set_aside = read_published(spark, f"{tmp_path}/{name}_rejections")
+        assert tuples(set_aside, "request_id", "reject_reason") == expected != []
+
+
+def test_a_stopped_stream_answers_every_request_once(spark, model_dir, odd_dir, tmp_path):
+    job = scoring.stream_score_requests
+    streamed = run_with_restarts(spark, job, "trip_requests", tmp_path, model_dir=model_dir)
+    at_once = forecasting.score_requests(spark, odd_dir, model_dir=model_dir)
+    assert tuples(streamed) == tuples(at_once, *streamed.columns)
+
+
+def test_a_stopped_monitor_ends_with_the_errors_of_the_latest_counts(
+    spark, model, model_dir, odd_dir, tmp_path
+):
+    job = scoring.monitor_saved_model
+    streamed = run_with_restarts(spark, job, "ridership_feed", tmp_path, model_dir=model_dir)
+    with database(odd_dir) as tables:
+        actuals = tables.sql(f"""SELECT origin, destination, date, hour, ridership
+            FROM {LATEST_FEED} WHERE date > '{CUTOFF}' AND {BOTH_ENDS_KNOWN}""")
+        scored = model.score(spark.createDataFrame(pa.table(actuals)))
+        tables.from_arrow(scored.toArrow()).create("scored")
+        expected = tables.sql(f"""
+            SELECT origin, date, count(*) AS actual_rows, sum(ridership)::BIGINT AS passengers,
+                   sum(prediction) AS predicted_passengers,
+                   sqrt(avg(pow(ridership - {model.summary.label_mean}, 2))) AS baseline_rmse,
+                   avg(abs(ridership - prediction)) AS mae,
+                   sqrt(avg(pow(ridership - prediction, 2))) AS rmse
+            FROM scored GROUP BY ALL""")
+        assert_same_table(streamed.toArrow(), pa.table(expected))
+    set_aside = read_published(spark, f"{tmp_path}/output/monitor_quarantine")
+    assert {("unknown_station",), ("bad_date",)} <= set(tuples(set_aside, "reject_reason"))
+
+
+@pytest.mark.parametrize(("later_count", "winner"), [(400, "candidate"), (15, "incumbent")])
+def test_the_model_that_does_better_on_later_counts_is_served(
+    spark, model, model_dir, tmp_path, later_count, winner
+):
+    def record(day, count, origin="Hub"):
+        return day, datetime(2025, 6, 17), origin, "Pier", f"2025-06-{day:02}", "8", str(count)
+
+    feed = [record(day, 400 if day <= 9 else later_count) for day in range(1, 13)]
+    feed += [record(13, 1, "Nowhere"), record(14, "many")]
+    tables = {**odd_network.tables(), "ridership_history": [], "ridership_feed": feed}
+    folder = write_tables(tmp_path, **tables)
+    options = {"model_dir": model_dir, "output_dir": folder}
+    result = lifecycle.promote_retrained_model(spark, folder, **options)
+    rows = {"incumbent": model.summary.rows, "candidate": model.summary.rows + 9}
+    assert tuples(result, "model", "train_rows", "test_rows", "serving") == [
+        (name, rows[name], 3, name == winner) for name in sorted(rows)
+    ]
+    baseline = result.where("model = 'incumbent'").first().baseline_rmse
+    assert baseline == pytest.approx(abs(later_count - model.summary.label_mean))
+    assert ModelStore(spark, f"{folder}/serving_model").load().summary.rows == rows[winner]
+    assert ModelStore(spark, model_dir).load().model_id == model.model_id
+    set_aside = {"rejected_counts": "unknown_origin", "feed_quarantine": "bad_ridership"}
+    for name, reason in set_aside.items():
+        assert tuples(read_published(spark, f"{folder}/{name}"), "reject_reason") == [(reason,)]
+
+
+def test_importance_is_a_share_of_what_the_whole_forest_removes(spark, model, model_dir):
+    files = Path(model_dir).glob("_data/*/regressor/data/*.parquet")
+    saved = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    nodes = {(row["treeID"], row["nodeData"]["id"]): row["nodeData"] for row in saved}
+
+    def squared_error(tree, number):
+        weight, total, squares = nodes[tree, number]["impurityStats"]
+        return squares - total**2 / weight
+
+    features = dict(tuples(model.encoders.layout(), "position", "feature"))
+    removed = dict.fromkeys(features.values(), 0.0)
+    for (tree, number), node in nodes.items():
+        if node["leftChild"] >= 0:
+            left = sum(squared_error(tree, node[child]) for child in ("leftChild", "rightChild"))
+            removed[features[node["split"]["featureIndex"]]] += squared_error(tree, number) - left
+    ranked = training.feature_importance(spark, "unused", model_dir=model_dir)
+    shares = {feature: own / sum(removed.values()) for feature, own in removed.items()}
+    assert dict(tuples(ranked, "feature", "importance")) == pytest.approx(shares)
+
+
+@pytest.mark.parametrize("value", [None, float("nan")])
+def test_a_prediction_that_is_no_number_is_an_error(spark, model, monkeypatch, value):
+    broken = spark.range(1).withColumn("prediction", F.lit(value).cast("double"))
+    monkeypatch.setattr(DemandModel, "raw_predictions", lambda self, table: table)
+    with pytest.raises(PySparkException, match="null or NaN"):
+        model.predict(broken).collect()
+
+
+@pytest.mark.parametrize(
+    "name", ["holdout_evaluation", "boosted_demand_model", "forecast_intervals"]
+)
+def test_changing_the_test_counts_changes_no_prediction(spark, model_dir, odd_dir, tmp_path, name):
+    options = {"model_dir": model_dir} if name == "holdout_evaluation" else {"trees": 2}
+    tables = odd_network.tables()
+    tables["ridership_history"] = [
+        (*row[:5], None if row[5] is None else 7000 + row[0]) for row in tables["ridership_history"]
+    ]
+    folders = odd_dir, write_tables(tmp_path, **tables)
+    runs = (partial(getattr(evaluation, name), spark, folder, **options) for folder in folders)
+    usual, changed = side_by_side(spark, *runs)
+    assert tuples(usual.drop("ridership")) == tuples(changed.drop("ridership")) != []
+    assert changed.where("ridership < 7000").isEmpty()
 
 
 def test_a_forecast_without_valid_requests_is_empty(spark, model_dir, odd_dir):
