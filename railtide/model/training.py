@@ -10,7 +10,8 @@ from functools import cached_property
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.param import Param
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtide.concurrency import side_by_side
@@ -20,6 +21,7 @@ from railtide.model.features import CountFeatures
 from railtide.model.inputs import Encoders
 from railtide.operators.encoding import OneHotEncoder, TargetEncoder, category_counts, split_by_peak
 from railtide.operators.features import Network
+from railtide.session import heap_per_task
 from railtide.sources.tables import Tables
 from railtide.sources.workspace import stage
 
@@ -28,6 +30,8 @@ _TASKS_PER_GROUP = 8
 _ROWS_PER_TASK = 100_000
 # Rows of one series pass through the same tree nodes, which suits the processor's cache.
 _SERIES_ROWS_TOGETHER = 32
+# The part of a task's heap that split statistics may take.
+_STATISTICS_SHARE = 0.15
 
 
 @dataclass(frozen=True)
@@ -95,4 +99,16 @@ class TrainingSet:
     def fit_regressor(self, learner: Estimator) -> Model:
         """The regressor alone, for trying several within one model."""
         vector = array_to_vector("features").alias("features")
-        return learner.fit(self.dealt.select("ridership", vector))
+        rows = self.dealt.select("ridership", vector)
+        return learner.fit(rows, _within_heap(learner, rows.sparkSession))
+
+
+def _within_heap(learner: Estimator, spark: SparkSession) -> dict[Param, int]:
+    """Shrink a tree learner's buffer of split statistics if the heap cannot hold one per task.
+
+    The trees are the same either way; a smaller buffer takes more passes over the rows.
+    """
+    if not learner.hasParam("maxMemoryInMB"):
+        return {}
+    affordable = int(heap_per_task(spark) * _STATISTICS_SHARE) >> 20
+    return {learner.maxMemoryInMB: max(1, min(learner.getMaxMemoryInMB(), affordable))}

@@ -7,7 +7,6 @@ otherwise it is shuffled, with the rows of each hot key salted over several task
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -18,10 +17,10 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from railtide.concurrency import side_by_side
 from railtide.operators.skew import PIECES, HotKeys, find_hot_keys
+from railtide.session import byte_size
 from railtide.sources.workspace import checkpoint
 
 _FIELD_BYTES = 8
-_BYTE_SIZE = re.compile(r"(-?\d+)\s*([kmgtp]?)b?")
 
 
 @dataclass(frozen=True)
@@ -93,14 +92,8 @@ def _salted_join(
     )
 
 
-def _broadcast_limit(table: DataFrame) -> int:
-    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = _BYTE_SIZE.fullmatch(setting.strip().lower()).groups()
-    return int(number) * 1024 ** " kmgtp".index(unit)
-
-
 def _measures_small(table: DataFrame) -> bool:
-    limit = _broadcast_limit(table)
+    limit = byte_size(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
     if limit < 0:
         return False
     size = table.agg(F.sum(_row_bytes(table.schema))).first()[0]

@@ -1,5 +1,6 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -31,3 +32,22 @@ def build_session(
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def heap_per_task(spark: SparkSession) -> int:
+    """The bytes of JVM heap that each of the tasks running side by side can count on."""
+    if is_local(spark):
+        heap, tasks = "spark.driver.memory", spark.sparkContext.defaultParallelism
+    else:
+        heap, tasks = "spark.executor.memory", int(spark.conf.get("spark.executor.cores", "1"))
+    return byte_size(spark.conf.get(heap, "1g"), plain_unit="m") // tasks
+
+
+def byte_size(setting: str, plain_unit: str = "b") -> int:
+    """The bytes that a setting such as "64m" stands for."""
+    number, unit = re.fullmatch(r"(-?\d+)([bkmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or plain_unit)
