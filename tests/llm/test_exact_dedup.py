@@ -13,7 +13,8 @@ from tests.llm.corpora import assert_matches_sql, awkward, awkward_rows, documen
 def brute_force(rows):
     groups = defaultdict(list)
     for doc_id, text, *_ in rows:
-        groups[re.sub("[ \t-\r]", "", text or "")].append((-len(text or ""), doc_id is None, doc_id))
+        text = text or ""
+        groups[re.sub("[ \t-\r]", "", text)].append((-len(text), doc_id is None, doc_id))
     return Counter(
         (doc_id, min(group)[2], len(group), place == 0, sha256(content.encode()).hexdigest())
         for content, group in groups.items()

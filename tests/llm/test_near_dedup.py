@@ -29,7 +29,8 @@ def brute_force(rows, percent):
     expected = Counter()
     for (doc_id, *_), own, members in zip(rows, group, sets):
         ids = [row[0] for row, other in zip(rows, group) if other == own and row[0] is not None]
-        expected[doc_id, len(members), min(ids, default=None), doc_id == min(ids, default=None)] += 1
+        smallest = min(ids, default=None)
+        expected[doc_id, len(members), smallest, doc_id == smallest] += 1
     return expected
 
 
