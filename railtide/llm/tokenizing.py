@@ -1,5 +1,6 @@
 """Turning whole documents into the token ids of a published tokenizer."""
 
+import os
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +24,8 @@ class DocumentEncoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core; Spark supplies the parallelism.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -49,5 +52,5 @@ class DocumentEncoder:
         return encoded
 
     def _encode(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, ID_TYPE).tobytes()
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.fromiter(encoding.ids, ID_TYPE).tobytes()
