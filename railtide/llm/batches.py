@@ -17,6 +17,9 @@ SLICE_BYTES = 2 << 20
 
 T = TypeVar("T")
 
+# Named columns, or a list of rows.
+Result = dict | list[dict]
+
 
 class Words(NamedTuple):
     """The words of several texts. Text ``i`` is ``distinct[ids[bounds[i]:bounds[i + 1]]]``."""
@@ -78,10 +81,6 @@ def tokenizer_file(path: str | None, default_name: str) -> Path:
     return Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default_name)
 
 
-def arrow_schema(ddl: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(ddl))
-
-
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each holds about ``size`` bytes of ``text``."""
     for batch in batches:
@@ -90,22 +89,30 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
             yield batch.slice(start, stop - start)
 
 
-def map_slices(
-    texts: DataFrame,
-    compute: Callable[[pa.RecordBatch], dict | list[dict]],
-    schema: str,
-    size: int = SLICE_BYTES,
+def map_batches(
+    rows: DataFrame, compute: Callable[[Iterable[pa.RecordBatch]], Iterable[Result]], schema: str
 ) -> DataFrame:
-    """Apply ``compute`` to each slice of ``texts``. It returns named columns or a list of rows."""
-    layout = arrow_schema(schema)
+    """Stream each partition through ``compute``. Names that ``schema`` lacks are ignored."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, size):
-            result = compute(rows)
+        for result in compute(batches):
             build = pa.record_batch if isinstance(result, dict) else pa.RecordBatch.from_pylist
             yield build(result, schema=layout)
+        # The worker outlives the task, and its next one may need the memory outside Arrow.
+        pa.default_memory_pool().release_unused()
 
-    return texts.mapInArrow(each, schema)
+    return rows.mapInArrow(each, schema)
+
+
+def map_slices(
+    texts: DataFrame,
+    compute: Callable[[pa.RecordBatch], Result],
+    schema: str,
+    size: int = SLICE_BYTES,
+) -> DataFrame:
+    """Apply ``compute`` to each slice of ``texts``."""
+    return map_batches(texts, lambda batches: map(compute, slices(batches, size)), schema)
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -19,7 +19,16 @@ from pyspark.sql.types import IntegerType
 from railtide.llm import trigrams
 from railtide.llm.batches import bounds_of, map_slices, run_bounds, split_words
 from railtide.llm.documents import texts_of
-from railtide.llm.packets import PACKETS, by_shard, counted, map_packets, pack, sum_packets, unpack
+from railtide.llm.packets import (
+    PACKETS,
+    by_shard,
+    counted,
+    map_packets,
+    merged,
+    pack,
+    sum_packets,
+    unpack,
+)
 from railtide.llm.trigrams import FIRST_WORD, WORD_MASK, Level, Sharding, Vocabulary
 from railtide.sources.literals import literal_array
 from railtide.sources.workspace import stage
@@ -29,7 +38,6 @@ WORDS_PER_SHAPE = 1 << 16
 
 # Log probabilities are summed as whole parts of this many, whatever order they arrive in.
 _PARTS = 1 << 16
-_SLICE_BYTES = 4 << 20
 _REQUEST = 4
 
 
@@ -75,7 +83,7 @@ def fit_kneser_ney(
             for shard, own in by_shard(users):
                 yield [pack(shard, keys[entries[own]], counts[entries[own]])]
 
-    third = stage(sum_packets(map_slices(texts, count_trigrams, PACKETS, _SLICE_BYTES), shards))
+    third = stage(sum_packets(map_slices(texts, count_trigrams, PACKETS), shards))
     second = stage(sum_packets(map_packets(third, count_predecessors, PACKETS), shards))
     beside_third = sum_packets(map_packets(second, hand_out, PACKETS), shards)
     tables = beside_third.withColumn("order", F.lit(2)).union(third.withColumn("order", F.lit(3)))
@@ -131,11 +139,11 @@ def _vocabulary(texts: DataFrame, size: int, shards: int) -> Vocabulary:
         return counted(trigrams.word_hashes(words.distinct)[words.ids], lambda h: h * shards >> 32)
 
     def most_frequent(packets: Iterator[dict]) -> Iterator[dict]:
-        for hashes, counts in map(unpack, packets):
+        for _, hashes, counts in merged(packets):
             best = np.argsort(-counts, kind="stable")[:size]
             yield {"word": hashes[best], "count": counts[best]}
 
-    counts = sum_packets(map_slices(texts, count_words, PACKETS, _SLICE_BYTES), shards)
+    counts = map_slices(texts, count_words, PACKETS).repartitionById(shards, "shard")
     leaders = map_packets(counts, most_frequent, "word long, count long")
     chosen = leaders.orderBy(F.desc("count"), "word").limit(size).collect()
     return Vocabulary(np.array([row.word for row in chosen], np.int64))
@@ -195,7 +203,7 @@ def _requests(
             )
         return packets
 
-    return map_slices(texts, request, f"{PACKETS}, order int, task int, rows binary", _SLICE_BYTES)
+    return map_slices(texts, request, f"{PACKETS}, order int, task int, rows binary")
 
 
 def _answers(

@@ -11,7 +11,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from railtide.llm.batches import arrow_schema, run_bounds, runs, sum_between
+from railtide.llm.batches import Result, map_batches, run_bounds, runs
 
 PACKETS = "shard int, gaps array<binary>, values array<binary>"
 
@@ -24,7 +24,8 @@ def pack(shard: int, keys: np.ndarray, values: np.ndarray) -> dict:
 
 
 def unpack(packet: dict) -> tuple[np.ndarray, np.ndarray]:
-    return np.cumsum(_integers(packet["gaps"])), _integers(packet["values"])
+    gaps = _integers(packet["gaps"])
+    return np.cumsum(gaps, out=gaps), _integers(packet["values"])
 
 
 def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -41,41 +42,45 @@ def counted(keys: np.ndarray, shard_of: Callable[[np.ndarray], np.ndarray]) -> l
 
 
 def map_packets(
-    packets: DataFrame, compute: Callable[[Iterator[dict]], Iterator[dict | list]], schema: str
+    packets: DataFrame, compute: Callable[[Iterator[dict]], Iterator[Result]], schema: str
 ) -> DataFrame:
     """Stream each partition's packets through ``compute``, which yields columns or rows."""
-    layout = arrow_schema(schema)
 
-    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        for result in compute(rows):
-            build = pa.record_batch if isinstance(result, dict) else pa.RecordBatch.from_pylist
-            yield build(result, schema=layout)
+    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[Result]:
+        return compute(row.as_py() for batch in batches for row in batch.to_struct_array())
 
-    return packets.mapInArrow(each, schema)
+    return map_batches(packets, each, schema)
 
 
 def sum_packets(packets: DataFrame, shards: int) -> DataFrame:
     """One packet per shard, with the values of each key added up."""
 
     def merge(arriving: Iterator[dict]) -> Iterator[list[dict]]:
-        parts, waiting = [], 0
-        for packet in arriving:
-            parts.append(unpack(packet))
-            waiting += len(parts[-1][0])
-            if waiting > _MERGE_ENTRIES:
-                parts, waiting = [_summed(parts)], 0
-        if parts:
-            yield [pack(packet["shard"], *_summed(parts))]
+        yield [pack(*summed) for summed in merged(arriving)]
 
     return map_packets(packets.repartitionById(shards, "shard"), merge, PACKETS)
 
 
+def merged(packets: Iterator[dict]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The shard, keys and summed values of the packets of one shard, if there are any."""
+    parts, waiting = [], 0
+    for packet in packets:
+        parts.append(unpack(packet))
+        waiting += len(parts[-1][0])
+        if waiting > _MERGE_ENTRIES:
+            parts, waiting = [_summed(parts)], 0
+    if parts:
+        yield packet["shard"], *_summed(parts)
+
+
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Empties ``parts``, so that their memory is free for the sort."""
     keys, values = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys, kind="stable")
-    bounds = run_bounds(keys[order])
-    return keys[order[bounds[:-1]]], sum_between(values[order], bounds)
+    parts.clear()
+    values = values[np.argsort(keys, kind="stable")]
+    keys.sort(kind="stable")
+    starts = run_bounds(keys)[:-1]
+    return keys[starts], np.add.reduceat(values, starts)
 
 
 def _planes(integers: np.ndarray) -> list[bytes]:

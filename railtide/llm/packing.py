@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtide.llm.batches import arrow_schema, per_worker, slices, tokenizer_file
+from railtide.llm.batches import map_batches, per_worker, slices, tokenizer_file
 from railtide.llm.documents import texts_of
 from railtide.llm.tiers import Packed, Piece, Shelves, balanced_steps, rank_of
 from railtide.llm.tokenizing import ID_TYPE, DocumentEncoder
@@ -66,7 +66,7 @@ def pack_documents(
     """
     definition = tokenizer_file(tokenizer_path, "word_bpe_49k.json").read_text(encoding="utf-8")
     encoder = per_worker(docs.sparkSession, lambda: DocumentEncoder(definition))
-    schema, end = arrow_schema(_PIECES), np.array(layout.end_id, ID_TYPE).tobytes()
+    end = np.array(layout.end_id, ID_TYPE).tobytes()
 
     def documents(batches: Iterable[pa.RecordBatch], row_ids: Iterator[int]) -> Iterator[Piece]:
         for rows in slices(batches):
@@ -74,15 +74,14 @@ def pack_documents(
                 tokens = len(ids) // ID_TYPE.itemsize + 1
                 yield Piece(doc_id, next(row_ids), tokens, 0, tokens, ids + end)
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
         first_id = TaskContext.get().partitionId() * _IDS_PER_PARTITION
         step_ids, sequence_ids = count(first_id), count(first_id)
         for steps in _steps_by_pool(documents(batches, count(first_id)), layout):
-            rows = list(_placed(steps, step_ids, sequence_ids, layout.ranks))
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            yield list(_placed(steps, step_ids, sequence_ids, layout.ranks))
 
     ordered = texts_of(docs).sortWithinPartitions(F.xxhash64("doc_id", "text_hash"), "doc_id")
-    return ordered.mapInArrow(pack, _PIECES)
+    return map_batches(ordered, pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -20,7 +20,6 @@ from railtide.llm.batches import (
     run_bounds,
     scramble,
     split_words,
-    sum_between,
 )
 
 START, END = 0, 1
@@ -125,13 +124,23 @@ class Level:
     """The n-grams of one order, from sorted keys whose contexts are complete."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        bounds = run_bounds(keys >> WORD_BITS)
-        taken, totals = discounts[np.minimum(counts, 3)], sum_between(counts, bounds)
-        self._keys, self._contexts = keys, keys[bounds[:-1]] >> WORD_BITS
-        self._discounted = (counts - taken) / np.repeat(totals, np.diff(bounds))
-        self._left_over = sum_between(taken, bounds) / totals
+        starts = run_bounds(keys >> WORD_BITS)[:-1]
+        self._keys, self._contexts = keys, keys[starts] >> WORD_BITS
+        self._discounts = discounts
+        self._counts = _narrowed(counts)
+        self._totals = _narrowed(np.add.reduceat(counts, starts))
+        self._taken = np.add.reduceat(self._discount(self._counts), starts).astype(np.float32)
 
     def interpolate(self, keys: np.ndarray, lower_order: np.ndarray | float) -> np.ndarray:
         """The probability of each last word. An unseen context leaves all to the order below."""
-        weight = look_up(self._contexts, self._left_over, keys >> WORD_BITS, 1.0)
-        return look_up(self._keys, self._discounted, keys, 0.0) + weight * lower_order
+        counts = look_up(self._keys, self._counts, keys, 0)
+        taken = look_up(self._contexts, self._taken, keys >> WORD_BITS, 1)
+        totals = look_up(self._contexts, self._totals, keys >> WORD_BITS, 1)
+        return (counts - self._discount(counts) + taken * lower_order) / totals
+
+    def _discount(self, counts: np.ndarray) -> np.ndarray:
+        return self._discounts[np.minimum(counts, 3)]
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
