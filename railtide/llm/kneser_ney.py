@@ -1,13 +1,15 @@
 """An interpolated modified Kneser-Ney trigram model whose counts stay sharded over the cluster.
 
 Scoring is a join. Every trigram of every document travels to the shard that holds its counts, and
-each shard returns one partial log probability per document. Texts are never shuffled, and only the
-vocabulary with its unigram probabilities is broadcast.
+each shard returns its part of the log probabilities to the slice of documents that asked. Texts are
+never shuffled, and only the vocabulary with its unigram probabilities is broadcast.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from railtide.llm import trigrams
-from railtide.llm.batches import bounds_of, map_slices, run_bounds, split_words
-from railtide.llm.documents import texts_of
+from railtide.llm.batches import bounds_of, map_batches, map_slices, run_bounds, slices, split_words
+from railtide.llm.documents import join_totals, shuffle_partitions, texts_of
 from railtide.llm.packets import (
     PACKETS,
     by_shard,
@@ -38,7 +40,9 @@ WORDS_PER_SHAPE = 1 << 16
 
 # Log probabilities are summed as whole parts of this many, whatever order they arrive in.
 _PARTS = 1 << 16
+# Requests sort behind the tables of orders 2 and 3.
 _REQUEST = 4
+_ADDRESSED = f"{PACKETS}, slice long, roster binary"
 
 
 @dataclass(frozen=True)
@@ -118,19 +122,8 @@ def perplexities(
         .repartitionById(int(first_tasks[-1]), "task")
         .sortWithinPartitions("order")
     )
-    sums = (
-        _answers(joined, model.unigrams, model.discounts)
-        .groupBy("row")
-        .agg(F.sum("surprise").alias("surprise"), F.sum("predictions").alias("predictions"))
-    )
-    # Rows that agree in id and text have been summed together.
-    repeats = rows.groupBy("row").agg(F.count("*").alias("repeats"))
-    scores = sums.join(repeats, "row").select(
-        "row",
-        F.expr("predictions div repeats - 1").alias("n_words"),
-        F.exp(F.col("surprise") / F.col("predictions") / _PARTS).alias("perplexity"),
-    )
-    return rows.join(scores, "row").drop("row", "bytes")
+    scores = _gathered(_answers(joined, model.unigrams, model.discounts)).distinct()
+    return join_totals(rows, scores, "row").drop("row", "bytes")
 
 
 def _vocabulary(texts: DataFrame, size: int, shards: int) -> Vocabulary:
@@ -145,7 +138,8 @@ def _vocabulary(texts: DataFrame, size: int, shards: int) -> Vocabulary:
 
     counts = map_slices(texts, count_words, PACKETS).repartitionById(shards, "shard")
     leaders = map_packets(counts, most_frequent, "word long, count long")
-    chosen = leaders.orderBy(F.desc("count"), "word").limit(size).collect()
+    chosen = stage(leaders.orderBy(F.desc("count"), "word").limit(size)).collect()
+    chosen.sort(key=lambda row: (-row["count"], row.word))
     return Vocabulary(np.array([row.word for row in chosen], np.int64))
 
 
@@ -184,32 +178,33 @@ def _unigrams(bigrams: DataFrame, size: int) -> np.ndarray:
 def _requests(
     texts: DataFrame, vocabulary: Vocabulary, sharding: Sharding, first_tasks: np.ndarray
 ) -> DataFrame:
-    """Packets of trigrams to score, each with the place of its document in ``rows``."""
-
-    def request(batch: pa.RecordBatch) -> list[dict]:
-        keys, owners = vocabulary.trigrams(batch["text"])
-        rows, packets = batch["row"].to_numpy(), []
-        for shard, own in by_shard(sharding.of_trigrams(keys)):
-            bounds, order = run_bounds(owners[own]), np.argsort(keys[own], kind="stable")
-            places = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            first, stop = first_tasks[shard : shard + 2]
-            packets.append(
-                {
-                    **pack(shard, keys[own[order]], places[order]),
-                    "order": _REQUEST,
-                    "task": first + TaskContext.get().partitionId() % (stop - first),
-                    "rows": rows[owners[own[bounds[:-1]]]].tobytes(),
-                }
-            )
-        return packets
-
-    return map_slices(texts, request, f"{PACKETS}, order int, task int, rows binary")
+    """Packets of trigrams to score, each with the place of its document in its ``slice``.
+
+    A slice's first packet also carries the ``roster`` of those documents. The rows are sorted, so
+    that a task that is run again cuts the same slices.
+    """
+
+    def request(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
+        partition = TaskContext.get().partitionId()
+        tasks = first_tasks[:-1] + partition % np.diff(first_tasks)
+        for number, rows in enumerate(slices(batches), partition << 32):
+            keys, owners = vocabulary.trigrams(rows["text"])
+            packets = []
+            for shard, own in by_shard(sharding.of_trigrams(keys)):
+                own = own[np.argsort(keys[own], kind="stable")]
+                address = {"order": _REQUEST, "task": tasks[shard], "slice": number}
+                packets.append({**pack(shard, keys[own], owners[own]), **address})
+            packets[0]["roster"] = np.stack([rows["row"].to_numpy(), np.bincount(owners)]).tobytes()
+            yield packets
+
+    schema = f"{_ADDRESSED}, order int, task int"
+    return map_batches(texts.sortWithinPartitions("row"), request, schema)
 
 
 def _answers(
     joined: DataFrame, unigrams: np.ndarray, discounts: dict[int, np.ndarray]
 ) -> DataFrame:
-    """Partial sums of negative log probability, from tasks that get their tables first."""
+    """A packet of negative log probabilities by document for each request. Tables arrive first."""
 
     def surprise(keys: np.ndarray, levels: dict[int, Level]) -> np.ndarray:
         last = keys & WORD_MASK
@@ -220,7 +215,7 @@ def _answers(
         is_shape = (last > trigrams.END) & (last < FIRST_WORD)
         return np.rint((is_shape * math.log(WORDS_PER_SHAPE) - np.log(probability)) * _PARTS)
 
-    def answer(packets: Iterator[dict]) -> Iterator[dict]:
+    def answer(packets: Iterator[dict]) -> Iterator[list[dict]]:
         levels = {}
         for packet in packets:
             keys, values = unpack(packet)
@@ -229,10 +224,25 @@ def _answers(
                 continue
             bounds = run_bounds(keys)
             each = np.repeat(surprise(keys[bounds[:-1]], levels), np.diff(bounds))
-            yield {
-                "row": np.frombuffer(packet["rows"], np.int64),
-                "surprise": np.bincount(values, each).astype(np.int64),
-                "predictions": np.bincount(values),
-            }
+            places = np.flatnonzero(np.bincount(values))
+            sums = np.bincount(values, each)[places].astype(np.int64)
+            yield [{**packet, **pack(packet["shard"], places, sums)}]
+
+    return map_packets(joined, answer, _ADDRESSED)
+
+
+def _gathered(answers: DataFrame) -> DataFrame:
+    """``row, n_words, perplexity`` from the answers of all shards."""
+
+    def gather(packets: Iterator[dict]) -> Iterator[dict]:
+        for _, group in groupby(packets, itemgetter("slice")):
+            parts = list(group)
+            roster = next(part["roster"] for part in parts if part["roster"])
+            rows, predictions = np.frombuffer(roster, np.int64).reshape(2, -1)
+            ((_, _, surprise),) = merged(parts)
+            perplexity = np.exp(surprise / predictions / _PARTS)
+            yield {"row": rows, "n_words": predictions - 1, "perplexity": perplexity}
 
-    return map_packets(joined, answer, "row long, surprise long, predictions long")
+    by_slice = answers.repartition(shuffle_partitions(answers.sparkSession), "slice")
+    schema = "row long, n_words long, perplexity double"
+    return map_packets(by_slice.sortWithinPartitions("slice"), gather, schema)

@@ -61,7 +61,7 @@ def sum_packets(packets: DataFrame, shards: int) -> DataFrame:
     return map_packets(packets.repartitionById(shards, "shard"), merge, PACKETS)
 
 
-def merged(packets: Iterator[dict]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def merged(packets: Iterable[dict]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The shard, keys and summed values of the packets of one shard, if there are any."""
     parts, waiting = [], 0
     for packet in packets:
