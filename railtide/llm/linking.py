@@ -6,7 +6,11 @@ left outside their bucket's largest class then look for partners, in tiles of bo
 parity maps rule out pairs that cannot be linked. A set proposes its closest partners first, and
 is heard again with a larger quota until it has none left, so no link is lost.
 
-The input has one row per set: ``node, buckets, crowd, size, parity, text``.
+A bucket can also be huge because many texts share a passage without being near copies. Their own
+shingles prove that they cannot be linked, and they leave such a bucket before any tile is made.
+
+The input has one row per set: ``node, buckets, largest_bucket, size, parity, text``. The more
+central a set is, the smaller its ``node``.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,10 +23,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtide.llm.arrays import indices
-from railtide.llm.batches import bounds_of, bytes_of, map_slices
+from railtide.llm.batches import bounds_of, bytes_of, map_slices, owners
 from railtide.llm.components import connected_components
 from railtide.llm.documents import join_totals
-from railtide.llm.sketching import PARITY_BITS, Similarity
+from railtide.llm.sketching import PARITY_BITS, Similarity, shingle_sets
 from railtide.sources.workspace import stage
 
 _QUOTA_GROWTH = 16
@@ -36,22 +40,59 @@ def link_sets(
 
     ``tile_side`` and ``quota`` shape the work and have no effect on the result.
     """
-    classes = stage(_verified(_leaders(nodes), nodes, similarity))
+    placed = stage(_leaders_and_buckets(nodes, similarity, crowded=tile_side // 8))
+    contenders = placed.drop("partner")
+    classes = stage(_verified(placed.select("node", "partner"), nodes, similarity))
     while True:
-        proposals = stage(_proposals(_tiles(nodes, classes, tile_side), similarity, quota))
+        proposals = stage(_proposals(_tiles(contenders, classes, tile_side), similarity, quota))
         classes = connected_components(classes.union(_verified(proposals, nodes, similarity)))
         if proposals.where(F.col("rank") == quota).isEmpty():
             return classes
         quota *= _QUOTA_GROWTH
 
 
-def _leaders(nodes: DataFrame) -> DataFrame:
-    """For each set, the other set that is most often the most central one of its buckets."""
-    members = nodes.select("node", "crowd", F.explode("buckets").alias("bucket"))
-    centre = F.max(F.struct("crowd", "node"))["node"]
-    led = join_totals(members, members.groupBy("bucket").agg(centre.alias("centre")), "bucket")
-    leader = F.mode("centre", deterministic=True)
-    return led.where("node != centre").groupBy("node").agg(leader.alias("partner"))
+def _leaders_and_buckets(nodes: DataFrame, similarity: Similarity, crowded: int) -> DataFrame:
+    """Each set with its leader as ``partner``, and the ``buckets`` in which it may have a link.
+
+    The leader is the other set that is most often the most central one of its buckets. A set
+    leaves a bucket of over ``crowded`` sets if its private shingles alone, with the fewest that any
+    set there brings, are more differences than a link has room for.
+    """
+    private = _private_shingles(nodes.where(F.col("largest_bucket") > crowded), similarity.width)
+    room = similarity.room(F.col("size"), F.zeroifnull("private")).alias("room")
+    members = nodes.join(stage(private), "node", "left").select(
+        "node", room, F.explode("buckets").alias("bucket")
+    )
+    buckets = members.groupBy("bucket").agg(
+        F.min("node").alias("centre"), F.count("*").alias("sets"), F.max("room").alias("most_room")
+    )
+    hopeful = (F.col("sets") <= crowded) | (F.col("room") + F.col("most_room") >= 0)
+    return (
+        join_totals(members, buckets, "bucket")
+        .groupBy("node")
+        .agg(
+            F.mode(F.nullif("centre", "node"), deterministic=True).alias("partner"),
+            F.collect_list(F.when(hopeful, F.col("bucket"))).alias("buckets"),
+        )
+        .join(nodes.select("node", "size", "parity"), "node")
+    )
+
+
+def _private_shingles(nodes: DataFrame, width: int) -> DataFrame:
+    """For each set, the number of its shingles that none of the other ``nodes`` has."""
+
+    def list_shingles(rows: pa.RecordBatch) -> dict:
+        sets = shingle_sets(rows["text"], width)
+        return {"node": rows["node"].take(owners(sets.sizes)), "shingle": sets.hashes.view("i8")}
+
+    return (
+        map_slices(nodes.select("node", "text"), list_shingles, "node long, shingle long")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("private"))
+    )
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -148,7 +189,7 @@ def _screen(tiles: pa.ListArray, similarity: Similarity, quota: int) -> Iterator
             seekers = all_seekers[first : first + _SEEKERS_AT_ONCE, None]
             flipped = np.bitwise_count(parity[seekers] ^ parity[others]).sum(2, dtype=np.int64)
             difference = np.maximum(flipped, np.abs(size[seekers] - size[others]))
-            possible = similarity.allows(size[seekers] + size[others], difference)
+            possible = similarity.room(size[seekers] + size[others], difference) >= 0
             possible &= label[seekers] != label[others]
             for i in np.flatnonzero(possible.any(axis=1)):
                 near = np.flatnonzero(possible[i])

@@ -17,6 +17,10 @@ from railtide.llm.linking import link_sets
 from railtide.llm.sketching import Similarity, band_keys, parity_maps, shingle_sets
 from railtide.sources.workspace import stage
 
+# A set's number takes 33 bits and those of its partition, of which there may be two million.
+_NUMBER_BITS = 54
+_CENTRALITY_STEPS = 10
+
 
 def near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), **linking: int
@@ -38,8 +42,8 @@ def near_duplicates(
     links = link_sets(nodes, similarity, **linking)
     members = nodes.join(links, "node", "left").withColumn("root", F.coalesce("partner", "node"))
     smallest = members.groupBy("root").agg(F.min("first_id").alias("linked_id"))
-    linked = join_totals(members, smallest, "root").select("node", "linked_id")
-    by_set = sets.join(linked, "node", "left").select("set_key", "linked_id", "first_id")
+    linked = join_totals(members, smallest, "root").select("number", "linked_id")
+    by_set = sets.join(linked, "number", "left").select("set_key", "linked_id", "first_id")
     component = F.coalesce("linked_id", "first_id", "doc_id")
     return sketches.join(by_set, "set_key", "left").select(
         "doc_id",
@@ -72,7 +76,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
-    """One node per shingle set. Its number is arbitrary, and fixed once the table is written."""
+    """One row per shingle set. Its number is arbitrary, and fixed once the table is written."""
     return (
         sketches.where("n_shingles > 0")
         .groupBy("set_key")
@@ -81,19 +85,28 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
             F.min(row_key()).alias("key"),
             F.any_value("buckets").alias("buckets"),
         )
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumn("number", F.monotonically_increasing_id())
     )
 
 
 def _sharing_buckets(sets: DataFrame) -> DataFrame:
-    """The nodes with the buckets that they share; ``crowd`` sums the sizes of those buckets."""
-    members = sets.select("node", F.explode("buckets").alias("bucket"))
+    """The sets that share buckets, with those buckets and a ``node`` that falls with centrality.
+
+    A set is central if its buckets are large in all. With that order, the links to leaders already
+    point the way in which connected components are found.
+    """
+    members = sets.select("number", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
+    centrality = F.floor(F.log2(F.sum("count")) * _CENTRALITY_STEPS)
     return (
         join_totals(members, shared, "bucket")
-        .groupBy("node")
-        .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("crowd"))
-        .join(sets.select("node", "key", "first_id"), "node")
+        .groupBy("number")
+        .agg(
+            (F.col("number") - F.shiftleft(centrality, _NUMBER_BITS)).alias("node"),
+            F.collect_list("bucket").alias("buckets"),
+            F.max("count").alias("largest_bucket"),
+        )
+        .join(sets.select("number", "key", "first_id"), "number")
     )
 
 
@@ -104,6 +117,6 @@ def _with_texts(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
         return {**given, "size": sets.sizes, "parity": list(map(bytes, parity_maps(sets)))}
 
     fetched = nodes.join(texts.select(row_key().alias("key"), "text"), "key")
-    schema = """node long, first_id long, buckets array<long>, crowd long, text string,
-        size long, parity binary"""
+    schema = """node long, number long, first_id long, buckets array<long>, largest_bucket long,
+        text string, size long, parity binary"""
     return map_slices(fetched.dropDuplicates(["key"]).drop("key"), summarise, schema)

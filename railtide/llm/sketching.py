@@ -6,11 +6,12 @@ The sketch is that of Dahlgaard, Knudsen and Thorup, "Fast Similarity Sketching"
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from railtide.llm.batches import (
     bounds_of,
@@ -28,6 +29,8 @@ EMPTY_BIN = np.uint64(2**64 - 1)
 _VALUE_BITS = 48
 _ROLLING_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -65,10 +68,13 @@ class Similarity:
         shared = len(one & other)
         return shared > 0 and shared >= self.ratio * (len(one) + len(other) - shared)
 
-    def allows(self, sizes: np.ndarray, differences: np.ndarray) -> np.ndarray:
-        """Whether two sets of these summed sizes can be linked if so many shingles differ."""
+    def room(self, sizes: Counts, differences: Counts) -> Counts:
+        """Negative if two sets of these summed sizes cannot be linked with so many differences.
+
+        It is linear, so that of a pair is the sum of what its two sets bring.
+        """
         above, below = self.ratio.as_integer_ratio()
-        return differences * (below + above) <= sizes * (below - above)
+        return sizes * (below - above) - differences * (below + above)
 
 
 class ShingleSets(NamedTuple):

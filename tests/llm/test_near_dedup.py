@@ -7,11 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from railtide.llm import jobs, jobs_sql
+from railtide.llm import jobs, jobs_sql, linking
 from railtide.llm.components import connected_components
 from railtide.llm.near_dedup import near_duplicates
 from railtide.llm.sketching import EMPTY_BIN, Similarity, fast_sketch, parity_maps, shingle_sets
-from tests.llm.corpora import assert_matches_sql, awkward, awkward_rows, edited, prose
+from tests.llm.corpora import assert_matches_sql, awkward, awkward_rows, documents, edited, prose
 from tests.support import frame
 
 
@@ -60,6 +60,20 @@ def test_small_tiles_and_quotas_lose_no_link(spark):
     assert Counter(map(tuple, result.collect())) == brute_force(rows + awkward_rows(), 80)
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_with_each_other(spark, monkeypatch):
+    tiles, make_tiles = [], linking._tiles
+
+    def noting_tiles(*arguments):
+        tiles.append(make_tiles(*arguments))
+        return tiles[-1]
+
+    monkeypatch.setattr(linking, "_tiles", noting_tiles)
+    texts = [f"{prose(1, 100)} {numbered(20 * i, 20 * i + 20)}" for i in range(600)]
+    result = near_duplicates(documents(spark, texts), tile_side=128)
+    assert result.where("kept").count() == len(texts)
+    assert tiles[0].where("size(members) > 16").isEmpty()
+
+
 def test_components_of_a_shuffled_chain_and_a_star(spark):
     chain = random.Random(1).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((150, leaf) for leaf in range(100, 200)), (7, 7)]
