@@ -67,9 +67,9 @@ class RequestFeatures:
 class CountFeatures:
     """The features of the usable counts, each part at its own grain until ``table`` joins them.
 
-    The counts are read once for ``sums``, once for the table and, if a pair is hot, once more to
-    set its rows apart. Pairs with an unknown station are dropped from ``sums`` alone; their rows
-    affect no other pair's, and fall out of the final join.
+    Dates, statistics and the sizes of hot keys all come from ``sums``, one pass over the counts.
+    Pairs with an unknown station are dropped from ``sums`` alone; their rows affect no other
+    pair's, and fall out of the final join.
     """
 
     counts: DataFrame
@@ -98,7 +98,7 @@ class CountFeatures:
 
     def table(self, encode: Encode = _unencoded) -> DataFrame:
         """One row per usable count. It is ordered while still narrow, and only now widened."""
-        known = self.statistics.attach_to(self.sums.selectExpr(*SERIES, "rows AS series_rows"))
+        known = self.statistics.attach_to(self.sums.select(*SERIES))
         series = Lookup.computed(_with_pairs(known, encode(self.pairs)), *SERIES)
         widened = attach(self.rows, series, how="inner", sums=self.sums)
         return self.network.with_day_features(widened)

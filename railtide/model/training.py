@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtide.concurrency import side_by_side
-from railtide.defaults import PAIR, SERIES, SLOT
+from railtide.defaults import PAIR, SLOT
 from railtide.model.demand import DemandModel, TrainingSummary
 from railtide.model.features import CountFeatures
 from railtide.model.inputs import Encoders
@@ -28,8 +28,6 @@ from railtide.sources.workspace import stage
 # Training rows are dealt to groups of tasks of at most this size.
 _TASKS_PER_GROUP = 8
 _ROWS_PER_TASK = 100_000
-# Rows of one series pass through the same tree nodes, which suits the processor's cache.
-_SERIES_ROWS_TOGETHER = 32
 # The part of a task's heap that split statistics may take.
 _STATISTICS_SHARE = 0.15
 
@@ -69,9 +67,7 @@ class TrainingSet:
     @cached_property
     def examples(self) -> DataFrame:
         """Key, label and ``features`` of every row, computed once for all fits and predictions."""
-        pieces = F.ceil(F.col("series_rows") / _SERIES_ROWS_TOGETHER)
-        piece = F.pmod(F.xxhash64("row_id", "date"), pieces).alias("piece")
-        return stage(self.table().select("row_id", *SLOT, piece, "ridership", "features"))
+        return stage(self.table().select("row_id", *SLOT, "ridership", "features"))
 
     @property
     def dealt(self) -> DataFrame:
@@ -81,7 +77,7 @@ class TrainingSet:
         rows alone gives the same trees on any cluster, and after a lost executor too.
         """
         groups = max(1, math.ceil(self.summary.rows / (_TASKS_PER_GROUP * _ROWS_PER_TASK)))
-        partitions = self.examples.repartition(groups * _TASKS_PER_GROUP, *SERIES, "piece")
+        partitions = self.examples.repartition(groups * _TASKS_PER_GROUP, "row_id")
         return partitions.sortWithinPartitions(*SLOT, "row_id")
 
     def fit(self, learner: Estimator, cutoff: date) -> DemandModel:
