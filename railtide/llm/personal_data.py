@@ -58,7 +58,7 @@ def sanitise(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
     meetings = stage(_meetings(exposed, limits))
     revealing = stage(_revealing_terms(texts, exposed, meetings, limits))
     changed = _with_spans(exposed, meetings.join(revealing, ["entity", "term"]))
-    return texts.join(changed, "digest", "left").select(
+    return join_totals(texts, changed, "digest", "left").select(
         "doc_id",
         F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"),
         F.coalesce("sanitised_text", "text").alias("sanitised_text"),
