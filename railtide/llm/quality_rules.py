@@ -134,7 +134,8 @@ def _measure(texts: DataFrame, common: dict[str, list[str]], rules: QualityRules
         .withColumn("word_chars", F.length(F.concat_ws("", words)).cast("long"))
     )
     characters = statistics.character_histogram(F.length(text), F.col("word_chars"), marked)
-    listed = statistics.word_histogram(words, _of_reference(common, "string"))
+    in_any_language = set().union(*common.values())
+    listed = statistics.word_histogram(words, _of_reference(common, "string"), in_any_language)
     return counted.select(
         "doc_id",
         "text_hash",
