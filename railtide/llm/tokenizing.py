@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from railtide.llm.batches import WordMemory, bytes_of, split_words
@@ -12,6 +13,8 @@ from railtide.llm.batches import WordMemory, bytes_of, split_words
 ID_TYPE = np.dtype("<u4")
 
 _PROBE = " It's  a\ttest,\r\nof 12 spaces.\f\vEnd "
+# Latin and Cyrillic letters, except İ, whose lower case ends in a mark that would join the stop.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-įı-žА-я]+[.,]?$"
 _SEPARATOR = "¶"
 _WORDS_PER_CALL = 256
 
@@ -19,8 +22,9 @@ _WORDS_PER_CALL = 256
 class DocumentEncoder:
     """Encodes texts exactly as the ``tokenizers`` definition does, without special tokens.
 
-    If the tokenizer drops white space, a text's ids are those of its words in a row. Each word is
-    then encoded once and remembered, which is several times faster than encoding the texts.
+    If the tokenizer ignores case and white space, a text's ids are those of its words and stops in
+    a row. Each is then encoded once and remembered, which is several times faster than encoding the
+    texts. A probe shows whether a tokenizer is of that kind.
     """
 
     def __init__(self, definition: str):
@@ -31,17 +35,28 @@ class DocumentEncoder:
         self._tokenizer.no_padding()
         self._memory = WordMemory(self._encode_words)
         self._separator = self._encode(_SEPARATOR)
-        self._by_word = self._encode(_PROBE) == b"".join(map(self._encode, _PROBE.split()))
+        self._goes_by_word = self._by_word(pa.array([_PROBE])) == [self._encode(_PROBE)]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        if not self._by_word:
-            return [self._encode(text) for text in texts.to_pylist()]
+        if self._goes_by_word:
+            return self._by_word(texts)
+        return [self._encode(text) for text in texts.to_pylist()]
+
+    def _by_word(self, texts: pa.Array) -> list[bytes]:
         words = split_words(texts)
-        spelled = pa.array(self._memory.values(words.distinct), pa.large_binary())
-        content, bounds = bytes_of(spelled.take(words.ids))
+        written, plain = words.distinct, pc.match_substring_regex(words.distinct, _PLAIN_WORD)
+        bare = pc.if_else(plain, pc.ascii_lower(pc.ascii_rtrim(written, ".,")), written)
+        has_stop = pc.less(pc.binary_length(bare), pc.binary_length(written))
+        stops = pc.if_else(has_stop, pc.utf8_slice_codeunits(written, -1), "")
+        spelled = pc.binary_join_element_wise(self._recall(bare), self._recall(stops), b"")
+        content, bounds = bytes_of(spelled.cast(pa.large_binary()).take(words.ids))
         return [content[start:stop].tobytes() for start, stop in pairwise(bounds[words.bounds])]
 
+    def _recall(self, words: pa.Array) -> pa.Array:
+        coded = words.dictionary_encode()
+        return pa.array(self._memory.values(coded.dictionary), pa.binary()).take(coded.indices)
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Many words go into one call with a mark between them, unless one holds that mark."""
         encoded = []
