@@ -2,10 +2,12 @@
 
 Each document gets two histograms, one of character classes and one of its language's most common
 words. The corpus itself supplies the reference for each language, and a document whose
-Jensen-Shannon distance from it is too large is rejected. Texts are read twice and never shuffled.
+Jensen-Shannon distance from it is too large is rejected.
+
+Word lists and references are tables with a row per language, however many there are. While they
+measure small enough to broadcast, texts are read twice and never shuffled.
 """
 
-import json
 import math
 from dataclasses import dataclass
 
@@ -15,12 +17,14 @@ from pyspark.sql import functions as F
 from railtide.llm import text_statistics as statistics
 from railtide.llm.arrays import let, total
 from railtide.llm.documents import keep_rows, texts_of
+from railtide.operators.lookup import Lookup, attach
 from railtide.sources.workspace import stage
 
 # Shares are summed as whole parts of this many, so that the order of the rows cannot matter.
 _PARTS = 1_000_000
 # The reference shared by documents whose language has none of its own.
 _POOLED = ""
+_HISTOGRAMS = ("character", "word")
 
 
 @dataclass(frozen=True)
@@ -38,7 +42,6 @@ class QualityRules:
     common_words: int = 20
     longest_common_word: int = 5
     min_reference_documents: int = 10
-    max_references: int = 500
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -55,7 +58,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     rows give no rows.
     """
     texts = texts_of(docs, F.col("lang").cast("string"))
-    measured = stage(_measure(texts, _common_words(texts, rules), rules))
+    measured = stage(_measure(attach(texts, _common_words(texts, rules)), rules))
     # Junk pulls a plain average towards itself, so it is taken again without the far documents.
     usable = measured.where(~F.col("base_failed"))
     typical = _compare(usable, _references(usable), rules).where("kept")
@@ -96,21 +99,13 @@ def _shares(counts: Column) -> Column:
     return let(total(counts), lambda n: F.transform(counts, lambda count: F.try_divide(count, n)))
 
 
-def _common_words(texts: DataFrame, rules: QualityRules) -> dict[str, list[str]]:
-    """The most frequent short words of each language that gets a reference."""
-    largest = (
-        texts.where(F.col("lang") != _POOLED)
-        .groupBy("lang")
-        .count()
-        .where(F.col("count") >= rules.min_reference_documents)
-        .orderBy(F.desc("count"), "lang")
-        .limit(rules.max_references)
-    )
-    common = {row.lang: [] for row in largest.collect()}
+def _common_words(texts: DataFrame, rules: QualityRules) -> Lookup:
+    """Each language that gets a reference, with its most frequent short words as ``listed``."""
+    labelled = texts.where(F.col("lang") != _POOLED)
+    sizes = labelled.groupBy("lang").count()
     by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    ranked = (
-        texts.where(F.col("lang").isin(*common))
-        .select("lang", F.explode(statistics.words_of(F.col("text"))).alias("word"))
+    lists = (
+        labelled.select("lang", F.explode(statistics.words_of(F.col("text"))).alias("word"))
         .where(F.length("word") <= rules.longest_common_word)
         .groupBy("lang", "word")
         .count()
@@ -118,15 +113,20 @@ def _common_words(texts: DataFrame, rules: QualityRules) -> dict[str, list[str]]
         .where(F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+$"), F.col("count")) > 1)
         .withColumn("rank", F.row_number().over(by_count))
         .where(F.col("rank") <= rules.common_words)
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("listed"))
     )
-    for row in sorted(ranked.collect(), key=lambda row: row.rank):
-        common[row.lang].append(row.word)
-    return common
+    languages = (
+        sizes.where(F.col("count") >= rules.min_reference_documents)
+        .join(lists, "lang", "left")
+        .select("lang", F.coalesce("listed", F.array()).alias("listed"))
+    )
+    return Lookup.of(stage(languages), "lang")
 
 
-def _measure(texts: DataFrame, common: dict[str, list[str]], rules: QualityRules) -> DataFrame:
+def _measure(texts: DataFrame, rules: QualityRules) -> DataFrame:
     text, words, marked = F.col("text"), F.col("words"), F.col("marked")
-    has_reference = F.col("lang").isin(*common)
+    has_reference = F.col("listed").isNotNull()
     counted = (
         texts.withColumn("reference", F.when(has_reference, F.col("lang")).otherwise(_POOLED))
         .withColumn("words", statistics.words_of(text))
@@ -134,8 +134,7 @@ def _measure(texts: DataFrame, common: dict[str, list[str]], rules: QualityRules
         .withColumn("word_chars", F.length(F.concat_ws("", words)).cast("long"))
     )
     characters = statistics.character_histogram(F.length(text), F.col("word_chars"), marked)
-    in_any_language = set().union(*common.values())
-    listed = statistics.word_histogram(words, _of_reference(common, "string"), in_any_language)
+    listed = statistics.word_histogram(words, F.col("listed"))
     return counted.select(
         "doc_id",
         "text_hash",
@@ -150,7 +149,7 @@ def _measure(texts: DataFrame, common: dict[str, list[str]], rules: QualityRules
     ).withColumn("base_failed", _too_short(rules) | _repetitive(rules))
 
 
-def _references(measured: DataFrame) -> dict[str, dict[str, list[int]]]:
+def _references(measured: DataFrame) -> Lookup:
     """For both histograms, the summed shares by language. Every document weighs the same."""
     histograms = F.stack(
         F.lit(3),
@@ -166,15 +165,16 @@ def _references(measured: DataFrame) -> dict[str, dict[str, list[int]]]:
         .groupBy("kind", "reference", "bin")
         .agg(F.sum(F.round(F.col("share") * _PARTS).cast("long")).alias("parts"))
     )
-    references = {"character": {}, "word": {}}
-    for row in sorted(sums.collect(), key=lambda row: row.bin):
-        references[row.kind].setdefault(row.reference, []).append(row.parts)
-    return references
+
+    def histogram(kind: str) -> Column:
+        bins = F.collect_list(F.when(F.col("kind") == kind, F.struct("bin", "parts")))
+        return F.when(F.size(bins) > 0, F.sort_array(bins)["parts"]).alias(f"{kind}_reference")
+
+    references = sums.groupBy("reference").agg(*map(histogram, _HISTOGRAMS))
+    return Lookup.of(stage(references), "reference")
 
 
-def _compare(
-    measured: DataFrame, references: dict[str, dict[str, list[int]]], rules: QualityRules
-) -> DataFrame:
+def _compare(measured: DataFrame, references: Lookup, rules: QualityRules) -> DataFrame:
     def too_far(kind: str, limit: float) -> Column:
         counts = F.col(f"{kind}_counts")
         # The divergence that a sample of this size from the reference itself has on average.
@@ -183,9 +183,9 @@ def _compare(
 
     distances = {
         f"{kind}_distance": jensen_shannon_distance(
-            F.col(f"{kind}_counts"), _of_reference(by_language, "bigint")
+            F.col(f"{kind}_counts"), F.col(f"{kind}_reference")
         )
-        for kind, by_language in references.items()
+        for kind in _HISTOGRAMS
     }
     reason = (
         F.when(_too_short(rules), "too_short")
@@ -193,7 +193,7 @@ def _compare(
         .when(too_far("character", rules.max_character_distance), "unusual_characters")
         .when(too_far("word", rules.max_word_distance), "unusual_words")
     )
-    compared = measured.withColumns(distances).withColumn("reason", reason)
+    compared = attach(measured, references).withColumns(distances).withColumn("reason", reason)
     return compared.withColumn("kept", F.col("reason").isNull())
 
 
@@ -203,9 +203,3 @@ def _too_short(rules: QualityRules) -> Column:
 
 def _repetitive(rules: QualityRules) -> Column:
     return 100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words")
-
-
-def _of_reference(lists: dict[str, list], element: str) -> Column:
-    """The list that belongs to the row's ``reference``, or null."""
-    table = F.from_json(F.lit(json.dumps(lists)), f"map<string, array<{element}>>")
-    return F.try_element_at(table, F.col("reference"))

@@ -1,6 +1,6 @@
 """Counts over the words, lines and characters of one text, as column expressions."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,12 +40,10 @@ def character_histogram(length: Column, word_chars: Column, marked: Column) -> C
     return F.array(word_chars - F.length(marked), length - word_chars, *counts, symbols)
 
 
-def word_histogram(words: Column, listed: Column, ever_listed: Iterable[str]) -> Column:
-    """How often each of the ``listed`` words occurs, followed by the count of all others.
-
-    ``ever_listed`` has the words of every row's list; one hash lookup in it rules out most words.
-    """
-    candidates = F.filter(words, lambda word: word.isin(sorted(ever_listed)))
+def word_histogram(words: Column, listed: Column) -> Column:
+    """How often each of the ``listed`` words occurs, followed by the count of all others."""
+    longest = F.array_max(F.transform(listed, lambda word: F.octet_length(word)))
+    candidates = let(longest, lambda size: F.filter(words, lambda w: F.octet_length(w) <= size))
 
     def histogram(vocabulary: Column) -> Column:
         bins = F.size(vocabulary)
