@@ -1,11 +1,11 @@
 """Removing personal identifiers, and the ordinary words that would still give them away.
 
 This is information-theoretic sanitisation (Sánchez and Batet, "C-sanitized", 2016). The protected
-entities are the e-mail and IP addresses, card and phone numbers in the corpus, and any names that
-the caller lists. A term discloses the share PMI(entity, term) / IC(entity) of an entity: their
-pointwise mutual information over the entity's own information, both estimated from document counts
-in the whole corpus. A term that discloses too much is generalised to its first letters, or removed
-if even those disclose too much.
+entities are the e-mail and IP addresses, card and phone numbers and credentials in the corpus, and
+any names that the caller lists. A term discloses the share PMI(entity, term) / IC(entity) of an
+entity: their pointwise mutual information over the entity's own information, both estimated from
+document counts in the whole corpus. A term that discloses too much is generalised to its first
+letters, or removed if even those disclose too much.
 """
 
 import re
@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from railtide.llm.arrays import count_up_to, let
 from railtide.llm.documents import join_totals, texts_of
-from railtide.llm.spans import IDENTIFIER_PATTERNS, identifiers, matches, outside, replace_spans
+from railtide.llm.spans import (
+    IDENTIFIER_PATTERNS,
+    credentials,
+    identifiers,
+    matches,
+    outside,
+    replace_spans,
+)
 from railtide.sources.workspace import stage
 
 _LETTER = r"\p{L}\p{M}"
@@ -45,9 +52,9 @@ def sanitise(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
 
     Returns one row per input row: ``doc_id, spans, sanitised_text, text_hash``. A span has a
     ``kind``, a ``start`` and ``end`` in code points, and a ``replacement``. Spans are ordered by
-    kind (email, ip, card, phone, name, term) and then by start. A term goes, at all its places,
-    from the documents in which it stands near an entity that it discloses; documents without a
-    protected entity stay as they are.
+    kind (email, ip, card, phone, secret, name, term) and then by start. A term goes, at all its
+    places, from the documents in which it stands near an entity that it discloses; documents
+    without a protected entity stay as they are.
 
     A null text is an empty one, without spans. Repeated rows and exact copies count as documents
     in the probabilities but as one text towards ``min_texts``. Ids play no part and may be null.
@@ -70,6 +77,7 @@ def _exposed_texts(texts: DataFrame, limits: Disclosure) -> DataFrame:
     """Each distinct text that mentions a protected entity, with its number of ``copies``."""
     text = F.col("text")
     found = {kind: identifiers(text, kind) for kind in IDENTIFIER_PATTERNS}
+    found["secret"] = credentials(text)
     if names := sorted(filter(None, limits.protected_names), key=len, reverse=True):
         any_name = "|".join(map(re.escape, names))
         found["name"] = matches(text, f"(?iu)(?<![{_LETTER}])(?:{any_name})(?![{_LETTER}])")

@@ -17,6 +17,13 @@ IDENTIFIER_PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 
+# A credential is what follows a telling name in an assignment, or "Bearer" in a header. It has at
+# least eight characters with a digit among the first 64, which sets it apart from a word of prose.
+_CREDENTIAL = (
+    r"""(?i)(?:(?:token|secret|passw(?:or)?d|(?:api|access|secret|private)[ _-]?key)"""
+    r"""["']? *+[:=] *+["']?|bearer )(?=[^\s"',;&]{0,63}[0-9])([^\s"',;&]{8,}+)"""
+)
+
 _MATCHES = "array<struct<start: int, end: int, value: string>>"
 
 
@@ -44,6 +51,17 @@ def identifiers(text: Column, kind: str) -> Column:
     return F.when(text.rlike(needs), checked).otherwise(_no_matches())
 
 
+def credentials(text: Column) -> Column:
+    """The passwords, keys and tokens in ``text``, without the names that announce them."""
+
+    def value_of(match: Column) -> Column:
+        value = F.regexp_extract(match["value"], _CREDENTIAL, 1)
+        return match.withField("start", match["end"] - F.length(value)).withField("value", value)
+
+    found = F.transform(matches(text, _CREDENTIAL), value_of)
+    return F.when(text.rlike("(?i)[:=]|bearer "), found).otherwise(_no_matches())
+
+
 def outside(spans: Column, others: Column) -> Column:
     """The ``spans`` that overlap none of ``others``."""
 
