@@ -27,6 +27,13 @@ class PieceTrie:
         self.piece_at = np.full(len(nodes), -1)
         self.piece_at[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
 
+    def pieces(self) -> list[bytes]:
+        """The vocabulary that the tree was built from. A node's parent has a smaller number."""
+        prefixes = [b""]
+        for step in self._steps[np.argsort(self._children)].tolist():
+            prefixes.append(prefixes[step >> 8] + bytes([step & 255]))
+        return [prefixes[node] for node in np.argsort(self.piece_at)[-self.size :]]
+
     def descend(self, nodes: np.ndarray, next_bytes: np.ndarray) -> np.ndarray:
         """The nodes one byte further down; 0, the root, where no piece goes on that way."""
         return look_up(self._steps, self._children, nodes << 8 | next_bytes, 0)

@@ -54,6 +54,9 @@ class Vocabulary:
         self._hashes, self._numbers = hashes_by_frequency[order], FIRST_WORD + order
         self.size = FIRST_WORD + len(order)
 
+    def hashes_by_frequency(self) -> np.ndarray:
+        return self._hashes[np.argsort(self._numbers)]
+
     def numbers(self, words: pa.Array) -> np.ndarray:
         content, bounds = bytes_of(words)
         content = np.append(content, np.uint8(0))
