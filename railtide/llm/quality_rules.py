@@ -130,6 +130,7 @@ def _measure(texts: DataFrame, rules: QualityRules) -> DataFrame:
     counted = (
         texts.withColumn("reference", F.when(has_reference, F.col("lang")).otherwise(_POOLED))
         .withColumn("words", statistics.words_of(text))
+        .withColumn("windows", statistics.window_tags(words))
         .withColumn("marked", statistics.marked_characters(text))
         .withColumn("word_chars", F.length(F.concat_ws("", words)).cast("long"))
     )
@@ -143,7 +144,7 @@ def _measure(texts: DataFrame, rules: QualityRules) -> DataFrame:
         F.size(words).cast("long").alias("n_words"),
         statistics.count_in_class(marked, "#*$%&|<>").alias("n_symbols"),
         statistics.duplicate_lines(text).alias("n_dup_lines"),
-        statistics.repeated_words(words).alias("n_repeat_words"),
+        statistics.repeated_words(words, F.col("windows")).alias("n_repeat_words"),
         characters.alias("character_counts"),
         F.when(has_reference, listed).alias("word_counts"),
     ).withColumn("base_failed", _too_short(rules) | _repetitive(rules))

@@ -1,6 +1,7 @@
 """Counts over the words, lines and characters of one text, as column expressions."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ _MARKED_CLASSES = {
 }
 CHARACTER_CLASSES = ("letters", "spaces", *_MARKED_CLASSES, "symbols")
 
+_WINDOW_WORDS = 3
+
 
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
@@ -41,13 +44,19 @@ def character_histogram(length: Column, word_chars: Column, marked: Column) -> C
 
 
 def word_histogram(words: Column, listed: Column) -> Column:
-    """How often each of the ``listed`` words occurs, followed by the count of all others."""
+    """How often each of the ``listed`` words occurs, followed by the count of all others.
+
+    No listed word may hold a comma.
+    """
     longest = F.array_max(F.transform(listed, lambda word: F.octet_length(word)))
     candidates = let(longest, lambda size: F.filter(words, lambda w: F.octet_length(w) <= size))
+    ranks = let(
+        F.array_join(listed, ","),
+        lambda joined: F.transform(candidates, lambda word: F.find_in_set(word, joined)),
+    )
 
     def histogram(vocabulary: Column) -> Column:
         bins = F.size(vocabulary)
-        ranks = F.transform(candidates, lambda word: F.array_position(vocabulary, word).cast("int"))
         # With every rank present, a rank's count is the distance to where the next one starts.
         padded = F.sort_array(F.concat(F.array_remove(ranks, 0), F.sequence(F.lit(1), bins + 1)))
 
@@ -67,37 +76,47 @@ def duplicate_lines(text: Column) -> Column:
     return let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long")
 
 
-def repeated_words(words: Column, width: int = 3) -> Column:
-    """Words inside a window of ``width`` words that occurs twice or more, the first included.
+def window_tags(words: Column) -> Column:
+    """Sorted integers, one per window of three words: its hash above and its start below."""
 
-    Sorting integers of hash and position finds the few suspects; their words are then compared.
-    """
+    def roll(so_far: Column, following: Column) -> Column:
+        return F.zip_with(so_far, following, lambda a, b: F.shiftright(a, 7).bitwiseXOR(b))
+
+    def tag(window_hash: Column, start: Column) -> Column:
+        # Spark sorts integers unboxed if it can tell that none is null.
+        return F.coalesce(F.shiftleft(window_hash, 32).bitwiseOR(start), F.lit(0))
 
-    def window(start: Column) -> list[Column]:
-        return [words[start], *(words[start + step] for step in range(1, width))]
+    def tags(hashes: Column) -> Column:
+        count = F.greatest(F.size(hashes) - (_WINDOW_WORDS - 1), F.lit(0))
+        shifted = (F.slice(hashes, step + 1, count) for step in range(_WINDOW_WORDS))
+        return F.transform(reduce(roll, shifted), tag)
 
-    def tagged(start: Column) -> Column:
-        return F.shiftleft(F.hash(*window(start)).cast("long"), 32).bitwiseOR(start.cast("long"))
+    return F.sort_array(let(F.transform(words, lambda word: F.xxhash64(word)), tags))
+
+
+def repeated_words(words: Column, tags: Column) -> Column:
+    """Words inside a window of three words that occurs twice or more, the first included.
+
+    The ``window_tags`` point out the few suspects, whose words are then compared. Both arguments
+    must be cheap to refer to, such as columns of an earlier projection.
+    """
 
     def spelled(tag: Column) -> Column:
         start = tag.bitwiseAND(2**31 - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+        window = F.concat_ws(" ", *(words[start + step] for step in range(_WINDOW_WORDS)))
+        return F.struct(window.alias("words"), start.alias("start"))
 
-    tags = F.transform(indices(F.size(words) - (width - 1)), tagged)
     suspects = F.transform(_with_twin(tags, lambda tag: F.shiftright(tag, 32)), spelled)
-    starts = _with_twin(suspects, lambda suspect: suspect["words"])["start"]
-    covered = F.flatten(F.transform(starts, lambda start: F.sequence(start, start + (width - 1))))
-    return F.size(F.array_distinct(covered)).cast("long")
-
+    repeated = let(F.sort_array(suspects), lambda own: _with_twin(own, lambda one: one["words"]))
+    covered = F.transform(repeated["start"], lambda at: F.sequence(at, at + (_WINDOW_WORDS - 1)))
+    return F.size(F.array_distinct(F.flatten(covered))).cast("long")
 
-def _with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The items whose key another item has too. They must sort by that key first."""
 
-    def twins(ordered: Column) -> Column:
-        def has_twin(item: Column, place: Column) -> Column:
-            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (key(item) == key(before)) | (key(item) == key(after))
+def _with_twin(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another item has too, from an array sorted by that key."""
 
-        return F.filter(ordered, has_twin)
+    def has_twin(item: Column, place: Column) -> Column:
+        before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
+        return (key(item) == key(before)) | (key(item) == key(after))
 
-    return let(F.sort_array(items), twins)
+    return F.filter(ordered, has_twin)
