@@ -23,7 +23,7 @@ from railtide.sources.published import Versions
 Model = TypeVar("Model", KneserNeyModel, LanguageModel, ToxicityNetwork)
 Arrays = dict[str, np.ndarray]
 
-_NETWORK_PARTS = ("weights", "buckets", "tables")
+_NETWORK_PARTS = ("weights", "keys", "tables")
 
 
 def save_model(spark: SparkSession, model: Model, folder: str) -> None:

@@ -15,10 +15,10 @@ from railtide.llm.batches import Words, bounds_of, places, run_bounds
 from railtide.llm.word_inputs import (
     KINDS,
     Embedded,
+    FeatureIndex,
     Windows,
     add_rows,
     read_words,
-    rows_of_buckets,
     select_features,
     windows_of,
 )
@@ -62,9 +62,11 @@ class Schedule:
 
 @dataclass(frozen=True)
 class ToxicityNetwork:
+    """For each kind of input, ``tables`` has an embedding for each of the sorted ``keys``."""
+
     architecture: Architecture
     weights: gru.Weights
-    buckets: dict[str, np.ndarray]
+    keys: dict[str, np.ndarray]
     tables: dict[str, np.ndarray]
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
@@ -84,7 +86,7 @@ class ToxicityNetwork:
         return windows_of(words, self.architecture.width, self.architecture.stride)
 
     def embed(self, words: Words) -> dict[str, Embedded]:
-        return {kind: Embedded(words.distinct, kind, rows) for kind, rows in self._rows.items()}
+        return {kind: Embedded(words.distinct, kind, self._indexes[kind]) for kind in KINDS}
 
     def vectors(self, embedded: dict[str, Embedded]) -> np.ndarray:
         """The input of each distinct word, and a last row of zeros for padding."""
@@ -107,8 +109,8 @@ class ToxicityNetwork:
         return np.concatenate(logits)
 
     @cached_property
-    def _rows(self) -> dict[str, np.ndarray]:
-        return {kind: rows_of_buckets(self.buckets[kind]) for kind in KINDS}
+    def _indexes(self) -> dict[str, FeatureIndex]:
+        return {kind: FeatureIndex(self.keys[kind]) for kind in KINDS}
 
 
 def train_network(
@@ -128,7 +130,7 @@ def train_network(
         optimiser.update(by_weights, schedule.rate * decay)
         for kind, gradient in by_tables.items():
             network.tables[kind] -= schedule.embedding_rate * decay * gradient
-    return ToxicityNetwork(architecture, network.weights, network.buckets, network.tables)
+    return ToxicityNetwork(architecture, network.weights, network.keys, network.tables)
 
 
 def _initial_network(
@@ -139,12 +141,12 @@ def _initial_network(
     weights = gru.initial_weights(len(KINDS) * size, architecture.hidden, random)
     _, trace = gru.forward(weights, np.zeros((1, 1, len(KINDS) * size)), np.ones((1, 1), bool))
     directions = gru.backward(weights, trace, np.ones(1))[1].reshape(len(KINDS), size)
-    buckets, tables = {}, {}
+    keys, tables = {}, {}
     for kind, direction in zip(KINDS, directions):
-        buckets[kind], odds = select_features(words, labels, kind, architecture.max_features)
+        keys[kind], odds = select_features(words, labels, kind, architecture.max_features)
         length = _HEAD_START * np.maximum(odds - _TELLING_LOG_ODDS, 0)
         tables[kind] = np.outer(length, direction / np.linalg.norm(direction)).astype(np.float32)
-    return ToxicityNetwork(architecture, weights, buckets, tables)
+    return ToxicityNetwork(architecture, weights, keys, tables)
 
 
 def _some_texts(words: Words, chosen: np.ndarray) -> Words:

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from railtide.llm.batches import Words, bytes_of, hash_strings, owners, places, split_words
+from railtide.llm.batches import Words, bytes_of, hash_strings, look_up, owners, places, split_words
 
 KINDS = ("word", "characters")
 
@@ -52,10 +52,9 @@ def windows_of(words: Words, width: int, stride: int) -> Windows:
 
 
 def features(words: pa.Array, kind: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Groups of hash buckets, and for each bucket the number of the word that has it."""
-    shift = np.uint64(64 - _BUCKET_BITS)
+    """Groups of features as 64-bit keys, and for each key the number of the word that has it."""
     if kind == "word":
-        yield (hash_strings(words) >> shift).view(np.int64), np.arange(len(words))
+        yield hash_strings(words), np.arange(len(words))
         return
     framed = pc.binary_join_element_wise(" ", words.cast(pa.string()), " ", "")
     content, bounds = bytes_of(framed)
@@ -66,28 +65,48 @@ def features(words: pa.Array, kind: str) -> Iterator[tuple[np.ndarray, np.ndarra
     for size in _GRAM_BYTES:
         fits = left >= size
         grams = next_eight[fits] & np.uint64(256**size - 1)
-        yield ((grams ^ grams >> 29) * _MULTIPLIER >> shift).view(np.int64), word[fits]
+        yield (grams ^ grams >> 29) * _MULTIPLIER, word[fits]
 
 
 def select_features(
     words: Words, labels: np.ndarray, kind: str, most: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets worth an embedding, and the log of how much likelier toxic texts have each.
+    """The sorted keys worth an embedding, and the log of how much likelier toxic texts have each.
 
     Those are chosen whose presence is most surely tied to the label, by the likelihood-ratio
-    statistic. Rare features would only let the network memorise its few toxic examples.
+    statistic. Rare features would only let the network memorise its few toxic examples. Counting
+    by bucket first bounds the memory; only the keys in promising buckets are counted singly.
     """
-    texts_with = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
-    for label, own in zip(labels, np.split(words.ids, words.bounds[1:-1])):
-        groups = [buckets for buckets, _ in features(words.distinct.take(np.unique(own)), kind)]
-        texts_with[label, np.concatenate(groups)] += 1
-    buckets = np.flatnonzero(texts_with[0] + texts_with[1] > 1)
-    having, texts = texts_with[:, buckets], np.bincount(labels, minlength=2)[:, None]
-    statistic = 2 * (_fit(having, texts).sum(axis=0) - _fit(having.sum(axis=0), texts.sum()))
-    shares = (having + texts / texts.sum()) / texts
+
+    def keys_by_text() -> Iterator[np.ndarray]:
+        for own in np.split(words.ids, words.bounds[1:-1]):
+            groups = features(words.distinct.take(np.unique(own)), kind)
+            yield np.concatenate([keys for keys, _ in groups])
+
+    texts = np.bincount(labels, minlength=2)[:, None]
+    by_bucket = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
+    for label, keys in zip(labels, keys_by_text()):
+        by_bucket[label, _bucket(keys)] += 1
+    promising = by_bucket[0] + by_bucket[1] > 1
+    promising[promising] = _statistic(by_bucket[:, promising], texts) > _MIN_STATISTIC
+
+    held = [np.unique(keys[promising[_bucket(keys)]]) for keys in keys_by_text()]
+    keys, numbers = np.unique(np.concatenate(held), return_inverse=True)
+    having = np.zeros((2, len(keys)), np.int32)
+    np.add.at(having, (np.repeat(labels, list(map(len, held))), numbers), 1)
+    statistic, shares = _statistic(having, texts), (having + texts / texts.sum()) / texts
     best = np.argsort(-statistic, kind="stable")[:most]
-    best = best[statistic[best] > _MIN_STATISTIC]
-    return buckets[best], np.log(shares[1] / shares[0])[best]
+    best = np.sort(best[statistic[best] > _MIN_STATISTIC])
+    return keys[best], np.log(shares[1] / shares[0])[best]
+
+
+def _bucket(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
+
+
+def _statistic(having: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Twice the log likelihood that a feature gains from having its own rate under each label."""
+    return 2 * (_fit(having, texts).sum(axis=0) - _fit(having.sum(axis=0), texts.sum()))
 
 
 def _fit(having: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -95,15 +114,30 @@ def _fit(having: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return sum(n * np.log(np.maximum(n, 1) / texts) for n in (having, texts - having))
 
 
+class FeatureIndex:
+    """Finds features among sorted keys. Most are ruled out by their bucket, without a search."""
+
+    def __init__(self, keys: np.ndarray):
+        self._keys, self._rows = keys, np.arange(len(keys))
+        self._occupied = np.zeros(1 << _BUCKET_BITS, bool)
+        self._occupied[_bucket(keys)] = True
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the known keys in ``wanted``, and their rows in the embedding table."""
+        suspects = np.flatnonzero(self._occupied[_bucket(wanted)])
+        rows = look_up(self._keys, self._rows, wanted[suspects], -1)
+        return suspects[rows >= 0], rows[rows >= 0]
+
+
 class Embedded:
     """Which rows of an embedding table add up to the input of each word."""
 
-    def __init__(self, words: pa.Array, kind: str, row_of_bucket: np.ndarray):
+    def __init__(self, words: pa.Array, kind: str, index: FeatureIndex):
         self._words, rows, users = len(words), [], []
-        for buckets, word in features(words, kind):
-            found = row_of_bucket[buckets]
-            rows.append(found[found >= 0])
-            users.append(word[found >= 0])
+        for keys, word in features(words, kind):
+            known, own_rows = index.find(keys)
+            rows.append(own_rows)
+            users.append(word[known])
         self._rows, self._users = np.concatenate(rows), np.concatenate(users)
 
     def vectors(self, table: np.ndarray) -> np.ndarray:
@@ -113,13 +147,6 @@ class Embedded:
         return add_rows(self._rows, by_vector[self._users], rows)
 
 
-def rows_of_buckets(buckets: np.ndarray) -> np.ndarray:
-    """A lookup from every hash bucket to its place in ``buckets``, or -1."""
-    rows = np.full(1 << _BUCKET_BITS, -1, np.min_scalar_type(-1 - len(buckets)))
-    rows[buckets] = np.arange(len(buckets))
-    return rows
-
-
 def add_rows(targets: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     """``count`` rows, each the sum of the ``rows`` that have it as their target."""
     sums = [np.bincount(targets, column, count) for column in rows.T]
