@@ -18,6 +18,7 @@ from railtide.llm.arrays import count_up_to, let
 from railtide.llm.documents import join_totals, texts_of
 from railtide.llm.spans import (
     IDENTIFIER_PATTERNS,
+    ISSUED_KEY,
     credentials,
     identifiers,
     matches,
@@ -83,7 +84,7 @@ def _exposed_texts(texts: DataFrame, limits: Disclosure) -> DataFrame:
         found["name"] = matches(text, f"(?iu)(?<![{_LETTER}])(?:{any_name})(?![{_LETTER}])")
     mentions = F.concat(*(_mentions(kind, own) for kind, own in found.items()))
     if not names:
-        mentions = F.when(text.rlike("[0-9@]"), mentions)
+        mentions = F.when(text.rlike(f"[0-9@]|{ISSUED_KEY}"), mentions)
     if_any = F.explode(F.filter(F.array(mentions), lambda own: F.size(own) > 0))
     return (
         texts.select("digest", "text", if_any.alias("mentions"))

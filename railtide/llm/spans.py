@@ -19,11 +19,25 @@ IDENTIFIER_PATTERNS = {
 
 # A credential is what follows a telling name in an assignment, or "Bearer" in a header. It has at
 # least eight characters with a digit among the first 64, which sets it apart from a word of prose.
-_CREDENTIAL = (
+_NAMED_CREDENTIAL = (
     r"""(?i)(?:(?:token|secret|passw(?:or)?d|(?:api|access|secret|private)[ _-]?key)"""
     r"""["']? *+[:=] *+["']?|bearer )(?=[^\s"',;&]{0,63}[0-9])([^\s"',;&]{8,}+)"""
 )
 
+# Keys that their published formats give away wherever they stand: AWS access key ids, GitHub
+# tokens, Google API keys, JSON web tokens and PEM private keys.
+ISSUED_KEY = "(?<![A-Za-z0-9_-])(?:{})(?![A-Za-z0-9])".format(
+    "|".join(
+        (
+            r"A[KS]IA[A-Z0-9]{16}",
+            r"gh[oprsu]_[A-Za-z0-9]{36,}+",
+            r"AIza[A-Za-z0-9_-]{35}",
+            r"eyJ[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++",
+            r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{11,31}-----",
+        )
+    )
+)
+
 _MATCHES = "array<struct<start: int, end: int, value: string>>"
 
 
@@ -55,11 +69,10 @@ def credentials(text: Column) -> Column:
     """The passwords, keys and tokens in ``text``, without the names that announce them."""
 
     def value_of(match: Column) -> Column:
-        value = F.regexp_extract(match["value"], _CREDENTIAL, 1)
+        value = F.regexp_replace(match["value"], f"^{_NAMED_CREDENTIAL}", "$1")
         return match.withField("start", match["end"] - F.length(value)).withField("value", value)
 
-    found = F.transform(matches(text, _CREDENTIAL), value_of)
-    return F.when(text.rlike("(?i)[:=]|bearer "), found).otherwise(_no_matches())
+    return F.transform(matches(text, f"{ISSUED_KEY}|{_NAMED_CREDENTIAL}"), value_of)
 
 
 def outside(spans: Column, others: Column) -> Column:
