@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from railtide.llm.arrays import indices, let
 
-# The classes of the character histogram besides plain letters, white space and all the rest.
+# The classes of the character histogram besides plain letters, white space and all the rest. No
+# character is in two of them, and the frequent ones come first.
 _MARKED_CLASSES = {
     "capitals": r"\p{Lu}\p{Lt}",
-    "digits": r"\p{N}",
     "stops": r".,;:。、，",
     "exclamations": r"!?¡¿！？",
+    "digits": r"\p{N}",
     "quotes_and_dashes": r"'\x22\p{Pi}\p{Pf}\p{Ps}\p{Pe}\p{Pd}",
 }
 CHARACTER_CLASSES = ("letters", "spaces", *_MARKED_CLASSES, "symbols")
@@ -37,10 +38,22 @@ def marked_characters(text: Column) -> Column:
 
 
 def character_histogram(length: Column, word_chars: Column, marked: Column) -> Column:
-    """Counts in the order of ``CHARACTER_CLASSES``."""
-    counts = [count_in_class(marked, members) for members in _MARKED_CLASSES.values()]
-    symbols = F.length(marked) - count_in_class(marked, "".join(_MARKED_CLASSES.values()))
-    return F.array(word_chars - F.length(marked), length - word_chars, *counts, symbols)
+    """Counts in the order of ``CHARACTER_CLASSES``.
+
+    A class is counted by deleting it, which leaves less to search for the next one.
+    """
+
+    def counts(text: Column, classes: list[str]) -> Column:
+        if not classes:
+            return F.array(F.length(text))
+
+        def with_count(rest: Column) -> Column:
+            return F.concat(F.array(F.length(text) - F.length(rest)), counts(rest, classes[1:]))
+
+        return let(F.regexp_replace(text, f"[{classes[0]}]+", ""), with_count)
+
+    plain = F.array(word_chars - F.length(marked), length - word_chars)
+    return F.concat(plain, counts(marked, [*_MARKED_CLASSES.values()])).cast("array<long>")
 
 
 def word_histogram(words: Column, listed: Column) -> Column:
