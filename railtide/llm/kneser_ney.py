@@ -2,10 +2,9 @@
 
 Scoring is a join. Every trigram of every document travels to the shard that holds its counts, and
 each shard returns its part of the log probabilities to the slice of documents that asked. Texts are
-never shuffled, and only the vocabulary with its unigram probabilities is broadcast.
+never shuffled. The counts of single words are sharded too, so there is no limit to their number.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -19,41 +18,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from railtide.llm import trigrams
-from railtide.llm.batches import bounds_of, map_batches, map_slices, run_bounds, slices, split_words
+from railtide.llm.batches import (
+    bounds_of,
+    look_up,
+    map_batches,
+    map_slices,
+    owners,
+    run_bounds,
+    slices,
+    split_words,
+)
 from railtide.llm.documents import join_totals, shuffle_partitions, texts_of
-from railtide.llm.packets import (
-    PACKETS,
-    by_shard,
-    counted,
-    map_packets,
-    merged,
-    pack,
-    sum_packets,
-    unpack,
+from railtide.llm.ngram_tables import TABLES, Table, sum_tables, table_of, word_table, words_of
+from railtide.llm.packets import PACKETS, by_shard, counted, map_packets, merged, pack
+from railtide.llm.trigrams import (
+    EDGE,
+    FIRST,
+    LAST,
+    MIDDLE,
+    SHAPES,
+    WORD_BITS,
+    Level,
+    Sharding,
+    Vocabulary,
 )
-from railtide.llm.trigrams import FIRST_WORD, WORD_MASK, Level, Sharding, Vocabulary
 from railtide.sources.literals import literal_array
 from railtide.sources.workspace import stage
 
-# A word outside the vocabulary is one of this many that share the probability of their shape.
+# A word that was never seen is one of this many that share the probability of their shape.
 WORDS_PER_SHAPE = 1 << 16
 
 # Log probabilities are summed as whole parts of this many, whatever order they arrive in.
 _PARTS = 1 << 16
-# Requests sort behind the tables of orders 2 and 3.
+# Requests sort behind the tables of orders 1 to 3.
 _REQUEST = 4
-_ADDRESSED = f"{PACKETS}, slice long, roster binary"
+_ADDRESS = "slice long, roster binary"
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """``tables`` has a packet for each shard and ``order``: trigram counts, and for bigrams the
-    number of different words that precede them. ``loads`` is each shard's share of the text.
+    """``tables`` has a packet for each shard and ``order``: trigram counts, and for bigrams and
+    words the number of different words that precede them. ``unigram_sums`` has the sum of the
+    words' numbers and of their discounts. ``loads`` is each shard's share of the text.
     """
 
     vocabulary: Vocabulary
     sharding: Sharding
-    unigrams: np.ndarray
+    unigram_sums: np.ndarray
     discounts: dict[int, np.ndarray]
     loads: np.ndarray
     tables: DataFrame
@@ -64,41 +75,51 @@ def fit_kneser_ney(
 ) -> KneserNeyModel:
     """Count all trigrams of the ``trusted`` documents, with a shard for ``shard_bytes`` of text.
 
-    Words are separated by ASCII white space and keep their case and punctuation. Those beyond the
-    ``vocabulary_size`` most frequent are counted by shape. Without documents the model is uniform.
+    Words are separated by ASCII white space and keep their case and punctuation. Every word is
+    counted as itself. The ``vocabulary_size`` most frequent are broadcast and get short keys, which
+    makes packets smaller and changes no score. Without documents the model is uniform.
     """
-    if not 0 < vocabulary_size <= WORD_MASK + 1 - FIRST_WORD:
-        raise ValueError(f"vocabulary_size must be from 1 to {WORD_MASK + 1 - FIRST_WORD}")
+    if vocabulary_size < 1:
+        raise ValueError("vocabulary_size must be at least 1")
     texts = texts_of(trusted).select("text")
     shards = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes
     vocabulary = _vocabulary(texts, vocabulary_size, shards)
-    sharding = Sharding(vocabulary.size, shards)
+    sharding = Sharding(shards)
 
     def count_trigrams(rows: pa.RecordBatch) -> list[dict]:
-        return counted(vocabulary.trigrams(rows["text"])[0], sharding.of_trigrams)
+        table = vocabulary.trigrams(rows["text"]).counted(MIDDLE, FIRST, LAST)
+        return table.dealt(sharding.of_trigrams(table))
+
+    def predecessors(longer: DataFrame, *columns: int) -> DataFrame:
+        def count(packets: Iterator[dict]) -> Iterator[list[dict]]:
+            for packet in packets:
+                table = table_of(packet).counted(*columns)
+                yield table.dealt(sharding.home(table))
 
-    def count_predecessors(packets: Iterator[dict]) -> Iterator[list[dict]]:
-        for keys, _ in map(unpack, packets):
-            yield counted(trigrams.bigram_of(keys), sharding.of_bigrams)
+        return stage(sum_tables(map_packets(longer, count, TABLES), shards))
 
     def hand_out(packets: Iterator[dict]) -> Iterator[list[dict]]:
-        for keys, counts in map(unpack, packets):
-            entries, users = sharding.users_of_bigrams(keys)
+        for table in map(table_of, packets):
+            entries, users = sharding.users_of_bigrams(table)
             for shard, own in by_shard(users):
-                yield [pack(shard, keys[entries[own]], counts[entries[own]])]
-
-    third = stage(sum_packets(map_slices(texts, count_trigrams, PACKETS), shards))
-    second = stage(sum_packets(map_packets(third, count_predecessors, PACKETS), shards))
-    beside_third = sum_packets(map_packets(second, hand_out, PACKETS), shards)
-    tables = beside_third.withColumn("order", F.lit(2)).union(third.withColumn("order", F.lit(3)))
-    (_, of_bigrams), (totals, of_trigrams) = _summary(second, shards), _summary(third, shards)
+                yield [table.take(entries[own]).packet(shard)]
+
+    third = stage(sum_tables(map_slices(texts, count_trigrams, TABLES), shards))
+    second = predecessors(third, MIDDLE, LAST)
+    first = predecessors(second, LAST)
+    beside_third = stage(sum_tables(map_packets(second, hand_out, TABLES), shards))
+    totals, frequencies = _summary(_by_order(first, second, third), shards)
+    discounts = {order: trigrams.estimate_discounts(own) for order, own in frequencies.items()}
+    once, twice = frequencies[1][:2]
+    # The end of a text is counted beside the words.
+    taken = discounts[1][1:] @ [once, twice, vocabulary.words_by_shape.sum() + 1 - once - twice]
     return KneserNeyModel(
         vocabulary,
         sharding,
-        _unigrams(second, vocabulary.size),
-        {2: of_bigrams, 3: of_trigrams},
-        totals / max(totals.sum(), 1),
-        tables,
+        np.array([totals[1].sum(), taken]) if totals[1].any() else np.ones(2),
+        discounts,
+        totals[3] / max(totals[3].sum(), 1),
+        _by_order(_words_beside(beside_third, first, sharding), beside_third, third),
     )
 
 
@@ -122,57 +143,77 @@ def perplexities(
         .repartitionById(int(first_tasks[-1]), "task")
         .sortWithinPartitions("order")
     )
-    scores = _gathered(_answers(joined, model.unigrams, model.discounts)).distinct()
+    scores = _gathered(_answers(joined, model)).distinct()
     return join_totals(rows, scores, "row").drop("row", "bytes")
 
 
 def _vocabulary(texts: DataFrame, size: int, shards: int) -> Vocabulary:
     def count_words(rows: pa.RecordBatch) -> list[dict]:
         words = split_words(rows["text"])
-        return counted(trigrams.word_hashes(words.distinct)[words.ids], lambda h: h * shards >> 32)
+        return counted(trigrams.word_keys(words.distinct)[words.ids], lambda keys: keys % shards)
 
-    def most_frequent(packets: Iterator[dict]) -> Iterator[dict]:
-        for _, hashes, counts in merged(packets):
+    def summarise(packets: Iterator[dict]) -> Iterator[list[dict]]:
+        for _, keys, counts in merged(packets):
             best = np.argsort(-counts, kind="stable")[:size]
-            yield {"word": hashes[best], "count": counts[best]}
+            shapes = np.bincount(trigrams.shapes_of(keys), minlength=SHAPES)
+            yield [{"word": keys[best], "count": counts[best], "shapes": shapes}]
 
     counts = map_slices(texts, count_words, PACKETS).repartitionById(shards, "shard")
-    leaders = map_packets(counts, most_frequent, "word long, count long")
+    schema = "word array<long>, count array<long>, shapes array<long>"
+    summaries = stage(map_packets(counts, summarise, schema))
+    leaders = summaries.select(F.inline(F.arrays_zip("word", "count")))
     chosen = stage(leaders.orderBy(F.desc("count"), "word").limit(size)).collect()
     chosen.sort(key=lambda row: (-row["count"], row.word))
-    return Vocabulary(np.array([row.word for row in chosen], np.int64))
+    by_shape = np.zeros(SHAPES, np.int64)
+    for shape, n in summaries.select(F.posexplode("shapes")).groupBy("pos").sum("col").collect():
+        by_shape[shape] = n
+    return Vocabulary(np.array([row.word for row in chosen], np.int64), by_shape)
 
 
-def _summary(table: DataFrame, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The summed counts of each shard, and the discounts for the whole table."""
+def _by_order(*tables: DataFrame) -> DataFrame:
+    first, second, third = (own.withColumn("order", F.lit(n)) for n, own in enumerate(tables, 1))
+    return first.union(second).union(third)
+
+
+def _summary(tables: DataFrame, shards: int) -> tuple[dict, dict]:
+    """For each order, the summed counts of each shard and the ``counts_of_counts`` of all."""
 
     def summarise(packets: Iterator[dict]) -> Iterator[list[dict]]:
         for packet in packets:
-            counts = unpack(packet)[1]
-            rare = trigrams.counts_of_counts(counts)
-            yield [{"shard": packet["shard"], "total": counts.sum(), "rare": rare}]
+            counts = table_of(packet).values
+            yield [{**packet, "total": counts.sum(), "rare": trigrams.counts_of_counts(counts)}]
 
-    totals, frequencies = np.zeros(shards), np.zeros(4)
-    for row in map_packets(table, summarise, "shard int, total long, rare array<long>").collect():
-        totals[row.shard] = row.total
-        frequencies += row.rare
-    return totals, trigrams.estimate_discounts(frequencies)
+    totals, frequencies = ({order: np.zeros(n) for order in (1, 2, 3)} for n in (shards, 4))
+    schema = "order int, shard int, total long, rare array<long>"
+    for row in map_packets(tables, summarise, schema).collect():
+        totals[row.order][row.shard] = row.total
+        frequencies[row.order] += row.rare
+    return totals, frequencies
 
 
-def _unigrams(bigrams: DataFrame, size: int) -> np.ndarray:
-    """Each word's probability by the number of different words that precede it."""
+def _words_beside(bigrams: DataFrame, unigrams: DataFrame, sharding: Sharding) -> DataFrame:
+    """For each shard of ``bigrams``, the rows of ``unigrams`` for all the words that it holds."""
+
+    def ask(packets: Iterator[dict]) -> Iterator[list[dict]]:
+        for packet in packets:
+            words = words_of(packet)
+            wanted = word_table(words, np.full(len(words), packet["shard"]))
+            yield wanted.dealt(sharding.home(wanted))
 
-    def count_predecessors(packets: Iterator[dict]) -> Iterator[dict]:
-        for keys, _ in map(unpack, packets):
-            words, counts = np.unique(keys & WORD_MASK, return_counts=True)
-            yield {"word": words, "count": counts}
+    def answer(packets: Iterator[dict]) -> Iterator[list[dict]]:
+        tables = map(table_of, packets)
+        known = next(tables, None)
+        for wanted in tables:
+            counts = look_up(known.words, known.values, wanted.words, 0)
+            yield [wanted._replace(values=counts).packet(int(wanted.values[0]))]
 
-    partial = map_packets(bigrams, count_predecessors, "word long, count long")
-    summed = sorted(partial.groupBy("word").sum("count").collect())
-    words, counts = np.array(summed, np.int64).reshape(-1, 2).T
-    level = Level(words, counts, trigrams.estimate_discounts(trigrams.counts_of_counts(counts)))
-    # Every word but the start of a text can be predicted.
-    return level.interpolate(np.arange(size), 1 / (size - 1))
+    joined = (
+        unigrams.withColumn("order", F.lit(1))
+        .union(map_packets(bigrams, ask, TABLES).withColumn("order", F.lit(_REQUEST)))
+        .repartitionById(sharding.shards, "shard")
+        .sortWithinPartitions("order")
+    )
+    return stage(sum_tables(map_packets(joined, answer, TABLES), sharding.shards))
 
 
 def _requests(
@@ -188,47 +229,101 @@ def _requests(
         partition = TaskContext.get().partitionId()
         tasks = first_tasks[:-1] + partition % np.diff(first_tasks)
         for number, rows in enumerate(slices(batches), partition << 32):
-            keys, owners = vocabulary.trigrams(rows["text"])
-            packets = []
-            for shard, own in by_shard(sharding.of_trigrams(keys)):
-                own = own[np.argsort(keys[own], kind="stable")]
-                address = {"order": _REQUEST, "task": tasks[shard], "slice": number}
-                packets.append({**pack(shard, keys[own], owners[own]), **address})
-            packets[0]["roster"] = np.stack([rows["row"].to_numpy(), np.bincount(owners)]).tobytes()
+            table = vocabulary.trigrams(rows["text"]).sorted()
+            packets = [
+                {**packet, "order": _REQUEST, "task": tasks[packet["shard"]], "slice": number}
+                for packet in table.dealt(sharding.of_trigrams(table))
+            ]
+            roster = np.stack([rows["row"].to_numpy(), np.bincount(table.values)])
+            packets[0]["roster"] = roster.tobytes()
             yield packets
 
-    schema = f"{_ADDRESSED}, order int, task int"
+    schema = f"{TABLES}, {_ADDRESS}, order int, task int"
     return map_batches(texts.sortWithinPartitions("row"), request, schema)
 
 
-def _answers(
-    joined: DataFrame, unigrams: np.ndarray, discounts: dict[int, np.ndarray]
-) -> DataFrame:
-    """A packet of negative log probabilities by document for each request. Tables arrive first."""
-
-    def surprise(keys: np.ndarray, levels: dict[int, Level]) -> np.ndarray:
-        last = keys & WORD_MASK
+class _Shard:
+    """One shard's part of the model. Words and contexts go by their place in its own lists."""
+
+    def __init__(
+        self, vocabulary: Vocabulary, unigram_sums: np.ndarray, discounts: dict[int, np.ndarray]
+    ):
+        self._discounts, self._levels = discounts, {}
+        self._words = self._counts = self._contexts = np.zeros(0, np.int64)
+        self._total, taken = unigram_sums
+        # Every word but the start of a text can be predicted.
+        self._evenly = taken / (vocabulary.size - 1)
+        by_shape = vocabulary.words_by_shape + 1
+        self._shape_weights = by_shape / by_shape.mean() / WORDS_PER_SHAPE
+
+    def add(self, order: int, table: Table) -> None:
+        """Take in the table of the next higher order."""
+        if order == 1:
+            self._words, self._counts = table.words, table.values
+            return
+        known = _places_in(self._words, table.words)
+        contexts = known[table.columns[MIDDLE]]
+        if order == 3:
+            contexts = contexts << WORD_BITS | table.columns[FIRST]
+            bounds = run_bounds(contexts)
+            self._first_words, self._contexts = table.words, contexts[bounds[:-1]]
+            contexts = owners(np.diff(bounds))
+        contexts <<= WORD_BITS
+        keys = np.bitwise_or(contexts, known[table.columns[LAST]], out=contexts)
+        self._levels[order] = Level(keys, table.values, self._discounts[order])
+
+    def surprise(self, asked: Table) -> np.ndarray:
+        """What each trigram adds to the negative log probability of its text.
+
+        The shard has the unigram of a last word only if it has followed one of its middle words.
+        Otherwise that unigram is a mere factor of the probability. So it is always divided out
+        here and charged where the word stands in the middle; that of a text's end at its start.
+        """
+        middle, first, last = asked.columns
+        known, unigrams = _places_in(self._words, asked.words), self._unigrams(asked.words)
         probability = unigrams[last]
-        for order, level in sorted(levels.items()):
-            ngrams = keys if order == 3 else trigrams.bigram_of(keys)
-            probability = level.interpolate(ngrams, probability)
-        is_shape = (last > trigrams.END) & (last < FIRST_WORD)
-        return np.rint((is_shape * math.log(WORDS_PER_SHAPE) - np.log(probability)) * _PARTS)
+        for order, level in self._levels.items():
+            contexts = known[middle]
+            if order == 3:
+                before = _places_in(self._first_words, asked.words)[first]
+                contexts = _places_in(self._contexts, contexts << WORD_BITS | before)
+            probability = level.interpolate(contexts << WORD_BITS | known[last], probability)
+        own = np.rint(np.log(unigrams) * _PARTS)
+        return -np.rint(np.log(probability / unigrams[last]) * _PARTS) - own[middle]
+
+    def _unigrams(self, words: np.ndarray) -> np.ndarray:
+        """Each word's probability by the number of different words that precede it."""
+        counts = look_up(self._words, self._counts, words, 0)
+        shares = counts - self._discounts[1][np.minimum(counts, 3)] + self._evenly
+        unseen = (counts == 0) & (words != EDGE)
+        shares[unseen] *= self._shape_weights[trigrams.shapes_of(words[unseen])]
+        return shares / self._total
+
+
+def _places_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The places of ``wanted`` among sorted ``keys``; past their end for those that are missing."""
+    found = np.searchsorted(keys, wanted)
+    if len(keys):
+        found[keys.take(found, mode="clip") != wanted] = len(keys)
+    return found
+
+
+def _answers(joined: DataFrame, model: KneserNeyModel) -> DataFrame:
+    """A packet of negative log probabilities by document for each request. Tables arrive first."""
+    constants = model.vocabulary, model.unigram_sums, model.discounts
 
     def answer(packets: Iterator[dict]) -> Iterator[list[dict]]:
-        levels = {}
+        shard = _Shard(*constants)
         for packet in packets:
-            keys, values = unpack(packet)
             if packet["order"] != _REQUEST:
-                levels[packet["order"]] = Level(keys, values, discounts[packet["order"]])
+                shard.add(packet["order"], table_of(packet))
                 continue
-            bounds = run_bounds(keys)
-            each = np.repeat(surprise(keys[bounds[:-1]], levels), np.diff(bounds))
-            places = np.flatnonzero(np.bincount(values))
-            sums = np.bincount(values, each)[places].astype(np.int64)
+            asked = table_of(packet)
+            places = np.flatnonzero(np.bincount(asked.values))
+            sums = np.bincount(asked.values, shard.surprise(asked))[places].astype(np.int64)
             yield [{**packet, **pack(packet["shard"], places, sums)}]
 
-    return map_packets(joined, answer, _ADDRESSED)
+    return map_packets(joined, answer, f"{PACKETS}, {_ADDRESS}")
 
 
 def _gathered(answers: DataFrame) -> DataFrame:

@@ -15,17 +15,20 @@ from railtide.llm.batches import Result, map_batches, run_bounds, runs
 
 PACKETS = "shard int, gaps array<binary>, values array<binary>"
 
-_MERGE_ENTRIES = 1 << 20
+MERGE_ENTRIES = 1 << 20
 
 
 def pack(shard: int, keys: np.ndarray, values: np.ndarray) -> dict:
-    """A packet of sorted keys with a value each. All are non-negative 64-bit integers."""
-    return {"shard": shard, "gaps": _planes(np.diff(keys, prepend=0)), "values": _planes(values)}
+    """A packet of sorted keys with a value each. All are 64-bit integers; no key is negative."""
+    gaps = np.diff(keys, prepend=0)
+    # With its sign in the lowest bit, a small negative value stays short.
+    folded = (values << 1 ^ values >> 63).view(np.uint64)
+    return {"shard": shard, "gaps": to_planes(gaps), "values": to_planes(folded)}
 
 
 def unpack(packet: dict) -> tuple[np.ndarray, np.ndarray]:
-    gaps = _integers(packet["gaps"])
-    return np.cumsum(gaps, out=gaps), _integers(packet["values"])
+    gaps, folded = from_planes(packet["gaps"]), from_planes(packet["values"])
+    return np.cumsum(gaps, out=gaps), (folded.view(np.uint64) >> 1).view(np.int64) ^ -(folded & 1)
 
 
 def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -52,22 +55,13 @@ def map_packets(
     return map_batches(packets, each, schema)
 
 
-def sum_packets(packets: DataFrame, shards: int) -> DataFrame:
-    """One packet per shard, with the values of each key added up."""
-
-    def merge(arriving: Iterator[dict]) -> Iterator[list[dict]]:
-        yield [pack(*summed) for summed in merged(arriving)]
-
-    return map_packets(packets.repartitionById(shards, "shard"), merge, PACKETS)
-
-
 def merged(packets: Iterable[dict]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The shard, keys and summed values of the packets of one shard, if there are any."""
     parts, waiting = [], 0
     for packet in packets:
         parts.append(unpack(packet))
         waiting += len(parts[-1][0])
-        if waiting > _MERGE_ENTRIES:
+        if waiting > MERGE_ENTRIES:
             parts, waiting = [_summed(parts)], 0
     if parts:
         yield packet["shard"], *_summed(parts)
@@ -83,14 +77,14 @@ def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys[starts], np.add.reduceat(values, starts)
 
 
-def _planes(integers: np.ndarray) -> list[bytes]:
+def to_planes(integers: np.ndarray) -> list[bytes]:
     """The lowest bytes of all integers, then their second bytes and so on, each compressed."""
     used = max(1, (int(integers.max(initial=0)).bit_length() + 7) // 8)
     content = integers.astype("<i8", copy=False).view(np.uint8)
     return [zstandard.compress(content[plane::8].tobytes(), 1) for plane in range(used)]
 
 
-def _integers(planes: list[bytes]) -> np.ndarray:
+def from_planes(planes: list[bytes]) -> np.ndarray:
     columns = [np.frombuffer(zstandard.decompress(plane), np.uint8) for plane in planes]
     content = np.zeros((len(columns[0]), 8), np.uint8)
     for plane, column in enumerate(columns):

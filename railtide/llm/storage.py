@@ -68,9 +68,10 @@ def saved_or_fitted(
 def _arrays_of(model: Model) -> Arrays:
     if isinstance(model, KneserNeyModel):
         return {
-            "words": model.vocabulary.hashes_by_frequency(),
-            "unigrams": model.unigrams,
-            "discounts": np.stack([model.discounts[2], model.discounts[3]]),
+            "words": model.vocabulary.frequent,
+            "words_by_shape": model.vocabulary.words_by_shape,
+            "unigram_sums": model.unigram_sums,
+            "discounts": np.stack([model.discounts[order] for order in (1, 2, 3)]),
             "loads": model.loads,
         }
     if isinstance(model, LanguageModel):
@@ -89,10 +90,12 @@ def _arrays_of(model: Model) -> Arrays:
 
 
 def _ngram_model(arrays: Arrays, counts: DataFrame) -> KneserNeyModel:
-    vocabulary, loads = Vocabulary(arrays["words"]), arrays["loads"]
-    sharding = Sharding(vocabulary.size, len(loads))
-    discounts = dict(enumerate(arrays["discounts"], start=2))
-    return KneserNeyModel(vocabulary, sharding, arrays["unigrams"], discounts, loads, counts)
+    if "unigram_sums" not in arrays:
+        raise ValueError("This n-gram model was saved without its rarer words; fit it again")
+    vocabulary, loads = Vocabulary(arrays["words"], arrays["words_by_shape"]), arrays["loads"]
+    sharding = Sharding(len(loads))
+    discounts = dict(enumerate(arrays["discounts"], start=1))
+    return KneserNeyModel(vocabulary, sharding, arrays["unigram_sums"], discounts, loads, counts)
 
 
 def _language_model(arrays: Arrays) -> LanguageModel:

@@ -1,8 +1,8 @@
 """Word trigrams as integers, and the arithmetic of modified Kneser-Ney smoothing.
 
 The formulas are those of Chen and Goodman, "An Empirical Study of Smoothing Techniques for
-Language Modeling" (1998). A trigram's key holds its middle, first and last word in 16 bits each,
-in that order, so that sorting puts together all that one probability depends on.
+Language Modeling" (1998). A trigram is held as its middle, first and last word, in that order, so
+that sorting puts together all that one probability depends on.
 """
 
 import string
@@ -21,12 +21,15 @@ from railtide.llm.batches import (
     scramble,
     split_words,
 )
+from railtide.llm.ngram_tables import Table
 
-START, END = 0, 1
-WORD_BITS = 16
-WORD_MASK = (1 << WORD_BITS) - 1
+# The key of a text's start where it is context, and of its end where it is predicted.
+EDGE = 0
+MIDDLE, FIRST, LAST = 0, 1, -1
+# The bits for a word's place among the words of one shard.
+WORD_BITS = 32
 
-# A word outside the vocabulary is known by its shape: its first and last byte, and its length.
+# A word that was never seen is judged by its shape: its first and last byte, and its length.
 _BYTE_CLASSES = (string.ascii_uppercase, string.digits, ".,;:", string.punctuation)
 _LENGTH_CLASSES = (2, 4, 8, 16)
 _CLASS_OF_BYTE = np.array(
@@ -36,50 +39,54 @@ _CLASS_OF_BYTE = np.array(
     ]
 )
 _SHAPES = (len(_BYTE_CLASSES) + 1, len(_BYTE_CLASSES) + 1, len(_LENGTH_CLASSES) + 1)
-FIRST_WORD = END + 1 + int(np.prod(_SHAPES))
+SHAPES = int(np.prod(_SHAPES))
+_HASH_BITS = 56
 
 # The usual discounts for counts of 1, 2 and more, where the counts are too few to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
-def word_hashes(words: pa.Array) -> np.ndarray:
-    return (hash_strings(words) >> 32).view(np.int64)
+def word_keys(words: pa.Array) -> np.ndarray:
+    """A positive 64-bit key for each word: its shape, counted from 1, and then its hash."""
+    content, bounds = bytes_of(words)
+    content = np.append(content, np.uint8(0))
+    first, last = _CLASS_OF_BYTE[content[bounds[:-1]]], _CLASS_OF_BYTE[content[bounds[1:] - 1]]
+    length = np.searchsorted(_LENGTH_CLASSES, np.diff(bounds))
+    shapes = 1 + np.ravel_multi_index((first, last, length), _SHAPES)
+    return shapes << _HASH_BITS | (hash_strings(words) >> 64 - _HASH_BITS).view(np.int64)
+
+
+def shapes_of(keys: np.ndarray) -> np.ndarray:
+    """The shapes in ``word_keys``."""
+    return (keys >> _HASH_BITS) - 1
 
 
 class Vocabulary:
-    """Numbers for the start and end of a text, for word shapes and for the most frequent words."""
-
-    def __init__(self, hashes_by_frequency: np.ndarray):
-        order = np.argsort(hashes_by_frequency)
-        self._hashes, self._numbers = hashes_by_frequency[order], FIRST_WORD + order
-        self.size = FIRST_WORD + len(order)
-
-    def hashes_by_frequency(self) -> np.ndarray:
-        return self._hashes[np.argsort(self._numbers)]
-
-    def numbers(self, words: pa.Array) -> np.ndarray:
-        content, bounds = bytes_of(words)
-        content = np.append(content, np.uint8(0))
-        first, last = _CLASS_OF_BYTE[content[bounds[:-1]]], _CLASS_OF_BYTE[content[bounds[1:] - 1]]
-        length = np.searchsorted(_LENGTH_CLASSES, np.diff(bounds))
-        shapes = END + 1 + np.ravel_multi_index((first, last, length), _SHAPES)
-        return look_up(self._hashes, self._numbers, word_hashes(words), shapes)
-
-    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The key that predicts each word and each end of a text, and the number of that text."""
+    """What every task knows of the trusted words: the most frequent, and how many each shape has.
+
+    A ``frequent`` word goes by its rank instead of its key, which takes less room. ``size`` counts
+    all trusted words, the shapes, and the start and end of a text.
+    """
+
+    def __init__(self, frequent: np.ndarray, words_by_shape: np.ndarray):
+        self.frequent, self.words_by_shape = frequent, words_by_shape
+        order = np.argsort(frequent)
+        self._keys, self._ranks = frequent[order], 1 + order
+        self.size = 2 + SHAPES + int(words_by_shape.sum())
+
+    def trigrams(self, texts: pa.Array) -> Table:
+        """The row that predicts each word and each end of a text, with the number of that text."""
         words = split_words(texts)
+        keys = word_keys(words.distinct)
+        keys = np.append(look_up(self._keys, self._ranks, keys, keys), EDGE)
+        keys, numbers = np.unique(keys, return_inverse=True)
         counts = words.counts
         bounds = bounds_of(counts + 3)
-        framed = np.full(bounds[-1], START)
-        framed[places(counts, bounds[:-1] + 2)] = self.numbers(words.distinct)[words.ids]
-        framed[bounds[1:] - 1] = END
-        keys = (framed[1:-1] << WORD_BITS | framed[:-2]) << WORD_BITS | framed[2:]
-        return keys[framed[2:] != START], owners(counts + 1)
-
-
-def bigram_of(trigrams: np.ndarray) -> np.ndarray:
-    """The key of a trigram's last two words."""
-    return trigrams >> 2 * WORD_BITS << WORD_BITS | trigrams & WORD_MASK
+        framed = np.full(bounds[-1], EDGE, np.int32)
+        framed[places(counts, bounds[:-1] + 2)] = numbers[words.ids]
+        first = places(counts + 1, bounds[:-1])
+        columns = np.stack([framed[first + 1], framed[first], framed[first + 2]])
+        return Table(keys, columns, owners(counts + 1))
 
 
 class Sharding:
@@ -89,23 +96,25 @@ class Sharding:
     context always stays in one shard, where it has at most one entry for each word.
     """
 
-    def __init__(self, vocabulary_size: int, shards: int):
+    def __init__(self, shards: int):
         self.shards = shards
-        words = np.arange(vocabulary_size)
-        self._home = (scramble(words.view(np.uint64)) % shards).view(np.int64)
-        self._spread = -(-shards // np.maximum(words - FIRST_WORD + 1, 1))
 
-    def of_trigrams(self, keys: np.ndarray) -> np.ndarray:
-        middle, first = keys >> 2 * WORD_BITS, keys >> WORD_BITS & WORD_MASK
-        return (self._home[middle] + first % self._spread[middle]) % self.shards
+    def home(self, table: Table) -> np.ndarray:
+        """The shard of the word that leads each row."""
+        homes = (scramble(table.words.view(np.uint64)) % self.shards).view(np.int64)
+        return homes[table.columns[MIDDLE]]
+
+    def of_trigrams(self, table: Table) -> np.ndarray:
+        first = table.words[table.columns[FIRST]]
+        return (self.home(table) + first % self._spread(table)) % self.shards
 
-    def of_bigrams(self, keys: np.ndarray) -> np.ndarray:
-        return self._home[keys >> WORD_BITS]
+    def users_of_bigrams(self, table: Table) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of ``table``, and beside them every shard whose trigrams back off to that row."""
+        spread = self._spread(table)
+        return owners(spread), places(spread, self.home(table)) % self.shards
 
-    def users_of_bigrams(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places in ``keys``, and beside them every shard whose trigrams back off to that key."""
-        spread = self._spread[keys >> WORD_BITS]
-        return owners(spread), places(spread, self.of_bigrams(keys)) % self.shards
+    def _spread(self, table: Table) -> np.ndarray:
+        return -(-self.shards // np.maximum(table.words, 1))[table.columns[MIDDLE]]
 
 
 def counts_of_counts(counts: np.ndarray) -> np.ndarray:
