@@ -29,6 +29,7 @@ from railtide.sources.workspace import stage
 
 _LETTER = r"\p{L}\p{M}"
 _TERM = f"[{_LETTER}]+"
+_REMOVED = "[removed]"
 _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
 
 
@@ -36,13 +37,12 @@ _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>
 class Disclosure:
     """What is protected, and how much of it a term may reveal.
 
-    A term occurs with an entity if it is among the ``context_terms`` on either side of a mention.
+    A term occurs with an entity if it stands anywhere in the same text, outside the mentions.
     It must do so in ``min_texts`` different texts, since a single meeting says nothing about a
     rare word. Then it may disclose less than ``max_share`` of the entity.
     """
 
     max_share: float = 0.9
-    context_terms: int = 20
     min_texts: int = 2
     stem_letters: int = 3
     protected_names: tuple[str, ...] = ()
@@ -54,8 +54,8 @@ def sanitise(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
     Returns one row per input row: ``doc_id, spans, sanitised_text, text_hash``. A span has a
     ``kind``, a ``start`` and ``end`` in code points, and a ``replacement``. Spans are ordered by
     kind (email, ip, card, phone, secret, name, term) and then by start. A term goes, at all its
-    places, from the documents in which it stands near an entity that it discloses; documents
-    without a protected entity stay as they are.
+    places, from the documents that mention an entity that it discloses; documents without a
+    protected entity stay as they are.
 
     A null text is an empty one, without spans. Repeated rows and exact copies count as documents
     in the probabilities but as one text towards ``min_texts``. Ids play no part and may be null.
@@ -63,9 +63,7 @@ def sanitise(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
     """
     texts = texts_of(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
     exposed = stage(_exposed_texts(texts, limits))
-    meetings = stage(_meetings(exposed, limits))
-    revealing = stage(_revealing_terms(texts, exposed, meetings, limits))
-    changed = _with_spans(exposed, meetings.join(revealing, ["entity", "term"]))
+    changed = _with_spans(exposed, _revealing_terms(texts, exposed, limits))
     return join_totals(texts, changed, "digest", "left").select(
         "doc_id",
         F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"),
@@ -111,67 +109,80 @@ def _mentions(kind: str, found: Column) -> Column:
     return F.transform(found, mention)
 
 
-def _meetings(exposed: DataFrame, limits: Disclosure) -> DataFrame:
-    """``digest, copies, entity, term`` for every term near a mention, once per text."""
-    mentions, reach = F.col("mentions"), limits.context_terms
-
-    def contexts(terms: Column) -> Column:
-        def around(starts: Column, mention: Column) -> Column:
-            before = count_up_to(starts, mention["start"] - 1)
-            through = count_up_to(starts, mention["end"] - 1)
-            on_left = F.least(before, F.lit(reach))
-            left = F.slice(terms, before - on_left + 1, on_left)
-            near = F.concat(left, F.slice(terms, through + 1, reach))
-            return F.transform(near, lambda term: term.withField("entity", mention["entity"]))
+def _recurring_entities(exposed: DataFrame, limits: Disclosure) -> DataFrame:
+    """``digest, copies, entity, with_entity`` for the entities of at least ``min_texts`` texts."""
+    entity = F.explode(F.array_distinct("mentions.entity")).alias("entity")
+    mentioned = exposed.select("digest", "copies", entity)
+    totals = (
+        mentioned.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= limits.min_texts)
+    )
+    return join_totals(mentioned, totals.drop("texts"), "entity")
 
-        return let(terms["start"], lambda at: F.transform(mentions, lambda own: around(at, own)))
 
-    near = outside(F.flatten(let(matches(F.col("text"), _TERM), contexts)), mentions)
-    return (
-        exposed.select("digest", "copies", F.inline(near))
-        .select("digest", "copies", "entity", F.lower("value").alias("term"))
-        .distinct()
-    )
+def _terms_beside(exposed: DataFrame, entities: DataFrame) -> DataFrame:
+    """``digest, term`` for every term outside the mentions, once per text of ``entities``."""
+    unmasked = outside(matches(F.col("text"), _TERM), F.col("mentions"))
+    terms = F.array_distinct(F.transform(unmasked, lambda term: F.lower(term["value"])))
+    wanted = exposed.join(entities, "digest", "left_semi")
+    return wanted.select("digest", F.explode(terms).alias("term"))
 
 
-def _revealing_terms(
-    texts: DataFrame, exposed: DataFrame, meetings: DataFrame, limits: Disclosure
-) -> DataFrame:
-    """``entity, term, replacement`` wherever the term discloses too much of the entity."""
+def _revealing_terms(texts: DataFrame, exposed: DataFrame, limits: Disclosure) -> DataFrame:
+    """``digest, term, replacement`` wherever a term discloses too much of its text's entities."""
     documents = float(texts.count())
     stem = F.substring("term", 1, limits.stem_letters).alias("stem")
+    family = F.struct("entity", stem).alias("family")
+    pair = F.struct("entity", "term").alias("pair")
 
-    def discloses(together: str, alone: str) -> Column:
+    def discloses(together: Column, alone: str) -> Column:
         information = F.log(documents / F.col("with_entity"))
-        mutual = information + F.log(F.col(together) / F.col(alone))
+        mutual = information + F.log(together / F.col(alone))
         return (mutual > 0) & (mutual >= limits.max_share * information)
 
     distinct_terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0))
     occurrences = texts.select(F.explode(distinct_terms).alias("term"))
     terms = stage(occurrences.groupBy("term").agg(F.count("*").alias("with_term")))
     stems = terms.groupBy(stem).agg(F.sum("with_term").alias("with_stem"))
-    entities = (
-        exposed.select("copies", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-        .groupBy("entity")
-        .agg(F.sum("copies").alias("with_entity"))
+    entities = stage(_recurring_entities(exposed, limits))
+    beside = stage(_terms_beside(exposed, entities))
+    # A pair meets at most as often as the rarer of the two occurs. If even that would disclose too
+    # little, it need not be counted.
+    meetings = (
+        join_totals(beside, terms.where(F.col("with_term") >= limits.min_texts), "term")
+        .join(entities, "digest")
+        .where(discloses(F.least("with_entity", "with_term"), "with_term"))
     )
-    pairs = (
-        meetings.groupBy("entity", "term")
+    revealing = stage(
+        meetings.groupBy("entity", "term", "with_entity", "with_term")
         .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
-        .select("*", stem, F.struct("entity", stem).alias("family"))
+        .where((F.col("texts") >= limits.min_texts) & discloses(F.col("together"), "with_term"))
+        .select("entity", "term", "with_entity", stem)
+    )
+    # A stem stands for all its terms, also for those that are harmless on their own.
+    families = (
+        beside.select("*", stem)
+        .join(revealing.select("stem").distinct(), "stem", "left_semi")
+        .join(entities.join(revealing.select("entity").distinct(), "entity", "left_semi"), "digest")
+        .groupBy(family)
+        .agg(F.sum("copies").alias("together"))
+    )
+    hides_in_stem = (F.col("stem") != F.col("term")) & ~discloses(F.col("together"), "with_stem")
+    replacement = F.when(hides_in_stem, F.concat("stem", F.lit("…"))).otherwise(_REMOVED)
+    with_stems = join_totals(revealing.select("*", family), stems, "stem")
+    replacements = stage(
+        join_totals(with_stems, families, "family").select(pair, replacement.alias("replacement"))
     )
-    families = pairs.groupBy("family").agg(F.sum("together").alias("stem_together"))
-    supported = join_totals(pairs.where(F.col("texts") >= limits.min_texts), entities, "entity")
-    revealing = supported.join(terms, "term").where(discloses("together", "with_term"))
-    hides_in_stem = (F.col("stem") != F.col("term")) & ~discloses("stem_together", "with_stem")
-    replacement = F.when(hides_in_stem, F.concat("stem", F.lit("…"))).otherwise("[removed]")
-    with_stems = join_totals(join_totals(revealing, stems, "stem"), families, "family")
-    return with_stems.select("entity", "term", replacement.alias("replacement"))
+    revealed = join_totals(meetings.select("digest", pair), replacements, "pair")
+    return revealed.select("digest", "pair.term", "replacement")
 
 
 def _with_spans(exposed: DataFrame, revealed: DataFrame) -> DataFrame:
     """``digest, spans, sanitised_text``, given the revealing terms of each text."""
-    listed = F.sort_array(F.collect_set(F.struct("term", "replacement")))
+    # A term's last entry counts, so it is removed if any one entity of the text requires that.
+    removed = (F.col("replacement") == _REMOVED).alias("removed")
+    listed = F.sort_array(F.collect_set(F.struct("term", removed, "replacement")))
     by_text = revealed.groupBy("digest").agg(
         listed["term"].alias("terms"), listed["replacement"].alias("replacements")
     )
