@@ -64,26 +64,30 @@ def fit_language_model(
     labelled: DataFrame,
     vocabulary_path: str | None = None,
     documents_per_language: int = 2000,
-    max_languages: int = 256,
+    languages_per_block: int = 256,
     passes: int = 3,
 ) -> LanguageModel:
     """Learn from ``doc_id, text, lang``. Rows without a language or without text teach nothing.
 
     The sample is bounded: about ``documents_per_language`` whole documents, drawn by hash, of each
-    of the ``max_languages`` most frequent languages. That bounds the model's size too.
+    language. Every language is fitted, ``languages_per_block`` at a time, and adds four bytes per
+    piece to the model.
     """
     vocabulary = tokenizer_file(vocabulary_path, "byte_bpe_multi_50k.tiktoken")
     trie = PieceTrie(read_vocabulary(vocabulary))
     texts = texts_of(labelled, F.col("lang").cast("string")).where("lang IS NOT NULL")
     by_size = texts.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    sizes = dict(by_size.limit(max_languages).collect())
+    sizes = dict(by_size.collect())
     words = stage(_sampled_words(texts, sizes, documents_per_language))
     log_probabilities = np.full((trie.size, len(sizes)), -np.log(trie.size), np.float32)
-    for _ in range(passes):
-        counts = _expected_counts(words, trie, log_probabilities)
-        fitted = counts / np.maximum(counts.sum(axis=0), 1)
-        smoothed = (1 - _UNSEEN_SHARE) * fitted + _UNSEEN_SHARE / trie.size
-        log_probabilities = np.log(smoothed).astype(np.float32)
+    for start in range(0, len(sizes), languages_per_block):
+        block = log_probabilities[:, start : start + languages_per_block]
+        renumbered = words.withColumn("language", F.col("language") - start)
+        own = renumbered.where(F.col("language").between(0, languages_per_block - 1))
+        for _ in range(passes):
+            counts = _expected_counts(own, trie, block)
+            fitted = counts / np.maximum(counts.sum(axis=0), 1)
+            block[:] = np.log((1 - _UNSEEN_SHARE) * fitted + _UNSEEN_SHARE / trie.size)
     log_priors = np.log([size / sum(sizes.values()) for size in sizes.values()])
     return LanguageModel(list(sizes), log_priors, log_probabilities, trie)
 
