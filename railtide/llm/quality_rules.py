@@ -40,7 +40,6 @@ class QualityRules:
     max_character_distance: float = 0.2
     max_word_distance: float = 0.25
     common_words: int = 20
-    longest_common_word: int = 5
     min_reference_documents: int = 10
 
 
@@ -100,13 +99,12 @@ def _shares(counts: Column) -> Column:
 
 
 def _common_words(texts: DataFrame, rules: QualityRules) -> Lookup:
-    """Each language that gets a reference, with its most frequent short words as ``listed``."""
+    """Each language that gets a reference, with its most frequent words as ``listed``."""
     labelled = texts.where(F.col("lang") != _POOLED)
     sizes = labelled.groupBy("lang").count()
     by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     lists = (
         labelled.select("lang", F.explode(statistics.words_of(F.col("text"))).alias("word"))
-        .where(F.length("word") <= rules.longest_common_word)
         .groupBy("lang", "word")
         .count()
         # Tied to the count, the pattern is matched once per distinct word, not per occurrence.
