@@ -87,13 +87,13 @@ def merge_fingerprints(fingerprints: DataFrame) -> DataFrame:
 
 
 def containment_in(fingerprints: DataFrame, collection: DataFrame) -> DataFrame:
-    """For each ``doc_id``: its ``n_hashes``, the ``n_shared`` with a merged collection, and their ratio.
+    """For each ``doc_id``: its ``n_hashes`` and the ``n_shared`` with a merged collection.
 
-    Rows that share an id count as one document. ``containment`` is null if it has no hashes. The
-    join is salted where many documents share a passage.
+    Rows that share an id count as one document. ``containment`` is the ratio, or null without
+    hashes. The join is salted where many documents share a passage.
     """
     held = fingerprints.select("doc_id", F.explode_outer("fingerprint.hashes").alias("hash"))
-    known = Lookup.computed(collection.select("hash", F.lit(True).alias("shared")), "hash")
+    known = Lookup.of(collection.select("hash", F.lit(True).alias("shared")), "hash")
     sizes = F.count("hash").alias("n_hashes"), F.count("shared").alias("n_shared")
     counted = attach(stage(held.distinct()), known).groupBy("doc_id").agg(*sizes)
     return counted.withColumn("containment", F.try_divide("n_shared", "n_hashes"))

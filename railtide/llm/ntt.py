@@ -1,8 +1,8 @@
 """Exact pattern matching by convolution, with number-theoretic transforms.
 
-A block occurs at a place in a window if the sum of their squared differences is zero there. That sum
-is two sums of squares less twice a correlation, and one transform gives the correlation at every
-place. All arithmetic is modular, so nothing is rounded. Arrays hold one sequence per column.
+A block occurs at a place in a window if the sum of their squared differences is zero there. That
+sum is two sums of squares less twice a correlation, and one transform gives the correlation at
+every place. All arithmetic is modular, so nothing is rounded. Arrays hold one sequence per column.
 """
 
 import numpy as np

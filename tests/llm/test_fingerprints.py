@@ -60,7 +60,8 @@ def test_texts_without_hashes_are_alike_only_if_their_words_are(spark):
 
 def test_the_text_form_holds_the_whole_fingerprint(spark):
     sketches = fingerprint_documents(documents(spark, [prose(1), ""]))
-    for _, sketch, text in sketches.select("*", fingerprints.as_text(F.col("fingerprint"))).collect():
+    spelled = fingerprints.as_text(F.col("fingerprint"))
+    for sketch, text in sketches.select("fingerprint", spelled).collect():
         digest, hashes = text.split(":")
         assert int(digest, 16) == sketch.digest % 2**64
         assert [int(value, 16) for value in hashes.split(",") if value] == sketch.hashes

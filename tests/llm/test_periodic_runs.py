@@ -51,7 +51,7 @@ def test_runs_and_collapsed_texts_equal_the_plain_search(spark, min_length):
         expected = every_run(text.split(), min_length)
         assert [tuple(run) for run in found[number].runs] == expected
         assert found[number].collapsed == collapsed(text.split(), expected)
-        assert found[number].n_words - found[number].n_dropped == len(found[number].collapsed.split())
+        assert len(text.split()) - found[number].n_dropped == len(found[number].collapsed.split())
 
 
 def test_every_period_is_found_at_its_least_length_and_not_below(spark):
@@ -73,7 +73,8 @@ def test_very_long_repetitive_texts_are_searched_whole(spark):
     texts = ["a " * 300_000, "a " * 100_000 + "b " + "a " * 100_000, f"{half} {half}"]
     found = by_id(periodic_runs(documents(spark, texts)))
     assert (found[0].runs, found[0].collapsed) == ([(0, 300_000, 1)], "a")
-    assert (found[1].runs, found[1].collapsed) == ([(0, 100_000, 1), (100_001, 100_000, 1)], "a b a")
+    assert found[1].runs == [(0, 100_000, 1), (100_001, 100_000, 1)]
+    assert (found[1].n_words, found[1].collapsed) == (200_001, "a b a")
     assert (found[2].runs, found[2].collapsed) == ([(0, 120_000, 60_000)], half)
 
 
