@@ -32,6 +32,7 @@ from railtide.plans import (
     training,
 )
 from railtide.session import build_session
+from railtide.sources.workspace import scratch_scope
 from railtide.streaming import counts, feed, scoring
 
 _JOB_MODULES = (
@@ -95,11 +96,13 @@ def main(
     name, data_dir, result_dir = (options.pop(key) for key in ("job", "data_dir", "result"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger(railtide.__name__).setLevel(logging.INFO)
-    result = jobs(modules)[name](build_session(f"railtide {name}"), data_dir, **options)
-    if result_dir:
-        result.write.parquet(result_dir)
-    else:
-        result.show()
+    spark = build_session(f"railtide {name}")
+    with scratch_scope(spark):
+        result = jobs(modules)[name](spark, data_dir, **options)
+        if result_dir:
+            result.write.parquet(result_dir)
+        else:
+            result.show()
 
 
 def _how_to_read(option: inspect.Parameter) -> dict[str, Any] | None:

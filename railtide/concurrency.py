@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,9 +12,10 @@ from pyspark.sql import SparkSession
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run ``steps`` at the same time and return their results in order.
 
-    Jobs over lookups are too small to fill a cluster one at a time. The steps inherit
-    the caller's job group and scheduler pool, and the first error is raised when all end.
+    Jobs over lookups are too small to fill a cluster one at a time. The steps inherit the caller's
+    job group, scheduler pool and scratch scope. The first error is raised when all end.
     """
     with ThreadPoolExecutor(max(1, len(steps))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
     return [step.result() for step in running]

@@ -1,4 +1,4 @@
-"""Listings and small JSON files on whichever Hadoop file system a path names."""
+"""Listings, moves and small JSON files on whichever Hadoop file system a path names."""
 
 import json
 import uuid
@@ -7,19 +7,44 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and its form of the path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path, with its file system."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is still free."""
+    system, location = locate(spark, target)
+    if system.exists(location):
+        raise FileExistsError(target)
+    system.mkdirs(location.getParent())
+    if not system.rename(locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def exchange(spark: SparkSession, new: str, path: str, kept: str) -> None:
+    """Move ``new`` to ``path``. Whatever was there is kept as ``kept``."""
+    system, location = locate(spark, path)
+    if system.exists(location):
+        move(spark, path, kept)
+    move(spark, new, path)
+
+
 def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """Names in a folder that start with ``prefix``; none if the folder does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     names = (entry.getPath().getName() for entry in system.listStatus(location))
@@ -28,7 +53,7 @@ def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
 
 def signature(spark: SparkSession, path: str) -> str:
     """Text that changes when the file or folder is rewritten, found without reading its data."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     status, content = system.getFileStatus(location), system.getContentSummary(location)
     return (
         f"{status.getPath().toString()} {status.getModificationTime()} "
@@ -37,7 +62,7 @@ def signature(spark: SparkSession, path: str) -> str:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -47,7 +72,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a JSON file that readers see whole or not at all. An existing file is an error."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:

@@ -6,13 +6,21 @@ Nothing here lives on an executor's own disk, so a job survives the loss of any
 import logging
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
 from railtide.session import is_local
+from railtide.sources import files
 
 _log = logging.getLogger(__name__)
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder in the checkpoint directory.
@@ -47,9 +55,48 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once into Parquet. Suits large tables: it compresses and can be pruned."""
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
+    _staged_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, not at a later garbage collection.
+
+    This suits a chain of staged steps, none of which reads another's shuffle.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and release all that it has staged on the way there."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(stage, compute())
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, release the folders that ``stage`` has made within, and nothing else.
+
+    Whatever is still needed must have been written elsewhere by then.
+    """
+    staged: list[str] = []
+    outer = _staged_in_scope.set(staged)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(outer)
+        for path in staged:
+            system, location = files.locate(spark, path)
+            system.delete(location, True)

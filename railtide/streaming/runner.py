@@ -14,6 +14,7 @@ from railtide.sources import files, parquet, schemas
 from railtide.sources.literals import literal_table
 from railtide.sources.published import PublishedTable
 from railtide.sources.tables import Tables
+from railtide.sources.workspace import scratch_scope
 
 FILES_PER_BATCH_SETTING = "spark.railtide.filesPerBatch"
 _FILES_PER_BATCH = 1000
@@ -37,7 +38,8 @@ def consume(
 
     ``handle`` must end by publishing to ``table`` with the progress as its notes. A batch that
     Spark replays after a stop is recognised by them and skipped. Without an ``interval`` such as
-    ``"1 minute"``, the stream ends when the present files are done.
+    ``"1 minute"``, the stream ends when the present files are done. What a batch stages is released
+    when it ends.
 
     The stream fails, before it publishes anything of the batch, on a file that lacks a column, and
     if its checkpoint has been lost: batch numbers would then start again and mean other files.
@@ -57,7 +59,8 @@ def consume(
                 "restore that one, or start again in a new output folder"
             )
         if "batch" not in done or batch_id > done["batch"]:
-            handle(batch, Progress(stream=stream, batch=batch_id))
+            with scratch_scope(spark):
+                handle(batch, Progress(stream=stream, batch=batch_id))
 
     def check_and_handle(batch: DataFrame, batch_id: int) -> None:
         handle_once(parquet.require_columns(batch, schema), batch_id)

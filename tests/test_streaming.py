@@ -6,11 +6,13 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from railtide.sources import published
+from railtide.sources import files, published
 from railtide.sources.published import PublishedTable
+from railtide.sources.workspace import shared_folder, stage
 from railtide.streaming import counts, counts_sql, feed, feed_sql
+from railtide.streaming.runner import FILES_PER_BATCH_SETTING
 from tests.restarts import deliver, run_with_restarts
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, settings, tuples
 
 STREAMS = {
     counts.stream_daily_totals: ("ridership_history", counts_sql.STREAM_DAILY_TOTALS),
@@ -59,6 +61,17 @@ def test_a_batch_writes_only_the_pairs_that_it_touches(spark, tmp_path, monkeypa
     assert tuples(result, "origin", "pair_rows", "lag1_ridership") == [("A", 3, 15), ("C", 1, 11)]
 
 
+def test_twenty_batches_release_their_own_scratch_folders_and_no_others(spark, tmp_path):
+    for batch in range(20):
+        deliver(tmp_path, "ridership_history", str(batch), [count(batch)])
+    earlier = stage(spark.range(3))
+    before = files.list_names(spark, shared_folder(spark), "stage-")
+    with settings(spark, {FILES_PER_BATCH_SETTING: 1}):
+        totals = counts.stream_daily_totals(spark, str(tmp_path), output_dir=str(tmp_path))
+    assert files.list_names(spark, shared_folder(spark), "stage-") == before
+    assert (totals.count(), earlier.count()) == (20, 3)
+
+
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "ridership_history.parquet").mkdir()
     totals = counts.stream_daily_totals(spark, str(tmp_path))
