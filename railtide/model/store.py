@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from railtide.concurrency import side_by_side
+from railtide.model.deep_forest import DeepForestModel
 from railtide.model.demand import DemandModel
 from railtide.sources.published import Versions
 
@@ -110,5 +111,6 @@ def _load(spark: SparkSession, saved: Any, kind: type, path: str) -> Any:
     if kind is DataFrame:
         return spark.read.schema(StructType.fromJson(saved)).parquet(path)
     if kind is Model:
-        return getattr(regression, saved).load(path)
+        is_own = saved == DeepForestModel.__name__
+        return (DeepForestModel if is_own else getattr(regression, saved)).load(path)
     return date.fromisoformat(saved) if kind is date else saved

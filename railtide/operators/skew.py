@@ -62,7 +62,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], size: str | None = None)
     large = checkpoint(sizes.groupBy(key).agg(F.sum("count").alias("count")))
     own_count = F.when(F.col("key").isNotNull(), F.col("count"))
     total, largest = large.agg(F.sum("count"), F.max(own_count)).first()
-    piece_rows = max(least, (total or 0) // (_PIECES_PER_PARTITION * _shuffle_partitions(rows)))
+    piece_rows = max(least, (total or 0) // (_PIECES_PER_PARTITION * shuffle_partitions(rows)))
     if (largest or 0) <= piece_rows:
         return None
     pieces = F.ceil(F.col("count") / piece_rows).alias(PIECES)
@@ -75,8 +75,8 @@ def tasks_for(rows: DataFrame) -> int:
     Spark sizes tasks by bytes, which would leave millions of narrow rows to a single core.
     """
     wanted = math.ceil(rows.count() / _HEAVY_ROWS_PER_TASK)
-    return max(1, min(wanted, _shuffle_partitions(rows)))
+    return max(1, min(wanted, shuffle_partitions(rows)))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
