@@ -8,6 +8,9 @@ PAIR = ("origin", "destination")
 SERIES = (*PAIR, "hour")
 SLOT = (*SERIES, "date")
 
+# What tells one count from another. Ids need only differ within a pair and time.
+COUNT_KEY = (*SLOT, "row_id", "ridership")
+
 # The last day of history that forecasts may see, and how far past it they reach.
 CUTOFF = date(2025, 5, 12)
 HORIZON_DAYS = 14

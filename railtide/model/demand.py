@@ -6,7 +6,6 @@ from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.ml import Model
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +37,10 @@ class TrainingSummary:
         rows, *labels = totals.first()
         return cls(rows or 0, max(features.dates.as_dates(), default=None), *labels)
 
+    def clipped(self, value: Column) -> Column:
+        """A forest averages labels, except that an MLlib tree whose draw came out empty says 0."""
+        return F.least(F.greatest(value, F.lit(self.label_min)), F.lit(self.label_max))
+
     def columns(self) -> list[Column]:
         return [
             F.lit(self.rows).cast("long").alias("training_rows"),
@@ -78,8 +81,7 @@ class DemandModel:
 
     def request_features(self, requests: DataFrame) -> DataFrame:
         """The feature table of rows that name a slot, with the model's input as ``features``."""
-        table = self.features.table(requests, self.encoders.transform)
-        return table.select("*", self.encoders.array)
+        return self.encoders.with_vector(self.features.table(requests, self.encoders.transform))
 
     def describe(self, series: DataFrame) -> DataFrame:
         """Give distinct series their ``recent`` history and every feature that needs no date."""
@@ -87,18 +89,18 @@ class DemandModel:
 
     def with_day_features(self, described: DataFrame) -> DataFrame:
         """As ``request_features``, for described series that have been given a ``date``."""
-        return self.features.with_day_features(described).select("*", self.encoders.array)
+        return self.encoders.with_vector(self.features.with_day_features(described))
 
     def raw_predictions(self, table: DataFrame) -> DataFrame:
         """Add the regressor's own ``prediction`` to rows that have ``features``."""
-        return self.regressor.transform(table.withColumn("features", array_to_vector("features")))
+        return self.regressor.transform(table)
 
     def predict(self, table: DataFrame, *keep: str) -> DataFrame:
         """The columns ``keep`` and the ``prediction``. One that is null or NaN is an error."""
-        value = "prediction"
+        value = raw = F.col("prediction")
         if isinstance(self.regressor, RandomForestRegressionModel):
-            # A forest averages labels, except that a tree whose sample came out empty says 0.
-            value = f"least(greatest({value}, {self.summary.label_min}), {self.summary.label_max})"
-        checked = f"""IF(prediction IS NULL OR isnan(prediction),
-            raise_error('The regressor predicted null or NaN'), {value}) AS prediction"""
-        return self.raw_predictions(table).selectExpr(*(f"`{name}`" for name in keep), checked)
+            value = self.summary.clipped(raw)
+        complaint = F.raise_error("The regressor predicted null or NaN")
+        checked = F.when(raw.isNull() | F.isnan(raw), complaint).otherwise(value)
+        kept = (f"`{name}`" for name in keep)
+        return self.raw_predictions(table).select(*kept, checked.alias("prediction"))

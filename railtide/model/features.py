@@ -11,12 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtide.concurrency import side_by_side
-from railtide.defaults import PAIR, SERIES
+from railtide.defaults import COUNT_KEY, PAIR, SERIES, SLOT
 from railtide.functions.calendar import hour_index
-from railtide.operators.counts import between_known_stations, complete, station_names, through
+from railtide.operators.counts import (
+    between_known_stations,
+    complete,
+    identified,
+    keyed,
+    reusable,
+    station_names,
+    through,
+)
 from railtide.operators.features import Network
 from railtide.operators.lookup import Lookup, attach
 from railtide.operators.panel import ObservedDates
+from railtide.operators.point_in_time import HISTORY_INPUTS, PointInTimeHistory
 from railtide.operators.recent import RecentHistory, history_inputs
 from railtide.operators.skew import tasks_for
 from railtide.operators.statistics import DemandStatistics, series_sums
@@ -44,7 +53,7 @@ class RequestFeatures:
         """The feature table of rows that name a slot. Each series is described only once."""
         requests = stage(requests)
         sums = checkpoint(requests.groupBy(*SERIES).agg(F.count("*").alias("rows")))
-        series = Lookup.computed(self.describe(sums.select(*SERIES), encode), *SERIES)
+        series = Lookup.of(self.describe(sums.select(*SERIES), encode), *SERIES)
         dealt = requests.repartition(tasks_for(requests), *requests.columns)
         return self.with_day_features(attach(dealt, series, sums=sums))
 
@@ -83,7 +92,7 @@ class CountFeatures:
     @classmethod
     def of(cls, tables: Tables, counts: DataFrame, network: Network | None = None) -> CountFeatures:
         """Several sets of counts on the same tables can share one ``network``."""
-        counts = complete(counts)
+        counts = identified(complete(counts))
 
         def from_counts() -> tuple[DataFrame, ObservedDates, DataFrame]:
             sums, dates = _sums_and_dates(counts, station_names(tables.stations))
@@ -99,7 +108,7 @@ class CountFeatures:
     def table(self, encode: Encode = _unencoded) -> DataFrame:
         """One row per usable count. It is ordered while still narrow, and only now widened."""
         known = self.statistics.attach_to(self.sums.select(*SERIES))
-        series = Lookup.computed(_with_pairs(known, encode(self.pairs)), *SERIES)
+        series = Lookup.of(_with_pairs(known, encode(self.pairs)), *SERIES)
         widened = attach(self.rows, series, how="inner", sums=self.sums)
         return self.network.with_day_features(widened)
 
@@ -113,6 +122,52 @@ class CountFeatures:
         return RequestFeatures(self.network, statistics, RecentHistory.of(past, dates))
 
 
+@dataclass(frozen=True)
+class RowFeatures:
+    """The features of any row. Which history it sees follows from its own values alone.
+
+    A row that was fitted on, known by the keys of ``fitted``, gets its features as in training.
+    Any other is a request if it is dated after the ``cutoff``. Otherwise, like a row that was held
+    out, it sees the fitted counts only up to its own time.
+    """
+
+    fitted: Lookup
+    past: PointInTimeHistory
+    requests: RequestFeatures
+    cutoff: date
+
+    @classmethod
+    def fit(cls, tables: Tables, counts: DataFrame, network: Network, cutoff: date) -> RowFeatures:
+        features = CountFeatures.of(tables, counts, network)
+        identity = [name for name in COUNT_KEY if name in counts.columns]
+        own = features.statistics.attach_to(features.rows).groupBy(*identity)
+        known = reusable(features.counts, network.stations)
+        parts = side_by_side(
+            tables.spark,
+            lambda: Lookup.of(own.agg(F.max(F.struct(*HISTORY_INPUTS)).alias("_own")), *identity),
+            lambda: PointInTimeHistory.of(known, features.sums),
+            lambda: features.for_requests(cutoff),
+        )
+        return cls(*parts, cutoff)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Rows with a null key or an unknown station are dropped, and so are null counts."""
+        rows = complete(rows) if "ridership" in rows.columns else keyed(rows)
+        rows = between_known_stations(rows, self.requests.network.stations)
+        unfitted, overrides = rows, []
+        if set(self.fitted.keys) <= set(rows.columns):
+            rows = stage(attach(rows, self.fitted))
+            unfitted, overrides = rows.where("_own IS NULL"), ["_own"]
+        earlier = checkpoint(through(unfitted, self.cutoff).select(*SLOT).distinct())
+        if not earlier.isEmpty():
+            rows = attach(rows, self.past.inputs(earlier))
+            rows = rows.withColumn("_then", F.struct(*HISTORY_INPUTS))
+            rows, overrides = rows.drop("known_dates", *HISTORY_INPUTS), [*overrides, "_then"]
+        chosen = {n: F.coalesce(*(F.col(own)[n] for own in overrides), n) for n in HISTORY_INPUTS}
+        table = self.requests.table(rows).withColumns(chosen).drop(*overrides)
+        return table.withColumn("is_first_record", F.col("time_diff_hours") == 0)
+
+
 def _sums_and_dates(counts: DataFrame, stations: Lookup) -> tuple[DataFrame, ObservedDates]:
     """The ``series_sums`` between known stations, with their extreme counts, and their dates."""
     more = (

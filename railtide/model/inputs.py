@@ -4,10 +4,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtide.operators.encoding import TARGET_FEATURES, OneHotEncoder, TargetEncoder, indicators
+from railtide.functions.vectors import size_of, sized
+from railtide.operators.encoding import (
+    ONE_HOT_FEATURES,
+    TARGET_FEATURES,
+    OneHotEncoder,
+    TargetEncoder,
+    indicators,
+    one_hot_vector,
+)
 from railtide.operators.holidays import HOLIDAY_FLAGS
 from railtide.operators.network import connection_flag_names
 from railtide.sources.literals import literal_table
@@ -81,20 +91,36 @@ class Encoders:
         """Add the encodings. They depend on the pair alone, so apply this to pairs or series."""
         return self.targets.transform(self.one_hot.transform(rows))
 
+    def with_vector(self, table: DataFrame) -> DataFrame:
+        """Add the input of each encoded row as the sparse vector ``features``."""
+        encoded = table.select("*", one_hot_vector(self.one_hot.width))
+        return with_input_vector(encoded, self.modes).drop("one_hot")
+
     @cached_property
     def array(self) -> Column:
-        """The input of an encoded row, as the array ``features``."""
-        return input_array(indicators(self.one_hot.width), self.modes).alias("features")
+        """The same input with every zero written out, as the array ``features``."""
+        parts = measures(), indicators(self.one_hot.width), _as_doubles(_codes(self.modes))
+        return F.concat(*parts).alias("features")
+
+    @property
+    def features(self) -> list[str]:
+        """The features that the input comes from, in its order."""
+        return [*MEASURES, *ONE_HOT_FEATURES, *TARGET_FEATURES, *flags(self.modes)]
+
+    @property
+    def one_hot_positions(self) -> range:
+        return range(len(MEASURES), len(MEASURES) + self.one_hot.width)
 
     def layout(self) -> DataFrame:
-        """Each ``position`` of ``array``, its ``name`` and the ``feature`` that it comes from."""
+        """Each ``position`` of the input, its ``name`` and the ``feature`` that it comes from."""
         last = [(name, feature) for feature, name in TARGET_FEATURES.items()]
         last += [(name, name) for name in flags(self.modes)]
         fixed = [
             *((place, name, name) for place, name in enumerate(MEASURES)),
-            *((at, *entry) for at, entry in enumerate(last, len(MEASURES) + self.one_hot.width)),
+            *((at, *entry) for at, entry in enumerate(last, self.one_hot_positions.stop)),
         ]
-        one_hot = self.one_hot.columns.withColumn("position", F.col("position") + len(MEASURES))
+        shifted = F.col("position") + len(MEASURES)
+        one_hot = self.one_hot.columns.table.withColumn("position", shifted)
         return literal_table(one_hot.sparkSession, fixed, one_hot.schema).union(one_hot)
 
 
@@ -105,9 +131,26 @@ def measures() -> Column:
     return F.transform(_as_doubles(MEASURES), lambda value: F.coalesce(value, F.lit(MISSING)))
 
 
-def input_array(one_hot: Column, modes: Sequence[str]) -> Column:
-    """Measures, then one-hot columns, then target encodings, then flags, all as doubles."""
-    return F.concat(measures(), one_hot, _as_doubles([*TARGET_FEATURES.values(), *flags(modes)]))
+def with_input_vector(table: DataFrame, modes: Sequence[str]) -> DataFrame:
+    """Add ``features``: the measures, the vector ``one_hot``, the target encodings and the flags.
+
+    It holds only what is not zero, so a row does not grow with the number of categories.
+    """
+    codes = _codes(modes)
+    parts = table.select(
+        "*",
+        sized(array_to_vector(measures()), "_measures", len(MEASURES)),
+        sized(array_to_vector(_as_doubles(codes)), "_codes", len(codes)),
+    )
+    assembler = VectorAssembler(inputCols=["_measures", "one_hot", "_codes"], outputCol="_vector")
+    # The assembler names every position in the schema, which each task and file would carry along.
+    size = len(MEASURES) + size_of(table, "one_hot") + len(codes)
+    assembled = assembler.transform(parts).select("*", sized(F.col("_vector"), "features", size))
+    return assembled.drop("_measures", "_codes", "_vector")
+
+
+def _codes(modes: Sequence[str]) -> list[str]:
+    return [*TARGET_FEATURES.values(), *flags(modes)]
 
 
 def _as_doubles(names: Sequence[str]) -> Column:

@@ -2,27 +2,53 @@
 
 from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.feature import StandardScaler
+from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railtide.defaults import COUNT_KEY
+from railtide.model.deep_forest import DeepForest
+from railtide.operators.encoding import ONE_HOT_FEATURES
+
 SEED = 42
 FOREST_TREES = 200
-FOREST_DEPTH = 6
+FOREST_DEPTH = 8
 BOOSTED_TREES = 20
 
 # Studies that fit several forests use smaller ones; accuracy levels off well before 200 trees.
 STUDY_TREES = 10
 
+_PASSES_PER_CHECKPOINT = 10
+
 
 def random_forest(trees: int = FOREST_TREES, depth: int = FOREST_DEPTH) -> RandomForestRegressor:
-    """Bootstrapped trees that may split on every input."""
+    """Bootstrapped trees that may split on every input.
+
+    Each row's place in every tree is kept between passes, so that no pass ships the trees or walks
+    them from their roots. The places are checkpointed to the shared folder, which bounds what a
+    lost executor has to redo.
+    """
     return RandomForestRegressor(
         labelCol="ridership",
         numTrees=trees,
         maxDepth=depth,
         bootstrap=True,
         featureSubsetStrategy="all",
+        cacheNodeIds=True,
+        checkpointInterval=_PASSES_PER_CHECKPOINT,
+        seed=SEED,
+    )
+
+
+def deep_forest(one_hot: range, trees: int = FOREST_TREES) -> DeepForest:
+    """Bootstrapped trees without a depth limit, for inputs that are one-hot at these positions."""
+    return DeepForest(
+        labelCol="ridership",
+        keyCols=list(COUNT_KEY),
+        oneHot=[one_hot.start, len(one_hot), len(ONE_HOT_FEATURES)],
+        numTrees=trees,
         seed=SEED,
     )
 
@@ -42,16 +68,23 @@ def ridge_regression(penalty: float = 0.1) -> Pipeline:
     """
     # Centring makes a constant input exactly 0, so that rounding cannot give it a variance.
     centre = StandardScaler(withMean=True, withStd=False, inputCol="features", outputCol="centred")
-    return Pipeline(stages=[centre, _Ridge(penalty)])
+    return Pipeline(stages=[centre, Ridge(penalty)])
 
 
-class _Ridge(Estimator):
-    def __init__(self, penalty: float):
+class Ridge(Estimator, DefaultParamsReadable, DefaultParamsWritable):
+    """The last stage of ``ridge_regression``."""
+
+    penalty = Param(
+        Params._dummy(), "penalty", "weight of the squared coefficients", TypeConverters.toFloat
+    )
+
+    def __init__(self, penalty: float = 0.1):
         super().__init__()
-        self._penalty = penalty
+        self._set(penalty=penalty)
 
     def _fit(self, dataset: DataFrame) -> Model:
         # MLlib divides its penalty by the deviation of the label.
-        strength = self._penalty * dataset.agg(F.stddev_pop("ridership")).first()[0]
+        deviation = dataset.agg(F.stddev_pop("ridership")).first()[0]
+        strength = self.getOrDefault(self.penalty) * deviation
         learner = LinearRegression(featuresCol="centred", labelCol="ridership", regParam=strength)
         return learner.fit(dataset)

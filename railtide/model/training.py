@@ -9,19 +9,18 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtide.concurrency import side_by_side
-from railtide.defaults import PAIR, SLOT
+from railtide.defaults import COUNT_KEY, PAIR
 from railtide.model.demand import DemandModel, TrainingSummary
 from railtide.model.features import CountFeatures
 from railtide.model.inputs import Encoders
 from railtide.operators.encoding import OneHotEncoder, TargetEncoder, category_counts, split_by_peak
 from railtide.operators.features import Network
-from railtide.session import heap_per_task
+from railtide.session import byte_size, heap_per_task
 from railtide.sources.tables import Tables
 from railtide.sources.workspace import stage
 
@@ -31,6 +30,9 @@ _ROWS_PER_TASK = 100_000
 # The part of a task's heap that split statistics may take.
 _STATISTICS_SHARE = 0.15
 
+# The most split statistics that a tree learner gathers in one pass over the rows.
+SPLIT_BUFFER_SETTING = "spark.railtide.splitBuffer"
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -61,24 +63,25 @@ class TrainingSet:
         return cls(features, Encoders(targets, one_hot, features.network.modes), summary)
 
     def table(self) -> DataFrame:
-        """The feature table with each row's model input as ``features``."""
-        return self.features.table(self.encoders.transform).select("*", self.encoders.array)
+        """The feature table with its encodings."""
+        return self.features.table(self.encoders.transform)
 
     @cached_property
     def examples(self) -> DataFrame:
         """Key, label and ``features`` of every row, computed once for all fits and predictions."""
-        return stage(self.table().select("row_id", *SLOT, "ridership", "features"))
+        return stage(self.encoders.with_vector(self.table()).select(*COUNT_KEY, "features"))
 
     @property
     def dealt(self) -> DataFrame:
         """The examples in even partitions, each in a fixed order.
 
         MLlib draws its bootstrap samples by partition and position. Fixing both from the
-        rows alone gives the same trees on any cluster, and after a lost executor too.
+        rows alone gives the same trees on any cluster, and after a lost executor too. The whole
+        key decides, because merged counts share an id just as repeated counts share a slot.
         """
         groups = max(1, math.ceil(self.summary.rows / (_TASKS_PER_GROUP * _ROWS_PER_TASK)))
-        partitions = self.examples.repartition(groups * _TASKS_PER_GROUP, "row_id")
-        return partitions.sortWithinPartitions(*SLOT, "row_id")
+        partitions = self.examples.repartition(groups * _TASKS_PER_GROUP, *COUNT_KEY)
+        return partitions.sortWithinPartitions(*COUNT_KEY)
 
     def fit(self, learner: Estimator, cutoff: date) -> DemandModel:
         """Fit ``learner`` to every row. Requests will see the counts through ``cutoff``."""
@@ -94,9 +97,7 @@ class TrainingSet:
 
     def fit_regressor(self, learner: Estimator) -> Model:
         """The regressor alone, for trying several within one model."""
-        vector = array_to_vector("features").alias("features")
-        rows = self.dealt.select("ridership", vector)
-        return learner.fit(rows, _within_heap(learner, rows.sparkSession))
+        return learner.fit(self.dealt, _within_heap(learner, self.examples.sparkSession))
 
 
 def _within_heap(learner: Estimator, spark: SparkSession) -> dict[Param, int]:
@@ -106,5 +107,6 @@ def _within_heap(learner: Estimator, spark: SparkSession) -> dict[Param, int]:
     """
     if not learner.hasParam("maxMemoryInMB"):
         return {}
-    affordable = int(heap_per_task(spark) * _STATISTICS_SHARE) >> 20
-    return {learner.maxMemoryInMB: max(1, min(learner.getMaxMemoryInMB(), affordable))}
+    wanted = byte_size(spark.conf.get(SPLIT_BUFFER_SETTING, f"{learner.getMaxMemoryInMB()}m"))
+    affordable = int(heap_per_task(spark) * _STATISTICS_SHARE)
+    return {learner.maxMemoryInMB: max(1, min(wanted, affordable) >> 20)}

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from railtide.defaults import PAIR, SLOT
 from railtide.functions.text import any_null, first_reason, parse_day
 from railtide.operators.lookup import Lookup, attach
+from railtide.operators.membership import matching
+from railtide.operators.skew import shuffle_partitions
 from railtide.sources.workspace import checkpoint, stage
 
+_COPIES_PER_BATCH = 10_000
+
 
 def coerce_types(rows: DataFrame) -> DataFrame:
     """Make ``date`` a day and ``hour`` an integer, whatever their types. Malformed values raise."""
@@ -62,6 +66,24 @@ def complete(counts: DataFrame) -> DataFrame:
     return counts.where(~any_null(*SLOT, "ridership"))
 
 
+def identified(counts: DataFrame) -> DataFrame:
+    """The fields of ``counts`` with a ``row_id``, which orders the rows of one pair and time.
+
+    Counts that come without one get a hash of their content and of their number among its copies.
+    The ids are thus the same however the rows arrive. Copies are counted before the shuffle and
+    handed out again in batches, so no task gets them all.
+    """
+    content = [*SLOT, "ridership"]
+    if "row_id" in counts.columns:
+        return counts.select("row_id", *content)
+    firsts = F.expr(f"sequence(0, count - 1, {_COPIES_PER_BATCH})")
+    numbers = F.expr(f"sequence(first, least(first + {_COPIES_PER_BATCH}, count) - 1)")
+    batches = counts.groupBy(*content).count().withColumn("first", F.explode(firsts))
+    dealt = batches.repartition(shuffle_partitions(counts), *content, "first")
+    copies = dealt.withColumn("number", F.explode(numbers))
+    return stage(copies.select(F.xxhash64(*content, "number").alias("row_id"), *content))
+
+
 def station_names(stations: DataFrame) -> Lookup:
     return Lookup.of(stations.select(F.col("stop_name").alias("station")).distinct(), "station")
 
@@ -121,7 +143,7 @@ def travelled_pairs(counts: DataFrame) -> DataFrame:
 
 def of_pairs(counts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The counts whose directed pair occurs in ``pairs``, once however often it occurs."""
-    return attach(counts, Lookup.of(pairs.select(*PAIR).distinct(), *PAIR), how="left_semi")
+    return matching(counts, Lookup.of(pairs.select(*PAIR).distinct(), *PAIR))
 
 
 def origins(counts: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtide.functions.text import line_peak_combo, pair_key
+from railtide.functions.vectors import sized, sparse_vector
 from railtide.operators.lookup import Lookup, attach
 from railtide.operators.ordering import number_rows
 from railtide.sources.workspace import checkpoint
@@ -28,6 +29,8 @@ TARGET_FEATURES = {
     "destination": "destination_encoded",
     "orig_dest_pair": "pair_encoded",
 }
+MIDPOINT = 50
+SMOOTHING = 10.0
 
 
 def split_by_peak(sums: DataFrame) -> DataFrame:
@@ -66,20 +69,15 @@ class OneHotEncoder:
     The vocabulary stays a table, so there is no limit to the number of categories.
     """
 
-    vocabulary: DataFrame
+    columns: Lookup
     width: int
 
     @classmethod
     def fit(cls, categories: DataFrame) -> OneHotEncoder:
-        """From ``category_counts``."""
-        vocabulary = one_hot_vocabulary(categories)
-        return cls(vocabulary, vocabulary.count())
-
-    @property
-    def columns(self) -> DataFrame:
-        """The ``position, name, feature`` of every column."""
-        name = _column_name(F.col("feature"), F.col("category"))
-        return self.vocabulary.select("position", name.alias("name"), "feature")
+        """From ``category_counts``. ``columns`` gets each one's ``position, name, feature``."""
+        name = _column_name(F.col("feature"), F.col("category")).alias("name")
+        named = one_hot_vocabulary(categories).select("position", name, "feature")
+        return cls(Lookup.of(named, "name"), named.count())
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``category_positions`` for ``hot_positions`` to read.
@@ -91,15 +89,11 @@ class OneHotEncoder:
         for slot, peak in {"in_peak": True, "off_peak": False}.items():
             values[slot] = (ONE_HOT_FEATURES[-1], line_peak_combo(F.lit(peak)))
         names = {f"_name_{slot}": _column_name(F.lit(f), v) for slot, (f, v) in values.items()}
-        lookups = (self._lookup.on(f"_name_{s}", **{f"_at_{s}": "position"}) for s in values)
+        lookups = (self.columns.on(f"_name_{s}", **{f"_at_{s}": "position"}) for s in values)
         positions = F.struct(*(F.col(f"_at_{slot}").alias(slot) for slot in values))
         found = attach(rows.withColumns(names), *lookups)
         return found.select(*rows.columns, positions.alias("category_positions"))
 
-    @cached_property
-    def _lookup(self) -> Lookup:
-        return Lookup.of(self.columns, "name")
-
 
 def hot_positions() -> Column:
     """From ``category_positions`` and ``is_peak``: the positions that are 1, ascending."""
@@ -108,6 +102,12 @@ def hot_positions() -> Column:
     return F.array_compact(F.array(*(at[feature] for feature in ONE_HOT_FEATURES[:-1]), combo))
 
 
+def one_hot_vector(width: int) -> Column:
+    """The sparse vector ``one_hot``, which is 1 at the ``hot_positions``."""
+    ones = F.array_repeat(F.lit(1.0), F.size(hot_positions()))
+    return sized(sparse_vector(width, hot_positions(), ones), "one_hot", width)
+
+
 def indicators(width: int) -> Column:
     """An array of ``width`` numbers that is 1 at the ``hot_positions`` and 0 elsewhere."""
 
@@ -130,11 +130,13 @@ class TargetEncoder:
     (Micci-Barreca, 2001).
     """
 
-    encodings: DataFrame
+    encodings: Lookup
     overall_mean: float | None
 
     @classmethod
-    def fit(cls, sums: DataFrame, midpoint: int = 50, smoothing: float = 10.0) -> TargetEncoder:
+    def fit(
+        cls, sums: DataFrame, midpoint: int = MIDPOINT, smoothing: float = SMOOTHING
+    ) -> TargetEncoder:
         """From the ``rows`` and ``passengers`` of pairs or of series."""
         categories = checkpoint(
             sums.withColumn("orig_dest_pair", pair_key())
@@ -148,7 +150,7 @@ class TargetEncoder:
         weight = 1 / (1 + F.exp((midpoint - F.col("category_rows")) / smoothing))
         encoded = weight * mean + (1 - weight) * F.lit(overall).cast("double")
         encodings = categories.withColumns({"category_mean": mean, "encoded": encoded})
-        return cls(encodings.drop("passengers"), overall)
+        return cls(Lookup.of(encodings.drop("passengers"), "feature", "category"), overall)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the three encodings; a null or unseen value gets the overall mean."""
@@ -158,13 +160,11 @@ class TargetEncoder:
 
     @cached_property
     def _lookups(self) -> list[Lookup]:
-        encodings = Lookup.of(self.encodings, "feature", "category")
-        return [
-            encodings.reduced(self.encodings.where(F.col("feature") == feature), "category").on(
-                feature, **{name: "encoded"}
-            )
-            for feature, name in TARGET_FEATURES.items()
-        ]
+        def of_feature(feature: str) -> Lookup:
+            own = self.encodings.table.where(F.col("feature") == feature)
+            return self.encodings.reduced(own, "category")
+
+        return [of_feature(f).on(f, **{name: "encoded"}) for f, name in TARGET_FEATURES.items()]
 
 
 def _column_name(feature: Column, category: Column) -> Column:

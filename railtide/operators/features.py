@@ -27,9 +27,9 @@ WORKING_COLUMNS = (*network.COORDINATES, "ts", "trip_duration_estimate_min", "ne
 class Network:
     """All that the features need to know apart from counts: stations, lines and holidays."""
 
-    profiles: DataFrame
-    stops: DataFrame
-    holidays: DataFrame
+    stations: Lookup
+    stops: Lookup
+    holidays: Lookup
     holiday_dates: ObservedDates
     modes: list[str]
 
@@ -46,25 +46,18 @@ class Network:
             middle = spatial.center_of(points, central)
             return checkpoint(spatial.with_center_distance(roles, middle))
 
-        holiday_dates, profiles, nearest, density = side_by_side(
+        stops, holidays, holiday_dates, profiles, nearest, density = side_by_side(
             tables.spark,
+            lambda: network.line_stops(lines),
+            lambda: holiday_days(tables.holidays),
             lambda: ObservedDates.of(tables.holidays),
             described,
             lambda: measured(spatial.with_interchange_distance(points, connections)),
             lambda: measured(spatial.with_density(points)),
         )
         profiles = profiles.join(nearest, "stop_id").join(density, "stop_id")
-        return cls(
-            profiles=checkpoint(network.one_per_name(profiles.drop("line_count"))),
-            stops=network.line_stops(lines),
-            holidays=holiday_days(tables.holidays),
-            holiday_dates=holiday_dates,
-            modes=list(modes),
-        )
-
-    @cached_property
-    def stations(self) -> Lookup:
-        return Lookup.of(self.profiles, "station")
+        stations = Lookup.of(network.one_per_name(profiles.drop("line_count")), "station")
+        return cls(stations, stops, holidays, holiday_dates, list(modes))
 
     def pair_features(self, rows: DataFrame) -> DataFrame:
         """Each distinct pair of ``rows`` with the features that depend only on its two ends."""
@@ -74,13 +67,9 @@ class Network:
 
     def with_day_features(self, rows: DataFrame) -> DataFrame:
         """Add the calendar and holiday features to dated rows of described pairs."""
-        dated = with_holiday_flags(with_next_holiday(rows, self.holiday_dates), self._holiday_days)
+        dated = with_holiday_flags(with_next_holiday(rows, self.holiday_dates), self.holidays)
         return drop_working_columns(dated.withColumns(self._calendar_features))
 
-    @cached_property
-    def _holiday_days(self) -> Lookup:
-        return Lookup.of(self.holidays, "date")
-
     @cached_property
     def _calendar_features(self) -> dict[str, Column]:
         peak = is_peak()

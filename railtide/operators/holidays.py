@@ -12,11 +12,12 @@ from railtide.sources.literals import one_row
 HOLIDAY_FLAGS = ("orig_holiday", "dest_holiday", "any_holiday", "is_holiday")
 
 
-def holiday_days(holidays: DataFrame) -> DataFrame:
+def holiday_days(holidays: DataFrame) -> Lookup:
     """One row per holiday date: whether it is ``national``, and the ``states`` that keep it."""
-    return holidays.groupBy("date").agg(
+    days = holidays.groupBy("date").agg(
         F.bool_or(F.col("state").isNull()).alias("national"), F.collect_set("state").alias("states")
     )
+    return Lookup.of(days, "date")
 
 
 def with_holiday_flags(rows: DataFrame, days: Lookup) -> DataFrame:

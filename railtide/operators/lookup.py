@@ -1,8 +1,9 @@
 """Joins from many rows to a lookup table that stay balanced whatever the table's size.
 
 Station, pair and series tables all grow with the network, so none is assumed to be
-small. A lookup is broadcast if it fits ``spark.sql.autoBroadcastJoinThreshold``;
-otherwise it is shuffled, with the rows of each hot key salted over several tasks.
+small. A lookup is computed once and measured on its way into storage. It is broadcast if it fits
+``spark.sql.autoBroadcastJoinThreshold``; otherwise it is shuffled, with the rows of each hot key
+salted over several tasks.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
@@ -25,28 +26,38 @@ _FIELD_BYTES = 8
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table to join on ``keys``, with the outcome of its size check."""
+    """A stored table to join on ``keys``, and bounds on its ``rows`` and their ``size`` in bytes.
+
+    The bounds are saved with a model, so a loaded lookup is never measured again.
+    """
 
     table: DataFrame
     keys: Sequence[str]
-    fits_broadcast: bool
+    rows: int
+    size: int
 
     @classmethod
     def of(cls, table: DataFrame, *keys: str) -> Lookup:
-        """For a stored table or a reduction of one.
+        """Store ``table`` and measure its rows in the same job.
 
-        Its rows are measured, because the size of compressed files does not bound theirs.
+        The size of compressed files would not bound theirs. A repeated task can only add to the
+        measures, which errs toward a shuffle.
         """
-        return cls(table, keys, _measures_small(table))
+        seen = Observation()
+        size = F.coalesce(F.sum(_row_bytes(table.schema)), F.lit(0))
+        stored = checkpoint(table.observe(seen, F.count("*").alias("rows"), size.alias("size")))
+        return cls(stored, keys, **seen.get)
 
-    @classmethod
-    def computed(cls, table: DataFrame, *keys: str) -> Lookup:
-        """For a table that is costly to derive: compute it once, then measure it."""
-        return cls.of(checkpoint(table), *keys)
+    @property
+    def fits_broadcast(self) -> bool:
+        limit = self.table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        return self.size <= byte_size(limit)
 
     def reduced(self, table: DataFrame, *keys: str) -> Lookup:
         """A lookup of ``table``, which is no larger than this one and so fits if this does."""
-        return Lookup(table, keys, True) if self.fits_broadcast else Lookup.of(table, *keys)
+        if self.fits_broadcast:
+            return replace(self, table=table, keys=keys)
+        return Lookup.of(table, *keys)
 
     def on(self, *keys: str, **columns: str) -> Lookup:
         """The lookup with its keys renamed to ``keys``, giving only ``new_name=column``."""
@@ -92,14 +103,6 @@ def _salted_join(
     )
 
 
-def _measures_small(table: DataFrame) -> bool:
-    limit = byte_size(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    if limit < 0:
-        return False
-    size = table.agg(F.sum(_row_bytes(table.schema))).first()[0]
-    return (size or 0) <= limit
-
-
 def _row_bytes(schema: StructType) -> Column:
     def size_of(value: str, kind: DataType) -> str:
         if isinstance(kind, StringType):

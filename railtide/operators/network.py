@@ -1,6 +1,7 @@
 """What the station list, lines and connections say about stations and the trips between them."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,10 +102,10 @@ def station_states(lines: DataFrame) -> Lookup:
     return Lookup.of(_mentions(lines).groupBy("station").agg(_state()), "station")
 
 
-def line_stops(lines: DataFrame) -> DataFrame:
+def line_stops(lines: DataFrame) -> Lookup:
     """One row per line and station on it."""
     stations = F.explode(F.array_distinct(F.array_compact("stations.name")))
-    return lines.select(stations.alias("station"), "line_order", "line_id")
+    return Lookup.of(lines.select(stations.alias("station"), "line_order", "line_id"), "station")
 
 
 def interchanges(connections: DataFrame, modes: Sequence[str] = ()) -> DataFrame:
@@ -157,15 +158,14 @@ def interaction_flags() -> dict[str, Column]:
     return {name: flag.cast("int") for name, flag in shared.items()}
 
 
-def pick_line(pairs: DataFrame, stops: DataFrame) -> DataFrame:
+def pick_line(pairs: DataFrame, stops: Lookup) -> DataFrame:
     """Give each distinct pair the first ``line`` that serves both ends.
 
     Otherwise it is a ``transfer``, or ``unknown`` if an end is on no line. Only the lines
     of the end that has fewer are tried, so a hub on many lines does not multiply its trips.
     """
-    on_line = Lookup.of(stops, "station")
-    served = on_line.reduced(stops.groupBy("station").count(), "station")
-    calls = on_line.reduced(stops, "station", "line_order")
+    served = stops.reduced(stops.table.groupBy("station").count(), "station")
+    calls = replace(stops, keys=("station", "line_order"))
 
     sizes = (served.on("origin", from_lines="count"), served.on("destination", to_lines="count"))
     ends = attach(pairs, *sizes).selectExpr(
@@ -174,7 +174,7 @@ def pick_line(pairs: DataFrame, stops: DataFrame) -> DataFrame:
         "IF(from_lines <= to_lines, destination, origin) AS busy_end",
         "IF(from_lines IS NULL OR to_lines IS NULL, 'unknown', 'transfer') AS fallback",
     )
-    candidates = attach(ends, on_line.on("quiet_end", line_order="line_order"))
+    candidates = attach(ends, stops.on("quiet_end", line_order="line_order"))
     at_busy_end = calls.on("busy_end", "line_order", line_id="line_id", rank="line_order")
     shared = attach(candidates, at_busy_end)
     first = F.coalesce(F.min_by("line_id", "rank"), "fallback")

@@ -44,13 +44,11 @@ class OrderedGroups:
         sums: DataFrame | None = None,
     ) -> OrderedGroups:
         """``sums``, with the keys and their number of ``rows``, spares a pass to count them."""
-        hot = find_hot_keys(rows, keys) if sums is None else find_hot_keys(sums, keys, "rows")
-        if hot is None:
+        whole_rows, cut_rows = cut_hot_keys(rows, keys, order, sums)
+        if cut_rows is None:
             return cls(rows, keys, order)
-        hot_rows = stage(hot.rows_of(rows))
-        cut_rows = _with_block(hot_rows, _block_ends(hot_rows, hot, order), order)
-        whole_rows = hot.other_rows(rows).withColumn(_BLOCK, F.lit(0))
-        return cls(whole_rows.unionByName(cut_rows), keys, order, cut_rows)
+        blocks = whole_rows.withColumn(_BLOCK, F.lit(0)).unionByName(cut_rows)
+        return cls(blocks, keys, order, cut_rows)
 
     @property
     def partition(self) -> list[str]:
@@ -88,6 +86,17 @@ class OrderedGroups:
         return self.rows.drop(_BLOCK)
 
 
+def cut_hot_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sums: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary keys, and those of the hot keys, if any, with their blocks."""
+    hot = find_hot_keys(rows, keys) if sums is None else find_hot_keys(sums, keys, "rows")
+    if hot is None:
+        return rows, None
+    hot_rows = stage(hot.rows_of(rows))
+    return hot.other_rows(rows), _with_block(hot_rows, _block_ends(hot_rows, hot, order), order)
+
+
 def last_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, rank: str
 ) -> DataFrame:
@@ -132,7 +141,7 @@ def _block_ends(hot_rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Look
         .groupBy(*hot.keys)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_ends"))
     )
-    return Lookup.computed(ends, *hot.keys)
+    return Lookup.of(ends, *hot.keys)
 
 
 def _with_block(rows: DataFrame, ends: Lookup, order: Sequence[str]) -> DataFrame:

@@ -133,7 +133,7 @@ class _Grid:
         )
         members = F.when(~F.col("crowded"), F.col("members"))
         cells = summaries.join(lists, "cell").withColumn("members", members)
-        self.cells = Lookup.computed(cells, "cell")
+        self.cells = Lookup.of(cells, "cell")
 
     def file(self, points: DataFrame) -> DataFrame:
         """One row per point and level, with the ``cell`` that holds the point."""

@@ -8,7 +8,7 @@ on itself only has to push its predictions onto that struct.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,6 @@ from railtide.operators.lookup import Lookup, attach
 from railtide.operators.ordering import last_rows
 from railtide.operators.panel import ObservedDates, recent_totals
 from railtide.operators.timeline import TIME_ORDER
-from railtide.sources.workspace import checkpoint
 
 
 def pair_tails(counts: DataFrame) -> DataFrame:
@@ -33,8 +32,8 @@ def pair_tails(counts: DataFrame) -> DataFrame:
 class RecentHistory:
     """The tails of the pairs and of the series; ``dates`` is how many totals a series has."""
 
-    pairs: DataFrame
-    series: DataFrame
+    pairs: Lookup
+    series: Lookup
     dates: int
 
     @classmethod
@@ -50,13 +49,13 @@ class RecentHistory:
         lately = counts.where(F.col("date").isin(kept.as_dates()))
         totals = F.array(*(f"back_{n + 1}" for n in range(kept.count))).cast("array<long>")
         series = recent_totals(lately, kept).select(*SERIES, totals.alias("last_totals"))
-        storing = (partial(checkpoint, table) for table in (pairs, series))
+        storing = partial(Lookup.of, pairs, *PAIR), partial(Lookup.of, series, *SERIES)
         return cls(*side_by_side(counts.sparkSession, *storing), kept.count)
 
     def attach_to(self, rows: DataFrame) -> DataFrame:
         """Add ``recent`` to rows that name a series. An unseen series gets an empty past."""
         zeros = f"array_repeat(0L, {self.dates})"
-        return attach(rows, *self._lookups).selectExpr(
+        return attach(rows, self.pairs, self.series).selectExpr(
             "* EXCEPT (last_hour, last_counts, last_totals)",
             f"""named_struct(
                 'hour', last_hour,
@@ -65,10 +64,6 @@ class RecentHistory:
             ) AS recent""",
         )
 
-    @cached_property
-    def _lookups(self) -> list[Lookup]:
-        return [Lookup.of(self.pairs, *PAIR), Lookup.of(self.series, *SERIES)]
-
 
 def history_inputs(recent: Column, now: Column) -> dict[str, Column]:
     """The model's history inputs for the hour index ``now``; what the past lacks is 0."""

@@ -35,7 +35,7 @@ def check_series_requests(
 
     Series forecasts are offered between stations that are origins in the cut history.
     """
-    offered = Lookup.computed(origins(through(history, cutoff)), "station")
+    offered = Lookup.of(origins(through(history, cutoff)), "station")
     reason = first_reason(
         missing_field=any_null(*SERIES, "end_date"),
         bad_hour=~is_clock_hour(),

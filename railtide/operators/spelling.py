@@ -16,7 +16,7 @@ def suggest_stations(unknown: DataFrame, listed: DataFrame) -> DataFrame:
     # Keeping the extremes of a pattern's names is enough to tell one name from several.
     extremes = (F.min("station").alias("first"), F.max("station").alias("last"))
     pattern = ("edits", "head", "tail")
-    index = Lookup.computed(_patterns(listed).groupBy(*pattern).agg(*extremes), *pattern)
+    index = Lookup.of(_patterns(listed).groupBy(*pattern).agg(*extremes), *pattern)
 
     longest = listed.agg(F.max(F.length(F.lower("station")))).scalar()
     plausible = unknown.where(F.length(F.trim("station")) <= longest + 1)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railtide.concurrency import side_by_side
 from railtide.defaults import PAIR, SERIES
 from railtide.functions.calendar import is_peak
 from railtide.functions.numbers import exact_square, population_std, total_of
@@ -74,26 +74,24 @@ def series_statistics(sums: DataFrame, date_count: Column) -> DataFrame:
 class DemandStatistics:
     """``pair_freq``, ``weekly_pattern_std`` and ``avg_ridership_origin_hour``, a table each."""
 
-    pairs: DataFrame
-    series: DataFrame
-    origin_hours: DataFrame
+    pairs: Lookup
+    series: Lookup
+    origin_hours: Lookup
 
     @classmethod
     def fit(cls, sums: DataFrame, dates: ObservedDates) -> DemandStatistics:
         """From ``series_sums`` that have been computed already."""
-        return cls(
-            pairs=pair_frequency(sums).drop("pair_rows"),
-            series=sums.select(*SERIES, daily_std(F.lit(dates.count))),
-            origin_hours=origin_hour_average(sums, "passengers", F.lit(dates.count)),
+        count = F.lit(dates.count)
+        lookups = side_by_side(
+            sums.sparkSession,
+            lambda: Lookup.of(pair_frequency(sums).drop("pair_rows"), "orig_dest_pair"),
+            lambda: Lookup.of(sums.select(*SERIES, daily_std(count)), *SERIES),
+            lambda: Lookup.of(origin_hour_average(sums, "passengers", count), *ORIGIN_HOUR),
         )
+        return cls(*lookups)
 
     def attach_to(self, rows: DataFrame) -> DataFrame:
         """Add the statistics and ``orig_dest_pair``; what has not been seen gets 0."""
-        joined = attach(rows.withColumn("orig_dest_pair", pair_key()), *self._lookups)
+        named = rows.withColumn("orig_dest_pair", pair_key())
+        joined = attach(named, self.pairs, self.series, self.origin_hours)
         return joined.fillna(0.0, ["pair_freq", "weekly_pattern_std", "avg_ridership_origin_hour"])
-
-    @cached_property
-    def _lookups(self) -> list[Lookup]:
-        series = Lookup.of(self.series, *SERIES)
-        pairs = series.reduced(self.pairs, "orig_dest_pair")
-        return [pairs, series, series.reduced(self.origin_hours, *ORIGIN_HOUR)]

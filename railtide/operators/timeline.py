@@ -58,7 +58,7 @@ class Timeline:
         mean = trailing_mean("ridership", [*groups.partition, "hour"])
         rows = dates.with_rank(groups.rows).withColumn("roll7_mean_od", mean).drop("date_rank")
         if groups.cut_rows is not None:
-            means = Lookup.computed(with_rolling_mean(slot_sums(groups.cut_rows), dates), *SLOT)
+            means = Lookup.of(with_rolling_mean(slot_sums(groups.cut_rows), dates), *SLOT)
             rows = (
                 attach(rows, means.on(*SLOT, _mean="roll7_mean_od"), sums=means.table)
                 .withColumn("roll7_mean_od", F.coalesce("_mean", "roll7_mean_od"))

@@ -70,7 +70,7 @@ def _of_timed_counts(spark: SparkSession, data_dir: str, columns: dict[str, Colu
 
 
 def _days(tables: Tables) -> Lookup:
-    return Lookup.of(holidays.holiday_days(tables.holidays), "date")
+    return holidays.holiday_days(tables.holidays)
 
 
 def _observed(tables: Tables) -> DataFrame:

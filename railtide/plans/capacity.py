@@ -7,7 +7,7 @@ from railtide.defaults import PAIR
 from railtide.functions.numbers import without_noise
 from railtide.operators.counts import complete
 from railtide.operators.lookup import Lookup, attach
-from railtide.operators.panel import ObservedDates
+from railtide.operators.panel import ObservedDates, daily_totals
 from railtide.operators.routing import SEGMENT, segment_shares, segments
 from railtide.operators.statistics import pair_sums
 from railtide.sources.published import publish
@@ -27,15 +27,15 @@ def segment_loads(
     tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
     counts = complete(tables.ridership)
     pairs = stage(pair_sums(counts))
-    shares = stage(segment_shares(pairs, stage(segments(tables.lines))))
-    unrouted = pairs.where("origin != destination").join(shares, list(PAIR), "left_anti")
+    shares = Lookup.of(segment_shares(pairs, stage(segments(tables.lines))), *PAIR)
+    unrouted = pairs.where("origin != destination").join(shares.table, list(PAIR), "left_anti")
     publish(unrouted.drop("rows"), f"{output}/unrouted_pairs")
 
     passengers, dates = F.sum("load"), ObservedDates.of(counts).count
     loads = (
-        attach(counts, Lookup.of(shares, *PAIR), how="inner", sums=pairs)
+        attach(daily_totals(counts), shares, how="inner", sums=pairs)
         .groupBy(*SEGMENT, "hour", "date")
-        .agg(F.sum(F.col("ridership") * F.col("share")).alias("load"))
+        .agg(F.sum(F.col("total") * F.col("share")).alias("load"))
         .groupBy(*SEGMENT, "hour")
         .agg(
             without_noise(passengers).alias("passengers"),

@@ -42,7 +42,7 @@ def assemble_features(
     training = TrainingSet.of(Tables(spark, data_dir))
     publish(training.encoders.layout(), f"{output_folder(spark, output_dir)}/input_names")
     label = F.col("ridership").cast("double").alias("label")
-    return training.table().select("row_id", label, "features")
+    return training.table().select("row_id", label, training.encoders.array)
 
 
 def one_hot_vocabulary(
@@ -58,7 +58,7 @@ def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     encoder = OneHotEncoder.fit(_categories(tables))
     requests = tables.trip_requests.where(~any_null(*SLOT)).withColumn("is_peak", is_peak())
-    pairs = Lookup.computed(encoder.transform(_pair_categories(requests, tables)), *PAIR)
+    pairs = Lookup.of(encoder.transform(_pair_categories(requests, tables)), *PAIR)
     return attach(requests, pairs).select(
         "request_id",
         F.lit(encoder.width).alias("width"),
@@ -70,7 +70,7 @@ def target_encoding(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Fit and save the ``target_encoder``: a smoothed mean per origin, destination and pair."""
-    return _saved_target_encoder(Tables(spark, data_dir), output_dir).encodings
+    return _saved_target_encoder(Tables(spark, data_dir), output_dir).encodings.table
 
 
 def target_encode_requests(

@@ -9,10 +9,12 @@ from railtide.defaults import CUTOFF, PAIR, SERIES, SLOT
 from railtide.functions.calendar import hour_timestamp
 from railtide.functions.text import any_null
 from railtide.operators import panel, statistics, timeline
+from railtide.operators.bucketed import BucketedCounts
 from railtide.operators.counts import as_days, complete, keyed, through
 from railtide.operators.lookup import Lookup, attach
 from railtide.operators.panel import ObservedDates
 from railtide.operators.recent import pair_tails
+from railtide.operators.skew import shuffle_partitions
 from railtide.operators.timeline import Timeline
 from railtide.sources.published import publish
 from railtide.sources.tables import Tables
@@ -72,13 +74,37 @@ def attach_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _keyed_counts(spark, data_dir)
     dates = ObservedDates.of(rows)
     sums = checkpoint(statistics.series_sums(rows))
-    series = Lookup.computed(statistics.series_statistics(sums, F.lit(dates.count)), *SERIES)
+    series = Lookup.of(statistics.series_statistics(sums, F.lit(dates.count)), *SERIES)
     means = Timeline.of(rows, sums).with_rolling_mean(dates).result()
     return attach(means, series, sums=sums).select(
         "row_id", "roll7_mean_od", "weekly_pattern_std", "avg_ridership_origin_hour"
     )
 
 
+def bucketed_history_features(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    buckets: int | None = None,
+    reuse: bool = False,
+) -> DataFrame:
+    """Store the counts bucketed and sorted by pair, and give each its gaps, lags and statistics.
+
+    The store is ``bucketed_counts``, by default with one bucket per shuffle partition. With
+    ``reuse``, one that an earlier run wrote is read instead of the counts, and only its hot pairs
+    are shuffled.
+    """
+    path = f"{output_folder(spark, output_dir)}/bucketed_counts"
+    if not (reuse and BucketedCounts.read(spark, path)):
+        rows = _keyed_counts(spark, data_dir)
+        BucketedCounts.write(rows, path, buckets or shuffle_partitions(rows))
+    gaps = ("position", "time_diff_hours", "is_first_record")
+    lags = ("lag1_ridership", "lag24_ridership", "delta_vs_yday")
+    means = ("roll7_mean_od", "weekly_pattern_std", "avg_ridership_origin_hour")
+    return BucketedCounts.read(spark, path).with_statistics().select("row_id", *gaps, *lags, *means)
+
+
 def clock_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add lags by the clock, for sparse pairs whose 24 rows are not a day."""
     return timeline.clock_lags(_keyed_counts(spark, data_dir))

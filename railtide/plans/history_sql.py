@@ -47,6 +47,11 @@ SELECT row_id, roll7_mean_od, weekly_pattern_std, avg_ridership_origin_hour
 FROM {KEYED_COUNTS} JOIN {_PANEL} USING (origin, destination, hour, date)
 """
 
+BUCKETED_HISTORY_FEATURES = f"""
+SELECT * EXCLUDE (origin, destination)
+FROM ({TIME_GAPS}) JOIN ({RIDERSHIP_LAGS}) USING (row_id) JOIN ({ATTACH_STATISTICS}) USING (row_id)
+"""
+
 CLOCK_LAGS = f"""
 WITH totals AS (SELECT origin, destination, {TIME} AS ts,
                        coalesce(sum(ridership), 0)::BIGINT AS total

@@ -90,7 +90,7 @@ def line_peak_cross(
 ) -> DataFrame:
     """Cross each count's line with its peak flag into one category."""
     tables = Tables(spark, data_dir)
-    rows = attach(keyed(tables.ridership), Lookup.computed(_lines_of_pairs(tables), *PAIR))
+    rows = attach(keyed(tables.ridership), Lookup.of(_lines_of_pairs(tables), *PAIR))
     combo = line_peak_combo(is_peak(peak_hours))
     return rows.select("row_id", "line", combo.alias("line_peak_combo"))
 

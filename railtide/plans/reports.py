@@ -121,7 +121,7 @@ def line_peak_demand(
     pairs = network.pick_line(travelled_pairs(demand), network.line_stops(tables.lines))
     trips = with_distance(network.located_trips(pairs, network.station_positions(tables.stations)))
     return (
-        attach(demand, Lookup.computed(trips.drop(*network.COORDINATES), *PAIR), how="inner")
+        attach(demand, Lookup.of(trips.drop(*network.COORDINATES), *PAIR), how="inner")
         .groupBy("line", *periods)
         .agg(
             F.sum("passengers").alias("passengers"),

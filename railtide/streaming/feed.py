@@ -68,7 +68,7 @@ def stream_enrich_counts(
 
         records = feed.accepted_records(checked)
         trips = with_distance(network.located_trips(travelled_pairs(records), positions))
-        rows = attach(records, Lookup.computed(trips.drop(*network.COORDINATES), *PAIR))
+        rows = attach(records, Lookup.of(trips.drop(*network.COORDINATES), *PAIR))
         rows = rows.withColumns({"ts": hour_timestamp(), "is_peak": is_peak()})
         append_new(table, with_next_holiday(rows, holidays), "record_id", **progress)
 

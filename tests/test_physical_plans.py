@@ -1,11 +1,15 @@
 """Properties of the executed plans that decide how the jobs scale."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
+from railtide.operators.bucketed import BucketedCounts
 from railtide.plans import calendar, history, ingestion, network, reports, requests, spatial
-from tests.support import settings
+from railtide.plans.history_sql import BUCKETED_HISTORY_FEATURES
+from railtide.sources.published import Versions
+from tests.support import assert_matches_sql, settings
 
 
 @pytest.fixture
@@ -40,6 +44,35 @@ def test_lags_and_rolling_means_share_one_shuffle(plan_of):
     assert shuffles(plan_of(reports.baseline_accuracy)) == ["hour", "origin, destination"]
 
 
+def test_a_long_list_of_pairs_thins_the_history_before_its_shuffle(plan_of, as_if_large):
+    below_join = plan_of(requests.filter_pair).split("SortMergeJoin", 1)[1]
+    to_the_scan = below_join.split("FileScan")[0]
+    assert re.search(r"(?s)Exchange hash.*BroadcastHashJoin .*_block.*LeftSemi", to_the_scan)
+
+
+def test_bucketed_pairs_are_never_shuffled_and_hot_ones_stay_split(
+    spark, small_dir, tmp_path, plan_of, as_if_large
+):
+    history.bucketed_history_features(spark, small_dir, output_dir=str(tmp_path), buckets=5)
+    path = f"{tmp_path}/bucketed_counts"
+    # A later application starts with a catalog that lacks the table.
+    spark.sql(f"DROP TABLE {Versions(spark, path).current()['table']}")
+    again = history.bucketed_history_features(spark, "unused", output_dir=str(tmp_path), reuse=True)
+    assert_matches_sql(again, BUCKETED_HISTORY_FEATURES, small_dir)
+
+    stored = BucketedCounts.read(spark, path)
+    ordinary = replace(stored, cut=None)
+    assert len(stored.whole.inputFiles()) == 5
+    assert shuffles(plan_of(lambda *_: ordinary.with_lags())) == []
+    counts, statistics = plan_of(lambda *_: ordinary.with_statistics()).split("FileScan")
+    assert (shuffles(counts), shuffles(statistics)) == ([], ["origin, destination"])
+
+    def largest(*keys):
+        return max(tuples(stored.cut.groupBy(*keys).count(), "count"))[0]
+
+    assert largest("origin", "destination", "_block") < largest("origin", "destination") / 3
+
+
 def test_a_ranking_is_cut_before_its_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*, 3, Partial", plan_of(reports.top_destinations))
 

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from railtide.operators.lookup import Lookup, attach
+from railtide.operators.membership import matching, possibly_matching
 from railtide.operators.ordering import OrderedGroups, number_rows
 from railtide.operators.skew import find_hot_keys
 from tests.support import frame, settings, tuples
@@ -56,7 +57,7 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark, rows, as_if_large):
 def test_a_lookup_is_broadcast_only_while_it_measures_small(spark):
     def lookup(characters):
         nested = F.array(F.struct(F.repeat(F.lit("x"), characters).alias("text")))
-        return Lookup.computed(spark.range(100).withColumn("nested", nested), "id")
+        return Lookup.of(spark.range(100).withColumn("nested", nested), "id")
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
         assert lookup(10).fits_broadcast
@@ -71,6 +72,28 @@ def test_a_lookup_that_compresses_well_is_still_measured(spark, tmp_path):
         assert not Lookup.of(spark.read.parquet(f"{tmp_path}/names"), "name").fits_broadcast
 
 
+def test_a_lookup_is_computed_and_measured_by_a_single_job(spark):
+    context = spark.sparkContext
+    context.setJobGroup("one lookup", "")
+    lookup = Lookup.of(spark.range(100).selectExpr("id", "'abc' AS name"), "id")
+    assert (lookup.rows, lookup.size, lookup.fits_broadcast) == (100, 100 * (8 + 8 + 3), True)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("one lookup")) == 1
+
+
+def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others(spark, rows, as_if_large):
+    many = spark.range(300_000)
+    wanted = Lookup.of(spark.range(0, 300_000, 100).selectExpr("int(id) AS id"), "id")
+    candidates = possibly_matching(many, wanted)
+    assert candidates.where("id % 100 = 0").count() == 3000 <= candidates.count() < 4000
+    assert tuples(matching(many, wanted)) == tuples(wanted.table)
+
+    for keys in ([("hot",), ("hot",), (None,), ("key 7",), ("absent",)], []):
+        table = frame(spark, keys, "key string")
+        found = matching(rows, Lookup.of(table, "key"))
+        assert tuples(found) == tuples(rows.join(table, "key", "left_semi"))
+
+
 def test_hot_keys_can_be_taken_from_sums(rows, as_if_large):
     sums = rows.groupBy("key", "moment").agg(F.count("*").alias("rows"))
     from_sums, from_rows = find_hot_keys(sums, ["key"], "rows"), find_hot_keys(rows, ["key"])
