@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from railtide.defaults import CUTOFF
 from railtide.model.demand import DemandModel
 from railtide.model.evaluation import rank_features
-from railtide.model.learners import FOREST_DEPTH, FOREST_TREES, random_forest
+from railtide.model.explanations import explain
+from railtide.model.learners import FOREST_DEPTH, FOREST_TREES, deep_forest, random_forest
 from railtide.model.store import ModelStore
 from railtide.model.training import TrainingSet
-from railtide.operators.counts import check_counts, rejected
+from railtide.operators.counts import accepted, check_counts, rejected
+from railtide.operators.requests import check_trip_requests
 from railtide.sources import files
 from railtide.sources.published import publish
 from railtide.sources.tables import Tables
-from railtide.sources.workspace import output_folder, shared_folder
+from railtide.sources.workspace import output_folder, shared_folder, stage
 
 _MODEL_INPUTS = (
     "ridership",
@@ -59,6 +61,30 @@ def train_demand_model(
     return both.toDF("row_id", "ridership", "prediction", "reloaded_prediction")
 
 
+def full_depth_forest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    trees: int = FOREST_TREES,
+) -> DataFrame:
+    """Grow the forest without a depth limit, and estimate each count from the trees that lack it.
+
+    The model is saved as ``full_depth_model``, which the forecasting jobs can take as their
+    ``model_dir``, and each tree's depth and leaves as ``tree_shapes``. The result has every
+    training row's prediction from all trees, as they load again, and from those that never drew the
+    row. The latter measures the error without holding any rows back.
+    """
+    output, training = output_folder(spark, output_dir), TrainingSet.of(Tables(spark, data_dir))
+    store = ModelStore(spark, f"{output}/full_depth_model")
+    store.save(training.fit(deep_forest(training.encoders.one_hot_positions, trees), cutoff))
+    forest = store.load().regressor
+    publish(forest.shapes(), f"{output}/tree_shapes")
+    estimates = forest.out_of_bag(training.dealt)
+    return estimates.select("row_id", "ridership", "prediction", "oob_trees", "oob_prediction")
+
+
 def ensure_model(
     spark: SparkSession,
     data_dir: str,
@@ -92,6 +118,30 @@ def feature_importance(
     return rank_features(store.load(), store.tree_nodes())
 
 
+def explain_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    requests_path: str | None = None,
+    output_dir: str | None = None,
+    cutoff: date = CUTOFF,
+) -> DataFrame:
+    """Show why each trip request got its estimate: a base value plus a contribution per feature.
+
+    The base is the mean of the trees' roots. A feature's contribution is how far the splits on it
+    move the request away from that, averaged over the trees. Invalid requests are published as
+    ``unexplained_requests``.
+    """
+    tables = Tables(spark, data_dir, trip_requests=requests_path)
+    store = _ensured_store(tables, model_dir, cutoff)
+    model = store.load()
+    checked = stage(check_trip_requests(tables.trip_requests, model.stations, model.cutoff))
+    publish(rejected(checked), f"{output_folder(spark, output_dir)}/unexplained_requests")
+    explained = explain(model, store.tree_nodes(), accepted(checked))
+    return explained.select("request_id", "feature", "contribution", "base", "prediction")
+
+
 def saved_model(tables: Tables, model_dir: str | None, cutoff: date) -> DemandModel:
     """Load the saved model, training it first if it is missing."""
     return _ensured_store(tables, model_dir, cutoff).load()

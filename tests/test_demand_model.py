@@ -1,6 +1,7 @@
 """The forest on the supplied data: laws that its predictions obey, and held-out accuracy."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -13,7 +14,7 @@ from railtide.plans.forecasting_sql import RECURSIVE_LINEAR_FORECAST
 from railtide.plans.requests_sql import EXPAND_SERIES_REQUESTS, VALIDATE_REQUESTS
 from railtide.plans.shared_sql import BOTH_ENDS_KNOWN, KEYED_HISTORY, USABLE_COUNTS
 from railtide.sources import schemas
-from railtide.sources.published import PublishedTable, date_of, read_published, version_of
+from railtide.sources.published import read_published
 from railtide.sources.tables import Tables
 from railtide.streaming.scoring import stream_score_requests
 from tests.support import database
@@ -100,7 +101,7 @@ def test_the_saved_forest_has_the_stated_shape(spark, results, medium_dir):
     model = training.saved_model(Tables(spark, medium_dir), None, CUTOFF)
     forest = model.regressor
     assert (forest.getNumTrees, forest.getSeed(), forest.getBootstrap()) == (200, 42, True)
-    assert forest.getFeatureSubsetStrategy() == "all"
+    assert (forest.getFeatureSubsetStrategy(), forest.getMaxDepth()) == ("all", 8)
     assert forest.numFeatures == model.encoders.layout().count()
     assert model.summary.rows == results.value("SELECT count(*) FROM usable")
 
@@ -126,6 +127,19 @@ def test_history_features_matter_most(results):
     assert sum(shares[name] for name in (*statistics, "lag1_ridership", "lag24_ridership")) > 0.5
 
 
+def test_history_features_explain_most_of_each_prediction(results):
+    table = results.run(training.explain_predictions)
+    scored = f"{results.run(forecasting.score_requests)} WHERE reject_reason IS NULL"
+    sums = f"""(SELECT request_id, prediction, base, sum(contribution) AS moved,
+                       count(*) AS features FROM {table} GROUP BY ALL)"""
+    assert results.same("request_id, prediction", sums, scored)
+    assert results.holds(sums, "features = 61 AND abs(base + moved - prediction) < 1e-8")
+    assert results.holds(sums, "abs(base / (SELECT avg(ridership) FROM usable) - 1) < 0.02")
+    history = "feature SIMILAR TO 'roll7_mean_od|weekly_pattern_std|.*ridership.*'"
+    moved = "sum(abs(contribution))"
+    assert results.value(f"SELECT {moved} FILTER ({history}) / {moved} FROM {table}") > 0.5
+
+
 def test_every_trip_request_gets_a_prediction_or_a_reason(results):
     table = results.run(forecasting.score_requests)
     checked = f"({VALIDATE_REQUESTS})"
@@ -183,7 +197,16 @@ def test_the_network_forecast_is_quieter_on_sunday(results):
 
 
 def test_the_later_issue_wins_and_reissuing_changes_nothing(spark, results, medium_dir, tmp_path):
-    table = results.run(forecasting.refresh_forecast_table, output_dir=str(tmp_path))
+    def files():
+        return set(tmp_path.glob("issued_forecast/*/*.parquet"))
+
+    issue_first = partial(
+        forecasting.refresh_forecast_table, output_dir=str(tmp_path), issue_cutoffs=[CUTOFF]
+    )
+    issue_first(spark, medium_dir)
+    of_first_issue = files()
+    second = {"output_dir": str(tmp_path), "issue_cutoffs": forecasting.ISSUE_CUTOFFS[1:]}
+    table = results.run(forecasting.refresh_forecast_table, **second)
     expected = f"""(
         SELECT {SERIES}, issue + n::INT AS date, max(issue) AS cutoff
         FROM usable_history h, (VALUES (DATE '2025-05-12'), (DATE '2025-05-15')) i(issue),
@@ -191,13 +214,10 @@ def test_the_later_issue_wins_and_reissuing_changes_nothing(spark, results, medi
         WHERE h.date <= issue GROUP BY ALL)"""
     assert results.same(f"{SERIES}, date, cutoff", table, expected)
     assert results.within_labels(table, "predicted_ridership")
-    folders = PublishedTable(spark, f"{tmp_path}/issued_forecast").folders()
-    untouched = [date_of(folder) for folder in folders if version_of(folder) == 1]
-    assert untouched == [date(2025, 5, day) for day in (13, 14, 15)]
+    untouched = sorted({file.parent.name for file in files() & of_first_issue})
+    assert untouched == [f"date=2025-05-{day}" for day in (13, 14, 15)]
 
-    again = forecasting.refresh_forecast_table(
-        spark, medium_dir, output_dir=str(tmp_path), issue_cutoffs=[CUTOFF]
-    )
+    again = issue_first(spark, medium_dir)
     assert sorted(map(tuple, again.collect())) == sorted(results.rows(f"FROM {table}"))
 
 

@@ -23,7 +23,7 @@ from railtide.plans import evaluation, forecasting, lifecycle, training
 from railtide.plans.requests import expand_series_requests
 from railtide.plans.requests_sql import REQUEST_FEATURES
 from railtide.plans.shared_sql import BOTH_ENDS_KNOWN, LATEST_FEED
-from railtide.sources.published import PublishedTable, read_published
+from railtide.sources.published import Versions, read_published
 from railtide.sources.tables import Tables
 from railtide.streaming import scoring
 from tests import odd_network
@@ -142,6 +142,8 @@ def test_a_rebuild_replaces_the_model_even_after_a_stopped_one(spark, model, tmp
     assert set(tuples(answers, "prediction")) == {(None,), (12.0,)}
     importances = training.feature_importance(spark, folder, model_dir=store.path)
     assert set(tuples(importances, "importance")) == {(0.0,)}
+    explained = training.explain_predictions(spark, folder, model_dir=store.path)
+    assert set(tuples(explained, "contribution", "base", "prediction")) == {(0.0, 12.0, 12.0)}
 
 
 def test_a_stopped_recursive_forecast_resumes_and_ignores_later_history(
@@ -169,8 +171,8 @@ def test_a_stopped_recursive_forecast_resumes_and_ignores_later_history(
     tables["ridership_history"].append((10**6, "Hub", "North", datetime(2025, 5, 13), 0, 5000))
     assert forecast(write_tables(tmp_path / "input", **tables), "second") == undisturbed
     assert len(attempts) == 4
-    days = [CUTOFF + timedelta(n) for n in (1, 2, 3)]
-    assert PublishedTable(spark, f"{tmp_path}/second/recursive_forecast").dates() == days
+    days = [f"date={CUTOFF + timedelta(n)}" for n in (1, 2, 3)]
+    assert sorted(day.name for day in tmp_path.glob("second/recursive_forecast/date=*")) == days
 
 
 def test_forecasts_share_a_folder_and_keep_their_rejections(spark, model_dir, odd_dir, tmp_path):
@@ -182,7 +184,8 @@ def test_forecasts_share_a_folder_and_keep_their_rejections(spark, model_dir, od
     }
     results["network_forecast"] = forecasting.network_forecast(spark, odd_dir, days=1, **options)
     for name, result in results.items():
-        assert tuples(read_published(spark, f"{tmp_path}/{name}")) == tuples(result) != []
+        for published in (spark.table(name), spark.read.parquet(f"{tmp_path}/{name}")):
+            assert tuples(published, *result.columns) == tuples(result) != []
     invalid = expand_series_requests(spark, odd_dir, horizon_days=2).where("step = 0")
     expected = tuples(invalid, "request_id", "reject_reason")
     for name in by_request:
@@ -190,6 +193,25 @@ def test_forecasts_share_a_folder_and_keep_their_rejections(spark, model_dir, od
         assert tuples(set_aside, "request_id", "reject_reason") == expected != []
 
 
+def test_requests_are_answered_from_the_latest_published_forecast(
+    spark, model_dir, odd_dir, tmp_path, as_if_large
+):
+    options = {"model_dir": model_dir, "output_dir": str(tmp_path), "table_name": "coming_days"}
+    forecasting.network_forecast(spark, odd_dir, days=3, **options)
+    served = forecasting.serve_published_forecast(spark, odd_dir, days=2, **options)
+    folder = f"{tmp_path}/network_forecast"
+    expected = f"""
+        SELECT r.*, f.hour IS NOT NULL AS published, predicted_ridership,
+               predicted_ridership AS file_ridership
+        FROM trip_requests r LEFT JOIN '{folder}/*/*.parquet' f
+        USING (origin, destination, date, hour)"""
+    assert_matches_sql(served, expected, odd_dir)
+    days = {(CUTOFF + timedelta(n),) for n in (1, 2)}
+    assert set(tuples(served.where("published"), "date")) == days
+    later = forecasting.answer_from_forecast(spark, odd_dir, forecast_path=folder)
+    assert tuples(later) == tuples(served.drop("file_ridership"))
+
+
 def test_a_stopped_stream_answers_every_request_once(spark, model_dir, odd_dir, tmp_path):
     job = scoring.stream_score_requests
     streamed = run_with_restarts(spark, job, "trip_requests", tmp_path, model_dir=model_dir)
@@ -245,11 +267,62 @@ def test_the_model_that_does_better_on_later_counts_is_served(
         assert tuples(read_published(spark, f"{folder}/{name}"), "reject_reason") == [(reason,)]
 
 
-def test_importance_is_a_share_of_what_the_whole_forest_removes(spark, model, model_dir):
+def test_a_promotion_that_is_stopped_leaves_the_serving_model_usable(
+    spark, model, model_dir, odd_dir, tmp_path, monkeypatch
+):
+    serving, commit = ModelStore(spark, f"{tmp_path}/serving_model"), Versions.commit
+    serving.save(model)
+
+    def stop_before_serving(self, name, manifest):
+        if self.root == serving.path:
+            raise OSError("stopped on purpose")
+        commit(self, name, manifest)
+
+    monkeypatch.setattr(Versions, "commit", stop_before_serving)
+    with pytest.raises(OSError, match="on purpose"):
+        lifecycle.promote_retrained_model(spark, odd_dir, model_dir=model_dir, output_dir=tmp_path)
+    requests = Tables(spark, odd_dir).trip_requests
+    assert tuples(serving.load().answer(requests)[0]) == tuples(model.answer(requests)[0])
+
+
+@pytest.fixture(scope="module")
+def nodes(model_dir):
     files = Path(model_dir).glob("_data/*/regressor/data/*.parquet")
     saved = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
-    nodes = {(row["treeID"], row["nodeData"]["id"]): row["nodeData"] for row in saved}
+    return {(row["treeID"], row["nodeData"]["id"]): row["nodeData"] for row in saved}
+
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_contributions_equal_a_walk_down_every_tree(
+    spark, model, model_dir, nodes, odd_dir, request, broadcasts
+):
+    requests = Tables(spark, odd_dir).trip_requests
+    valid = accepted(check_trip_requests(requests, model.stations, CUTOFF))
+    features = dict(tuples(model.encoders.layout(), "position", "feature"))
+    trees, expected = SMALL_FOREST["trees"], {}
+    for number, inputs in model.request_features(valid).select("request_id", "features").collect():
+        expected |= {(number, feature): 0.0 for feature in features.values()}
+        for tree in range(trees):
+            node = nodes[tree, 0]
+            while node["leftChild"] >= 0:
+                at = node["split"]["featureIndex"]
+                (threshold,) = node["split"]["leftCategoriesOrThreshold"]
+                child = nodes[tree, node["leftChild" if inputs[at] <= threshold else "rightChild"]]
+                expected[number, features[at]] += (child["prediction"] - node["prediction"]) / trees
+                node = child
+
+    if not broadcasts:
+        request.getfixturevalue("as_if_large")
+    found = training.explain_predictions(spark, odd_dir, model_dir=model_dir)
+    rows = found.collect()
+    assert len(rows) == 61 * valid.count()
+    assert {row[:2]: row.contribution for row in rows} == pytest.approx(expected)
+    totals = tuples(found.groupBy("request_id", "prediction", "base").sum("contribution"))
+    assert [row[:2] for row in totals] == tuples(model.score(valid), "request_id", "prediction")
+    assert all(base + moved == pytest.approx(prediction) for _, prediction, base, moved in totals)
+
+
+def test_importance_is_a_share_of_what_the_whole_forest_removes(spark, model, model_dir, nodes):
     def squared_error(tree, number):
         weight, total, squares = nodes[tree, number]["impurityStats"]
         return squares - total**2 / weight
