@@ -8,6 +8,7 @@ is shuffled.
 import math
 import re
 from collections.abc import Iterator, Mapping
+from itertools import product
 from typing import NamedTuple
 
 import ahocorasick
@@ -27,9 +28,23 @@ COMMON_NOTICES = {
     "mit license": "mit",
 }
 
+# How the attribution licence of Creative Commons and the conditions added to it are spelled.
+_ATTRIBUTION = ("cc by", "creative commons attribution")
+_CONDITIONS = {
+    "nc": ("nc", "noncommercial", "non commercial"),
+    "nd": ("nd", "noderivs", "no derivs", "noderivatives", "no derivatives", "no derivative works"),
+    "sa": ("sa", "sharealike", "share alike"),
+}
+_CREATIVE_COMMONS = {
+    " ".join(spelling): "-".join(["cc-by", *sorted(added)])
+    for added in map(str.split, ("", "nc", "nd", "sa", "nc nd", "nd nc", "nc sa", "sa nc"))
+    for spelling in product(_ATTRIBUTION, *map(_CONDITIONS.get, added))
+}
+
 # Further names, and wording from the licences' own standard notices.
 NOTICES = {
     **COMMON_NOTICES,
+    **_CREATIVE_COMMONS,
     "gnu general public licence": "gpl",
     "gnu gpl": "gpl",
     "gnu lesser general public license": "lgpl",
@@ -48,15 +63,6 @@ NOTICES = {
     "eclipse public license": "epl",
     "open database license": "odbl",
     "business source license": "busl",
-    "cc by sa": "cc-by-sa",
-    "cc by nd": "cc-by-nd",
-    "cc by nc": "cc-by-nc",
-    "cc by nc sa": "cc-by-nc-sa",
-    "cc by nc nd": "cc-by-nc-nd",
-    "creative commons attribution": "cc-by",
-    "creative commons attribution sharealike": "cc-by-sa",
-    "creative commons attribution noderivatives": "cc-by-nd",
-    "creative commons attribution noncommercial": "cc-by-nc",
     "cc0 1 0": "cc0",
     "released into the public domain": "public-domain",
     "all rights reserved": "proprietary",
@@ -66,14 +72,20 @@ _TAG = "spdx license identifier"
 _TAG_LEAD = re.compile(r"[ \t:=\"']*")
 _WORD = re.compile("[0-9a-z\x80-\xff]+")
 _SEPARATORS_TO_SPACES = bytes(b if _WORD.match(chr(b)) else ord(" ") for b in range(256))
-# Two notices are alternatives if "or" is among at most this many words between them.
-_CHOICE_WORDS = 8
-_CHOICE = re.compile(r" or (?!later |any later |at your option any )")
+_SENTENCE_END = re.compile(r"[.;!?](?=\s)|\n\s*\n")
+_CLAUSE_END = re.compile(rf"{_SENTENCE_END.pattern}|\bbut\b")
+_NEGATION = re.compile(r"\b(?:not|cannot|never|neither|nor|no longer)\b|n(?:'|\xe2\x80\x99)t\b")
+# An "or" offers a choice only if it leads straight to the next notice, and not to a version.
+_CHOICE = re.compile(r"\bor(?:\W+(?:the|an?|under|terms|of|at|your|option|choice|else))*\W+\Z")
+_RESERVED = "proprietary"
 
 _RESULT = """doc_id long, n_words long,
     findings array<struct<phrase: string, label: string, word: long>>,
     expression string, terms string, permitted boolean, score double, text_hash long"""
 
+# Where each word of a text starts and ends.
+Spans = list[tuple[int, int]]
+
 
 class Finding(NamedTuple):
     phrase: str
@@ -97,8 +109,9 @@ def scan_licences(
     1, is the strength of the evidence that the document states a licence.
 
     A text without findings, null and empty ones included, has a null expression and terms, scores
-    0 and is permitted. A malformed tag counts as an unknown licence. Repeated rows and null ids
-    are scanned like any other row, and no rows give no rows.
+    0 and is permitted. A malformed tag counts as an unknown licence, and a negated notice
+    grants nothing. A long text is scanned whole. Repeated rows and null ids are scanned like any
+    other row, no rows give no rows, and no other column is read.
     """
     labels = {" ".join(_words(_fold(phrase))): label for phrase, label in notices.items()}
     automaton = ahocorasick.Automaton()
@@ -111,12 +124,14 @@ def scan_licences(
         words = _words(folded)
         places = [Finding(p, labels.get(p, ""), word) for p, word in _search(automaton, words)]
         found = [place for place in places if place.phrase != _TAG]
-        statements = _from_notices(found, words)
-        for tag, tokens in _from_tags([p for p in places if p.phrase == _TAG], folded):
+        spelled = folded.decode("latin-1") if places else ""
+        spans = [word.span() for word in _WORD.finditer(spelled)]
+        statements = _from_notices(found, spelled, spans)
+        for tag, tokens in _from_tags([p for p in places if p.phrase == _TAG], spelled, spans):
             families = map(expressions.family_of, expressions.licences_in(tokens))
             found += [tag._replace(label=family) for family in dict.fromkeys(families)]
             statements.append(tokens)
-        tokens = _all_of(statements)
+        tokens = _all_of(statements) or ["unknown"] * bool(found)
         terms = expressions.evaluate(tokens) if tokens else None
         return {
             "n_words": len(words),
@@ -153,32 +168,33 @@ def _search(automaton: ahocorasick.Automaton, words: list[str]) -> Iterator[tupl
         yield phrase, words_passed - phrase.count(" ") - 1
 
 
-def _from_notices(found: list[Finding], words: list[str]) -> list[list[str]]:
-    """One expression for each notice, or for each run of notices that "or" joins.
+def _from_notices(found: list[Finding], text: str, spans: Spans) -> list[list[str]]:
+    """One expression for each notice that is not negated, or for each run that "or" joins.
 
-    Of overlapping phrases the longest counts, so "CC BY-NC" does not grant "CC BY".
+    Of overlapping phrases the longest counts, so "CC BY-NC" does not grant "CC BY". A negation
+    holds to the end of its clause, and a choice never reaches into another sentence.
     """
-    statements, end = [], 0
+    statements, end, negated, may_be_joined = [], 0, False, False
     for notice in sorted(found, key=lambda notice: (notice.word, -notice.end)):
-        if notice.word < end:
+        if spans[notice.word][0] < end:
             continue
-        near = statements and notice.word - end <= _CHOICE_WORDS
-        if near and _CHOICE.search(f" {' '.join(words[end : notice.word])} "):
+        between, end = text[end : spans[notice.word][0]], spans[notice.end - 1][1]
+        *ended, clause = _CLAUSE_END.split(between)
+        negated = bool(_NEGATION.search(clause)) or (negated and not ended)
+        holds = notice.label == _RESERVED or not negated
+        is_choice = _CHOICE.search(between) and not _SENTENCE_END.search(between)
+        if holds and may_be_joined and is_choice:
             statements[-1] += ["or", notice.label]
-        else:
+        elif holds:
             statements.append([notice.label])
-        end = notice.end
+        may_be_joined = holds
     return statements
 
 
-def _from_tags(tags: list[Finding], folded: bytes) -> Iterator[tuple[Finding, list[str]]]:
+def _from_tags(tags: list[Finding], text: str, spans: Spans) -> Iterator[tuple[Finding, list[str]]]:
     """Each tag with the expression that follows it."""
-    if not tags:
-        return
-    text = folded.decode("latin-1")
-    word_ends = [word.end() for word in _WORD.finditer(text)]
     for tag in tags:
-        start = _TAG_LEAD.match(text, word_ends[tag.end - 1]).end()
+        start = _TAG_LEAD.match(text, spans[tag.end - 1][1]).end()
         tokens = expressions.read_expression(text, start)
         try:
             expressions.evaluate(tokens)
@@ -190,7 +206,7 @@ def _from_tags(tags: list[Finding], folded: bytes) -> Iterator[tuple[Finding, li
 def _all_of(statements: list[list[str]]) -> list[str]:
     """All statements as one expression. A reservation of rights yields to any licence granted."""
     distinct = list(dict.fromkeys(map(tuple, statements)))
-    binding = [statement for statement in distinct if statement != ("proprietary",)] or distinct
+    binding = [statement for statement in distinct if statement != (_RESERVED,)] or distinct
     tokens = []
     for statement in binding:
         bracketed = len(statement) > 1 and len(binding) > 1
