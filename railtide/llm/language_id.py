@@ -5,8 +5,7 @@ cut it into pieces, by the forward algorithm, so no language depends on one toke
 probabilities are fitted by expectation maximisation, one Spark job per pass.
 
 The models read the runs of letters in a text, in lower case and each after a space. No piece spans
-a space, so the sum factorises and each distinct word is summed once. A run of more than 128 letters
-is read as several.
+a space, so the sum factorises and each distinct word is summed once.
 """
 
 from collections.abc import Iterable, Iterator
@@ -36,7 +35,9 @@ from railtide.sources.workspace import stage
 
 UNDETERMINED = "und"
 
-_LETTER_RUN = regex.compile(r"\p{L}[\p{L}\p{M}]{0,127}")
+_LETTER_RUN = regex.compile(r"\p{L}[\p{L}\p{M}]*")
+# The most that is collected and broadcast as a model: about 2,500 languages of 50,000 pieces.
+MOST_MODEL_BYTES = 512 << 20
 # The share of probability that is spread evenly, so that no piece is impossible in any language.
 _UNSEEN_SHARE = 0.01
 # Expected counts are summed as whole parts of this many, whatever order they arrive in.
@@ -57,7 +58,8 @@ class LanguageModel:
         letter_runs = [_LETTER_RUN.findall(word.lower()) for word in words]
         lattice = Lattice(self.trie, [f" {run}".encode() for runs in letter_runs for run in runs])
         by_run = lattice.log_likelihood(self.log_probabilities)
-        return list(map(bytes, sum_between(by_run, bounds_of(list(map(len, letter_runs))))))
+        by_word = sum_between(by_run, bounds_of(list(map(len, letter_runs))))
+        return list(map(bytes, by_word.astype(np.float32)))
 
 
 def fit_language_model(
@@ -71,13 +73,15 @@ def fit_language_model(
 
     The sample is bounded: about ``documents_per_language`` whole documents, drawn by hash, of each
     language. Every language is fitted, ``languages_per_block`` at a time, and adds four bytes per
-    piece to the model.
+    piece to the model. More values of ``lang`` than ``MOST_MODEL_BYTES`` has room for are an error.
     """
     vocabulary = tokenizer_file(vocabulary_path, "byte_bpe_multi_50k.tiktoken")
     trie = PieceTrie(read_vocabulary(vocabulary))
     texts = texts_of(labelled, F.col("lang").cast("string")).where("lang IS NOT NULL")
     by_size = texts.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    sizes = dict(by_size.collect())
+    most = MOST_MODEL_BYTES // (4 * trie.size)
+    if len(sizes := dict(by_size.take(most + 1))) > most:
+        raise ValueError(f"lang has more than {most} values, which no model has room for")
     words = stage(_sampled_words(texts, sizes, documents_per_language))
     log_probabilities = np.full((trie.size, len(sizes)), -np.log(trie.size), np.float32)
     for start in range(0, len(sizes), languages_per_block):
@@ -97,7 +101,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is that language's posterior probability; a tie goes to the more frequent language.
     A text that is null or has no letter is "und" with score 0, as is every text if the model knows
-    no language. Repeated rows and null ids are scored like any other, and no rows give no rows.
+    no language. Runs of letters are never cut, however long. Repeated rows and null ids are scored
+    like any other, no rows give no rows, and no other column is read.
     """
     if not model.languages:
         unknown = F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score")

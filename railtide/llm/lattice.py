@@ -6,7 +6,7 @@ from pathlib import Path
 
 import numpy as np
 
-from railtide.llm.batches import bounds_of, look_up
+from railtide.llm.batches import bounds_of, look_up, places, run_bounds, runs
 
 
 def read_vocabulary(path: Path) -> list[bytes]:
@@ -68,24 +68,26 @@ class Lattice:
 
     def _forward(self, arcs, log_probabilities: np.ndarray) -> np.ndarray:
         shape = (len(self._content), *log_probabilities.shape[1:])
-        forward = np.full(shape, -np.inf, log_probabilities.dtype)
+        forward = np.full(shape, -np.inf)
         forward[self._starts] = 0
         for source, target, piece in arcs:
             arriving = forward.take(source, axis=0) + log_probabilities.take(piece, axis=0)
-            forward[target] = np.logaddexp(forward.take(target, axis=0), arriving)
+            firsts = run_bounds(target)[:-1]
+            forward[target[firsts]] = np.logaddexp.reduceat(arriving, firsts)
         return forward
 
-    def _arcs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Sources, targets and pieces, from left to right, with at most one arc per word each."""
-        for offset in range(self._lengths.max(initial=0)):
-            long_enough = self._lengths > offset
-            cursor, end = self._starts[long_enough] + offset, self._ends[long_enough]
-            node, depth = np.zeros_like(cursor), 0
-            while len(node):
-                node = self._trie.descend(node, self._content[cursor])
-                cursor, depth = cursor + 1, depth + 1
-                piece = self._trie.piece_at[node]
-                target = cursor[piece >= 0]
-                yield target - depth, target, piece[piece >= 0]
-                going = (node > 0) & (cursor < end)
-                node, cursor, end = node[going], cursor[going], end[going]
+    def _arcs(self) -> Iterator[np.ndarray]:
+        """Sources, targets and pieces of the arcs that end at each offset, from left to right."""
+        cursor, end = places(self._lengths, self._starts), np.repeat(self._ends, self._lengths)
+        node, found = np.zeros_like(cursor), [np.empty((3, 0), np.int32)]
+        while len(node):
+            node, cursor = self._trie.descend(node, self._content[cursor]), cursor + 1
+            piece = self._trie.piece_at[node]
+            target = cursor[piece >= 0]
+            found.append(np.int32([target - len(found), target, piece[piece >= 0]]))
+            going = (node > 0) & (cursor < end)
+            node, cursor, end = node[going], cursor[going], end[going]
+        arcs = np.hstack(found)
+        offsets = places(self._lengths + 1)[arcs[1]]
+        order = np.argsort(offsets << 32 | arcs[1])
+        return (arcs.take(order[start:stop], axis=1) for start, stop in runs(offsets[order]))
