@@ -1,8 +1,8 @@
 """Quality rules that measure how far a document lies from ordinary text in its language.
 
 Each document gets two histograms, one of character classes and one of its language's most common
-words. The corpus itself supplies the reference for each language, and a document whose
-Jensen-Shannon distance from it is too large is rejected.
+words. The other documents of its language supply the reference, and a document whose Jensen-Shannon
+distance from that is too large is rejected.
 
 Word lists and references are tables with a row per language, however many there are. While they
 measure small enough to broadcast, texts are read twice and never shuffled.
@@ -22,17 +22,17 @@ from railtide.sources.workspace import stage
 
 # Shares are summed as whole parts of this many, so that the order of the rows cannot matter.
 _PARTS = 1_000_000
-# The reference shared by documents whose language has none of its own.
-_POOLED = ""
+_UNLABELLED = ""
 _HISTOGRAMS = ("character", "word")
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Limits for one document, and what it takes for a language to get a reference.
+    """Limits for one document.
 
-    Distances lie between 0 and 1. Both limits are widened by the sampling noise that is expected
-    at the document's length, so a short text is not rejected for being a small sample.
+    Distances lie between 0 and 1. Both limits are widened by the sampling noise that is expected at
+    the document's length, and by the noise of a reference that has few documents. Neither a short
+    text nor a rare language is therefore rejected for being a small sample.
     """
 
     min_words: int = 50
@@ -40,7 +40,6 @@ class QualityRules:
     max_character_distance: float = 0.2
     max_word_distance: float = 0.25
     common_words: int = 20
-    min_reference_documents: int = 10
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -51,17 +50,17 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     ``base_failed`` marks texts that are too short or too repetitive, and ``reason`` names the
     first rule that a document breaks.
 
-    A null or empty text has no words and no distances, and is too short. A document whose
-    language is null, empty or too rare for a reference has its characters compared with the whole
-    corpus, and no word distance. Repeated rows and null ids are judged like any other row, and no
-    rows give no rows.
+    A null or empty text has no words and no distances, and is too short. A document has no word
+    distance if its language is null or empty, or has no other document to compare it with. Equally
+    common words rank in code point order. A long text is read whole. Repeated rows and null ids are
+    judged like any other row, no rows give no rows, and no other column is read.
     """
-    texts = texts_of(docs, F.col("lang").cast("string"))
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit(_UNLABELLED))
+    texts = texts_of(docs, lang.alias("lang"))
     measured = stage(_measure(attach(texts, _common_words(texts, rules)), rules))
     # Junk pulls a plain average towards itself, so it is taken again without the far documents.
-    usable = measured.where(~F.col("base_failed"))
-    typical = _compare(usable, _references(usable), rules).where("kept")
-    return _compare(measured, _references(typical), rules).select(
+    roughly = stage(_compare(measured.withColumn("kept", ~F.col("base_failed")), rules))
+    return _compare(roughly.withColumnRenamed("word_distance", "rough_distance"), rules).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -71,7 +70,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         "base_failed",
         "kept",
         "character_distance",
-        "word_distance",
+        # If all of a language lie far from each other, none can be called the odd one out.
+        F.coalesce("word_distance", "rough_distance").alias("word_distance"),
         "reason",
         "text_hash",
     )
@@ -99,9 +99,8 @@ def _shares(counts: Column) -> Column:
 
 
 def _common_words(texts: DataFrame, rules: QualityRules) -> Lookup:
-    """Each language that gets a reference, with its most frequent words as ``listed``."""
-    labelled = texts.where(F.col("lang") != _POOLED)
-    sizes = labelled.groupBy("lang").count()
+    """Each language's most frequent words, as ``listed``."""
+    labelled = texts.where(F.col("lang") != _UNLABELLED)
     by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     lists = (
         labelled.select("lang", F.explode(statistics.words_of(F.col("text"))).alias("word"))
@@ -114,20 +113,13 @@ def _common_words(texts: DataFrame, rules: QualityRules) -> Lookup:
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("listed"))
     )
-    languages = (
-        sizes.where(F.col("count") >= rules.min_reference_documents)
-        .join(lists, "lang", "left")
-        .select("lang", F.coalesce("listed", F.array()).alias("listed"))
-    )
-    return Lookup.of(stage(languages), "lang")
+    return Lookup.of(lists, "lang")
 
 
 def _measure(texts: DataFrame, rules: QualityRules) -> DataFrame:
     text, words, marked = F.col("text"), F.col("words"), F.col("marked")
-    has_reference = F.col("listed").isNotNull()
     counted = (
-        texts.withColumn("reference", F.when(has_reference, F.col("lang")).otherwise(_POOLED))
-        .withColumn("words", statistics.words_of(text))
+        texts.withColumn("words", statistics.words_of(text))
         .withColumn("windows", statistics.window_tags(words))
         .withColumn("marked", statistics.marked_characters(text))
         .withColumn("word_chars", F.length(F.concat_ws("", words)).cast("long"))
@@ -137,48 +129,70 @@ def _measure(texts: DataFrame, rules: QualityRules) -> DataFrame:
     return counted.select(
         "doc_id",
         "text_hash",
-        "reference",
+        "lang",
         "word_chars",
         F.size(words).cast("long").alias("n_words"),
         statistics.count_in_class(marked, "#*$%&|<>").alias("n_symbols"),
         statistics.duplicate_lines(text).alias("n_dup_lines"),
         statistics.repeated_words(words, F.col("windows")).alias("n_repeat_words"),
         characters.alias("character_counts"),
-        F.when(has_reference, listed).alias("word_counts"),
+        F.when(F.col("listed").isNotNull(), listed).alias("word_counts"),
     ).withColumn("base_failed", _too_short(rules) | _repetitive(rules))
 
 
-def _references(measured: DataFrame) -> Lookup:
-    """For both histograms, the summed shares by language. Every document weighs the same."""
-    histograms = F.stack(
-        F.lit(3),
-        *(F.lit("character"), F.col("reference"), F.col("character_counts")),
-        *(F.lit("word"), F.col("reference"), F.col("word_counts")),
-        F.lit("character"),
-        F.lit(_POOLED),
-        F.when(F.col("reference") != _POOLED, F.col("character_counts")),
-    )
+def _parts(counts: Column) -> Column:
+    """What a histogram adds to a reference. Every document weighs the same."""
+    return F.transform(_shares(counts), lambda share: F.rint(share * _PARTS).cast("long"))
+
+
+def _references(members: DataFrame) -> Lookup:
+    """For both histograms, the summed parts by language."""
+    named = (column for kind in _HISTOGRAMS for column in (F.lit(kind), F.col(f"{kind}_counts")))
     sums = (
-        measured.select(histograms.alias("kind", "reference", "counts"))
-        .select("kind", "reference", F.posexplode(_shares(F.col("counts"))).alias("bin", "share"))
-        .groupBy("kind", "reference", "bin")
-        .agg(F.sum(F.round(F.col("share") * _PARTS).cast("long")).alias("parts"))
+        members.select("lang", F.stack(F.lit(len(_HISTOGRAMS)), *named).alias("kind", "counts"))
+        .select("kind", "lang", F.posexplode(_parts(F.col("counts"))).alias("bin", "parts"))
+        .groupBy("kind", "lang", "bin")
+        .agg(F.sum("parts").alias("parts"))
     )
 
     def histogram(kind: str) -> Column:
         bins = F.collect_list(F.when(F.col("kind") == kind, F.struct("bin", "parts")))
         return F.when(F.size(bins) > 0, F.sort_array(bins)["parts"]).alias(f"{kind}_reference")
 
-    references = sums.groupBy("reference").agg(*map(histogram, _HISTOGRAMS))
-    return Lookup.of(stage(references), "reference")
+    return Lookup.of(sums.groupBy("lang").agg(*map(histogram, _HISTOGRAMS)), "lang")
+
+
+def _with_references(measured: DataFrame) -> DataFrame:
+    """Give each document the sums over the others of its language that are ``kept`` so far.
+
+    The characters of the whole corpus count as one more document in every language.
+    """
+    references = _references(measured.where("kept"))
+    bins = references.table.select(F.posexplode("character_reference")).groupBy("pos").sum("col")
+    corpus = [parts for _, parts in sorted(bins.collect())]
+    prior = F.lit([round(_PARTS * parts / sum(corpus)) for parts in corpus]).cast("array<long>")
+
+    def others(kind: str) -> Column:
+        reference, own = F.col(f"{kind}_reference"), _parts(F.col(f"{kind}_counts"))
+        without = F.zip_with(reference, own, lambda whole, part: whole - part)
+        return F.when(F.col("kept"), without).otherwise(reference)
+
+    characters = F.zip_with(others("character"), prior, lambda own, more: own + more)
+    return attach(measured, references).withColumns(
+        {"character_reference": F.coalesce(characters, prior), "word_reference": others("word")}
+    )
+
 
+def _compare(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """Decide ``kept`` anew, by the distances from the documents that it marks so far."""
 
-def _compare(measured: DataFrame, references: Lookup, rules: QualityRules) -> DataFrame:
     def too_far(kind: str, limit: float) -> Column:
         counts = F.col(f"{kind}_counts")
         # The divergence that a sample of this size from the reference itself has on average.
         noise = F.try_divide(F.size(counts) - 1, 8 * math.log(2) * total(counts))
-        return F.col(f"{kind}_distance") > F.sqrt(limit**2 + noise)
+        # The mean of n documents strays by an n-th of the divergence that one document does.
+        widening = 1 + F.try_divide(F.lit(_PARTS), total(F.col(f"{kind}_reference")))
+        return F.col(f"{kind}_distance") > F.sqrt((limit**2 + noise) * widening)
 
     distances = {
         f"{kind}_distance": jensen_shannon_distance(
@@ -192,8 +206,9 @@ def _compare(measured: DataFrame, references: Lookup, rules: QualityRules) -> Da
         .when(too_far("character", rules.max_character_distance), "unusual_characters")
         .when(too_far("word", rules.max_word_distance), "unusual_words")
     )
-    compared = attach(measured, references).withColumns(distances).withColumn("reason", reason)
-    return compared.withColumn("kept", F.col("reason").isNull())
+    compared = _with_references(measured).withColumns(distances).withColumn("reason", reason)
+    judged = compared.withColumn("kept", F.col("reason").isNull())
+    return judged.drop(*(f"{kind}_reference" for kind in _HISTOGRAMS))
 
 
 def _too_short(rules: QualityRules) -> Column:
