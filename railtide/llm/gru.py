@@ -39,15 +39,17 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def forward(weights: Weights, inputs: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, Trace]:
-    """Each window's logit. Steps that are not ``present`` are padding and get no attention."""
+    """Each window's logit. Steps that are not ``present`` are padding, and change nothing."""
     hidden = weights["recurrent"].shape[2]
     read = np.stack([inputs, inputs[::-1]], axis=1).transpose(0, 1, 3, 2)
+    is_read = np.stack([present, present[::-1]], axis=1)[:, :, None].astype(inputs.dtype)
     state = np.zeros((2, hidden, inputs.shape[1]), inputs.dtype)
     steps, visited = [], np.empty((len(inputs), *state.shape), inputs.dtype)
     for step, both in enumerate(read):
         driven, recalled = weights["input"] @ both + weights["bias"], weights["recurrent"] @ state
         gates = sigmoid(driven[:, : 2 * hidden] + recalled[:, : 2 * hidden])
         update, reset, memory = gates[:, :hidden], gates[:, hidden:], recalled[:, 2 * hidden :]
+        update *= is_read[step]
         candidate = np.tanh(driven[:, 2 * hidden :] + reset * memory)
         steps.append((state, update, reset, memory, candidate))
         state = np.add(state, update * (candidate - state), out=visited[step])

@@ -58,7 +58,8 @@ def score_toxicity(docs: DataFrame, network: ToxicityNetwork | None) -> DataFram
 
     ``score``, from 0 to 1, is that of the text's worst window, which starts at word ``worst_word``.
     A text that is null or has no words scores 0, and so does every text without a network.
-    Repeated rows and null ids are scored like any other, and no rows give no rows.
+    Of equally bad windows the first counts, and a long text has all its windows scored. Repeated
+    rows and null ids are scored like any other, no rows give no rows, and no other column is read.
     """
     texts = texts_of(docs)
     if network is None:

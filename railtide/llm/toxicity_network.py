@@ -14,6 +14,7 @@ from railtide.llm import gru
 from railtide.llm.batches import Words, bounds_of, places, run_bounds
 from railtide.llm.word_inputs import (
     KINDS,
+    SHARED_ROWS,
     Embedded,
     FeatureIndex,
     Windows,
@@ -24,22 +25,24 @@ from railtide.llm.word_inputs import (
 )
 
 _WINDOWS_AT_ONCE = 512
-# A feature over twenty times as common in toxic texts starts with a small embedding, others at 0.
+# A feature over twenty times as common in toxic texts starts out pointing towards toxicity.
 _TELLING_LOG_ODDS = 3.0
 _HEAD_START = 0.1
+# All embeddings start with some noise, by which the network can tell words apart at once.
+_NOISE = {"word": 0.05, "characters": 0.005}
 
 
 @dataclass(frozen=True)
 class Architecture:
     """Windows of ``width`` words start every ``stride`` words. Each of the two kinds of input has
-    at most ``max_features`` embeddings of size ``embedding``.
+    embeddings of size ``embedding``, of which at most ``own_rows`` belong to a single feature.
     """
 
     width: int = 32
     stride: int = 24
     embedding: int = 6
     hidden: int = 8
-    max_features: int = 20_000
+    own_rows: int = 20_000
 
     def __post_init__(self):
         if not 0 < self.stride <= self.width:
@@ -62,7 +65,7 @@ class Schedule:
 
 @dataclass(frozen=True)
 class ToxicityNetwork:
-    """For each kind of input, ``tables`` has an embedding for each of the sorted ``keys``."""
+    """For each kind of input, ``tables`` has the rows of the sorted ``keys``, then shared ones."""
 
     architecture: Architecture
     weights: gru.Weights
@@ -143,9 +146,11 @@ def _initial_network(
     directions = gru.backward(weights, trace, np.ones(1))[1].reshape(len(KINDS), size)
     keys, tables = {}, {}
     for kind, direction in zip(KINDS, directions):
-        keys[kind], odds = select_features(words, labels, kind, architecture.max_features)
+        keys[kind], odds = select_features(words, labels, kind, architecture.own_rows)
         length = _HEAD_START * np.maximum(odds - _TELLING_LOG_ODDS, 0)
-        tables[kind] = np.outer(length, direction / np.linalg.norm(direction)).astype(np.float32)
+        table = random.normal(0, _NOISE[kind], (len(odds) + SHARED_ROWS, size))
+        table[: len(odds)] += np.outer(length, direction / np.linalg.norm(direction))
+        tables[kind] = table.astype(np.float32)
     return ToxicityNetwork(architecture, weights, keys, tables)
 
 

@@ -1,7 +1,9 @@
 """The network's view of a text: overlapping windows of words, each with two kinds of input.
 
 One input is the embedding of the word itself. The other is the sum of the embeddings of its
-character n-grams, which carries over to inflections and misspellings that training never saw.
+character n-grams, which carries over to inflections and misspellings that training never saw. Every
+feature has an embedding: most share rows by hash, and those that the labels single out get rows of
+their own, so that no harmless word borrows the meaning of an insult.
 """
 
 import string
@@ -16,6 +18,8 @@ from railtide.llm.batches import Words, bytes_of, hash_strings, look_up, owners,
 
 KINDS = ("word", "characters")
 
+SHARED_ROWS = 1 << 16
+
 _BUCKET_BITS = 22
 _GRAM_BYTES = (4, 6, 8)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -71,11 +75,11 @@ def features(words: pa.Array, kind: str) -> Iterator[tuple[np.ndarray, np.ndarra
 def select_features(
     words: Words, labels: np.ndarray, kind: str, most: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys worth an embedding, and the log of how much likelier toxic texts have each.
+    """The sorted keys worth their own row, and the log of how much likelier toxic texts have each.
 
     Those are chosen whose presence is most surely tied to the label, by the likelihood-ratio
-    statistic. Rare features would only let the network memorise its few toxic examples. Counting
-    by bucket first bounds the memory; only the keys in promising buckets are counted singly.
+    statistic. Counting by bucket first bounds the memory; only the keys in promising buckets are
+    counted singly.
     """
 
     def keys_by_text() -> Iterator[np.ndarray]:
@@ -122,26 +126,23 @@ class FeatureIndex:
         self._occupied = np.zeros(1 << _BUCKET_BITS, bool)
         self._occupied[_bucket(keys)] = True
 
-    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the known keys in ``wanted``, and their rows in the embedding table."""
-        suspects = np.flatnonzero(self._occupied[_bucket(wanted)])
-        rows = look_up(self._keys, self._rows, wanted[suspects], -1)
-        return suspects[rows >= 0], rows[rows >= 0]
+    def rows(self, wanted: np.ndarray) -> np.ndarray:
+        """Each feature's row in the embedding table: its own, or a shared one after those."""
+        buckets = _bucket(wanted)
+        rows, suspects = len(self._keys) + (buckets & SHARED_ROWS - 1), self._occupied[buckets]
+        rows[suspects] = look_up(self._keys, self._rows, wanted[suspects], rows[suspects])
+        return rows
 
 
 class Embedded:
     """Which rows of an embedding table add up to the input of each word."""
 
     def __init__(self, words: pa.Array, kind: str, index: FeatureIndex):
-        self._words, rows, users = len(words), [], []
-        for keys, word in features(words, kind):
-            known, own_rows = index.find(keys)
-            rows.append(own_rows)
-            users.append(word[known])
-        self._rows, self._users = np.concatenate(rows), np.concatenate(users)
+        keys, self._users = map(np.concatenate, zip(*features(words, kind)))
+        self._words, self._rows = len(words), index.rows(keys)
 
     def vectors(self, table: np.ndarray) -> np.ndarray:
-        return add_rows(self._users, table[self._rows], self._words)
+        return add_rows(self._users, table.take(self._rows, axis=0), self._words)
 
     def gradient(self, by_vector: np.ndarray, rows: int) -> np.ndarray:
         return add_rows(self._rows, by_vector[self._users], rows)
