@@ -59,7 +59,7 @@ def sanitise(docs: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
 
     A null text is an empty one, without spans. Repeated rows and exact copies count as documents
     in the probabilities but as one text towards ``min_texts``. Ids play no part and may be null.
-    No rows give no rows.
+    A long text is read whole. No rows give no rows, and no other column is read.
     """
     texts = texts_of(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
     exposed = stage(_exposed_texts(texts, limits))
@@ -110,15 +110,22 @@ def _mentions(kind: str, found: Column) -> Column:
 
 
 def _recurring_entities(exposed: DataFrame, limits: Disclosure) -> DataFrame:
-    """``digest, copies, entity, with_entity`` for the entities of at least ``min_texts`` texts."""
+    """``digest, copies, entity, with_entity`` for the entities of at least ``min_texts`` texts.
+
+    Entities that occur in exactly the same texts have the same counts with every term, so they are
+    merged into one, named by a hash of those texts. A list of contacts thus meets its terms a few
+    times, and not once for each contact.
+    """
     entity = F.explode(F.array_distinct("mentions.entity")).alias("entity")
     mentioned = exposed.select("digest", "copies", entity)
+    same_texts = F.bit_xor(F.xxhash64("digest")).alias("same_texts")
     totals = (
         mentioned.groupBy("entity")
-        .agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"))
+        .agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"), same_texts)
         .where(F.col("texts") >= limits.min_texts)
     )
-    return join_totals(mentioned, totals.drop("texts"), "entity")
+    merged = ("digest", "copies", "same_texts AS entity", "with_entity")
+    return join_totals(mentioned, totals, "entity").selectExpr(*merged).distinct()
 
 
 def _terms_beside(exposed: DataFrame, entities: DataFrame) -> DataFrame:

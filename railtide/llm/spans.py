@@ -18,11 +18,14 @@ IDENTIFIER_PATTERNS = {
 }
 
 # A credential is what follows a telling name in an assignment, or "Bearer" in a header. It has at
-# least eight characters with a digit among the first 64, which sets it apart from a word of prose.
-_NAMED_CREDENTIAL = (
+# least eight characters with a digit among them, which sets it apart from a word of prose.
+_CREDENTIAL_NAME = (
     r"""(?i)(?:(?:token|secret|passw(?:or)?d|(?:api|access|secret|private)[ _-]?key)"""
-    r"""["']? *+[:=] *+["']?|bearer )(?=[^\s"',;&]{0,63}[0-9])([^\s"',;&]{8,}+)"""
+    r"""["']? *+[:=] *+["']?|bearer )"""
 )
+# A value without a digit is passed over, up to where another name could end it. Were it searched
+# again from each name within it, the time would be quadratic.
+_CREDENTIAL_VALUE = "(?:(?={0}*[0-9]){0}{{8,}}+|{0}+(?={0}{{16}}))".format(r"""[^\s"',;&]""")
 
 # Keys that their published formats give away wherever they stand: AWS access key ids, GitHub
 # tokens, Google API keys, JSON web tokens and PEM private keys.
@@ -69,10 +72,14 @@ def credentials(text: Column) -> Column:
     """The passwords, keys and tokens in ``text``, without the names that announce them."""
 
     def value_of(match: Column) -> Column:
-        value = F.regexp_replace(match["value"], f"^{_NAMED_CREDENTIAL}", "$1")
+        value = F.regexp_replace(match["value"], f"^{_CREDENTIAL_NAME}", "")
         return match.withField("start", match["end"] - F.length(value)).withField("value", value)
 
-    return F.transform(matches(text, f"{ISSUED_KEY}|{_NAMED_CREDENTIAL}"), value_of)
+    def with_issued_keys(named: Column) -> Column:
+        return F.sort_array(F.concat(named, outside(matches(text, ISSUED_KEY), named)))
+
+    values = F.transform(matches(text, _CREDENTIAL_NAME + _CREDENTIAL_VALUE), value_of)
+    return let(F.filter(values, lambda match: match["value"].rlike("[0-9]")), with_issued_keys)
 
 
 def outside(spans: Column, others: Column) -> Column:
