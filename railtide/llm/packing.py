@@ -60,9 +60,10 @@ def pack_documents(
     place in the document and ``offset`` in the sequence, which holds ``tier`` tokens.
 
     A null or empty text is its end id alone, and a long one spans several sequences. Every row is
-    packed, also repeated rows and those with a null id; ``row_id`` tells their pieces apart. No
-    rows give no rows. The result depends on how the rows are partitioned but not on their order,
-    so a task that is run again packs the same sequences.
+    packed, also repeated rows and those with a null id; ``row_id`` tells their pieces apart, and
+    copies go to different steps where the pool allows. No rows give no rows, and no other column is
+    read. Pieces of equal length are taken in the order of a hash, so the result depends on how the
+    rows are partitioned but not on their order, and a task that is run again packs the same.
     """
     definition = tokenizer_file(tokenizer_path, "word_bpe_49k.json").read_text(encoding="utf-8")
     encoder = per_worker(docs.sparkSession, lambda: DocumentEncoder(definition))

@@ -5,6 +5,7 @@ The method is that of Yao and others, "Hierarchical Balance Packing" (2025).
 
 from bisect import bisect_right, insort
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -12,6 +13,9 @@ from railtide.llm.tokenizing import ID_TYPE
 
 _LENGTH = attrgetter("length")
 
+# So many of the best pieces, or of the steps being filled, are tried to keep copies apart.
+_CHOICES = 64
+
 
 class Piece(NamedTuple):
     """Consecutive ids of one input row."""
@@ -45,17 +49,19 @@ class Shelves:
         """Pack one tier, whose longer tiers must be packed already.
 
         A window takes the longest pieces that fit, from its own tier and then from the shorter
-        ones. What gap remains is closed by cutting a piece, so only the pool's last is not full.
+        ones, passing over copies of what it holds. What gap remains is closed by cutting a piece,
+        so only the pool's last is not full.
         """
         shelves = [shelf for size, shelf in self._shelves.items() if size <= tier]
         while shelves[-1]:
             window, gap = [], tier
             for shelf in reversed(shelves):
                 while fitting := bisect_right(shelf, gap, key=_LENGTH):
-                    window.append(shelf.pop(fitting - 1))
+                    window.append(shelf.pop(_first_unlike(shelf, range(fitting)[::-1], window)))
                     gap -= window[-1].length
             if gap and any(shelves):
-                shortest = next(filter(None, shelves)).pop(0)
+                shelf = next(filter(None, shelves))
+                shortest = shelf.pop(_first_unlike(shelf, range(len(shelf)), window))
                 window.append(shortest.part(0, gap))
                 self._route(shortest.part(gap, shortest.length))
             yield window
@@ -65,15 +71,52 @@ class Shelves:
         insort(self._shelves[tier], piece, key=_LENGTH)
 
 
+def _repeats(piece: Piece, others: Iterable[Piece]) -> bool:
+    """Whether any of ``others`` comes from another copy of the piece's document."""
+    return any(
+        other.doc_tokens == piece.doc_tokens
+        and other.doc_id == piece.doc_id
+        and other.row_id != piece.row_id
+        for other in others
+    )
+
+
+def _first_unlike(shelf: list[Piece], places: range, window: Packed) -> int:
+    """The first of ``places`` whose piece repeats nothing in the window, if one is close by."""
+    return next((at for at in places[:_CHOICES] if not _repeats(shelf[at], window)), places[0])
+
+
 def attention_cost(window: Packed) -> int:
     """The work of attending within each piece, which grows with the square of its length."""
     return sum(piece.length**2 for piece in window)
 
 
 def balanced_steps(windows: Iterable[Packed], size: int) -> list[list[Packed]]:
-    """Groups of ``size`` windows of similar cost. The last has the remainder, and any unfilled."""
-    ordered = sorted(windows, key=lambda w: (sum(map(_LENGTH, w)), attention_cost(w)), reverse=True)
-    return [ordered[first : first + size] for first in range(0, len(ordered), size)]
+    """Groups of ``size`` windows of similar cost. The last has the remainder, and any unfilled.
+
+    Copies of a document cost the same and would end up together, so a window joins the first group
+    that holds no copy of what it does.
+    """
+    ordered = sorted(windows, key=_load, reverse=True)
+    steps, filling = [], []
+    for window in ordered[:-1]:
+        if (step := next((own for own in filling if _is_new(window, own)), None)) is None:
+            step = filling.pop(0) if len(filling) == _CHOICES else []
+            filling.append(step)
+        step.append(window)
+        if len(step) == size:
+            steps.append(step)
+            filling.remove(step)
+    rest = sorted(chain(*filling, ordered[-1:]), key=_load, reverse=True)
+    return steps + [rest[first : first + size] for first in range(0, len(rest), size)]
+
+
+def _load(window: Packed) -> tuple[int, int]:
+    return sum(map(_LENGTH, window)), attention_cost(window)
+
+
+def _is_new(window: Packed, step: list[Packed]) -> bool:
+    return not any(_repeats(piece, chain(*step)) for piece in window)
 
 
 def rank_of(place: int, ranks: int) -> int:
