@@ -7,6 +7,7 @@ never shuffled. The counts of single words are sharded too, so there is no limit
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -43,7 +44,7 @@ from railtide.llm.trigrams import (
     Vocabulary,
 )
 from railtide.sources.literals import literal_array
-from railtide.sources.workspace import stage
+from railtide.sources.workspace import releasing_shuffles, stage
 
 # A word that was never seen is one of this many that share the probability of their shape.
 WORDS_PER_SHAPE = 1 << 16
@@ -124,26 +125,38 @@ def fit_kneser_ney(
 
 
 def perplexities(
-    docs: DataFrame, model: KneserNeyModel, *carried: Column, task_bytes: int = 48 << 20
+    docs: DataFrame,
+    model: KneserNeyModel,
+    *carried: Column,
+    task_bytes: int = 48 << 20,
+    waves: int = 3,
 ) -> DataFrame:
     """One row per input row: ``doc_id, text_hash, n_words, perplexity`` and ``carried``.
 
     The perplexity is over every word and the end of the text, so it is defined for an empty text
     too. A shard is copied to as many tasks as its load needs, each for ``task_bytes`` of text.
+    Trigrams take more room than their text, so they travel in ``waves``, each of which frees its
+    shuffle before the next begins.
     """
     texts = texts_of(docs, *carried).withColumn("row", F.xxhash64("doc_id", "text_hash"))
     rows = stage(texts.withColumn("bytes", F.octet_length("text")).drop("text"))
-    wanted_tasks = (rows.agg(F.sum("bytes")).first()[0] or 0) / task_bytes
+    wanted_tasks = (rows.agg(F.sum("bytes")).first()[0] or 0) / task_bytes / waves
     first_tasks = bounds_of(np.maximum(np.rint(model.loads * wanted_tasks), 1).astype(int))
     starts, shard = literal_array(first_tasks.tolist(), IntegerType()), F.col("shard")
     copies = F.explode(F.sequence(starts[shard], starts[shard + 1] - 1))
-    joined = (
-        _requests(texts.select("row", "text"), model.vocabulary, model.sharding, first_tasks)
-        .unionByName(model.tables.withColumn("task", copies), allowMissingColumns=True)
-        .repartitionById(int(first_tasks[-1]), "task")
-        .sortWithinPartitions("order")
-    )
-    scores = _gathered(_answers(joined, model)).distinct()
+
+    def score(wave: int) -> DataFrame:
+        own = texts.where(F.pmod("row", F.lit(waves)) == wave).select("row", "text")
+        joined = (
+            _requests(own, model.vocabulary, model.sharding, first_tasks)
+            .unionByName(model.tables.withColumn("task", copies), allowMissingColumns=True)
+            .repartitionById(int(first_tasks[-1]), "task")
+            .sortWithinPartitions("order")
+        )
+        return stage(_gathered(_answers(joined, model)))
+
+    with releasing_shuffles(docs.sparkSession):
+        scores = reduce(DataFrame.union, map(score, range(waves))).distinct()
     return join_totals(rows, scores, "row").drop("row", "bytes")
 
 

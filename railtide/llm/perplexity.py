@@ -1,11 +1,14 @@
 """A quality classifier: perplexity under a model of trusted text, ranked within each language."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railtide.llm.documents import join_totals
+from railtide.llm.documents import join_totals, whole_text
 from railtide.llm.kneser_ney import KneserNeyModel, perplexities
-from railtide.sources.workspace import stage
+from railtide.sources.workspace import releasing_shuffles, stage, stage_result
 
 # Perplexities that differ by less than about one part in this many count as tied.
 _STEPS_PER_NAT = 1000
@@ -23,12 +26,42 @@ def classify_by_perplexity(
 
     A text that is null or has no words has no perplexity, quantile or bucket, and is not kept. A
     null language is a language of its own. Repeated rows all count and get equal results, ids may
-    be null, and no rows give no rows.
+    be null, and no rows give no rows. A long text is scored whole, and no other column is read.
+    """
+    return _ranked(perplexities(docs, model, F.col("lang").cast("string")), keep_quantile)
+
+
+def classify_out_of_sample(
+    docs: DataFrame,
+    model_without: Callable[[int], KneserNeyModel],
+    folds: int = 2,
+    keep_quantile: float = 0.9,
+) -> DataFrame:
+    """As ``classify_by_perplexity``, for a corpus from which the trusted documents are taken.
+
+    A model finds its own training texts a thousand times likelier than any other. So each
+    ``text_fold`` is scored by ``model_without(fold)``, which must not have seen that fold. Only one
+    model is held at a time.
     """
+
+    def score(fold: int) -> DataFrame:
+        own = docs.where(text_fold(folds) == fold)
+        return perplexities(own, model_without(fold), F.col("lang").cast("string"))
+
+    with releasing_shuffles(docs.sparkSession):
+        parts = [stage_result(docs.sparkSession, partial(score, fold)) for fold in range(folds)]
+    return _ranked(reduce(DataFrame.union, parts), keep_quantile)
+
+
+def text_fold(folds: int) -> Column:
+    """A document's fold. It follows from the text alone, so copies share it."""
+    return F.pmod(F.xxhash64(whole_text(), F.lit("fold")), F.lit(folds))
+
+
+def _ranked(scores: DataFrame, keep_quantile: float) -> DataFrame:
     step = F.floor(F.log("perplexity") * _STEPS_PER_NAT).alias("step")
     scored = stage(
-        perplexities(docs, model, F.col("lang").cast("string"))
-        .withColumn("perplexity", F.when(F.col("n_words") > 0, F.col("perplexity")))
+        scores.withColumn("perplexity", F.when(F.col("n_words") > 0, F.col("perplexity")))
         .withColumn("cell", F.struct("lang", step))
     )
     language = Window.partitionBy("cell.lang")
