@@ -1,21 +1,27 @@
 """Sharing each pair's trips equally among its routes with the fewest segments.
 
-Routes are counted, never listed, since their number can be exponential. The search extends all
-shortest routes of the length reached so far by the short ones that it already knows. That doubles
-its reach in each pass at first; later it goes on in fixed strides, and only from origins that
-still lack a destination. Going back through the passes then cuts every trip into segments.
+Routes are counted, never listed, since their number can be exponential. Short routes are found from
+every station by doubling, but only while they stay in proportion to the track, which a hub ends at
+once. From there the search goes on in strides, and only for the pairs that are wanted. It looks
+back from their destinations before it spreads out from their origins. Going back through the passes
+then cuts every trip into segments.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtide.defaults import PAIR
+from railtide.operators.lookup import Lookup, attach
 from railtide.sources.workspace import stage
 
 SEGMENT = ("from_station", "to_station")
+_FIRST_LEG = ["from_station", "via"]
 
-# Routes of up to this many segments are found from every station. It must be a power of two.
-_STRIDE = 16
+# The routes from every station stop doubling at this length, or at this many for each segment.
+_LONGEST_STRIDE = 16
+_ROUTES_PER_SEGMENT = 128
 
 
 def segments(lines: DataFrame) -> DataFrame:
@@ -41,36 +47,60 @@ def segment_shares(pairs: DataFrame, track: DataFrame) -> DataFrame:
 
 
 def _search(wanted: DataFrame, track: DataFrame) -> list[DataFrame]:
-    """The result of ``_extend`` for each pass, until all are found or none goes further."""
+    """The result of ``_shortest`` for each pass, until all are found or none goes further."""
     standing = track.selectExpr("from_station", "from_station", "0", "1D").distinct()
-    short = latest = track.selectExpr("*", "1 AS length", "1D AS routes").union(standing)
-    passes, reach = [], 1
-    while not (wanted := stage(wanted.join(latest, list(SEGMENT), "left_anti"))).isEmpty():
-        frontier = (_ends(passes[-1]) if passes else short).where(F.col("length") == reach)
-        if reach >= _STRIDE:
-            frontier = frontier.join(wanted.select("from_station"), "from_station", "left_semi")
-        ways = stage(_extend(frontier, short, latest))
-        if ways.isEmpty():
-            break
-        passes.append(ways)
-        if reach < _STRIDE:
-            short = latest = short.union(_ends(ways))
-        else:
-            # A stride cannot lead further back than to the frontier that it started from.
-            latest = frontier.union(_ends(ways))
-        reach += min(reach, _STRIDE)
+    known = track.selectExpr("*", "1 AS length", "1D AS routes").union(standing)
+    frontier, onwards, wanted = known.where("length = 1"), _onwards(known), _lacking(wanted, known)
+    passes, reach, budget = [], 1, _ROUTES_PER_SEGMENT * track.count()
+    while reach < _LONGEST_STRIDE and not wanted.isEmpty() and _growth(frontier, onwards) <= budget:
+        passes.append(stage(_extend(frontier, onwards, known)))
+        known, reach = known.union(_ends(passes[-1])), 2 * reach
+        frontier = known.where(F.col("length") == reach)
+        onwards, wanted = _onwards(known), _lacking(wanted, known)
+
+    stride, backwards = reach, replace(onwards, keys=["to_station"])
+    while not (wanted.isEmpty() or frontier.isEmpty()):
+        last_strides = attach(wanted, backwards, how="inner")
+        arriving = stage(_shortest(last_strides.join(_as_far_as_via(frontier), _FIRST_LEG)))
+        wanted = _lacking(wanted, arriving)
+        frontier = frontier.join(wanted.select("from_station"), "from_station", "left_semi")
+        ways = stage(_extend(frontier, onwards, known))
+        passes.append(ways.union(arriving).dropDuplicates([*SEGMENT, "via"]))
+        # A stride cannot lead further back than to the frontier that it started from.
+        known, reach = frontier.union(_ends(ways)), reach + stride
+        frontier = _ends(ways).where(F.col("length") == reach)
     return passes
 
 
-def _extend(frontier: DataFrame, short: DataFrame, known: DataFrame) -> DataFrame:
-    """Shortest routes between new ends: their number, and the ``part`` that passes each ``via``."""
-    onwards = short.toDF("via", "to_station", "rest", "rest_routes")
+def _lacking(wanted: DataFrame, found: DataFrame) -> DataFrame:
+    return stage(wanted.join(found, list(SEGMENT), "left_anti"))
+
+
+def _as_far_as_via(routes: DataFrame) -> DataFrame:
+    return routes.withColumnRenamed("to_station", "via")
+
+
+def _onwards(routes: DataFrame) -> Lookup:
+    return Lookup.of(routes.toDF("via", "to_station", "rest", "rest_routes"), "via")
+
+
+def _growth(frontier: DataFrame, onwards: Lookup) -> int:
+    """How many rows extending the whole frontier would make, found without making them."""
+    arrivals = _as_far_as_via(frontier).groupBy("via").agg(F.count("*").alias("arrivals"))
+    both = arrivals.join(onwards.table.groupBy("via").count(), "via")
+    return both.agg(F.sum(F.col("arrivals") * F.col("count"))).first()[0] or 0
+
+
+def _extend(frontier: DataFrame, onwards: Lookup, known: DataFrame) -> DataFrame:
+    longer = attach(_as_far_as_via(frontier), onwards, how="inner")
+    return _shortest(longer.join(known, list(SEGMENT), "left_anti"))
+
+
+def _shortest(joined: DataFrame) -> DataFrame:
+    """Shortest routes between two ends: their number, and the ``part`` that passes each ``via``."""
     ends = Window.partitionBy(*SEGMENT)
     return (
-        frontier.withColumnRenamed("to_station", "via")
-        .join(onwards, "via")
-        .selectExpr(*SEGMENT, "via", "length + rest AS length", "routes * rest_routes AS own")
-        .join(known, list(SEGMENT), "left_anti")
+        joined.selectExpr(*SEGMENT, "via", "length + rest AS length", "routes * rest_routes AS own")
         .withColumn("shortest", F.min("length").over(ends))
         .where("length = shortest")
         .withColumn("routes", F.sum("own").over(ends))

@@ -5,9 +5,11 @@ from math import comb
 
 import pytest
 
+from railtide.operators import routing
 from railtide.plans.capacity import segment_loads
 from railtide.sources.published import read_published
-from tests.support import tuples, write_tables
+from railtide.sources.workspace import stage
+from tests.support import frame, tuples, write_tables
 
 SIDE, LINE = 19, 70
 MAY_1, MAY_2 = date(2025, 5, 1), date(2025, 5, 2)
@@ -57,3 +59,22 @@ def test_a_long_trip_loads_every_segment_in_its_direction(loads):
 def test_pairs_without_a_route_are_reported(spark, folder, loads):
     unrouted = read_published(spark, f"{folder}/unrouted_pairs")
     assert tuples(unrouted) == [("L0", "0,0", 3), ("L0", "Nowhere", 5)]
+
+
+@pytest.mark.parametrize("travelled", [1, 1999])
+def test_a_hub_costs_rows_in_proportion_to_its_lines(spark, monkeypatch, as_if_large, travelled):
+    def counting(rows):
+        staged.append(stage(rows))
+        return staged[-1]
+
+    leaves, staged = [f"leaf {n}" for n in range(2000)], []
+    monkeypatch.setattr(routing, "stage", counting)
+    spokes = [ends for leaf in leaves for ends in ((leaf, "hub"), ("hub", leaf))]
+    pairs = list(zip(leaves[:travelled], leaves[1:]))
+    shares = routing.segment_shares(
+        frame(spark, pairs, "origin string, destination string"),
+        frame(spark, spokes, "from_station string, to_station string"),
+    )
+    expected = [(a, b, *segment, 1) for a, b in pairs for segment in ((a, "hub"), ("hub", b))]
+    assert tuples(shares, "origin", "destination", *routing.SEGMENT, "share") == sorted(expected)
+    assert sum(rows.count() for rows in staged) <= 4 * travelled
