@@ -56,3 +56,20 @@ def test_intervals_cover_the_stated_share_whatever_the_row_order(spark):
     assert covered / len(found) == pytest.approx(0.8, abs=0.02)
     assert bounded(scored.repartition(5, "ridership")) == found
     assert all(0 <= low <= level <= high for _, level, low, high in bounded(scored.limit(3)))
+
+
+@pytest.mark.parametrize("busy_rows", [0, 1, 20, 399, 400])
+def test_a_band_leaves_the_pooled_errors_gradually_as_it_gains_rows(spark, busy_rows):
+    schema = "ridership long, prediction double"
+    exact, too_low = [(3, 3.0)] * 5000, [(199, 99.0)] * busy_rows
+    intervals = PredictionIntervals.fit(frame(spark, exact + too_low, schema), coverage=0.8)
+    (found,) = intervals.transform(frame(spark, [(0, 99.0)], schema)).collect()
+    assert found.low == 99.0
+    assert found.high == pytest.approx(99 + 100 * busy_rows / (busy_rows + 20), abs=0.5)
+
+
+def test_without_errors_to_learn_from_a_range_is_its_prediction(spark):
+    schema = "ridership long, prediction double"
+    intervals = PredictionIntervals.fit(frame(spark, [], schema), coverage=0.8)
+    scored = frame(spark, [(0, 0.0), (0, 1e30)], schema)
+    assert tuples(intervals.transform(scored), "low", "high") == [(0.0, 0.0), (1e30, 1e30)]
