@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from railtide.operators.lookup import Lookup, attach
+from railtide.operators.membership import matching
 from railtide.sources.workspace import stage
 
 WHITESPACE = " \t\n\v\f\r"
@@ -62,12 +64,22 @@ def row_key() -> Column:
 def keep_rows(docs: DataFrame, verdicts: DataFrame, once: bool = False) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``verdicts`` marks as ``kept``.
 
-    With ``once``, rows that agree in both id and text leave a single row.
+    There is a verdict for each row. With ``once``, rows that agree in both id and text leave a
+    single row. Only the keys that lose rows are joined, so no text moves while those measure small
+    enough to broadcast, and only repeated rows are ever ranked.
     """
-    rows = texts_of(docs, F.struct("*").alias("row"))
-    key = row_key().alias("key")
-    kept = rows.select(key, "row").join(verdicts.where("kept").select(key), "key", "left_semi")
-    if once:
-        repeats = Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string"))
-        kept = kept.withColumn("place", F.row_number().over(repeats)).where("place = 1")
-    return kept.select("row.*")
+    key, kept = row_key().alias("key"), (F.count_if("kept") > 0).alias("kept")
+    judged = verdicts.groupBy(key).agg(kept, F.count("*").alias("rows"))
+    loses_rows = ~F.col("kept") | (F.lit(once) & (F.col("rows") > 1))
+    losing = Lookup.of(judged.where(loses_rows).drop("rows"), "key")
+    rows = texts_of(docs, F.struct("*").alias("row")).select(key, "row")
+    untouched = attach(rows, losing, how="left_anti", sums=judged).select("row.*")
+
+    repeated = losing.table.where("kept")
+    if not once or repeated.isEmpty():
+        return untouched
+    repeats = Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string"))
+    ranked = matching(rows, losing.reduced(repeated, "key")).withColumn(
+        "place", F.row_number().over(repeats)
+    )
+    return untouched.union(ranked.where("place = 1").select("row.*"))

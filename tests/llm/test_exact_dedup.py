@@ -47,3 +47,8 @@ def test_dropping_leaves_one_whole_row_of_each_group(spark):
     assert kept.dtypes == docs.dtypes
     expected = [2, 1003, None, 1005, 1006, 1006, 1008, 1009, 1010]
     assert Counter(row.doc_id for row in kept.collect()) == Counter(expected)
+
+
+def test_no_rows_give_no_rows(spark):
+    docs = documents(spark, [])
+    assert exact_duplicates(docs).isEmpty() and drop_exact_duplicates(docs).isEmpty()
