@@ -15,6 +15,8 @@ from railtide.llm.batches import bounds_of, map_slices
 from railtide.llm.documents import join_totals, keep_rows, row_key, texts_of
 from railtide.llm.linking import link_sets
 from railtide.llm.sketching import Similarity, band_keys, parity_maps, shingle_sets
+from railtide.operators.lookup import Lookup
+from railtide.operators.membership import possibly_matching
 from railtide.sources.workspace import stage
 
 # A set's number takes 33 bits and those of its partition, of which there may be two million.
@@ -111,12 +113,16 @@ def _sharing_buckets(sets: DataFrame) -> DataFrame:
 
 
 def _with_texts(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes with a text each. A Bloom filter keeps the other texts out of the shuffle."""
+
     def summarise(rows: pa.RecordBatch) -> dict:
         sets = shingle_sets(rows["text"], similarity.width)
         given = dict(zip(rows.column_names, rows.columns))
         return {**given, "size": sets.sizes, "parity": list(map(bytes, parity_maps(sets)))}
 
-    fetched = nodes.join(texts.select(row_key().alias("key"), "text"), "key")
+    wanted = Lookup.of(nodes, "key")
+    candidates = possibly_matching(texts.select(row_key().alias("key"), "text"), wanted)
+    fetched = wanted.table.join(candidates.hint("merge"), "key")
     schema = """node long, number long, first_id long, buckets array<long>, largest_bucket long,
         text string, size long, parity binary"""
     return map_slices(fetched.dropDuplicates(["key"]).drop("key"), summarise, schema)

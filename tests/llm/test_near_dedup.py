@@ -9,7 +9,7 @@ import pytest
 
 from railtide.llm import jobs, jobs_sql, linking
 from railtide.llm.components import connected_components
-from railtide.llm.near_dedup import near_duplicates
+from railtide.llm.near_dedup import drop_near_duplicates, near_duplicates
 from railtide.llm.sketching import EMPTY_BIN, Similarity, fast_sketch, parity_maps, shingle_sets
 from tests.llm.corpora import assert_matches_sql, awkward, awkward_rows, documents, edited, prose
 from tests.support import frame
@@ -43,6 +43,23 @@ def test_job_matches_sql(spark, medium_dir):
     assert_matches_sql(result, jobs_sql.NEAR_DUPLICATE_COMPONENTS, medium_dir)
 
 
+def test_the_job_links_at_85_of_100_shingles_and_not_at_84(spark, tmp_path):
+    texts = [
+        *(numbered(0, 104), numbered(0, 89), numbered(200, 304), numbered(200, 288)),
+        *(edited(prose(i % 3, 150), i % 5, i) for i in range(45)),
+    ]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = Counter(map(tuple, jobs.near_dedup(spark, str(tmp_path)).collect()))
+    assert found == brute_force(list(enumerate(texts)), 85)
+    assert {(1, 85, 0, False), (3, 84, 3, True)} <= set(found)
+
+
+@pytest.mark.parametrize("texts", [[], [None, None, "", "", " \n"]])
+def test_dropping_leaves_every_text_without_words(spark, texts):
+    docs = documents(spark, texts)
+    assert sorted(drop_near_duplicates(docs).collect()) == sorted(docs.collect())
+
+
 def test_small_tiles_and_quotas_lose_no_link(spark):
     original, passage = prose(1, 150), prose(2, 200)
     texts = [
