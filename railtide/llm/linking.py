@@ -167,10 +167,11 @@ def _proposals(tiles: DataFrame, similarity: Similarity, quota: int) -> DataFram
     closest_first = Window.partitionBy("node").orderBy("difference", "partner")
     return (
         tiles.mapInArrow(screen, "node long, partner long, difference long")
-        .withColumn("rank", F.dense_rank().over(closest_first))
+        # A pair is proposed once for each bucket that it shares.
+        .distinct()
+        .withColumn("rank", F.row_number().over(closest_first))
         .where(F.col("rank") <= quota)
         .select("node", "partner", "rank")
-        .distinct()
     )
 
 
