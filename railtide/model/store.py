@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from railtide.concurrency import side_by_side
 from railtide.model.deep_forest import DeepForestModel
 from railtide.model.demand import DemandModel
-from railtide.sources.published import Versions
+from railtide.sources.versions import Versions
 
 Fitted = TypeVar("Fitted")
 

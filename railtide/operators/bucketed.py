@@ -18,7 +18,7 @@ from railtide.operators.statistics import series_statistics, series_sums
 from railtide.operators.timeline import TIME_ORDER, Timeline
 from railtide.sources import files
 from railtide.sources.catalog import declare_table
-from railtide.sources.published import Versions
+from railtide.sources.versions import Versions
 from railtide.sources.workspace import checkpoint
 
 _ORDER = (*PAIR, *TIME_ORDER)

@@ -23,8 +23,9 @@ from railtide.plans import evaluation, forecasting, lifecycle, training
 from railtide.plans.requests import expand_series_requests
 from railtide.plans.requests_sql import REQUEST_FEATURES
 from railtide.plans.shared_sql import BOTH_ENDS_KNOWN, LATEST_FEED
-from railtide.sources.published import Versions, read_published
+from railtide.sources.published import read_published
 from railtide.sources.tables import Tables
+from railtide.sources.versions import Versions
 from railtide.streaming import scoring
 from tests import odd_network
 from tests.restarts import run_with_restarts

@@ -8,7 +8,7 @@ import pytest
 from railtide.operators.bucketed import BucketedCounts
 from railtide.plans import calendar, history, ingestion, network, reports, requests, spatial
 from railtide.plans.history_sql import BUCKETED_HISTORY_FEATURES
-from railtide.sources.published import Versions
+from railtide.sources.versions import Versions
 from tests.support import assert_matches_sql, settings, tuples
 
 
