@@ -1,85 +1,34 @@
-"""Tables that anyone can read: ordinary Parquet, one folder per date, named in the catalog."""
+"""Published folders that SQL knows by name."""
 
 import logging
-import uuid
-from collections.abc import Iterable
-from datetime import UTC, date, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railtide.sources import files
+from railtide.sources.published import Mode, PublishedTable
 
-_EDITION = "_edition.json"
 _COMMENT = "Published by railtide in"
 
 _log = logging.getLogger(__name__)
 
 
-class DatedTable:
-    """The folder ``path``, which SQL knows as ``name`` and which holds the current rows only.
-
-    Spark writes new rows beside it, and they take its place, or that of single dates, once they are
-    complete. What they replace is kept in the folder ``earlier``, so nothing is ever deleted. A job
-    that is stopped while it writes changes nothing, and one stopped during the exchange is
-    completed by the next. One writer at a time is assumed.
-    """
+class DatedTable(PublishedTable):
+    """A published table with one folder per date, which the session's catalog knows as ``name``."""
 
     def __init__(self, spark: SparkSession, path: str, name: str):
-        self._spark, self.name = spark, name
-        self.path = files.qualified(spark, path)
-        parent, _, own = self.path.rpartition("/")
-        self._drafts, self.earlier = f"{parent}/_{own}/drafts", f"{parent}/_{own}/earlier"
-
-    def exists(self) -> bool:
-        """Whether rows have been published. An exchange that was stopped is completed first."""
-        self._take_in_drafts()
-        return files.is_file(self._spark, f"{self.path}/{_EDITION}")
-
-    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """The rows, straight from the folder; optionally of some dates only."""
-        edition = files.read_json(self._spark, f"{self.path}/{_EDITION}")
-        schema = StructType.fromJson(edition["schema"])
-        rows = self._spark.read.schema(schema).parquet(self.path).select(schema.names)
-        return rows if dates is None else rows.where(F.col("date").isin(list(dates)))
+        super().__init__(spark, path, by_date=True)
+        self.name = name
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._publish(rows, whole=True)
-
-    def replace_dates(self, rows: DataFrame) -> None:
-        """Replace the dates that occur in ``rows`` and leave the others' files as they are."""
-        self._publish(rows, whole=not self.exists())
-
-    def _publish(self, rows: DataFrame, whole: bool) -> None:
+    def _publish(self, rows: DataFrame, mode: Mode, notes: dict[str, Any]) -> None:
         spark = self._spark
-        if not self.exists() and files.list_names(spark, self.path, ""):
-            raise FileExistsError(f"{self.path} holds something other than a published table")
         _require_free(spark, self.name)
-        draft = f"{self._drafts}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        # Rebalancing gives each date few files but still splits an oversized date.
-        rows.hint("rebalance", "date").write.partitionBy("date").parquet(draft)
-        edition = {"schema": rows.schema.jsonValue(), "whole": whole}
-        files.write_json(spark, f"{draft}/{_EDITION}", edition)
-        self._take_in_drafts()
+        super()._publish(rows, mode, notes)
         declare_table(spark, self.name, self.path, rows.schema, "PARTITIONED BY (date)")
         spark.sql("MSCK REPAIR TABLE IDENTIFIER({name}) SYNC PARTITIONS", name=self.name)
         _log.info("Published the table %s in %s", self.name, self.path)
 
-    def _take_in_drafts(self) -> None:
-        spark = self._spark
-        for name in files.list_names(spark, self._drafts, ""):
-            draft, kept = f"{self._drafts}/{name}", f"{self.earlier}/until-{name}"
-            if not files.is_file(spark, f"{draft}/{_EDITION}"):
-                continue
-            if files.read_json(spark, f"{draft}/{_EDITION}")["whole"]:
-                files.exchange(spark, draft, self.path, kept)
-                continue
-            for day in files.list_names(spark, draft, "date="):
-                files.exchange(spark, f"{draft}/{day}", f"{self.path}/{day}", f"{kept}/{day}")
-            files.move(spark, draft, f"{kept}/_draft")
-
 
 def declare_table(
     spark: SparkSession, name: str, path: str, schema: StructType, layout: str

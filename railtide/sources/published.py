@@ -1,18 +1,15 @@
-"""Outputs that are replaced in one step, so a stopped job never leaves half a result.
+"""The outputs of jobs: ordinary Parquet folders that hold the current rows and nothing else.
 
-Every write goes to a new folder under ``_data`` and counts only once a numbered manifest in
-``_log`` names it. Nothing is overwritten or deleted: readers of an earlier version are not
-disturbed, and a merge can read the table that it is about to replace. Parquet readers pass over
-names that start with an underscore, so a plain read of the table's folder cannot mix versions.
-One writer at a time is assumed.
+Spark writes new rows to a draft beside the folder, and they are moved in once they are complete. A
+job that is stopped while it writes therefore changes nothing, one stopped during the move is
+completed by its next run, and a merge can read the rows that it is about to replace. Replaced rows
+are kept beside the folder too. One writer at a time is assumed.
 """
 
 import uuid
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Callable, Iterable
-from datetime import date
-from typing import Any
+from collections.abc import Iterable
+from datetime import UTC, date, datetime
+from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,165 +17,108 @@ from pyspark.sql.types import StructType
 from railtide.sources import files
 from railtide.sources.literals import literal_table
 
-# So many appended folders of one generation are merged into one of the next.
-MERGE_FOLDERS = 8
+# Marks a draft as complete, and gives the columns of a folder that has no rows.
+_EDITION = "_edition.json"
 
-Manifest = dict[str, Any]
-
-
-class Versions:
-    """The manifests under ``root``. They are numbered from 1 without gaps."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = str(root).rstrip("/")
-
-    def latest(self) -> int:
-        """The number of the current version, or 0. It is bisected for, so nothing is listed."""
-
-        def is_free(number: int) -> bool:
-            return not files.is_file(self.spark, self._manifest_path(number))
-
-        bound = 1
-        while not is_free(bound):
-            bound *= 2
-        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
-
-    def next_name(self) -> str:
-        """A folder for the next version, apart from whatever a stopped attempt has left."""
-        return f"_data/version={self.latest() + 1}-{uuid.uuid4().hex[:12]}"
-
-    def commit(self, name: str, manifest: Manifest) -> None:
-        """Make the folder ``name`` the current version."""
-        path = self._manifest_path(version_of(name))
-        files.write_json(self.spark, path, {**manifest, "version": name})
-
-    def current(self) -> Manifest | None:
-        """The manifest of the current version; its ``version`` is the folder's name."""
-        number = self.latest()
-        return files.read_json(self.spark, self._manifest_path(number)) if number else None
-
-    def _manifest_path(self, number: int) -> str:
-        return f"{self.root}/_log/{number}.json"
+Mode = Literal["replace", "replace_dates", "append"]
 
 
 class PublishedTable:
-    """A Parquet table whose manifest lists the folders that currently make it up.
+    """The Parquet folder ``path``, partitioned by the column ``date`` if ``by_date`` is set.
 
-    With ``by_date`` each value of the ``date`` column has its own folder, and single
-    dates can be read or replaced. ``notes`` are stored in the same step as the rows,
-    which lets a job record how far it has come.
+    ``notes`` take effect together with the rows, which lets a job record how far it has come.
     """
 
     def __init__(self, spark: SparkSession, path: str, by_date: bool = False):
-        self._spark = spark
-        self._versions = Versions(spark, path)
-        self._by_date = by_date
-        self.path = self._versions.root
+        self._spark, self._by_date = spark, by_date
+        self.path = files.qualified(spark, str(path))
+        parent, _, own = self.path.rpartition("/")
+        self.beside = f"{parent}/_{own}"
+        self._drafts, self.earlier = f"{self.beside}/drafts", f"{self.beside}/earlier"
 
     def exists(self) -> bool:
-        return self._versions.latest() > 0
+        """Whether rows have been published. A move that was stopped is completed first."""
+        self._take_in_drafts()
+        return files.is_file(self._spark, f"{self.path}/{_EDITION}")
 
     def notes(self) -> dict[str, Any]:
-        return (self._versions.current() or {}).get("notes", {})
-
-    def folders(self) -> dict[str, int]:
-        """The folders that hold the rows, relative to the table, and how often each was merged."""
-        return (self._versions.current() or {}).get("folders", {})
+        return self._edition(self.path).get("notes", {}) if self.exists() else {}
 
     def dates(self) -> list[date]:
-        return sorted({date_of(folder) for folder in self.folders()})
-
-    def superseded(self) -> list[str]:
-        """Paths that the table no longer needs, for whoever looks after retention."""
-        live, latest = self.folders(), self._versions.latest()
-        names = files.list_names(self._spark, f"{self.path}/_data", "version=")
-        return [
-            f"{self.path}/{folder}"
-            for name in names
-            if version_of(name) < latest
-            for folder in self._date_folders(f"_data/{name}") or [f"_data/{name}"]
-            if folder not in live
-        ]
+        names = files.list_names(self._spark, self.path, "date=")
+        return [date.fromisoformat(name.removeprefix("date=")) for name in names]
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """The current rows, optionally of some dates only."""
-        wanted = None if dates is None else set(dates)
-        return self._read(lambda folder: wanted is None or date_of(folder) in wanted)
+        """The rows, optionally of some dates only. Unlike a plain read, it refuses half a move."""
+        if self._complete_drafts():
+            raise RuntimeError(f"{self.path} is being updated; rerun its job if that has stopped")
+        if not files.is_file(self._spark, f"{self.path}/{_EDITION}"):
+            raise FileNotFoundError(f"No table has been published at {self.path}")
+        schema, folders = StructType.fromJson(self._edition(self.path)["schema"]), [self.path]
+        if dates is not None:
+            folders = [f"{self.path}/date={day}" for day in sorted({*dates} & {*self.dates()})]
+        if not folders:
+            return literal_table(self._spark, [], schema)
+        reader = self._spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(schema.names)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(rows, notes, keep=lambda folder, new_dates: False)
+        self._publish(rows, "replace", notes)
 
     def replace_dates(self, rows: DataFrame, **notes: Any) -> None:
         """Replace the dates that occur in ``rows`` and leave the others' files as they are."""
-        self._publish(rows, notes, keep=lambda folder, new_dates: date_of(folder) not in new_dates)
-
-    def append(
-        self,
-        rows: DataFrame,
-        condense: Callable[[DataFrame], DataFrame] = lambda merged: merged,
-        **notes: Any,
-    ) -> None:
-        """Add ``rows``, and merge small folders so that their number grows only logarithmically.
-
-        ``condense`` may drop from the merged rows those that others among them have outdated.
-        """
-        self._publish(rows, notes, keep=lambda folder, new_dates: True)
-        while crowded := self._crowded_folders():
-            self._publish(
-                condense(self._read(crowded.__contains__)),
-                notes,
-                keep=lambda folder, new_dates: folder not in crowded,
-                generation=max(crowded.values()) + 1,
-            )
-
-    def _crowded_folders(self) -> dict[str, int]:
-        """The folders that are due to be merged, of the youngest generation that has any."""
-        kinds = {folder: (merges, date_of(folder)) for folder, merges in self.folders().items()}
-        sizes = Counter(kinds.values())
-        due = {folder: kind[0] for folder, kind in kinds.items() if sizes[kind] >= MERGE_FOLDERS}
-        youngest = min(due.values(), default=0)
-        return {folder: merges for folder, merges in due.items() if merges == youngest}
-
-    def _read(self, is_wanted: Callable[[str], bool]) -> DataFrame:
-        manifest = self._versions.current()
-        if manifest is None:
-            raise FileNotFoundError(f"No table has been published at {self.path}")
-        schema = StructType.fromJson(manifest["schema"])
-        paths = [f"{self.path}/{folder}" for folder in manifest["folders"] if is_wanted(folder)]
-        if not paths:
-            return literal_table(self._spark, [], schema)
-        reader = self._spark.read.schema(schema).option("basePath", f"{self.path}/_data")
-        return reader.parquet(*paths).select(schema.names)
-
-    def _publish(
-        self,
-        rows: DataFrame,
-        notes: dict[str, Any],
-        keep: Callable[[str, set[date | None]], bool],
-        generation: int = 0,
-    ) -> None:
-        name = self._versions.next_name()
+        self._publish(rows, "replace_dates", notes)
+
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add ``rows`` in as few files as their size allows, and rewrite none."""
+        self._publish(rows if self._by_date else rows.hint("rebalance"), "append", notes)
+
+    def _publish(self, rows: DataFrame, mode: Mode, notes: dict[str, Any]) -> None:
+        if not self.exists():
+            if files.list_names(self._spark, self.path, ""):
+                raise FileExistsError(f"{self.path} holds something other than a published table")
+            mode = "replace"
+        draft = f"{self._drafts}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         if self._by_date:
             # Rebalancing gives each date few files but still splits an oversized date.
-            rows.hint("rebalance", "date").write.partitionBy("date").parquet(f"{self.path}/{name}")
-            written = self._date_folders(name)
+            rows.hint("rebalance", "date").write.partitionBy("date").parquet(draft)
         else:
-            rows.write.parquet(f"{self.path}/{name}")
-            written = [name]
-        new_dates = set(map(date_of, written))
-        kept = {f: merges for f, merges in self.folders().items() if keep(f, new_dates)}
-        manifest = {
-            "schema": rows.schema.jsonValue(),
-            "folders": kept | dict.fromkeys(written, generation),
-            "notes": notes,
-        }
-        self._versions.commit(name, manifest)
-
-    def _date_folders(self, version: str) -> list[str]:
-        names = files.list_names(self._spark, f"{self.path}/{version}", "date=")
-        return [f"{version}/{name}" for name in names]
+            rows.write.parquet(draft)
+        edition = {"schema": rows.schema.jsonValue(), "mode": mode, "notes": notes}
+        files.write_json(self._spark, f"{draft}/{_EDITION}", edition)
+        self._take_in_drafts()
+
+    def _take_in_drafts(self) -> None:
+        spark, path = self._spark, self.path
+        for name in self._complete_drafts():
+            draft, kept = f"{self._drafts}/{name}", f"{self.earlier}/until-{name}"
+            mode = self._edition(draft)["mode"]
+            if mode == "replace":
+                files.exchange(spark, draft, path, kept)
+                continue
+            # The edition goes last: for as long as the draft has it, a rerun moves what is left.
+            for part in [*self._parts(draft, mode), _EDITION]:
+                files.exchange(spark, f"{draft}/{part}", f"{path}/{part}", f"{kept}/{part}")
+            files.move(spark, draft, f"{kept}/_draft")
+
+    def _parts(self, draft: str, mode: Mode) -> list[str]:
+        """A draft's date folders or, to append, its files, whose names Spark has made unique."""
+        days = files.list_names(self._spark, draft, "date=")
+        if mode == "replace_dates":
+            return days
+        return [
+            folder + name
+            for folder in [f"{day}/" for day in days] or [""]
+            for name in files.list_names(self._spark, f"{draft}/{folder}", "part-")
+        ]
+
+    def _complete_drafts(self) -> list[str]:
+        names = files.list_names(self._spark, self._drafts, "")
+        return [n for n in names if files.is_file(self._spark, f"{self._drafts}/{n}/{_EDITION}")]
+
+    def _edition(self, folder: str) -> dict[str, Any]:
+        return files.read_json(self._spark, f"{folder}/{_EDITION}")
 
 
 def publish(rows: DataFrame, path: str, by_date: bool = False) -> DataFrame:
@@ -189,15 +129,5 @@ def publish(rows: DataFrame, path: str, by_date: bool = False) -> DataFrame:
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a table that a job has published."""
+    """The rows that a job has published, with their columns in order even if there are none."""
     return PublishedTable(spark, path).read()
-
-
-def version_of(folder: str) -> int:
-    """The number of the version that wrote a folder."""
-    return int(folder.rpartition("version=")[2].partition("-")[0])
-
-
-def date_of(folder: str) -> date | None:
-    _, dated, day = folder.rpartition("date=")
-    return date.fromisoformat(day) if dated else None

@@ -76,13 +76,17 @@ def stream_pair_lags(
     *,
     output_dir: str | None = None,
     interval: str | None = None,
+    condense_every: int = 8,
 ) -> DataFrame:
     """Keep ``pair_lags``, each pair's latest time and lag values, as counts arrive out of order.
 
     A pair's last 24 rows are all the state there is: a late row either finds its place
-    among them or is too old to be a lag. A batch appends only the pairs that it touches;
-    ``read_pair_lags`` gives each pair's newest entry.
+    among them or is too old to be a lag. A batch appends only the pairs that it touches, and
+    ``read_pair_lags`` gives each pair's newest entry. One batch in ``condense_every`` rewrites the
+    table without the outdated entries.
     """
+    if condense_every < 1:
+        raise ValueError("condense_every must be at least 1")
     table = PublishedTable(spark, f"{output_folder(spark, output_dir)}/pair_lags")
 
     def add(batch: DataFrame, progress: Progress) -> None:
@@ -105,7 +109,10 @@ def stream_pair_lags(
             f"double(coalesce(get(tail, {LAG_ROWS - 1}).ridership, 0)) AS lag24_ridership",
             f"{progress['batch']}L AS batch",
         )
-        table.append(latest, condense=_newest_entries, **progress)
+        if table.exists() and (progress["batch"] + 1) % condense_every == 0:
+            table.replace(_newest_entries(latest.unionByName(table.read())), **progress)
+        else:
+            table.append(latest, **progress)
 
     consume(Tables(spark, data_dir), "ridership_history", add, table, interval)
     return read_pair_lags(spark, table.path)

@@ -45,7 +45,7 @@ def consume(
     if its checkpoint has been lost: batch numbers would then start again and mean other files.
     """
     spark, path, schema = tables.spark, tables.path(name), schemas.BY_TABLE[name]
-    checkpoint = f"{table.path}/_stream"
+    checkpoint = f"{table.beside}/_stream"
     if files.is_file(spark, path):
         # A stream takes a folder or a pattern, so a single file is given as a pattern.
         folder, _, file = path.rpartition("/")

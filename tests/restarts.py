@@ -7,8 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from railtide.sources import schemas
-from railtide.sources.published import Versions
+from railtide.sources import files, schemas
 from railtide.streaming.runner import FILES_PER_BATCH_SETTING
 from tests import odd_network
 from tests.support import arrow_table, settings, write_tables
@@ -23,17 +22,29 @@ def deliver(folder: Path, source: str, name: str, rows, without: tuple[str, ...]
 
 
 def stop_at(patch, batch: int, published: bool):
-    """Make the stream fail in ``batch``, just before or just after it publishes its result."""
-    commit = Versions.commit
+    """Make the stream fail in ``batch``, just before or just after its result is complete."""
+    write_json = files.write_json
 
-    def stopping(self, name, manifest):
-        is_due = manifest["notes"].get("batch") == batch
+    def stopping(spark, path, content):
+        is_due = content.get("notes", {}).get("batch") == batch
         if published or not is_due:
-            commit(self, name, manifest)
+            write_json(spark, path, content)
         if is_due:
             raise OSError("stopped on purpose")
 
-    patch.setattr(Versions, "commit", stopping)
+    patch.setattr(files, "write_json", stopping)
+
+
+def stop_after_moves(patch, moves: int):
+    """Make a job fail once it has moved so many files or folders."""
+    move, done = files.move, []
+
+    def stopping(*arguments):
+        if len(done) == moves:
+            raise OSError("stopped on purpose")
+        done.append(move(*arguments))
+
+    patch.setattr(files, "move", stopping)
 
 
 def run_with_restarts(spark, job, source: str, folder: Path, **options):

@@ -6,8 +6,8 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from railtide.sources import files
 from railtide.sources.catalog import DatedTable
+from tests.restarts import stop_after_moves
 from tests.support import frame, tuples
 
 MAY = [date(2025, 5, day) for day in range(1, 5)]
@@ -62,15 +62,9 @@ def test_a_failed_write_changes_nothing(spark, table):
 
 @pytest.mark.parametrize("moves", [0, 1, 2, 3])
 def test_an_exchange_of_dates_that_was_stopped_is_completed(spark, table, moves):
-    untouched, move, done = set(table.read([MAY[0]]).inputFiles()), files.move, []
-
-    def stopping(*arguments):
-        if len(done) == moves:
-            raise OSError("stopped on purpose")
-        done.append(move(*arguments))
-
+    untouched = set(table.read([MAY[0]]).inputFiles())
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="on purpose"):
-        patch.setattr(files, "move", stopping)
+        stop_after_moves(patch, moves)
         table.replace_dates(dated(spark, (MAY[1], 3), (MAY[2], 4)))
     table.replace_dates(dated(spark, (MAY[3], 5)))
     assert as_every_reader_sees(spark, table) == list(zip(MAY, [1, 3, 4, 5]))

@@ -8,14 +8,8 @@ import pytest
 
 from railtide.operators.incremental import SeriesLedger
 from railtide.plans import history_sql, ingestion, ingestion_sql, maintenance, maintenance_sql
-from railtide.sources import schemas
-from railtide.sources.published import (
-    PublishedTable,
-    Versions,
-    date_of,
-    read_published,
-    version_of,
-)
+from railtide.sources import files, schemas
+from railtide.sources.published import PublishedTable, read_published
 from tests import odd_network
 from tests.support import assert_matches_sql, frame, tuples, write_tables
 
@@ -59,11 +53,10 @@ def test_a_correction_rewrites_only_the_dates_it_affects(spark, tmp_path):
         ridership_history=[(day, "A", "B", datetime(2025, 4, day), 8, day) for day in range(1, 26)],
         ridership_feed=[(1, datetime(2025, 5, 27), "A", "B", "2025-04-12", "8", "700")],
     )
-    table = PublishedTable(spark, f"{tmp_path}/rolling_means")
     for _ in range(2):
         result = maintenance.refresh_rolling_means(spark, folder, output_dir=str(tmp_path))
-        rewritten = [(version_of(f), date_of(f)) for f in table.folders() if version_of(f) > 1]
-        assert rewritten == [(2, date(2025, 4, day)) for day in range(12, 20)]
+        replaced = sorted(day.name for day in tmp_path.glob("_rolling_means/earlier/*/date=*"))
+        assert replaced == [f"date=2025-04-{day}" for day in range(12, 20)]
     assert_matches_sql(result, maintenance_sql.REFRESH_ROLLING_MEANS, folder)
 
 
@@ -87,21 +80,21 @@ def test_a_load_opens_only_its_own_dates_and_survives_a_stop(spark, tmp_path, mo
 
     ledger, opened = SeriesLedger(spark, str(tmp_path)), set()
     ledger.apply("first", load(1, 2, 3))
-    read, commit = PublishedTable.read, Versions.commit
+    read, write_json = PublishedTable.read, files.write_json
 
     def noting_files(self, *dates):
         rows = read(self, *dates)
         opened.update(re.findall(r"date=2025-04-(\d+)", " ".join(rows.inputFiles())))
         return rows
 
-    def stop_before_the_sums(self, name, manifest):
-        if self.root.endswith("series_sums"):
+    def stop_before_the_sums(spark, path, content):
+        if "_series_sums/" in path:
             raise OSError("stopped on purpose")
-        commit(self, name, manifest)
+        write_json(spark, path, content)
 
     monkeypatch.setattr(PublishedTable, "read", noting_files)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
-        patch.setattr(Versions, "commit", stop_before_the_sums)
+        patch.setattr(files, "write_json", stop_before_the_sums)
         ledger.apply("second", load(1, 4))
     assert not ledger.apply("second", load(1, 4))
     assert tuples(ledger.statistics(), "daily_mean", "weekly_pattern_std") == [(7.5, 6.75**0.5)]

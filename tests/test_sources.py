@@ -1,19 +1,21 @@
 from datetime import date
-from pathlib import Path
+from itertools import count
 from types import SimpleNamespace
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from railtide.sources import files, published, schemas
+from railtide.sources import schemas
 from railtide.sources.parquet import read_parquet
 from railtide.sources.published import PublishedTable, publish, read_published
 from railtide.sources.station_csv import read_station_csv, write_station_csv
 from railtide.sources.tables import Tables
 from railtide.sources.workspace import shared_folder
 from tests import odd_network
+from tests.restarts import stop_after_moves
 from tests.support import arrow_table, frame, tuples
 
 MAY = [date(2025, 5, day) for day in range(1, 5)]
@@ -73,60 +75,100 @@ def test_a_station_listed_twice_is_refused(spark, tmp_path):
         read_station_csv(spark, f"{tmp_path}/stations.csv")
 
 
-def test_publishing_again_replaces_the_table_and_spares_its_readers(spark, tmp_path):
-    first = publish(dated(spark, (MAY[0], 1), (MAY[1], 2)), str(tmp_path), by_date=True)
-    publish(dated(spark, (MAY[1], 3)), str(tmp_path), by_date=True)
-    assert tuples(read_published(spark, str(tmp_path))) == [(MAY[1], 3)]
-    assert tuples(first) == [(MAY[0], 1), (MAY[1], 2)]
+def as_every_reader_sees(spark, table):
+    pattern = f"{table.path.removeprefix('file:')}/**/*.parquet"
+    found = duckdb.read_parquet(pattern, hive_partitioning=True).select("date, value").fetchall()
+    assert tuples(spark.read.parquet(table.path), "date", "value") == sorted(found)
+    assert tuples(read_published(spark, table.path)) == sorted(found)
+    return sorted(found)
+
+
+@pytest.mark.parametrize("by_date", [False, True])
+def test_publishing_again_shows_only_the_new_rows_and_keeps_the_old(spark, tmp_path, by_date):
+    table = PublishedTable(spark, f"{tmp_path}/table", by_date)
+    publish(dated(spark, (MAY[0], 1), (MAY[1], 2)), table.path, by_date)
+    assert tuples(publish(dated(spark, (MAY[1], 3)), table.path, by_date)) == [(MAY[1], 3)]
+    assert as_every_reader_sees(spark, table) == [(MAY[1], 3)]
+    (kept,) = tmp_path.glob("_table/earlier/*")
+    assert tuples(read_published(spark, str(kept))) == [(MAY[0], 1), (MAY[1], 2)]
 
 
 def test_dates_are_replaced_and_appended_one_by_one(spark, tmp_path):
-    table = PublishedTable(spark, str(tmp_path), by_date=True)
+    table = PublishedTable(spark, f"{tmp_path}/table", by_date=True)
     table.replace(dated(spark, (MAY[0], 1), (MAY[1], 2)))
     table.replace_dates(dated(spark, (MAY[1], 3), (MAY[2], 4)))
     table.append(dated(spark, (MAY[2], 5)), batch=7)
-    assert tuples(table.read()) == [(MAY[0], 1), (MAY[1], 3), (MAY[2], 4), (MAY[2], 5)]
+    expected = [(MAY[0], 1), (MAY[1], 3), (MAY[2], 4), (MAY[2], 5)]
+    assert as_every_reader_sees(spark, table) == expected
     assert tuples(table.read([MAY[1], MAY[3]])) == [(MAY[1], 3)]
+    assert tuples(table.read([MAY[3]])) == []
     assert (table.dates(), table.notes()) == (MAY[:3], {"batch": 7})
-    (outdated,) = map(Path, table.superseded())
-    assert outdated.match("version=1-*/date=2025-05-02") and outdated.is_dir()
+    assert [day.name for day in tmp_path.glob("_table/earlier/*/date=*")] == ["date=2025-05-02"]
 
 
 @pytest.mark.parametrize("by_date", [False, True])
-def test_a_plain_read_cannot_mix_versions(spark, tmp_path, by_date):
-    for value in (1, 2):
-        publish(dated(spark, (MAY[0], value)), str(tmp_path), by_date)
-    for recursive in (False, True):
-        with pytest.raises(AnalysisException):
-            spark.read.parquet(str(tmp_path), recursiveFileLookup=recursive)
+def test_a_small_append_adds_one_file_to_a_folder_and_rewrites_none(spark, tmp_path, by_date):
+    table, rows, stored = PublishedTable(spark, f"{tmp_path}/table", by_date), [], set()
+    for batch in range(4):
+        rows += (added := [(day, value) for day in MAY[:2] for value in range(batch, 9)])
+        table.append(dated(spark, *added).repartition(5), batch=batch)
+        before, stored = stored, set(table.read().inputFiles())
+        assert before < stored and len(stored - before) == (2 if by_date else 1)
+    assert (as_every_reader_sees(spark, table), table.notes()) == (sorted(rows), {"batch": 3})
+    assert not list(tmp_path.glob("_table/drafts/*"))
 
 
-@pytest.mark.parametrize("by_date", [False, True])
-def test_many_appends_leave_few_folders_and_need_no_listing(spark, tmp_path, monkeypatch, by_date):
-    monkeypatch.setattr(published, "MERGE_FOLDERS", 3)
-    table, rows = PublishedTable(spark, str(tmp_path), by_date), []
-    for batch in range(10):
-        rows += (added := [(day, batch) for day in MAY[: 1 + batch % 2]])
-        table.append(dated(spark, *added), batch=batch)
-    monkeypatch.delattr(files, "list_names")
-    assert len(table.folders()) == (5 if by_date else 2)
-    assert (tuples(table.read()), table.notes()) == (sorted(rows), {"batch": 9})
+@pytest.mark.parametrize(
+    ("update", "by_date", "values"),
+    [
+        (PublishedTable.replace, False, [3, 4]),
+        (PublishedTable.replace_dates, True, [1, 3, 4]),
+        (PublishedTable.append, True, [1, 2, 3, 4]),
+        (PublishedTable.append, False, [1, 2, 3, 4]),
+    ],
+)
+def test_an_update_stopped_at_any_move_takes_effect_once(spark, tmp_path, update, by_date, values):
+    for moves in count():
+        table = PublishedTable(spark, f"{tmp_path}/after-{moves}", by_date)
+        table.replace(dated(spark, (MAY[0], 1), (MAY[1], 2)), batch=0)
+        with pytest.MonkeyPatch.context() as patch:
+            stop_after_moves(patch, moves)
+            try:
+                update(table, dated(spark, (MAY[1], 3), (MAY[2], 4)), batch=1)
+                break
+            except OSError as error:
+                assert "on purpose" in str(error)
+        assert table.notes() == {"batch": 1}
+        assert [value for _, value in as_every_reader_sees(spark, table)] == values
+    assert moves >= 2
+
+
+def test_a_reader_refuses_half_an_update_and_leaves_it_to_the_writer(spark, tmp_path):
+    table = PublishedTable(spark, f"{tmp_path}/table", by_date=True)
+    table.replace(dated(spark, (MAY[0], 1), (MAY[1], 2)))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        stop_after_moves(patch, 1)
+        table.replace_dates(dated(spark, (MAY[1], 3)))
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(RuntimeError, match="being updated"):
+        read_published(spark, table.path)
+    assert set(tmp_path.rglob("*")) == before
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
-    table = PublishedTable(spark, str(tmp_path))
+    table = PublishedTable(spark, f"{tmp_path}/table")
     table.replace(spark.range(3))
     with pytest.raises(PySparkException, match="disk full"):
         table.replace(spark.range(1).select(F.raise_error("disk full").cast("long").alias("id")))
-    # What a killed job leaves behind: files, but no manifest.
-    spark.range(50).write.parquet(f"{tmp_path}/_data/version=2-killed")
-    assert table.read().count() == 3
+    # What a killed job leaves behind: files, but nothing that marks them as complete.
+    spark.range(50).write.parquet(f"{table.beside}/drafts/killed")
+    assert table.exists() and table.read().count() == 3
     table.replace(spark.range(4))
     assert table.read().count() == 4
 
 
 def test_an_empty_table_keeps_its_columns(spark, tmp_path):
-    empty = publish(dated(spark), str(tmp_path), by_date=True)
+    empty = publish(dated(spark), f"{tmp_path}/table", by_date=True)
     assert (empty.dtypes, empty.count()) == ([("date", "date"), ("value", "int")], 0)
     with pytest.raises(FileNotFoundError):
         read_published(spark, f"{tmp_path}/other")

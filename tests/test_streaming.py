@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from railtide.sources import files, published
+from railtide.sources import files
 from railtide.sources.published import PublishedTable
 from railtide.sources.workspace import shared_folder, stage
 from railtide.streaming import counts, counts_sql, feed, feed_sql
@@ -50,12 +50,12 @@ def test_a_table_without_its_checkpoint_is_not_continued(spark, tmp_path):
         counts.stream_daily_totals(spark, str(tmp_path), output_dir=f"{tmp_path}/lost")
 
 
-def test_a_batch_writes_only_the_pairs_that_it_touches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(published, "MERGE_FOLDERS", 3)
+def test_a_batch_writes_only_the_pairs_that_it_touches(spark, tmp_path):
+    folder = str(tmp_path)
     table, entries = PublishedTable(spark, f"{tmp_path}/pair_lags"), []
     for batch, rows in enumerate([[count(0), count(1, "C")], [count(5)], [count(3)]]):
         deliver(tmp_path, "ridership_history", str(batch), rows)
-        result = counts.stream_pair_lags(spark, str(tmp_path), output_dir=str(tmp_path))
+        result = counts.stream_pair_lags(spark, folder, output_dir=folder, condense_every=3)
         entries.append(tuples(table.read(), "origin", "batch"))
     assert entries[1:] == [[("A", 0), ("A", 1), ("C", 0)], [("A", 2), ("C", 0)]]
     assert tuples(result, "origin", "pair_rows", "lag1_ridership") == [("A", 3, 15), ("C", 1, 11)]
