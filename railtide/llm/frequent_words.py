@@ -1,0 +1,77 @@
+"""Each language's most frequent words, exactly, without shuffling the corpus's vocabulary.
+
+A few texts suggest which words are frequent. One pass over all texts then counts those words one by
+one, and all others together in hash buckets. No word outnumbers its bucket, so a bucket that falls
+short of the last word of the list holds no rival. The words of any other bucket are counted in a
+second pass. The guesses thus decide the cost only, never the result.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from railtide.llm.documents import uniform
+from railtide.llm.text_statistics import words_of
+from railtide.operators.lookup import Lookup
+from railtide.operators.membership import possibly_matching
+from railtide.sources.workspace import checkpoint, stage
+
+_LETTERS_ONLY = r"^[\p{L}\p{M}]+$"
+_LEAST_COUNT = 2
+_GUESSES_PER_PLACE = 5
+
+# Bounds the broadcast at a few megabytes. Further words are found through their buckets.
+_MOST_GUESSES = 1 << 18
+
+
+def most_frequent_words(
+    texts: DataFrame, top: int, guess_from: float = 1 / 64, buckets: int = 4096
+) -> DataFrame:
+    """``lang, word, count, rank`` for the ``top`` words of each language in ``doc_id, text, lang``.
+
+    Only words of letters that occur at least twice are ranked, equally frequent ones in code point
+    order. Rows without a language or a text add nothing, and repeated rows all count. The guesses
+    are taken from the share ``guess_from`` of the texts.
+    """
+    texts = texts.where(F.col("lang").isNotNull())
+    hints = _words(texts.where(uniform("doc_id") < guess_from)).groupBy("lang", "key").count()
+    likely = _leading(hints, _GUESSES_PER_PLACE * top, ties="key").limit(_MOST_GUESSES)
+    guesses = F.broadcast(checkpoint(likely.select("key", F.lit(True).alias("guessed")).distinct()))
+
+    def bucketed_words(part: DataFrame) -> DataFrame:
+        bucket = F.when(F.col("guessed").isNull(), F.pmod("key", F.lit(buckets)))
+        return _words(part).join(guesses, "key", "left").withColumn("bucket", bucket)
+
+    by_itself = F.when(F.col("guessed"), F.col("word")).alias("word")
+    tallies = stage(bucketed_words(texts).groupBy("lang", by_itself, "bucket").count())
+    counts = tallies.where(F.col("bucket").isNull()).drop("bucket")
+
+    crowded = _buckets_with_rivals(tallies, _ranked(counts, top).where(F.col("rank") == top))
+    if crowded.rows:
+        languages = Lookup.of(crowded.table.select("lang").distinct(), "lang")
+        others = bucketed_words(possibly_matching(texts, languages)).where("bucket IS NOT NULL")
+        counts = counts.union(possibly_matching(others, crowded).groupBy("lang", "word").count())
+    return _ranked(counts, top)
+
+
+def _words(texts: DataFrame) -> DataFrame:
+    words = texts.select("lang", F.explode(words_of(F.col("text"))).alias("word"))
+    return words.withColumn("key", F.xxhash64("lang", "word"))
+
+
+def _buckets_with_rivals(tallies: DataFrame, last_words: DataFrame) -> Lookup:
+    """The buckets that could hold a word as frequent as the last one listed for their language."""
+    floors = last_words.select("lang", F.col("count").alias("floor"))
+    sums = tallies.where(F.col("bucket").isNotNull()).join(floors, "lang", "left")
+    reaching = sums.where(F.col("count") >= F.coalesce("floor", F.lit(_LEAST_COUNT)))
+    return Lookup.of(reaching.select("lang", "bucket"), "lang", "bucket")
+
+
+def _ranked(counts: DataFrame, top: int) -> DataFrame:
+    # Tied to the count, the pattern is matched once per distinct word, not per occurrence.
+    eligible = F.when(F.col("word").rlike(_LETTERS_ONLY), F.col("count")) >= _LEAST_COUNT
+    return _leading(counts.where(eligible), top, ties="word")
+
+
+def _leading(counts: DataFrame, top: int, ties: str) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), ties))
+    return counts.withColumn("rank", rank).where(F.col("rank") <= top)

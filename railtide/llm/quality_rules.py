@@ -5,18 +5,19 @@ words. The other documents of its language supply the reference, and a document
 distance from that is too large is rejected.
 
 Word lists and references are tables with a row per language, however many there are. While they
-measure small enough to broadcast, texts are read twice and never shuffled.
+measure small enough to broadcast, texts are never shuffled.
 """
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtide.llm import text_statistics as statistics
 from railtide.llm.arrays import let, total
 from railtide.llm.documents import keep_rows, texts_of
+from railtide.llm.frequent_words import most_frequent_words
 from railtide.operators.lookup import Lookup, attach
 from railtide.sources.workspace import stage
 
@@ -100,20 +101,9 @@ def _shares(counts: Column) -> Column:
 
 def _common_words(texts: DataFrame, rules: QualityRules) -> Lookup:
     """Each language's most frequent words, as ``listed``."""
-    labelled = texts.where(F.col("lang") != _UNLABELLED)
-    by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    lists = (
-        labelled.select("lang", F.explode(statistics.words_of(F.col("text"))).alias("word"))
-        .groupBy("lang", "word")
-        .count()
-        # Tied to the count, the pattern is matched once per distinct word, not per occurrence.
-        .where(F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+$"), F.col("count")) > 1)
-        .withColumn("rank", F.row_number().over(by_count))
-        .where(F.col("rank") <= rules.common_words)
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("listed"))
-    )
-    return Lookup.of(lists, "lang")
+    ranked = most_frequent_words(texts.where(F.col("lang") != _UNLABELLED), rules.common_words)
+    listed = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("listed")
+    return Lookup.of(ranked.groupBy("lang").agg(listed), "lang")
 
 
 def _measure(texts: DataFrame, rules: QualityRules) -> DataFrame:

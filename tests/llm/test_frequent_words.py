@@ -1,0 +1,56 @@
+from collections import Counter, defaultdict
+
+import pytest
+
+from railtide.llm import frequent_words
+from railtide.llm.frequent_words import most_frequent_words
+from tests.llm.corpora import DOCUMENTS, documents, prose
+from tests.support import frame, tuples
+
+# Made up for the test: frequent non-words, ties, a language of one text, nulls and a repeated row.
+ROWS = [
+    *((i, prose(i, 150, lang), lang, "web") for i in range(40) for lang in ("en", "de")),
+    (100, "404 -- 404 " * 500, "en", "web"),
+    (101, "Donaudampfschiff " * 900, "de", "web"),
+    (None, "b a c d " * 3 + "once", "xx", "web"),
+    *[(102, "twice", "yy", "web")] * 2,
+    (103, None, "en", "web"),
+    (104, "no language no language", None, "web"),
+]
+
+
+def brute_force(rows, top):
+    counts = defaultdict(Counter)
+    for _, text, lang, _ in rows:
+        if text and lang:
+            counts[lang].update(filter(str.isalpha, text.split()))
+    return sorted(
+        (lang, word, count, rank)
+        for lang, own in counts.items()
+        for rank, (word, count) in enumerate(sorted(own.items(), key=lambda w: (-w[1], w[0])), 1)
+        if count > 1 and rank <= top
+    )
+
+
+@pytest.mark.parametrize(
+    ("top", "guess_from", "buckets"), [(20, 0, 4096), (20, 0.2, 3), (3, 0.2, 4096), (3, 1, 1)]
+)
+def test_the_result_does_not_depend_on_the_guesses(spark, top, guess_from, buckets):
+    found = most_frequent_words(frame(spark, ROWS, DOCUMENTS), top, guess_from, buckets)
+    assert tuples(found) == brute_force(ROWS, top)
+
+
+def test_words_beyond_the_bound_on_guesses_are_still_found(spark, monkeypatch):
+    monkeypatch.setattr(frequent_words, "_MOST_GUESSES", 2)
+    found = most_frequent_words(frame(spark, ROWS, DOCUMENTS), 3, guess_from=1)
+    assert tuples(found) == brute_force(ROWS, 3)
+
+
+def test_good_guesses_spare_the_second_pass(spark, monkeypatch):
+    monkeypatch.delattr(frequent_words, "possibly_matching")
+    found = most_frequent_words(frame(spark, ROWS[:80], DOCUMENTS), 5, guess_from=0.3)
+    assert tuples(found) == brute_force(ROWS[:80], 5)
+
+
+def test_no_texts_give_no_words(spark):
+    assert tuples(most_frequent_words(documents(spark, []), 5)) == []
