@@ -1,6 +1,7 @@
-"""Keeping the rows whose key is in a list, without shuffling the many whose key is not."""
+"""Keeping or dropping the rows whose key is in a list, without shuffling the many others."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ _KEYS_PER_BLOCK = 32
 # Bounds the broadcast at about 40 MB. More keys than fit only let more of the others through.
 _MOST_BLOCKS = 1 << 19
 
+# With so many keys half of the others get through, and reading the rows twice no longer pays.
+_SATURATING_KEYS = 160 * _MOST_BLOCKS
+
 
 def matching(rows: DataFrame, wanted: Lookup) -> DataFrame:
     """The rows whose key occurs in ``wanted``, once however often it occurs. Null matches nothing.
@@ -26,17 +30,40 @@ def matching(rows: DataFrame, wanted: Lookup) -> DataFrame:
     return attach(candidates, wanted, how="left_semi")
 
 
+def excluding(rows: DataFrame, unwanted: Lookup, sums: DataFrame | None = None) -> DataFrame:
+    """The rows whose key does not occur in ``unwanted``. Null matches nothing, so those rows stay.
+
+    If the keys are too many to broadcast, the rows are read twice rather than shuffled. Those that
+    a Bloom filter clears stay where they are, and only the others go to the exact join. ``sums``
+    are as in ``attach``.
+    """
+    if unwanted.fits_broadcast or unwanted.rows > _SATURATING_KEYS:
+        return attach(rows, unwanted, how="left_anti", sums=sums)
+    probe = _bloom_filter(unwanted)
+    spared = attach(probe(rows, "left_semi"), unwanted, how="left_anti", sums=sums)
+    return spared.unionByName(probe(rows, "left_anti"))
+
+
 def possibly_matching(rows: DataFrame, wanted: Lookup) -> DataFrame:
     """Every row whose key occurs in ``wanted``, and a few more, without a shuffle of the rows."""
-    blocks = max(1, min(_MOST_BLOCKS, math.ceil(wanted.rows / _KEYS_PER_BLOCK)))
+    return _bloom_filter(wanted)(rows, "left_semi")
+
+
+def _bloom_filter(listed: Lookup) -> Callable[[DataFrame, str], DataFrame]:
+    """Store a filter of the keys. A semi join to it gives the rows that may have one of them."""
+    blocks = max(1, min(_MOST_BLOCKS, math.ceil(listed.rows / _KEYS_PER_BLOCK)))
     # Keys are hashed as text, so that a number hashes alike in columns of different widths.
-    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in wanted.keys)).alias("_hash")
+    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in listed.keys)).alias("_hash")
     block = F.pmod(F.xxhash64("_hash"), F.lit(blocks))
     words = (F.bit_or(_bit(word)).alias(f"_word{word}") for word in range(_WORDS))
-    bloom = checkpoint(wanted.table.select(key_hash).groupBy(block.alias("_block")).agg(*words))
+    bloom = checkpoint(listed.table.select(key_hash).groupBy(block.alias("_block")).agg(*words))
     all_set = [F.col(f"_word{word}").bitwiseAND(_bit(word)) != 0 for word in range(_WORDS)]
     passes = [block == F.col("_block"), *all_set]
-    return rows.select("*", key_hash).join(F.broadcast(bloom), passes, "left_semi").drop("_hash")
+
+    def probe(rows: DataFrame, how: str) -> DataFrame:
+        return rows.select("*", key_hash).join(F.broadcast(bloom), passes, how).drop("_hash")
+
+    return probe
 
 
 def _bit(word: int) -> Column:

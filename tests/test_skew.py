@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from railtide.operators.lookup import Lookup, attach
-from railtide.operators.membership import matching, possibly_matching
+from railtide.operators.membership import excluding, matching, possibly_matching
 from railtide.operators.ordering import OrderedGroups, number_rows
 from railtide.operators.skew import find_hot_keys
 from tests.support import frame, settings, tuples
@@ -94,6 +94,27 @@ def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others(spark, rows, as_if_
         assert tuples(found) == tuples(rows.join(table, "key", "left_semi"))
 
 
+@pytest.mark.parametrize("keys", [["hot", "hot", None, "key 7", "absent"], ["key 7"], []])
+def test_excluding_keys_equals_an_anti_join(spark, rows, as_if_large, keys):
+    table = frame(spark, [(key,) for key in keys], "key string")
+    found = excluding(rows, Lookup.of(table, "key"))
+    assert tuples(found) == tuples(rows.join(table, "key", "left_anti"))
+
+
+@pytest.mark.parametrize("measured", [1, 3000, 10**9])
+def test_a_filter_of_any_size_excludes_only_the_listed_keys(spark, as_if_large, measured):
+    many, listed = spark.range(300_000), spark.range(0, 300_000, 100).selectExpr("int(id) AS id")
+    left = excluding(many, Lookup(listed, ["id"], rows=measured, size=8 * measured))
+    assert left.count() == left.where("id % 100 > 0").distinct().count() == 297_000
+
+
+def test_rows_that_are_not_excluded_stay_where_they_were_read(spark, as_if_large):
+    many = spark.range(300_000, numPartitions=3).withColumn("read_by", F.spark_partition_id())
+    left = excluding(many, Lookup.of(spark.range(0, 300_000, 100), "id"))
+    sizes = left.groupBy("read_by", F.spark_partition_id()).count().collect()
+    assert sum(sorted(row["count"] for row in sizes)[-3:]) > 296_000
+
+
 def test_hot_keys_can_be_taken_from_sums(rows, as_if_large):
     sums = rows.groupBy("key", "moment").agg(F.count("*").alias("rows"))
     from_sums, from_rows = find_hot_keys(sums, ["key"], "rows"), find_hot_keys(rows, ["key"])
