@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railtide.operators.lookup import Lookup, attach
-from railtide.operators.membership import matching
+from railtide.operators.lookup import Lookup
+from railtide.operators.membership import excluding, matching
 from railtide.sources.workspace import stage
 
 WHITESPACE = " \t\n\v\f\r"
@@ -66,14 +66,14 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame, once: bool = False) -> DataF
 
     There is a verdict for each row. With ``once``, rows that agree in both id and text leave a
     single row. Only the keys that lose rows are joined, so no text moves while those measure small
-    enough to broadcast, and only repeated rows are ever ranked.
+    enough to broadcast, and beyond that hardly any but theirs. Only repeated rows are ever ranked.
     """
     key, kept = row_key().alias("key"), (F.count_if("kept") > 0).alias("kept")
     judged = verdicts.groupBy(key).agg(kept, F.count("*").alias("rows"))
     loses_rows = ~F.col("kept") | (F.lit(once) & (F.col("rows") > 1))
     losing = Lookup.of(judged.where(loses_rows).drop("rows"), "key")
     rows = texts_of(docs, F.struct("*").alias("row")).select(key, "row")
-    untouched = attach(rows, losing, how="left_anti", sums=judged).select("row.*")
+    untouched = excluding(rows, losing, sums=judged).select("row.*")
 
     repeated = losing.table.where("kept")
     if not once or repeated.isEmpty():
