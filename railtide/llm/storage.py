@@ -6,7 +6,7 @@ store, and loading it runs no code. Each save is a new version that counts only
 
 import io
 from collections.abc import Callable
-from dataclasses import astuple
+from dataclasses import asdict, astuple
 from typing import TypeVar
 
 import numpy as np
@@ -18,9 +18,10 @@ from railtide.llm.language_id import LanguageModel
 from railtide.llm.lattice import PieceTrie
 from railtide.llm.toxicity_network import Architecture, ToxicityNetwork
 from railtide.llm.trigrams import Sharding, Vocabulary
+from railtide.llm.whitening import Whitening
 from railtide.sources.versions import Versions
 
-Model = TypeVar("Model", KneserNeyModel, LanguageModel, ToxicityNetwork)
+Model = TypeVar("Model", KneserNeyModel, LanguageModel, ToxicityNetwork, Whitening)
 Arrays = dict[str, np.ndarray]
 
 _NETWORK_PARTS = ("weights", "keys", "tables")
@@ -50,6 +51,8 @@ def load_model(spark: SparkSession, kind: type[Model], folder: str) -> Model:
     arrays = {name: np.load(io.BytesIO(content)) for name, content in read("arrays").collect()}
     if kind is KneserNeyModel:
         return _ngram_model(arrays, read("counts"))
+    if kind is Whitening:
+        return Whitening(**{name: own if own.ndim else own.item() for name, own in arrays.items()})
     return _language_model(arrays) if kind is LanguageModel else _network(arrays)
 
 
@@ -66,6 +69,8 @@ def saved_or_fitted(
 
 
 def _arrays_of(model: Model) -> Arrays:
+    if isinstance(model, Whitening):
+        return {name: np.asarray(value) for name, value in asdict(model).items()}
     if isinstance(model, KneserNeyModel):
         return {
             "words": model.vocabulary.frequent,
