@@ -9,6 +9,8 @@ from railtide.sources.workspace import stage
 
 WHITESPACE = " \t\n\v\f\r"
 
+_BROADCAST_ID_BYTES = 16 << 20
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -46,6 +48,18 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     return stage(thinned.orderBy(draw, *rows.columns).limit(limit))
 
 
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Every document whose ``doc_id`` is among ``ids``, ready to be read several times.
+
+    No text moves while the ids can be broadcast. Beyond that the documents are joined once and
+    stored.
+    """
+    wanted = Lookup.of(ids.select("doc_id"), "doc_id")
+    if wanted.size <= _BROADCAST_ID_BYTES:
+        return docs.join(F.broadcast(wanted.table), "doc_id", "left_semi")
+    return stage(matching(docs, wanted))
+
+
 def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Attach an aggregate with one row per ``key``, where null is a key like any other.
 

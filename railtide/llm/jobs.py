@@ -7,7 +7,7 @@ read; otherwise the one fitted now is saved there.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtide.llm.documents import bounded_sample, fold
+from railtide.llm.documents import bounded_sample, fold, with_ids
 from railtide.llm.exact_dedup import exact_duplicates
 from railtide.llm.fingerprints import SCALE, fingerprint_documents
 from railtide.llm.kneser_ney import KneserNeyModel, fit_kneser_ney
@@ -37,23 +37,22 @@ def perplexity_quality(
     spark: SparkSession,
     data_dir: str,
     keep_quantile: float = 0.9,
-    max_trusted: int = 2_000_000,
+    max_trusted: int | None = None,
     folds: int = 2,
     model_folder: str | None = None,
 ) -> DataFrame:
     """Every document's perplexity and its rank within its language.
 
-    The model learns from the documents whose ``quality`` label is 1, at most ``max_trusted`` of
-    them. That bound lets their ids be broadcast, so that no text is shuffled to find them. There is
-    a model for each of the ``folds``, fitted on the others, so no text is scored by its own counts.
+    The model learns from all documents whose ``quality`` label is 1, however many they are, unless
+    the caller asks for a trial on ``max_trusted`` of them. There is a model for each of the
+    ``folds``, fitted on the others, so no text is scored by its own counts.
     """
     docs = _table(spark, data_dir)
 
     def fit(without: int) -> KneserNeyModel:
         approved = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-        trusted = F.broadcast(bounded_sample(approved, max_trusted))
-        others = docs.where(text_fold(folds) != without)
-        return fit_kneser_ney(others.join(trusted, "doc_id", "left_semi"))
+        trusted = approved if max_trusted is None else bounded_sample(approved, max_trusted)
+        return fit_kneser_ney(with_ids(docs.where(text_fold(folds) != without), trusted))
 
     def model_without(number: int) -> KneserNeyModel:
         folder = model_folder and f"{model_folder}/fold-{number}-of-{folds}"

@@ -140,3 +140,19 @@ def test_trusted_documents_score_like_others_and_ties_share_their_quantile(spark
     steps = np.floor(1000 * np.log(scores))
     quantiles = [(steps < step).mean() for step in steps]
     assert [(row.quantile, row.kept) for row in found] == [(own, own < 0.8) for own in quantiles]
+
+
+def test_every_trusted_document_is_learned_from_among_millions(spark, tmp_path, monkeypatch):
+    docs = documents(spark, [zipf_text(seed) for seed in range(60)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.range(3_000_000).selectExpr("id AS doc_id", "int(id >= 10) AS quality")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    learned = []
+
+    def fit(trusted):
+        learned.extend(row.doc_id for row in trusted.collect())
+        return fit_kneser_ney(trusted)
+
+    monkeypatch.setattr(jobs, "fit_kneser_ney", fit)
+    assert jobs.perplexity_quality(spark, str(tmp_path)).count() == 60
+    assert sorted(learned) == list(range(10, 60))
