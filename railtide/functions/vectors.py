@@ -17,10 +17,17 @@ def sparse_vector(size: int, positions: Column, values: Column) -> Column:
     return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
 
 
-def sized(vector: Column, name: str, size: int) -> Column:
+def sized(vector: Column, name: str, size: int, **notes: list[int]) -> Column:
     """Name a vector and state its size, which MLlib would otherwise run a job to find."""
-    return vector.alias(name, metadata={"ml_attr": {"num_attrs": size}})
+    return vector.alias(name, metadata={"ml_attr": {"num_attrs": size}, **notes})
 
 
 def size_of(rows: DataFrame, name: str) -> int:
     return rows.schema[name].metadata["ml_attr"]["num_attrs"]
+
+
+def layout_of(rows: DataFrame, name: str) -> tuple[int, int, int, int]:
+    """A vector's size and its note ``one_hot``: first position, width, most that a row sets."""
+    notes = rows.schema[name].metadata
+    size = notes.get("ml_attr", {}).get("num_attrs") or rows.select(name).first()[0].size
+    return size, *notes.get("one_hot", (0, 0, 0))

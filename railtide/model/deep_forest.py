@@ -36,7 +36,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
 from railtide.model import trees, trunks
 from railtide.model.trees import LEAF, Tree
-from railtide.model.trunks import SUBTREE, Arrival, Layout, Router, Trunk, grow_trunks
+from railtide.model.trunks import SUBTREE, Arrival, Layout, Router, Trunk, for_routing, grow_trunks
 from railtide.operators.skew import shuffle_partitions
 from railtide.sources import files
 from railtide.sources.workspace import checkpoint, stage
@@ -100,7 +100,7 @@ class DeepForest(Estimator, HasLabelCol, HasSeed, DefaultParamsReadable, Default
             self.getOrDefault, (self.numTrees, self.subtreeRows, self.keyCols, self.oneHot)
         )
         label = F.col(self.getLabelCol())
-        rows = checkpoint(_for_routing(dataset, F.lit(0), F.xxhash64(*key_columns), label))
+        rows = checkpoint(for_routing(dataset, F.lit(0), F.xxhash64(*key_columns), label))
         total, size = rows.agg(F.count("*"), F.max("size")).first()
         if total == 0:
             raise ValueError("There are no rows to grow trees on")
@@ -150,7 +150,7 @@ class DeepForestModel(Model, MLReadable, MLWritable):
 
     def _score(self, dataset: DataFrame, key: Column, *more: Column) -> DataFrame:
         rows = checkpoint(dataset.withColumn("_row", F.monotonically_increasing_id()))
-        router = Router(_for_routing(rows, F.col("_row"), key, F.lit(0)), Layout(*self.plan.layout))
+        router = Router(for_routing(rows, F.col("_row"), key, F.lit(0)), Layout(*self.plan.layout))
         waves = _waves(len(self.plan.seeds), self.plan.trees_per_wave)
         total = rows.count()
         values = reduce(DataFrame.union, (self._leaf_values(router, w, total) for w in waves))
@@ -201,20 +201,6 @@ class _Reader(MLReader):
         return DeepForestModel(self.sparkSession.read.schema(_PARTS).parquet(f"{path}/parts"), plan)
 
 
-def _for_routing(dataset: DataFrame, row: Column, key: Column, label: Column) -> DataFrame:
-    """The columns that a ``Router`` reads. A dense vector is given its positions."""
-    vector = F.unwrap_udt("features")
-    size = F.coalesce(vector["size"], F.size(vector["values"]))
-    return dataset.select(
-        row.cast("long").alias("row"),
-        key.cast("long").alias("key"),
-        label.cast("double").alias("label"),
-        size.alias("size"),
-        F.coalesce(vector["indices"], F.sequence(F.lit(0), size - 1)).alias("indices"),
-        vector["values"].alias("values"),
-    )
-
-
 def _waves(count: int, per_wave: int) -> list[range]:
     """The trees in groups whose trunks can be broadcast together."""
     return [range(count)[first : first + per_wave] for first in range(0, count, per_wave)]

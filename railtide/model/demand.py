@@ -6,11 +6,13 @@ from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.ml import Model
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtide.functions.numbers import rounded_passengers
+from railtide.functions.vectors import sized
 from railtide.model.features import CountFeatures, RequestFeatures
 from railtide.model.inputs import Encoders
 from railtide.operators.counts import accepted, rejected
@@ -93,6 +95,13 @@ class DemandModel:
 
     def raw_predictions(self, table: DataFrame) -> DataFrame:
         """Add the regressor's own ``prediction`` to rows that have ``features``."""
+        forest = self.regressor
+        if isinstance(forest, RandomForestRegressionModel):
+            # Every split searches a sparse vector, which can cost more than writing out its zeros.
+            if forest.numFeatures <= forest.getNumTrees * forest.getMaxDepth():
+                dense = array_to_vector(vector_to_array("features"))
+                widened = table.select("*", sized(dense, "_dense", forest.numFeatures))
+                return forest.transform(widened, {forest.featuresCol: "_dense"}).drop("_dense")
         return self.regressor.transform(table)
 
     def predict(self, table: DataFrame, *keep: str) -> DataFrame:

@@ -144,9 +144,11 @@ def with_input_vector(table: DataFrame, modes: Sequence[str]) -> DataFrame:
     )
     assembler = VectorAssembler(inputCols=["_measures", "one_hot", "_codes"], outputCol="_vector")
     # The assembler names every position in the schema, which each task and file would carry along.
-    size = len(MEASURES) + size_of(table, "one_hot") + len(codes)
-    assembled = assembler.transform(parts).select("*", sized(F.col("_vector"), "features", size))
-    return assembled.drop("_measures", "_codes", "_vector")
+    width = size_of(table, "one_hot")
+    size = len(MEASURES) + width + len(codes)
+    one_hot = [len(MEASURES), width, len(ONE_HOT_FEATURES)]
+    vector = sized(F.col("_vector"), "features", size, one_hot=one_hot)
+    return assembler.transform(parts).select("*", vector).drop("_measures", "_codes", "_vector")
 
 
 def _codes(modes: Sequence[str]) -> list[str]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from railtide.defaults import COUNT_KEY
 from railtide.model.deep_forest import DeepForest
+from railtide.model.ensembles import BinnedBoosting, BinnedForest
 from railtide.operators.encoding import ONE_HOT_FEATURES
 
 SEED = 42
@@ -26,11 +27,10 @@ _PASSES_PER_CHECKPOINT = 10
 def random_forest(trees: int = FOREST_TREES, depth: int = FOREST_DEPTH) -> RandomForestRegressor:
     """Bootstrapped trees that may split on every input.
 
-    Each row's place in every tree is kept between passes, so that no pass ships the trees or walks
-    them from their roots. The places are checkpointed to the shared folder, which bounds what a
-    lost executor has to redo.
+    Counts are fitted on compact blocks. Where MLlib does the fit instead, as for rows without a
+    count's key, each row's place in every tree is kept between passes and checkpointed.
     """
-    return RandomForestRegressor(
+    return BinnedForest(
         labelCol="ridership",
         numTrees=trees,
         maxDepth=depth,
@@ -56,7 +56,7 @@ def deep_forest(one_hot: range, trees: int = FOREST_TREES) -> DeepForest:
 def boosted_trees(
     trees: int = BOOSTED_TREES, depth: int = 4, learning_rate: float = 0.2
 ) -> GBTRegressor:
-    return GBTRegressor(
+    return BinnedBoosting(
         labelCol="ridership", maxIter=trees, maxDepth=depth, stepSize=learning_rate, seed=SEED
     )
 

@@ -17,7 +17,7 @@ import numpy as np
 
 LEAF = -1
 
-_POISSON_STEPS = np.cumsum([exp(-1) / factorial(count) for count in range(18)])
+POISSON_STEPS = np.cumsum([exp(-1) / factorial(count) for count in range(18)])
 
 # So many rows fit a core's own cache.
 _BUNDLE_ROWS = 1024
@@ -65,7 +65,7 @@ def mix(keys: np.ndarray) -> np.ndarray:
 
 def draws(row_keys: np.ndarray, seed: int) -> np.ndarray:
     """How often a bootstrap draws each row: Poisson with mean 1, so rows need no coordination."""
-    return np.searchsorted(_POISSON_STEPS, _fraction(mix(row_keys ^ seed)))
+    return np.searchsorted(POISSON_STEPS, _fraction(mix(row_keys ^ seed)))
 
 
 def child_keys(keys: np.ndarray) -> np.ndarray:

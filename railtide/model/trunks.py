@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -134,6 +134,20 @@ class Router:
         return self.rows.mapInArrow(each, f"tree int, {schema}")
 
 
+def for_routing(dataset: DataFrame, row: Column, key: Column, label: Column) -> DataFrame:
+    """The columns that a ``Router`` reads. A dense vector is given its positions."""
+    vector = F.unwrap_udt("features")
+    size = F.coalesce(vector["size"], F.size(vector["values"]))
+    return dataset.select(
+        row.cast("long").alias("row"),
+        key.cast("long").alias("key"),
+        label.cast("double").alias("label"),
+        size.alias("size"),
+        F.coalesce(vector["indices"], F.sequence(F.lit(0), size - 1)).alias("indices"),
+        vector["values"].alias("values"),
+    )
+
+
 def grow_trunks(router: Router, seeds: dict[int, int], subtree_rows: int) -> dict[int, Trunk]:
     """Split every node that has more than ``subtree_rows`` drawn rows, as far as it can be split.
 
