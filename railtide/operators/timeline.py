@@ -13,6 +13,7 @@ from railtide.functions.numbers import total_of
 from railtide.operators.lookup import Lookup, attach
 from railtide.operators.ordering import OrderedGroups
 from railtide.operators.panel import ObservedDates, slot_sums, trailing_mean, with_rolling_mean
+from railtide.operators.skew import in_bounded_tasks
 
 # Rows that share an hour keep the order in which they were loaded.
 TIME_ORDER = ("hour_index", "row_id")
@@ -75,6 +76,10 @@ def clock_lags(counts: DataFrame) -> DataFrame:
 
     Rows are summed first, so a pair brings one row per hour to the window.
     """
+    return in_bounded_tasks(counts, PAIR, _clock_lags)
+
+
+def _clock_lags(counts: DataFrame) -> DataFrame:
     totals = counts.groupBy(*PAIR, hour_index().alias("hour_index")).agg(
         F.min(hour_timestamp()).alias("ts"), total_of("ridership").alias("total")
     )
