@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from railtide.defaults import ROLLING_DATES, SERIES, SLOT
+from railtide.defaults import PAIR, ROLLING_DATES, SERIES, SLOT
 from railtide.functions.numbers import total_of
+from railtide.operators.skew import in_bounded_tasks
 from railtide.sources.literals import literal_array, one_row
 
 _EPOCH = date(1970, 1, 1)
@@ -73,7 +74,8 @@ def count_dates(rows: DataFrame) -> Column:
 
 def daily_totals(counts: DataFrame) -> DataFrame:
     """One row per slot with its summed ridership as ``total``."""
-    return counts.groupBy(*SLOT).agg(total_of("ridership").alias("total"))
+    total = total_of("ridership").alias("total")
+    return in_bounded_tasks(counts, PAIR, lambda rows: rows.groupBy(*SLOT).agg(total))
 
 
 def slot_sums(counts: DataFrame) -> DataFrame:

@@ -52,3 +52,9 @@ def test_clock_lags_take_a_task_for_each_share_of_rows(spark, counts_dir, small_
     found = history.clock_lags(spark, counts_dir)
     assert shuffles(found) == [DEALT_BY_PAIR]
     assert_matches_sql(found, history_sql.CLOCK_LAGS, counts_dir)
+
+
+def test_daily_totals_take_a_task_for_each_share(spark, counts_dir, small_tasks, shuffles):
+    found = history.daily_totals(spark, counts_dir)
+    assert shuffles(found) == [DEALT_BY_PAIR]
+    assert_matches_sql(found, history_sql.DAILY_TOTALS, counts_dir)
