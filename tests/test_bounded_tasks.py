@@ -58,3 +58,9 @@ def test_daily_totals_take_a_task_for_each_share(spark, counts_dir, small_tasks,
     found = history.daily_totals(spark, counts_dir)
     assert shuffles(found) == [DEALT_BY_PAIR]
     assert_matches_sql(found, history_sql.DAILY_TOTALS, counts_dir)
+
+
+def test_the_panel_is_filled_where_it_is_summed(spark, counts_dir, small_tasks, shuffles):
+    found = history.dense_panel(spark, counts_dir)
+    assert shuffles(found) == [DEALT_BY_PAIR]
+    assert_matches_sql(found, history_sql.DENSE_PANEL, counts_dir)
