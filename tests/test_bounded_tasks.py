@@ -64,3 +64,9 @@ def test_the_panel_is_filled_where_it_is_summed(spark, counts_dir, small_tasks,
     found = history.dense_panel(spark, counts_dir)
     assert shuffles(found) == [DEALT_BY_PAIR]
     assert_matches_sql(found, history_sql.DENSE_PANEL, counts_dir)
+
+
+def test_means_are_taken_where_the_totals_are(spark, counts_dir, small_tasks, shuffles):
+    found = history.rolling_mean(spark, counts_dir)
+    assert shuffles(found) == [DEALT_BY_PAIR]
+    assert_matches_sql(found, history_sql.ROLLING_MEAN, counts_dir)
