@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railtide.operators.skew import ROWS_PER_TASK_SETTING, in_bounded_tasks
-from railtide.plans import history, history_sql
+from railtide.plans import history, history_sql, maintenance, maintenance_sql
 from tests.support import assert_matches_sql, settings, tuples, write_tables
 
 # Counts made up for the tests: 1,200 rows of 12 pairs.
@@ -70,3 +70,9 @@ def test_means_are_taken_where_the_totals_are(spark, counts_dir, small_tasks, sh
     found = history.rolling_mean(spark, counts_dir)
     assert shuffles(found) == [DEALT_BY_PAIR]
     assert_matches_sql(found, history_sql.ROLLING_MEAN, counts_dir)
+
+
+def test_stored_sums_are_updated_in_several_tasks(spark, counts_dir, small_tasks, tmp_path):
+    found = maintenance.incremental_statistics(spark, counts_dir, output_dir=tmp_path, load_ends=[])
+    assert len(list(tmp_path.glob("series_sums/*.parquet"))) > 4
+    assert_matches_sql(found, maintenance_sql.INCREMENTAL_STATISTICS, counts_dir)
