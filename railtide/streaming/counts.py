@@ -12,6 +12,7 @@ from railtide.functions.text import any_null
 from railtide.operators.counts import as_days, complete, keyed, of_pairs
 from railtide.operators.incremental import merge_by_date
 from railtide.operators.recent import pair_tails
+from railtide.operators.skew import in_bounded_tasks
 from railtide.sources.published import PublishedTable, read_published
 from railtide.sources.tables import Tables
 from railtide.sources.workspace import output_folder, stage
@@ -52,22 +53,28 @@ def stream_origin_load(
     table = PublishedTable(spark, f"{output_folder(spark, output_dir)}/origin_load", by_date=True)
 
     def add(batch: DataFrame, progress: Progress) -> None:
-        hours = (
-            as_days(batch)
-            .where(~any_null("origin", "date", "hour", "ridership"))
-            .groupBy("origin", hour_timestamp().alias("ts"))
+        rows = as_days(batch).where(~any_null("origin", "date", "hour", "ridership"))
+        windows = origin_windows(rows, window_hours)
+        merge_by_date(table, windows, _adding("passengers"), **progress)
+
+    consume(Tables(spark, data_dir), "ridership_history", add, table, interval)
+    return table.read().drop("date")
+
+
+def origin_windows(counts: DataFrame, window_hours: int) -> DataFrame:
+    """The ``passengers`` of each origin in every window that holds one of its counts."""
+    start = F.window("ts", f"{window_hours} hours", "1 hour")["start"]
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("origin", hour_timestamp().alias("ts"))
             .agg(F.sum("ridership").alias("passengers"))
-        )
-        start = F.window("ts", f"{window_hours} hours", "1 hour")["start"]
-        windows = (
-            hours.groupBy("origin", start.alias("window_start"))
+            .groupBy("origin", start.alias("window_start"))
             .agg(F.sum("passengers").alias("passengers"))
             .withColumn("date", F.to_date("window_start"))
         )
-        merge_by_date(table, windows, _adding("passengers"), **progress)
 
-    consume(Tables(spark, data_dir), "ridership_history", add, table, interval)
-    return table.read().drop("date")
+    return in_bounded_tasks(counts, ["origin"], summed)
 
 
 def stream_pair_lags(

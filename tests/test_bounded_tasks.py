@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from railtide.operators.skew import ROWS_PER_TASK_SETTING, in_bounded_tasks
 from railtide.plans import history, history_sql, maintenance, maintenance_sql
+from railtide.sources.tables import Tables
+from railtide.streaming.counts import origin_windows
 from tests.support import assert_matches_sql, settings, tuples, write_tables
 
 # Counts made up for the tests: 1,200 rows of 12 pairs.
@@ -76,3 +78,9 @@ def test_stored_sums_are_updated_in_several_tasks(spark, counts_dir, small_tasks
     found = maintenance.incremental_statistics(spark, counts_dir, output_dir=tmp_path, load_ends=[])
     assert len(list(tmp_path.glob("series_sums/*.parquet"))) > 4
     assert_matches_sql(found, maintenance_sql.INCREMENTAL_STATISTICS, counts_dir)
+
+
+def test_a_batch_is_dealt_by_origin_before_it_is_summed(spark, counts_dir, small_tasks, shuffles):
+    windows = origin_windows(Tables(spark, counts_dir).ridership, 3)
+    assert shuffles(windows)[-1] == ("origin", "12")
+    assert windows.agg(F.sum("passengers")).first()[0] == 3 * sum(row[-1] for row in COUNTS)
