@@ -77,7 +77,7 @@ class BucketedCounts:
 
         The statistics are nested by pair, so they travel to the buckets and the counts stay put.
         """
-        sums = series_sums(self.whole)
+        sums = series_sums(self.whole, by_pair=True)
         sums = checkpoint(sums if self.cut is None else sums.union(series_sums(self.cut)))
         statistics = series_statistics(sums, F.lit(self.dates.count))
         series = Lookup.of(statistics.select(*SERIES, *_STATISTICS), *SERIES)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from railtide.operators.lookup import Lookup, attach
-from railtide.operators.skew import HotKeys, find_hot_keys
+from railtide.operators.skew import HotKeys, bounded_tasks, find_hot_keys
 from railtide.sources.literals import literal_array
 from railtide.sources.workspace import checkpoint, stage
 
@@ -28,12 +28,14 @@ class OrderedGroups:
     A hot key is cut into consecutive blocks that are sorted in separate tasks. Results are
     exactly those of one window per key: each block borrows the last rows and the row count
     of the blocks before it. ``cut_rows`` holds the rows of the keys that were cut, if any.
+    With ``tasks``, the rows have yet to be dealt to that many.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     cut_rows: DataFrame | None = None
+    tasks: int | None = None
 
     @classmethod
     def of(
@@ -45,42 +47,54 @@ class OrderedGroups:
     ) -> OrderedGroups:
         """``sums``, with the keys and their number of ``rows``, spares a pass to count them."""
         whole_rows, cut_rows = cut_hot_keys(rows, keys, order, sums)
+        total = rows.count() if sums is None else sums.agg(F.sum("rows")).first()[0]
+        tasks = bounded_tasks(rows, total or 0)
         if cut_rows is None:
-            return cls(rows, keys, order)
+            return cls(rows, keys, order, tasks=tasks)
         blocks = whole_rows.withColumn(_BLOCK, F.lit(0)).unionByName(cut_rows)
-        return cls(blocks, keys, order, cut_rows)
+        return cls(blocks, keys, order, cut_rows, tasks)
 
     @property
     def partition(self) -> list[str]:
         """The columns that one task's share of a key has in common."""
         return [*self.keys] if self.cut_rows is None else [*self.keys, _BLOCK]
 
+    def dealt(self) -> OrderedGroups:
+        """The rows in their tasks. All later windows share this one shuffle."""
+        if self.tasks is None:
+            return self
+        return replace(self, rows=self.rows.repartition(self.tasks, *self.partition), tasks=None)
+
     def with_lags(self, **lags: tuple[str, int]) -> OrderedGroups:
         """Add ``name=(column, n)``: the column's value ``n`` rows earlier, or null."""
         window = Window.partitionBy(*self.partition).orderBy(*self.order)
         lagged = {name: F.lag(column, n).over(window) for name, (column, n) in lags.items()}
         if self.cut_rows is None:
-            return replace(self, rows=self.rows.withColumns(lagged))
+            groups = self.dealt()
+            return replace(groups, rows=groups.rows.withColumns(lagged))
         reach = max(n for _, n in lags.values())
         tails = last_rows(self.cut_rows, self.partition, self.order, reach, rank="_borrowed")
         blocks_reached = math.ceil(reach / _MARKS_PER_BLOCK)
         borrowers = F.sequence(F.col(_BLOCK) + 1, F.col(_BLOCK) + blocks_reached)
         borrowed = tails.withColumn(_BLOCK, F.explode(borrowers))
-        rows = self.rows.unionByName(borrowed, allowMissingColumns=True).withColumns(lagged)
-        return replace(self, rows=rows.where(F.col("_borrowed").isNull()).drop("_borrowed"))
+        both = self.rows.unionByName(borrowed, allowMissingColumns=True)
+        groups = replace(self, rows=both).dealt()
+        rows = groups.rows.withColumns(lagged)
+        return replace(groups, rows=rows.where(F.col("_borrowed").isNull()).drop("_borrowed"))
 
     def with_position(self, name: str) -> OrderedGroups:
         """Add each row's place within its key, from 1."""
         window = Window.partitionBy(*self.partition).orderBy(*self.order)
-        rows = self.rows.withColumn(name, F.row_number().over(window).cast("long"))
+        groups = self.dealt()
+        rows = groups.rows.withColumn(name, F.row_number().over(window).cast("long"))
         if self.cut_rows is None:
-            return replace(self, rows=rows)
+            return replace(groups, rows=rows)
         sizes = self.cut_rows.groupBy(*self.partition).count()
         so_far = F.sum("count").over(Window.partitionBy(*self.keys).orderBy(_BLOCK))
         offsets = sizes.select(*self.partition, (so_far - F.col("count")).alias("_before"))
         rows = rows.join(offsets, self.partition, "left")
         position = F.col(name) + F.coalesce("_before", F.lit(0))
-        return replace(self, rows=rows.withColumn(name, position).drop("_before"))
+        return replace(groups, rows=rows.withColumn(name, position).drop("_before"))
 
     def result(self) -> DataFrame:
         return self.rows.drop(_BLOCK)

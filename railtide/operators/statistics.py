@@ -14,6 +14,7 @@ from railtide.functions.numbers import exact_square, population_std, total_of
 from railtide.functions.text import pair_key
 from railtide.operators.lookup import Lookup, attach
 from railtide.operators.panel import ObservedDates, slot_sums
+from railtide.operators.skew import in_bounded_tasks
 
 ORIGIN_HOUR = ("origin", "hour")
 
@@ -25,12 +26,15 @@ def pair_sums(counts: DataFrame) -> DataFrame:
     )
 
 
-def series_sums(counts: DataFrame, *more: Column) -> DataFrame:
+def series_sums(counts: DataFrame, *more: Column, by_pair: bool = False) -> DataFrame:
     """All that statistics and encoders need to know of the counts, from one pass over them.
 
     Each series has its number of ``rows`` and ``peak_rows``, its ``passengers``, and the
     sum of the ``squares`` of its daily totals. ``more`` are aggregates over ``slot_sums``.
+    Counts that are partitioned ``by_pair`` already are summed where they are.
     """
+    if not by_pair:
+        return in_bounded_tasks(counts, PAIR, lambda rows: series_sums(rows, *more, by_pair=True))
     return slot_sums(counts).groupBy(*SERIES).agg(
         F.sum("rows").alias("rows"),
         F.sum(F.when(is_peak(), F.col("rows")).otherwise(0)).alias("peak_rows"),
@@ -70,6 +74,23 @@ def series_statistics(sums: DataFrame, date_count: Column) -> DataFrame:
     )
 
 
+def attach_series(
+    rows: DataFrame, series: DataFrame, sums: DataFrame, pairs: DataFrame | None = None
+) -> DataFrame:
+    """Give rows the columns of their ``series`` and ``pairs``; drop those of pairs without series.
+
+    The series are nested by pair, so rows that are partitioned by pair are not shuffled again.
+    """
+    values = [name for name in series.columns if name not in SERIES]
+    nested = series.groupBy(*PAIR).agg(F.collect_list(F.struct("hour", *values)).alias("_series"))
+    nested = nested.withColumn("_hours", F.col("_series.hour"))
+    if pairs is not None:
+        nested = nested.join(pairs, list(PAIR), "left")
+    own = F.get("_series", F.array_position("_hours", F.col("hour")).cast("int") - 1)
+    joined = attach(rows, Lookup.of(nested, *PAIR), how="inner", sums=sums)
+    return joined.withColumns({name: own[name] for name in values}).drop("_series", "_hours")
+
+
 @dataclass(frozen=True)
 class DemandStatistics:
     """``pair_freq``, ``weekly_pattern_std`` and ``avg_ridership_origin_hour``, a table each."""

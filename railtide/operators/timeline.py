@@ -55,7 +55,7 @@ class Timeline:
         A pair that is whole in its task needs only a window. A pair that was cut into
         blocks gets the mean from its daily totals instead.
         """
-        groups = self.groups
+        groups = self.groups.dealt()
         mean = trailing_mean("ridership", [*groups.partition, "hour"])
         rows = dates.with_rank(groups.rows).withColumn("roll7_mean_od", mean).drop("date_rank")
         if groups.cut_rows is not None:

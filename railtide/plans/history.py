@@ -11,7 +11,6 @@ from railtide.functions.text import any_null
 from railtide.operators import panel, statistics, timeline
 from railtide.operators.bucketed import BucketedCounts
 from railtide.operators.counts import as_days, complete, keyed, through
-from railtide.operators.lookup import Lookup, attach
 from railtide.operators.panel import ObservedDates
 from railtide.operators.recent import pair_tails
 from railtide.operators.skew import shuffle_partitions
@@ -74,11 +73,10 @@ def attach_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _keyed_counts(spark, data_dir)
     dates = ObservedDates.of(rows)
     sums = checkpoint(statistics.series_sums(rows))
-    series = Lookup.of(statistics.series_statistics(sums, F.lit(dates.count)), *SERIES)
+    names = ("weekly_pattern_std", "avg_ridership_origin_hour")
+    series = statistics.series_statistics(sums, F.lit(dates.count)).select(*SERIES, *names)
     means = Timeline.of(rows, sums).with_rolling_mean(dates).result()
-    return attach(means, series, sums=sums).select(
-        "row_id", "roll7_mean_od", "weekly_pattern_std", "avg_ridership_origin_hour"
-    )
+    return statistics.attach_series(means, series, sums).select("row_id", "roll7_mean_od", *names)
 
 
 def bucketed_history_features(

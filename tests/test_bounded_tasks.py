@@ -84,3 +84,10 @@ def test_a_batch_is_dealt_by_origin_before_it_is_summed(spark, counts_dir, small
     windows = origin_windows(Tables(spark, counts_dir).ridership, 3)
     assert shuffles(windows)[-1] == ("origin", "12")
     assert windows.agg(F.sum("passengers")).first()[0] == 3 * sum(row[-1] for row in COUNTS)
+
+
+def test_statistics_travel_to_the_counts(spark, counts_dir, small_tasks, shuffles):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = history.attach_statistics(spark, counts_dir)
+        assert shuffles(found) == [DEALT_BY_PAIR] * 2
+        assert_matches_sql(found, history_sql.ATTACH_STATISTICS, counts_dir)
