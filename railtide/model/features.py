@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from railtide.concurrency import side_by_side
 from railtide.defaults import COUNT_KEY, PAIR, SERIES, SLOT
 from railtide.functions.calendar import hour_index
+from railtide.functions.text import pair_key
 from railtide.operators.counts import (
     between_known_stations,
     complete,
@@ -28,7 +29,7 @@ from railtide.operators.panel import ObservedDates
 from railtide.operators.point_in_time import HISTORY_INPUTS, PointInTimeHistory
 from railtide.operators.recent import RecentHistory, history_inputs
 from railtide.operators.skew import tasks_for
-from railtide.operators.statistics import DemandStatistics, series_sums
+from railtide.operators.statistics import DemandStatistics, attach_series, series_sums
 from railtide.operators.timeline import Timeline
 from railtide.sources.tables import Tables
 from railtide.sources.workspace import checkpoint, stage
@@ -107,10 +108,13 @@ class CountFeatures:
 
     def table(self, encode: Encode = _unencoded) -> DataFrame:
         """One row per usable count. It is ordered while still narrow, and only now widened."""
-        known = self.statistics.attach_to(self.sums.select(*SERIES))
-        series = Lookup.of(_with_pairs(known, encode(self.pairs)), *SERIES)
-        widened = attach(self.rows, series, how="inner", sums=self.sums)
-        return self.network.with_day_features(widened)
+        pairs = encode(self.pairs).withColumn("orig_dest_pair", pair_key())
+        return self.network.with_day_features(self.with_statistics(pairs))
+
+    def with_statistics(self, pairs: DataFrame | None = None) -> DataFrame:
+        """The usable counts with all history inputs, and with any columns of their ``pairs``."""
+        known = self.statistics.attach_to(self.sums.select(*SERIES)).drop("orig_dest_pair")
+        return attach_series(self.rows, known, self.sums, pairs)
 
     def for_requests(self, cutoff: date) -> RequestFeatures:
         """What requests get to see: the counts through ``cutoff``."""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railtide.operators.skew import ROWS_PER_TASK_SETTING, in_bounded_tasks
-from railtide.plans import history, history_sql, maintenance, maintenance_sql
+from railtide.plans import encoding, history, history_sql, maintenance, maintenance_sql
 from railtide.sources.tables import Tables
 from railtide.streaming.counts import origin_windows
 from tests.support import assert_matches_sql, settings, tuples, write_tables
@@ -91,3 +91,9 @@ def test_statistics_travel_to_the_counts(spark, counts_dir, small_tasks, shuffle
         found = history.attach_statistics(spark, counts_dir)
         assert shuffles(found) == [DEALT_BY_PAIR] * 2
         assert_matches_sql(found, history_sql.ATTACH_STATISTICS, counts_dir)
+
+
+def test_features_travel_to_the_counts(spark, odd_dir, shuffles):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        keys = [keys for keys, _ in shuffles(encoding.feature_table(spark, odd_dir))]
+    assert keys == ["origin, destination"] * 2
