@@ -126,9 +126,11 @@ class Encoders:
 
 def measures() -> Column:
     """The ``MEASURES`` as an array of doubles without nulls."""
-    # The lambda also keeps Spark from fusing this wide projection with the joins before it
-    # into a single generated method, which would be too long for the JVM to compile.
-    return F.transform(_as_doubles(MEASURES), lambda value: F.coalesce(value, F.lit(MISSING)))
+    first, *others = (F.coalesce(F.col(name).cast("double"), F.lit(MISSING)) for name in MEASURES)
+    # The lambda keeps Spark from fusing this wide projection with the joins before it into a single
+    # generated method, which would be too long for the JVM to compile. Whatever it reads is
+    # interpreted, so it gets only one value.
+    return F.concat(F.transform(F.array(first), lambda value: value), F.array(*others))
 
 
 def with_input_vector(table: DataFrame, modes: Sequence[str]) -> DataFrame:

@@ -97,9 +97,7 @@ class OneHotEncoder:
 
 def hot_positions() -> Column:
     """From ``category_positions`` and ``is_peak``: the positions that are 1, ascending."""
-    at = F.col("category_positions")
-    combo = F.when(F.col("is_peak"), at["in_peak"]).otherwise(at["off_peak"])
-    return F.array_compact(F.array(*(at[feature] for feature in ONE_HOT_FEATURES[:-1]), combo))
+    return F.array_compact(F.array(*_category_positions()))
 
 
 def one_hot_vector(width: int) -> Column:
@@ -110,16 +108,13 @@ def one_hot_vector(width: int) -> Column:
 
 def indicators(width: int) -> Column:
     """An array of ``width`` numbers that is 1 at the ``hot_positions`` and 0 elsewhere."""
-
-    def padded(so_far: Column, size: Column) -> Column:
-        return F.concat(so_far, F.array_repeat(F.lit(0.0), size - F.size(so_far)))
-
-    return F.aggregate(
-        hot_positions(),
-        F.array().cast("array<double>"),
-        lambda so_far, position: F.concat(padded(so_far, position), F.array(F.lit(1.0))),
-        lambda so_far: padded(so_far, F.lit(width)),
-    )
+    # Without lambdas, which Spark interprets, and with one copy of each part.
+    parts, filled = [], F.lit(0)
+    for position in _category_positions():
+        parts.append(F.array_repeat(F.lit(0.0), F.coalesce(position - filled, F.lit(0))))
+        parts.append(F.array_repeat(F.lit(1.0), position.isNotNull().cast("int")))
+        filled = F.coalesce(position + 1, filled)
+    return F.concat(*parts, F.array_repeat(F.lit(0.0), width - filled))
 
 
 @dataclass(frozen=True)
@@ -167,6 +162,12 @@ class TargetEncoder:
         return [of_feature(f).on(f, **{name: "encoded"}) for f, name in TARGET_FEATURES.items()]
 
 
+def _category_positions() -> list[Column]:
+    at = F.col("category_positions")
+    combo = F.when(F.col("is_peak"), at["in_peak"]).otherwise(at["off_peak"])
+    return [*(at[feature] for feature in ONE_HOT_FEATURES[:-1]), combo]
+
+
 def _column_name(feature: Column, category: Column) -> Column:
     return F.concat(feature, F.coalesce(F.concat(F.lit("="), category), F.lit(" is null")))
 
