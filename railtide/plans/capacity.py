@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtide.defaults import PAIR
+from railtide.defaults import PAIR, SERIES
 from railtide.functions.numbers import without_noise
 from railtide.operators.counts import complete
 from railtide.operators.lookup import Lookup, attach
 from railtide.operators.panel import ObservedDates, daily_totals
 from railtide.operators.routing import SEGMENT, segment_shares, segments
+from railtide.operators.skew import bounded_tasks
 from railtide.operators.statistics import pair_sums
 from railtide.sources.published import publish
 from railtide.sources.tables import Tables
@@ -33,9 +34,7 @@ def segment_loads(
 
     passengers, dates = F.sum("load"), ObservedDates.of(counts).count
     loads = (
-        attach(daily_totals(counts), shares, how="inner", sums=pairs)
-        .groupBy(*SEGMENT, "hour", "date")
-        .agg(F.sum(F.col("total") * F.col("share")).alias("load"))
+        daily_loads(daily_totals(counts), shares, pairs)
         .groupBy(*SEGMENT, "hour")
         .agg(
             without_noise(passengers).alias("passengers"),
@@ -44,3 +43,21 @@ def segment_loads(
         )
     )
     return publish(loads, f"{output}/segment_loads")
+
+
+def daily_loads(totals: DataFrame, shares: Lookup, pairs: DataFrame) -> DataFrame:
+    """The ``load`` of each segment, hour and date. ``pairs`` has each pair's number of ``rows``.
+
+    A series travels to each of its segments as one row with all its dates, so the names of the
+    stations are not shuffled again for every date.
+    """
+    days = F.sort_array(F.collect_list(F.struct("date", "total"))).alias("days")
+    series = totals.groupBy(*SERIES).agg(days).select(*SERIES, "days.date", "days.total")
+    visits = shares.table.join(pairs, list(PAIR)).agg(F.sum("rows")).first()[0]
+    return (
+        attach(series, shares, how="inner", sums=pairs.withColumn("rows", F.lit(1)))
+        .repartition(bounded_tasks(totals, visits or 0), *SEGMENT, "hour")
+        .select(*SEGMENT, "hour", "share", "total", F.posexplode("date").alias("place", "date"))
+        .groupBy(*SEGMENT, "hour", "date")
+        .agg(F.sum(F.get("total", "place") * F.col("share")).alias("load"))
+    )

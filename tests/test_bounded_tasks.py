@@ -1,13 +1,17 @@
 """Jobs over all counts take more tasks for more rows, and move the counts only once."""
 
 import re
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from railtide.defaults import PAIR
+from railtide.operators.lookup import Lookup
 from railtide.operators.skew import ROWS_PER_TASK_SETTING, in_bounded_tasks
-from railtide.plans import encoding, history, history_sql, maintenance, maintenance_sql
+from railtide.operators.statistics import pair_sums
+from railtide.plans import capacity, encoding, history, history_sql, maintenance, maintenance_sql
 from railtide.sources.tables import Tables
 from railtide.streaming.counts import origin_windows
 from tests.support import assert_matches_sql, settings, tuples, write_tables
@@ -97,3 +101,15 @@ def test_features_travel_to_the_counts(spark, odd_dir, shuffles):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
         keys = [keys for keys, _ in shuffles(encoding.feature_table(spark, odd_dir))]
     assert keys == ["origin, destination"] * 2
+
+
+def test_a_series_reaches_a_segment_with_all_its_dates(spark, counts_dir, small_tasks, shuffles):
+    pairs = pair_sums(Tables(spark, counts_dir).ridership)
+    shares = pairs.selectExpr(*PAIR, "origin AS from_station", "'H' AS to_station", ".5D AS share")
+    totals = history.daily_totals(spark, counts_dir)
+    loads = capacity.daily_loads(totals, Lookup.of(shares, *PAIR), pairs)
+    assert shuffles(loads) == [("from_station, to_station, hour", "12"), DEALT_BY_PAIR]
+    expected = Counter()
+    for _, origin, _, day, hour, passengers in COUNTS:
+        expected[origin, "H", hour, day] += passengers / 2
+    assert tuples(loads) == sorted((*key, load) for key, load in expected.items())
