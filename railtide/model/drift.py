@@ -3,17 +3,17 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from railtide.functions.numbers import without_noise
 from railtide.model.inputs import MEASURES, measures
 from railtide.sources.literals import literal_array, literal_table
+from railtide.sources.workspace import stage
 
 # Each side is summarised by this many quantiles, which places any share to within 0.001.
 _QUANTILES = 1000
-_SKETCH_ACCURACY = 5000
 _NO_ROWS = Row(rows=0, mean=None, low=None, high=None, quantiles=None, outside=None)
 
 
@@ -39,28 +39,51 @@ def measure_drift(training: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _profiles(table: DataFrame, against: Sequence[Row]) -> list[Row]:
     """A summary of each measure, with the share of its values outside the other side's range."""
-    shares = literal_array([(n + 0.5) / _QUANTILES for n in range(_QUANTILES)], DoubleType())
     low, high = (
         literal_array([profile[end] for profile in against], DoubleType())[F.col("place")]
         for end in ("low", "high")
     )
-    rounded = F.rint(F.col("value") * 1e9) / 1e9
-    profiles = (
-        table.select(F.posexplode(measures()).alias("place", "value"))
-        .groupBy("place")
-        .agg(
-            F.count("*").alias("rows"),
-            without_noise(F.avg("value")).alias("mean"),
-            F.min(rounded).alias("low"),
-            F.max(rounded).alias("high"),
-            F.percentile_approx(rounded, shares, _SKETCH_ACCURACY).alias("quantiles"),
-            F.avg((~rounded.between(low, high)).cast("double")).alias("outside"),
-        )
+    values = table.select(F.posexplode(measures()).alias("place", "value"))
+    counted = _with_ranks(stage(values.groupBy("place", "value").count()))
+    count, rounded = F.col("count"), F.rint(F.col("value") * 1e9) / 1e9
+
+    def quantiles_within(rank: Column) -> Column:
+        return F.floor(rank * _QUANTILES / F.col("rows") + 0.5).cast("int")
+
+    held = quantiles_within(F.col("rank")) - quantiles_within(F.col("rank") - count)
+    quantiles = F.collect_list(F.when(held > 0, F.array_repeat(rounded, held)))
+    profiles = counted.groupBy("place").agg(
+        F.sum(count).alias("rows"),
+        without_noise(F.sum(F.col("value") * count) / F.sum(count)).alias("mean"),
+        F.min(rounded).alias("low"),
+        F.max(rounded).alias("high"),
+        F.sort_array(F.flatten(quantiles)).alias("quantiles"),
+        (F.sum((~rounded.between(low, high)).cast("int") * count) / F.sum(count)).alias("outside"),
     )
     found = {profile.place: profile for profile in profiles.collect()}
     return [found.get(place, _NO_ROWS) for place in range(len(MEASURES))]
 
 
+def _with_ranks(counted: DataFrame) -> DataFrame:
+    """Add the ``rows`` of each value's measure, and as ``rank`` how many are no greater.
+
+    The values are sorted in ranges. Only the sizes of those are brought together.
+    """
+    ranges = counted.repartitionByRange("place", "value")
+    placed = stage(ranges.withColumn("part", F.spark_partition_id()))
+    measure, size = Window.partitionBy("place"), F.col("size")
+    offsets = placed.groupBy("place", "part").agg(F.sum("count").alias("size"))
+    offsets = offsets.withColumns(
+        {
+            "before": F.sum(size).over(measure.orderBy("part")) - size,
+            "rows": F.sum(size).over(measure),
+        }
+    )
+    within = F.sum("count").over(Window.partitionBy("place", "part").orderBy("value"))
+    joined = placed.join(F.broadcast(offsets), ["place", "part"])
+    return joined.withColumn("rank", F.col("before") + within)
+
+
 def _distance(one: Row, other: Row) -> float | None:
     if not (one.rows and other.rows):
         return None
