@@ -7,8 +7,9 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from railtide.defaults import PAIR
+from railtide.defaults import PAIR, SLOT
 from railtide.operators.lookup import Lookup
+from railtide.operators.point_in_time import PointInTimeHistory
 from railtide.operators.skew import ROWS_PER_TASK_SETTING, in_bounded_tasks
 from railtide.operators.statistics import pair_sums
 from railtide.plans import capacity, encoding, history, history_sql, maintenance, maintenance_sql
@@ -113,3 +114,12 @@ def test_a_series_reaches_a_segment_with_all_its_dates(spark, counts_dir, small_
     for _, origin, _, day, hour, passengers in COUNTS:
         expected[origin, "H", hour, day] += passengers / 2
     assert tuples(loads) == sorted((*key, load) for key, load in expected.items())
+
+
+def test_past_slots_are_shuffled_once_for_any_number_of_pairs(
+    spark, counts_dir, small_tasks, shuffles
+):
+    counts = Tables(spark, counts_dir).ridership
+    past, asked = PointInTimeHistory.of(counts), counts.select(*SLOT)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert shuffles(past._along_pairs(asked, past._calendar(asked))) == [("_key_hash", "24")]
