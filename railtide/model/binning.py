@@ -24,6 +24,7 @@ from railtide.sources.workspace import stage
 _BLOCK_ROWS = 250_000
 _BLOCKS_PER_TASK = 16
 _CODES_PER_BUNDLE = 256
+_GLANCE_ROWS = 8000
 
 # Thresholds have this many significant bits, which bounds the values that must be counted.
 _GRID_BITS = 12
@@ -194,19 +195,24 @@ def _bundled(counts: list, content: tuple, thresholds: list[np.ndarray], layout:
 
     bundles = []
     for cells, places in sorted(columns, key=lambda column: -len(column[0])):
-        offers = []
+        # A glance at some rows puts the bundles in order; whether one has room is decided on all.
+        offers, glance = [], slice(None, None, 1 + len(keys) // _GLANCE_ROWS)
         for number, (table, codes) in enumerate(bundles):
             if len(table) <= _CODES_PER_BUNDLE:
-                occurs = np.bincount(codes * len(cells) + places) > 0
-                if occurs.sum() <= _CODES_PER_BUNDLE:
-                    offers.append((occurs.sum() / len(table), number, occurs))
-        if not offers:
+                size = np.count_nonzero(np.bincount(codes[glance] * len(cells) + places[glance]))
+                if size <= _CODES_PER_BUNDLE:
+                    offers.append((size / len(table), number))
+        for _, number in sorted(offers):
+            table, codes = bundles[number]
+            joint = codes * len(cells) + places
+            occurs = np.bincount(joint) > 0
+            if occurs.sum() <= _CODES_PER_BUNDLE:
+                old, new = np.divmod(np.flatnonzero(occurs), len(cells))
+                renumbered = (np.cumsum(occurs, dtype=np.int32) - 1).take(joint)
+                bundles[number] = np.column_stack([table[old], cells[new]]), renumbered
+                break
+        else:
             bundles.append((cells[:, None], places.astype(np.int32)))
-            continue
-        _, number, occurs = min(offers)
-        (table, codes), (old, new) = bundles[number], np.divmod(np.flatnonzero(occurs), len(cells))
-        renumbered = (np.cumsum(occurs, dtype=np.int32) - 1).take(codes * len(cells) + places)
-        bundles[number] = np.column_stack([table[old], cells[new]]), renumbered
 
     tables, codes = zip(*bundles)
     sizes = np.array([len(table) for table in tables])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from railtide.defaults import COUNT_KEY
 from railtide.functions.vectors import sized, sparse_vector
-from railtide.model.binning import binned
+from railtide.model.binning import Block, binned, unpack
 from railtide.model.learners import boosted_trees, random_forest
 from railtide.model.trunks import Layout, for_routing
 from railtide.sources.workspace import stage
@@ -90,3 +90,15 @@ def test_binned_rows_do_not_grow_with_the_vocabulary(spark):
     blocks, cells = binned(rows, Layout(60_001, 1, 60_000, 1), bins=32)
     assert blocks.map(len).sum() < 10 * 20_000
     assert cells.threshold[:31] ** 2 == pytest.approx(np.arange(1, 32) * 20_000 / 32, abs=25)
+
+
+def test_blocks_hold_every_input_of_every_row(spark):
+    moduli = (2, 3, 7, 29, 31, 4)
+    vector = array_to_vector(F.array(*(F.col("id") % own for own in moduli)).cast("array<double>"))
+    table = spark.range(30_000, numPartitions=1).withColumn("features", vector)
+    blocks, cells = binned(for_routing(table, *[F.col("id")] * 3), Layout(6, 0, 0, 0), bins=32)
+    block, rows = Block(*unpack(blocks.first())), np.arange(30_000)
+    sums = np.zeros((1, len(cells.position)))
+    block.add_to(sums, rows, 0 * rows, block.labels)
+    expected = np.concatenate([np.bincount(rows % own, rows) for own in moduli])
+    assert len(block.codes) < 6 and sums[0, :-1].tolist() == expected.tolist()
