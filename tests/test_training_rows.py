@@ -1,5 +1,6 @@
 """What the learners are given: sparse inputs, dealt evenly by their content."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from statistics import median
@@ -49,6 +50,13 @@ def test_counts_without_ids_give_the_same_trees_in_any_order(spark, small_dir):
         assert trees_of(TrainingSet.of(tables, rearranged, training.features.network)) == expected
 
 
+def test_a_single_fit_stores_no_vectors_and_gives_the_same_trees(spark, odd_dir):
+    training = TrainingSet.of(Tables(spark, odd_dir))
+    found = trees_of(training)
+    assert "examples" not in vars(training)
+    assert found == trees_of(replace(training, reused=True))
+
+
 def test_very_many_copies_get_their_ids_in_several_tasks(spark):
     content = zip((*SLOT, "ridership"), ("A", "B", 8, date(2025, 5, 1), 1))
     copies = spark.range(200_001).select(*(F.lit(own).alias(name) for name, own in content))
