@@ -26,6 +26,8 @@ from railtide.model.trees import LEAF, POISSON_STEPS
 
 # How often a bootstrap draws a row, for each 16-bit hash.
 _DRAWS = np.searchsorted(POISSON_STEPS, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
+# A row is drawn at all if its whole 32-bit hash is at least this.
+_FIRST_DRAWN = int(np.searchsorted(_DRAWS, 1)) << 16
 
 # Residuals are multiples of one part in this many, so that their sums are exact too.
 _RESIDUAL_STEPS = 2.0**16
@@ -141,12 +143,17 @@ class _Walker:
     def drawn(self, number: int, nodes: Sequence[int]) -> tuple[np.ndarray, ...]:
         """A tree's drawn rows in some of its ends: which end, their weights and their labels."""
         tree, keys = self.trees[number], self.block.keys
-        places, weights = self._places(tree, nodes), np.ones(len(keys), np.uint8)
-        if tree.seed is not None:
-            weights = _DRAWS.take((keys ^ tree.seed >> 32) * (tree.seed & 0xFFFFFFFF | 1) >> 16)
-        rows = np.flatnonzero((places > 0) & (weights > 0))
-        groups = places.take(rows).astype(np.intp) - 1
-        return rows, groups, weights.take(rows), self._labels(number).take(rows)
+        places = self._places(tree, nodes)
+        if tree.seed is None:
+            rows = np.flatnonzero(places > 0)
+            weights = np.ones(len(rows), np.uint8)
+        else:
+            hashes = keys ^ tree.seed >> 32
+            hashes *= tree.seed & 0xFFFFFFFF | 1
+            rows = np.flatnonzero((places > 0) & (hashes >= _FIRST_DRAWN))
+            weights = _DRAWS.take(hashes.take(rows) >> 16)
+        groups = (places.take(rows) - 1).astype(np.intp)
+        return rows, groups, weights, self._labels(number).take(rows)
 
     def _labels(self, number: int) -> np.ndarray:
         """What a tree is fitted to: the labels, or the descent of the squared error so far."""

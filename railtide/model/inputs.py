@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtide.functions.vectors import size_of, sized
+from railtide.model.trunks import Layout
 from railtide.operators.encoding import (
     ONE_HOT_FEATURES,
     TARGET_FEATURES,
@@ -105,19 +106,26 @@ class Encoders:
 
     @cached_property
     def entries(self) -> Column:
-        """The same input as a struct with a sparse vector's fields, which is cheaper to build."""
-        codes, hot = _codes(self.modes), self.one_hot_positions
-        size, positions = hot.stop + len(codes), feature_positions()
-        indices = F.array(
-            *map(F.lit, range(hot.start)),
-            *(F.coalesce(position, F.lit(0)) + hot.start for position in positions),
-            *map(F.lit, range(hot.stop, size)),
+        """The same input as a struct of plain columns, which is cheaper to build, store and read.
+
+        It has the numbers in their order, and then each one-hot feature's position, or null.
+        """
+        first, *others = _measures()
+        numbers = zip(MEASURES, [_unfused(first)[0], *others], strict=True)
+        positions = zip(ONE_HOT_FEATURES, feature_positions(), strict=True)
+        fields = F.struct(
+            *(value.alias(name) for name, value in numbers),
+            *(F.expr(f"double(`{name}`) AS `{name}`") for name in _codes(self.modes)),
+            *(position.alias(name) for name, position in positions),
         )
-        ones = F.array(*(position.isNotNull().cast("double") for position in positions))
-        values = F.concat(measures(), ones, _as_doubles(codes))
-        fields = F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
-        one_hot = [hot.start, len(hot), len(positions)]
-        return sized(F.struct(*fields), "features", size, one_hot=one_hot)
+        size, *one_hot = self.shape
+        return sized(fields, "features", size, one_hot=one_hot)
+
+    @property
+    def shape(self) -> Layout:
+        hot = self.one_hot_positions
+        size = hot.stop + len(_codes(self.modes))
+        return Layout(size, hot.start, len(hot), len(ONE_HOT_FEATURES))
 
     @property
     def features(self) -> list[str]:
@@ -143,11 +151,8 @@ class Encoders:
 
 def measures() -> Column:
     """The ``MEASURES`` as an array of doubles without nulls."""
-    first, *others = (F.coalesce(F.col(name).cast("double"), F.lit(MISSING)) for name in MEASURES)
-    # The lambda keeps Spark from fusing this wide projection with the joins before it into a single
-    # generated method, which would be too long for the JVM to compile. Whatever it reads is
-    # interpreted, so it gets only one value.
-    return F.concat(F.transform(F.array(first), lambda value: value), F.array(*others))
+    first, *others = _measures()
+    return F.concat(_unfused(first), F.array(*others))
 
 
 def with_input_vector(table: DataFrame, modes: Sequence[str]) -> DataFrame:
@@ -170,6 +175,18 @@ def with_input_vector(table: DataFrame, modes: Sequence[str]) -> DataFrame:
     return assembler.transform(parts).select("*", vector).drop("_measures", "_codes", "_vector")
 
 
+def _measures() -> list[Column]:
+    return [F.coalesce(F.col(name).cast("double"), F.lit(MISSING)) for name in MEASURES]
+
+
+def _unfused(value: Column) -> Column:
+    """An array of just ``value``."""
+    # The lambda keeps Spark from fusing a wide projection with the joins before it into a single
+    # generated method, which would be too long for the JVM to compile. Whatever it reads is
+    # interpreted, so it gets only one value.
+    return F.transform(F.array(value), lambda own: own)
+
+
 def _codes(modes: Sequence[str]) -> list[str]:
     return [*TARGET_FEATURES.values(), *flags(modes)]
 

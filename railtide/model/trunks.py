@@ -68,6 +68,17 @@ class Layout(NamedTuple):
         records["hot"][rows, np.arange(len(rows)) - np.searchsorted(rows, rows)] = inputs
         return records
 
+    def columns(self, inputs: pa.StructArray) -> tuple[list[np.ndarray], np.ndarray]:
+        """The ``numbers`` and ``hot`` inputs of records, one array for each input or slot.
+
+        The struct has the numbers, and then each slot's place among the one-hot inputs, or null.
+        """
+        fields, count = inputs.flatten(), self.size - self.width
+        hot = np.empty((self.slots, len(inputs)), np.int32)
+        for own, places in zip(hot, fields[count:], strict=True):
+            own[:] = pc.add(places, count).fill_null(-1)
+        return [own.to_numpy(zero_copy_only=False) for own in fields[:count]], hot
+
 
 class Arrival(NamedTuple):
     """The rows of a block that reach some ends of one trunk, weighted by that tree's draw."""
@@ -135,14 +146,21 @@ class Router:
 
 
 def for_routing(dataset: DataFrame, row: Column, key: Column, label: Column) -> DataFrame:
-    """The columns that a ``Router`` reads. A dense vector is given its positions."""
-    is_struct = isinstance(dataset.schema["features"].dataType, StructType)
-    vector = F.col("features") if is_struct else F.unwrap_udt("features")
-    size = F.coalesce(vector["size"], F.size(vector["values"]))
-    return dataset.select(
+    """The columns that a ``Router`` reads. A dense vector is given its positions.
+
+    For binning, ``features`` may also be a struct for ``Layout.columns``, which stays as it is.
+    """
+    described = (
         row.cast("long").alias("row"),
         key.cast("long").alias("key"),
         label.cast("double").alias("label"),
+    )
+    if isinstance(dataset.schema["features"].dataType, StructType):
+        return dataset.select(*described, "features")
+    vector = F.unwrap_udt("features")
+    size = F.coalesce(vector["size"], F.size(vector["values"]))
+    return dataset.select(
+        *described,
         size.alias("size"),
         F.coalesce(vector["indices"], F.sequence(F.lit(0), size - 1)).alias("indices"),
         vector["values"].alias("values"),

@@ -4,6 +4,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
@@ -102,3 +103,27 @@ def test_blocks_hold_every_input_of_every_row(spark):
     block.add_to(sums, rows, 0 * rows, block.labels)
     expected = np.concatenate([np.bincount(rows % own, rows) for own in moduli])
     assert len(block.codes) < 6 and sums[0, :-1].tolist() == expected.tolist()
+
+
+def test_inputs_that_seldom_change_are_summed_once_per_run(spark):
+    inputs = "id % 29", "id div 300 % 31", "id div 500 % 23", "id div 700 % 30", "id div 900 % 19"
+    vector = array_to_vector(F.array(*map(F.expr, inputs)).cast("array<double>"))
+    table = spark.range(30_000, numPartitions=1).withColumn("features", vector)
+    blocks, cells = binned(for_routing(table, *[F.col("id")] * 3), Layout(5, 0, 0, 0), bins=32)
+    block, rows = Block(*unpack(blocks.first())), np.arange(0, 30_000, 7)
+    sums = np.zeros((3, len(cells.position)))
+    block.add_to(sums, rows, rows % 3, block.labels[rows])
+    columns = [column.to_numpy() for column in table.selectExpr(*inputs).toArrow()]
+    for group, found in enumerate(sums):
+        own = rows[rows % 3 == group]
+        expected = np.concatenate([np.bincount(column[own], own) for column in columns])
+        assert found[:-1].tolist() == expected.tolist()
+    assert block.having(29, 33).tolist() == np.packbits(columns[1] <= 4).tolist()
+    assert len(block.codes) == 1
+
+
+@pytest.mark.parametrize("value", ["NULL", "'NaN'", "'Infinity'"])
+def test_an_input_column_that_is_not_finite_is_an_error(spark, value):
+    table = spark.range(3).selectExpr("id", f"struct(if(id = 1, double({value}), 0D)) AS features")
+    with pytest.raises(PythonException, match="must be finite"):
+        binned(for_routing(table, *[F.col("id")] * 3), Layout(1, 0, 0, 0), bins=32)
