@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import cached_property
 
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from railtide.functions.numbers import rounded_passengers
 from railtide.functions.vectors import sized
 from railtide.model.features import CountFeatures, RequestFeatures
 from railtide.model.inputs import Encoders
+from railtide.model.walking import FlatForest
 from railtide.operators.counts import accepted, rejected
 from railtide.operators.lookup import Lookup
 from railtide.operators.recent import RecentHistory
@@ -66,6 +70,15 @@ class DemandModel:
     def stations(self) -> Lookup:
         return self.features.network.stations
 
+    @cached_property
+    def flat_forest(self) -> FlatForest:
+        """The regressor, which must be an MLlib forest, in the form that tasks walk."""
+        return FlatForest.of(self.regressor, self.encoders.shape)
+
+    @cached_property
+    def _forest_mean(self) -> Callable[[Column], Column]:
+        return self.flat_forest.predictor()
+
     def with_history(self, recent: RecentHistory, cutoff: date) -> DemandModel:
         """The same model, taking gaps, lags and rolling means from another history."""
         return replace(self, features=replace(self.features, recent=recent), cutoff=cutoff)
@@ -79,24 +92,30 @@ class DemandModel:
 
     def score(self, requests: DataFrame) -> DataFrame:
         """Add ``prediction`` to rows that name a slot. No row affects another."""
-        return self.predict(self.request_features(requests), *requests.columns)
+        return self.predict(self.request_inputs(requests), *requests.columns)
 
     def request_features(self, requests: DataFrame) -> DataFrame:
         """The feature table of rows that name a slot, with the model's input as ``features``."""
         return self.encoders.with_vector(self.features.table(requests, self.encoders.transform))
 
+    def request_inputs(self, requests: DataFrame) -> DataFrame:
+        """As ``request_features``, but for a forest ``features`` holds columns and is no vector."""
+        return self._with_inputs(self.features.table(requests, self.encoders.transform))
+
     def describe(self, series: DataFrame) -> DataFrame:
         """Give distinct series their ``recent`` history and every feature that needs no date."""
         return self.features.describe(checkpoint(series), self.encoders.transform)
 
     def with_day_features(self, described: DataFrame) -> DataFrame:
-        """As ``request_features``, for described series that have been given a ``date``."""
-        return self.encoders.with_vector(self.features.with_day_features(described))
+        """As ``request_inputs``, for described series that have been given a ``date``."""
+        return self._with_inputs(self.features.with_day_features(described))
 
     def raw_predictions(self, table: DataFrame) -> DataFrame:
         """Add the regressor's own ``prediction`` to rows that have ``features``."""
         forest = self.regressor
         if isinstance(forest, RandomForestRegressionModel):
+            if isinstance(table.schema["features"].dataType, StructType):
+                return table.select("*", self._forest_mean(F.col("features")).alias("prediction"))
             # Every split searches a sparse vector, which can cost more than writing out its zeros.
             if forest.numFeatures <= forest.getNumTrees * forest.getMaxDepth():
                 dense = array_to_vector(vector_to_array("features"))
@@ -113,3 +132,8 @@ class DemandModel:
         checked = F.when(raw.isNull() | F.isnan(raw), complaint).otherwise(value)
         kept = (f"`{name}`" for name in keep)
         return self.raw_predictions(table).select(*kept, checked.alias("prediction"))
+
+    def _with_inputs(self, table: DataFrame) -> DataFrame:
+        if isinstance(self.regressor, RandomForestRegressionModel):
+            return table.select("*", self.encoders.entries)
+        return self.encoders.with_vector(table)
