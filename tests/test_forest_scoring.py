@@ -55,3 +55,8 @@ def test_columns_give_exactly_the_predictions_of_mllib(counts, depth):
 
 def test_requests_are_scored_without_vectors(run, no_vectors):
     assert_filled(run(forecasting.score_requests).where("reject_reason IS NULL"), "prediction")
+
+
+def test_training_rows_are_stored_and_scored_without_vectors(spark, odd_dir, no_vectors):
+    found = training.train_demand_model(spark, odd_dir, trees=2, depth=2).collect()
+    assert found and all(row.prediction == row.reloaded_prediction for row in found)
