@@ -60,3 +60,8 @@ def test_requests_are_scored_without_vectors(run, no_vectors):
 def test_training_rows_are_stored_and_scored_without_vectors(spark, odd_dir, no_vectors):
     found = training.train_demand_model(spark, odd_dir, trees=2, depth=2).collect()
     assert found and all(row.prediction == row.reloaded_prediction for row in found)
+
+
+def test_depths_are_compared_without_vectors(spark, odd_dir, no_vectors):
+    shallow, deep = evaluation.tune_forest_depth(spark, odd_dir, depths=(1, 3), trees=2).collect()
+    assert deep.train_rmse < shallow.train_rmse
