@@ -65,3 +65,11 @@ def test_training_rows_are_stored_and_scored_without_vectors(spark, odd_dir, no_
 def test_depths_are_compared_without_vectors(spark, odd_dir, no_vectors):
     shallow, deep = evaluation.tune_forest_depth(spark, odd_dir, depths=(1, 3), trees=2).collect()
     assert deep.train_rmse < shallow.train_rmse
+
+
+def test_explanations_make_no_row_per_tree(run, no_vectors, capsys):
+    found = run(training.explain_predictions)
+    found.explain()
+    assert "treeID" not in capsys.readouterr().out
+    totals = found.groupBy("request_id", "prediction", "base").sum("contribution").collect()
+    assert totals and all(base + moved == pytest.approx(own) for _, own, base, moved in totals)
