@@ -73,3 +73,7 @@ def test_explanations_make_no_row_per_tree(run, no_vectors, capsys):
     assert "treeID" not in capsys.readouterr().out
     totals = found.groupBy("request_id", "prediction", "base").sum("contribution").collect()
     assert totals and all(base + moved == pytest.approx(own) for _, own, base, moved in totals)
+
+
+def test_held_out_days_are_scored_without_vectors(run, no_vectors):
+    assert_filled(run(evaluation.holdout_evaluation), "prediction")
