@@ -77,3 +77,7 @@ def test_explanations_make_no_row_per_tree(run, no_vectors, capsys):
 
 def test_held_out_days_are_scored_without_vectors(run, no_vectors):
     assert_filled(run(evaluation.holdout_evaluation), "prediction")
+
+
+def test_feedback_is_judged_without_vectors(run, no_vectors):
+    assert_filled(run(evaluation.feedback_accuracy, horizon_days=2), "recursive_rmse")
