@@ -81,3 +81,7 @@ def test_held_out_days_are_scored_without_vectors(run, no_vectors):
 
 def test_feedback_is_judged_without_vectors(run, no_vectors):
     assert_filled(run(evaluation.feedback_accuracy, horizon_days=2), "recursive_rmse")
+
+
+def test_arriving_counts_are_scored_without_vectors(run, no_vectors):
+    assert_filled(run(scoring.monitor_saved_model), "rmse")
