@@ -85,3 +85,7 @@ def test_feedback_is_judged_without_vectors(run, no_vectors):
 
 def test_arriving_counts_are_scored_without_vectors(run, no_vectors):
     assert_filled(run(scoring.monitor_saved_model), "rmse")
+
+
+def test_the_network_is_forecast_without_vectors(run, no_vectors):
+    assert_filled(run(forecasting.network_forecast), "prediction")
