@@ -89,3 +89,7 @@ def test_arriving_counts_are_scored_without_vectors(run, no_vectors):
 
 def test_the_network_is_forecast_without_vectors(run, no_vectors):
     assert_filled(run(forecasting.network_forecast), "prediction")
+
+
+def test_a_horizon_is_forecast_without_vectors(run, no_vectors):
+    assert_filled(run(forecasting.horizon_forecast), "prediction")
