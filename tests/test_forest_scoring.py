@@ -93,3 +93,7 @@ def test_the_network_is_forecast_without_vectors(run, no_vectors):
 
 def test_a_horizon_is_forecast_without_vectors(run, no_vectors):
     assert_filled(run(forecasting.horizon_forecast), "prediction")
+
+
+def test_predictions_are_fed_back_without_vectors(run, no_vectors):
+    assert_filled(run(forecasting.recursive_forecast, horizon_days=3), "prediction")
