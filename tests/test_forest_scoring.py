@@ -97,3 +97,7 @@ def test_a_horizon_is_forecast_without_vectors(run, no_vectors):
 
 def test_predictions_are_fed_back_without_vectors(run, no_vectors):
     assert_filled(run(forecasting.recursive_forecast, horizon_days=3), "prediction")
+
+
+def test_forecasts_are_reissued_without_vectors(run, no_vectors):
+    assert_filled(run(forecasting.refresh_forecast_table), "predicted_ridership")
