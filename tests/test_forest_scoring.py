@@ -106,3 +106,7 @@ def test_forecasts_are_reissued_without_vectors(run, no_vectors):
 def test_a_served_forecast_is_made_without_vectors(spark, run, no_vectors):
     run(forecasting.serve_published_forecast, table_name="served_week")
     assert_filled(spark.table("served_week"), "predicted_ridership")
+
+
+def test_single_days_are_forecast_without_vectors(run, no_vectors):
+    assert_filled(run(forecasting.single_day_forecast), "prediction")
