@@ -110,3 +110,7 @@ def test_a_served_forecast_is_made_without_vectors(spark, run, no_vectors):
 
 def test_single_days_are_forecast_without_vectors(run, no_vectors):
     assert_filled(run(forecasting.single_day_forecast), "prediction")
+
+
+def test_arriving_requests_are_scored_without_vectors(run, no_vectors):
+    assert_filled(run(scoring.stream_score_requests).where("reject_reason IS NULL"), "prediction")
