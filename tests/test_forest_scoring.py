@@ -114,3 +114,7 @@ def test_single_days_are_forecast_without_vectors(run, no_vectors):
 
 def test_arriving_requests_are_scored_without_vectors(run, no_vectors):
     assert_filled(run(scoring.stream_score_requests).where("reject_reason IS NULL"), "prediction")
+
+
+def test_a_candidate_is_tried_without_vectors(run, no_vectors):
+    assert_filled(run(lifecycle.promote_retrained_model, retraining_cutoff=CUTOFF), "rmse")
