@@ -118,3 +118,12 @@ def test_arriving_requests_are_scored_without_vectors(run, no_vectors):
 
 def test_a_candidate_is_tried_without_vectors(run, no_vectors):
     assert_filled(run(lifecycle.promote_retrained_model, retraining_cutoff=CUTOFF), "rmse")
+
+
+def test_a_rebuilt_model_answers_without_vectors(spark, odd_dir, counts, no_vectors, tmp_path):
+    store, requests = ModelStore(spark, str(tmp_path)), Tables(spark, odd_dir).trip_requests
+    store.ensure(lambda: counts.fit(random_forest(trees=1, depth=0), CUTOFF))
+    first = store.load()
+    assert store.rebuild(lambda: counts.fit(random_forest(trees=3, depth=4), CUTOFF)) == "rebuilt"
+    old, new = (model.answer(requests)[0].select("prediction") for model in (first, store.load()))
+    assert old.distinct().count() == 1 < new.distinct().count()
