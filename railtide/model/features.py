@@ -77,7 +77,7 @@ class RequestFeatures:
 class CountFeatures:
     """The features of the usable counts, each part at its own grain until ``table`` joins them.
 
-    Dates, statistics and the sizes of hot keys all come from ``sums``, one pass over the counts.
+    Statistics and the sizes of hot keys all come from ``sums``, one pass over the counts.
     Pairs with an unknown station are dropped from ``sums`` alone; their rows affect no other
     pair's, and fall out of the final join.
     """
@@ -174,14 +174,17 @@ class RowFeatures:
 
 def _sums_and_dates(counts: DataFrame, stations: Lookup) -> tuple[DataFrame, ObservedDates]:
     """The ``series_sums`` between known stations, with their extreme counts, and their dates."""
-    more = (
-        F.min("lowest").alias("lowest"),
-        F.max("highest").alias("highest"),
-        F.collect_list("date").alias("dates"),
-    )
-    sums = between_known_stations(stage(series_sums(counts, *more)), stations)
-    sums = sums if stations.fits_broadcast else stage(sums)
-    return sums.drop("dates"), ObservedDates.of(sums.select(F.explode("dates").alias("date")))
+    extremes = F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
+
+    def summed() -> DataFrame:
+        sums = between_known_stations(stage(series_sums(counts, *extremes)), stations)
+        return sums if stations.fits_broadcast else stage(sums)
+
+    # Listing the dates among the sums would make Spark sort every slot by its names.
+    def observed() -> ObservedDates:
+        return ObservedDates.of(between_known_stations(counts.select(*SLOT), stations))
+
+    return tuple(side_by_side(counts.sparkSession, summed, observed))
 
 
 def _names_of(stations: Lookup) -> Lookup:
