@@ -94,17 +94,18 @@ class CountFeatures:
     def of(cls, tables: Tables, counts: DataFrame, network: Network | None = None) -> CountFeatures:
         """Several sets of counts on the same tables can share one ``network``."""
         counts = identified(complete(counts))
-
-        def from_counts() -> tuple[DataFrame, ObservedDates, DataFrame]:
-            sums, dates = _sums_and_dates(counts, station_names(tables.stations))
-            timeline = Timeline.of(counts, sums).with_lags().with_rolling_mean(dates)
-            return sums, dates, timeline.result()
-
-        rail, (sums, dates, rows) = side_by_side(
-            tables.spark, lambda: network or Network.of(tables), from_counts
+        rail, (sums, dates) = side_by_side(
+            tables.spark,
+            lambda: network or Network.of(tables),
+            lambda: _sums_and_dates(counts, station_names(tables.stations)),
+        )
+        pairs, statistics, rows = side_by_side(
+            tables.spark,
+            lambda: checkpoint(rail.pair_features(sums)),
+            lambda: DemandStatistics.fit(sums, dates),
+            lambda: Timeline.of(counts, sums).with_lags().with_rolling_mean(dates).result(),
         )
-        pairs = checkpoint(rail.pair_features(sums))
-        return cls(counts, rail, sums, dates, DemandStatistics.fit(sums, dates), pairs, rows)
+        return cls(counts, rail, sums, dates, statistics, pairs, rows)
 
     def table(self, encode: Encode = _unencoded) -> DataFrame:
         """One row per usable count. It is ordered while still narrow, and only now widened."""

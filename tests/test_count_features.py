@@ -1,7 +1,13 @@
 """The steps between raw counts and a fit: what they cost, and that they lose nothing."""
 
+from threading import Barrier
+
 from railtide.model import features
-from railtide.operators.counts import station_names
+from railtide.model.features import CountFeatures
+from railtide.operators.counts import station_names, usable
+from railtide.operators.features import Network
+from railtide.operators.statistics import DemandStatistics
+from railtide.operators.timeline import Timeline
 from railtide.sources.tables import Tables
 from railtide.sources.workspace import stage
 from tests.support import frame, tuples
@@ -25,3 +31,23 @@ def test_series_are_summed_without_sorting_and_dates_need_known_stations(
     assert (found, dates.days) == ([(3, 16, 130, 2, 9)], [1, 4])
     plan = capsys.readouterr().out
     assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan and "Sort" not in plan
+
+
+def test_pairs_statistics_and_lags_do_not_wait_for_each_other(spark, odd_dir, monkeypatch):
+    all_begun = Barrier(3, timeout=120)
+
+    def meet_in(owner, name):
+        step = getattr(owner, name)
+
+        def waiting(*arguments):
+            all_begun.wait()
+            return step(*arguments)
+
+        monkeypatch.setattr(owner, name, waiting)
+
+    meet_in(Network, "pair_features")
+    meet_in(DemandStatistics, "fit")
+    meet_in(Timeline, "of")
+    tables = Tables(spark, odd_dir)
+    built = CountFeatures.of(tables, tables.ridership)
+    assert built.table().count() == usable(tables.ridership, built.network.stations).count()
