@@ -99,7 +99,7 @@ class DemandModel:
         return self.encoders.with_vector(self.features.table(requests, self.encoders.transform))
 
     def request_inputs(self, requests: DataFrame) -> DataFrame:
-        """As ``request_features``, but for a forest ``features`` holds columns and is no vector."""
+        """As ``request_features``, but for a forest ``features`` is a struct and no vector."""
         return self._with_inputs(self.features.table(requests, self.encoders.transform))
 
     def describe(self, series: DataFrame) -> DataFrame:
@@ -135,5 +135,5 @@ class DemandModel:
 
     def _with_inputs(self, table: DataFrame) -> DataFrame:
         if isinstance(self.regressor, RandomForestRegressionModel):
-            return table.select("*", self.encoders.entries)
+            return table.select("*", self.encoders.batched)
         return self.encoders.with_vector(table)

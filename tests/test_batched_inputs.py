@@ -36,3 +36,18 @@ def test_arrays_grow_the_same_trees_as_stored_columns(counts, monkeypatch):
     direct, stored = (own.fit_regressor(learner) for own in (counts, replace(counts, reused=True)))
     assert direct.toDebugString == stored.toDebugString
     assert sent == [3, len(counts.encoders.features)]
+
+
+def test_requests_are_scored_from_arrays_exactly_as_by_mllib(spark, odd_dir, counts):
+    model = counts.fit(random_forest(trees=4, depth=9), CUTOFF)
+    asked = check_trip_requests(Tables(spark, odd_dir).trip_requests, model.stations, CUTOFF)
+    assert field_count(model.request_inputs(accepted(asked))) == 3
+
+    table = model.features.table(accepted(asked), model.encoders.transform)
+    unseen = F.when(F.col("request_id") % 2 == 0, F.col("category_positions.line"))
+    positions = F.col("category_positions").withField("line", unseen)
+    table = table.withColumn("category_positions", positions)
+    found = model.raw_predictions(table.select("request_id", model.encoders.batched))
+    expected = model.regressor.transform(model.encoders.with_vector(table))
+    columns = "request_id", "prediction"
+    assert tuples(found, *columns) == tuples(expected, *columns) != []
